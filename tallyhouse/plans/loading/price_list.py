@@ -55,15 +55,18 @@ def merge_price_file(warehouse: Warehouse, path: str, table: str = PRICES.name)
 def merge_prices(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """Replace all rows of each updated brand text by its newest update, or insert that.
 
-    Updates of the same day go by the greatest price text, then volume text. ``outcome`` is 'kept',
-    'updated' or 'inserted', judged against the list as it was first loaded, so merging the same
-    updates again changes nothing. Further stored columns stay, and are null in replaced rows.
+    Updates of the same day go by the greatest price text, then volume text, and none undoes a price
+    that is valid from a later day. ``outcome`` is 'kept', 'updated' or 'inserted', judged against
+    the list as it was first loaded, so merging the same updates again changes nothing. Further
+    stored columns stay, and are null in replaced rows.
     """
     rows = stored.toDF(*map(str.lower, stored.columns))
     if "outcome" not in rows.columns:
         rows = rows.withColumns({"valid_from": F.lit(None).cast("date"), "outcome": F.lit("kept")})
-    newest = F.max(F.struct("valid_from", "price", "volume")).alias("newest")
-    winners = updates.groupBy("brand").agg(newest).select("brand", "newest.*")
+    earlier = rows.dropna(subset=["valid_from"]).select(*_UPDATE_COLUMNS, F.lit(False))
+    offers = updates.select(*_UPDATE_COLUMNS, F.lit(True).alias("is_new")).union(earlier)
+    newest = F.max(F.struct("valid_from", "is_new", "price", "volume")).alias("newest")
+    winners = offers.groupBy("brand").agg(newest).select("brand", "newest.*").drop("is_new")
     first_loaded = rows.where(F.col("outcome") != "inserted").groupBy("brand").count()
     outcome = F.when(F.col("count").isNull(), "inserted").otherwise("updated")
     merged = winners.join(first_loaded, "brand", "left").withColumn("outcome", outcome)

@@ -4,37 +4,45 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import MONEY, UNITS
 from tallyhouse.plans.summary.lines import valid_sales
+from tallyhouse.sources.raw import SALES
 
 MEASURES = ["salesquantity", "salesdollars", "salesprice", "excisetax"]
 PERCENTS = (15, 25, 50, 75, 85)
 
 
 def measure_percentiles(
-    sales: DataFrame, percents: Sequence[int] = PERCENTS, rank_error: float = 0.001
+    sales: DataFrame, percents: Sequence[int] = PERCENTS, sketch_size: int = 16_384
 ) -> DataFrame:
-    """Percentiles of each measure in one scan: values that miss their rank by at most a share.
+    """Percentiles of each measure in one scan, each of them a value that really occurs.
 
-    The sketch holds doubles, so an estimate keeps about fifteen significant digits.
+    A KLL sketch (Karnin, Lang and Liberty, 2016) of the default size misses a rank by about 0.02%
+    at most. It is fed whole units and cents, so unlike ``percentile_approx`` it rounds no value.
     """
-    levels, accuracy = [percent / 100 for percent in percents], round(2 / rank_error)
-    sketches = [
-        F.struct(
+    levels = F.lit([percent / 100 for percent in percents])
+
+    def percentiles(name: str) -> Column:
+        steps = 100 if SALES.columns[name] == MONEY else 1
+        sketch = F.kll_sketch_agg_bigint((F.col(name) * steps).cast("long"), sketch_size)
+        found = F.when(F.count(name) > 0, F.kll_sketch_get_quantile_bigint(sketch, levels))
+        return F.struct(
             F.lit(name).alias("column_name"),
             F.count(name).alias("value_count"),
-            F.percentile_approx(name, levels, accuracy).cast("array<decimal(21,2)>").alias("found"),
+            F.lit(steps).alias("steps"),
+            found.alias("found"),
         )
-        for name in MEASURES
-    ]
+
+    estimate = (F.get("found", "index").cast(UNITS) / F.col("steps")).cast("decimal(21,2)")
     return (
         valid_sales(sales)
-        .agg(F.array(*sketches).alias("sketches"))
-        .select(F.inline("sketches"))
+        .agg(F.array(*map(percentiles, MEASURES)).alias("measures"))
+        .select(F.inline("measures"))
         .select("*", F.posexplode(F.lit(list(percents))).alias("index", "pct"))
-        .select("column_name", "pct", "value_count", F.get("found", "index").alias("estimate"))
+        .select("column_name", "pct", "value_count", estimate.alias("estimate"))
     )
 
 

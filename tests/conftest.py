@@ -9,14 +9,14 @@ import pytest
 
 from tallyhouse.session import build_session
 from tallyhouse.sources.warehouse import Warehouse
-
-pytest.register_assert_rewrite("tests.helpers")
+from tests.helpers import settings
+from tests.hostile import hostile_rows, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
-    session = build_session("local[*]", settings)
+    sizing = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    session = build_session("local[*]", sizing)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -31,6 +31,24 @@ def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def hostile_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("hostile"), hostile_rows())
+
+
+@pytest.fixture(scope="session", params=["data_dir", "hostile_dir"])
+def any_dir(request) -> str:
+    """The given tables, and then made-up ones that are full of odd rows."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Keep small tables spread over several tasks, as large ones would be."""
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        yield

@@ -5,20 +5,70 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
-
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tallyhouse.functions.money import MONEY
+from tallyhouse.plans.summary.build import SUMMARY_SCHEMA
 from tallyhouse.sources.raw import RawTable
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int"}
+_QUADRATURE = np.polynomial.legendre.leggauss(400)
+
+
+def table_of(spark: SparkSession, schema: str | StructType, rows: Iterable[Sequence]) -> DataFrame:
+    """A table from rows of values; columns that a row does not reach are null."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(struct.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
 def raw_rows(spark: SparkSession, table: RawTable, rows: Iterable[Sequence]) -> DataFrame:
-    """A raw table from the values of its leading columns; the remaining columns are null."""
-    width = len(table.columns)
-    return spark.createDataFrame([(*row, *[None] * (width - len(row))) for row in rows], table.schema)
+    """One of the four raw tables, from the values of its leading columns."""
+    return table_of(spark, table.schema, rows)
+
+
+def summary_rows(spark: SparkSession, *rows: dict) -> DataFrame:
+    """A summary whose rows are profitable and all alike, except for the values given."""
+    ones = {field.name: 1 for field in SUMMARY_SCHEMA} | {"vendorname": "V", "description": "D"}
+    values = [
+        [
+            Decimal(str(given[field.name])) if field.dataType == MONEY else given[field.name]
+            for field in SUMMARY_SCHEMA
+        ]
+        for given in (ones | row for row in rows)
+    ]
+    return table_of(spark, SUMMARY_SCHEMA, values)
+
+
+def evaluate(spark: SparkSession, schema: str, rows: Iterable, expression: Column) -> list:
+    """An expression's value for each row, in order. A single column's rows need not be tuples."""
+    numbered = [(i, *(row if isinstance(row, tuple) else (row,))) for i, row in enumerate(rows)]
+    table = table_of(spark, f"position int, {schema}", numbered).repartition(2)
+    return [value for _, value in sorted(table.select("position", expression).collect())]
+
+
+def money(*amounts: object) -> list[Decimal | None]:
+    """Amounts as decimals, to compare with what Spark returns."""
+    return [None if amount is None else Decimal(str(amount)) for amount in amounts]
+
+
+def t_tail(t: float, degrees: float) -> float:
+    """The two-sided tail of Student's t, by Gauss-Legendre integration of its density."""
+    nodes, weights = _QUADRATURE
+    share = (nodes + 1) / 2
+    x = abs(t) + (share / (1 - share)) ** 2
+    stretch = 2 * share / (1 - share) ** 3
+    scale = math.lgamma((degrees + 1) / 2) - math.lgamma(degrees / 2)
+    density = np.exp(scale - (degrees + 1) / 2 * np.log1p(x * x / degrees))
+    return float(np.sum(weights * density * stretch) / math.sqrt(degrees * math.pi))
 
 
 def write_file(path: Path, text: str, encoding: str = "utf-8") -> str:
@@ -52,8 +102,8 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
     """Assert that a result has the columns, types and rows that DuckDB gives for a statement."""
     with duckdb_over(folder) as connection:
         relation = connection.sql(statement)
-        types = [str(each).lower() for each in relation.types]
-        assert result.dtypes == [(n, _SPARK_TYPES.get(t, t)) for n, t in zip(relation.columns, types)]
+        types = [_SPARK_TYPES.get(name, name) for name in map(str.lower, map(str, relation.types))]
+        assert result.dtypes == list(zip(relation.columns, types))
         assert_rows(result, relation.fetchall())
 
 
