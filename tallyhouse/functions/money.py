@@ -1,7 +1,13 @@
-"""Arithmetic on amounts. It stays decimal, so no result depends on the order of the rows."""
+"""Arithmetic on amounts. It is exact, so no result depends on the order of the rows.
+
+Amounts are stored and shown as decimals. Raw lines are added up as whole cents instead, which Spark
+does several times faster, and only the totals are turned into decimals.
+"""
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -15,6 +21,17 @@ def as_money(amount: Column) -> Column:
     return amount.cast(MONEY)
 
 
+def to_cents(amount: Column) -> Column:
+    """An amount of at most two places as a whole number of cents."""
+    return (amount * 100).cast("long")
+
+
+def from_cents(cents: Column | str) -> Column:
+    """Whole cents as an amount; one that does not fit the stored type is an error."""
+    number = F.col(cents) if isinstance(cents, str) else cents
+    return as_money(number.cast(UNITS) * Decimal("0.01"))
+
+
 def or_zero(number: Column | str) -> Column:
     """The number, or 0 where it is missing."""
     return F.coalesce(number, F.lit(0))
@@ -25,6 +42,11 @@ def money_sum(amount: Column | str) -> Column:
     return as_money(or_zero(F.sum(amount)))
 
 
+def cents_sum(cents: Column | str) -> Column:
+    """Aggregate: the ``money_sum`` of amounts that are given in cents."""
+    return from_cents(or_zero(F.sum(cents)))
+
+
 def exact_mean(amount: Column | str) -> Column:
     """Aggregate: the mean of two-place decimals as the nearest double.
 

@@ -1,7 +1,8 @@
 """Read raw text as numbers and dates. What cannot be read becomes null and never fails a job.
 
-Spark's own casts also accept control characters, non-ASCII digits and partial dates, so each
-reader first holds the text against its grammar.
+Spark's own casts also accept control characters, non-ASCII digits and partial dates, and they are
+slow to fail. Each reader therefore first holds the text against its grammar. As this is most of the
+work of any job on raw lines, the usual spellings of integers and amounts take a shorter way.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, FractionalType, IntegralType, LongType
 
-from tallyhouse.functions.money import MONEY
+from tallyhouse.functions.money import MONEY, to_cents
 
 _PADDING = r"[ \t\r\n]*+"
 _INTEGER = rf"\A{_PADDING}[+-]?[0-9]++{_PADDING}\z"
@@ -18,15 +19,20 @@ _INTEGER = rf"\A{_PADDING}[+-]?[0-9]++{_PADDING}\z"
 _DECIMAL = (
     rf"\A{_PADDING}[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{{1,4}})?{_PADDING}\z"
 )
+_TWO_PLACES = r"\A-?[0-9]{1,16}+\.[0-9][0-9]\z"
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def read_as(text: Column, data_type: DataType) -> Column:
     """Read text as any type: numbers and dates by the grammars here, the rest by Spark's."""
-    for kind, grammar in ((IntegralType, _INTEGER), (FractionalType, _DECIMAL), (DateType, _DATE)):
-        if isinstance(data_type, kind):
-            return F.when(text.rlike(grammar), text.try_cast(data_type))
-    return text.try_cast(data_type)
+    value = text.try_cast(data_type)
+    if isinstance(data_type, IntegralType):
+        return F.when(_looks_like_digits(text) | text.rlike(_INTEGER), value)
+    if isinstance(data_type, FractionalType):
+        return F.when(text.rlike(_DECIMAL), value)
+    if isinstance(data_type, DateType):
+        return F.when(text.rlike(_DATE), value)
+    return value
 
 
 def read_integer(text: Column) -> Column:
@@ -39,6 +45,17 @@ def read_money(text: Column) -> Column:
     return read_as(text, MONEY)
 
 
+def read_cents(text: Column) -> Column:
+    """What ``read_money`` reads, as a whole number of cents."""
+    without_point = F.replace(text, F.lit(".")).cast("long")
+    return F.when(text.rlike(_TWO_PLACES), without_point).otherwise(to_cents(read_money(text)))
+
+
 def read_date(text: Column) -> Column:
     """A real day, written exactly as ``YYYY-MM-DD``."""
     return read_as(text, DateType())
+
+
+def _looks_like_digits(text: Column) -> Column:
+    """Far quicker than any pattern. The letters a to f pass too, and are left to the cast."""
+    return (text != "") & F.unhex(text).isNotNull()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from decimal import Decimal
 from functools import reduce
@@ -9,7 +10,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType
+from pyspark.sql.types import DoubleType, IntegerType, LongType
 
 from tallyhouse.operators.ordering import running_totals
 from tallyhouse.operators.quantiles import QUARTILES, quantiles
@@ -26,16 +27,14 @@ def box_stats(series: Series, tolerance: float = 0) -> DataFrame:
     a fence, or within ``tolerance`` of it, is inside.
     """
     quartiles = by_series(quantiles(series, QUARTILES))
-    q1, median, q3 = (
-        series.constant({n: row[name].value for n, row in quartiles.items()}, series.fine_type)
-        for name in QUARTILES
-    )
+    steps = [{n: row[name].value for n, row in quartiles.items()} for name in QUARTILES]
+    q1, median, q3 = (series.as_double(series.constant(each, DoubleType())) for each in steps)
     boxes = {number: (row.q1.value, row.q3.value) for number, row in quartiles.items()}
     below, above = _beyond_fences(series, boxes, tolerance)
     counted = series.aggregate(
         row_count=F.count("*"),
-        lowest=F.min(F.when(~below, F.col(VALUE).cast("double"))),
-        highest=F.max(F.when(~above, F.col(VALUE).cast("double"))),
+        lowest=series.as_double(F.min(F.when(~below, F.col(VALUE)))),
+        highest=series.as_double(F.max(F.when(~above, F.col(VALUE)))),
         outliers_low=F.count_if(below),
         outliers_high=F.count_if(above),
     )
@@ -43,11 +42,11 @@ def box_stats(series: Series, tolerance: float = 0) -> DataFrame:
         counted.select(
             SERIES,
             "row_count",
-            q1.cast("double").alias("q1"),
-            median.cast("double").alias("median"),
-            q3.cast("double").alias("q3"),
-            F.least("lowest", q1.cast("double")).alias("whisker_low"),
-            F.greatest("highest", q3.cast("double")).alias("whisker_high"),
+            q1.alias("q1"),
+            median.alias("median"),
+            q3.alias("q3"),
+            F.least("lowest", q1).alias("whisker_low"),
+            F.greatest("highest", q3).alias("whisker_high"),
             "outliers_low",
             "outliers_high",
         )
@@ -59,8 +58,9 @@ def outliers(series: Series, tolerance: float = 0) -> DataFrame:
     quartiles = by_series(quantiles(series, QUARTILES))
     boxes = {number: (row.q1.value, row.q3.value) for number, row in quartiles.items()}
     below, above = _beyond_fences(series, boxes, tolerance)
-    beyond = series.rows.where(below | above)
-    return series.labelled(beyond.withColumn("side", F.when(below, "low").otherwise("high")))
+    side = F.when(below, "low").otherwise("high")
+    beyond = series.rows.where(below | above).withColumn("side", side)
+    return series.labelled(beyond.withColumn(VALUE, series.as_original(F.col(VALUE))))
 
 
 def trim_outliers(series: Series) -> DataFrame:
@@ -84,12 +84,13 @@ def trim_outliers(series: Series) -> DataFrame:
         passes |= {number: passes[number] + 1 for number in unsettled}
 
     rest = ranked.where(_within(series, kept)).groupBy(SERIES)
+    total = F.sum(series.as_double(F.col(VALUE)) * F.col("size"))
     described = rest.agg(
         F.sum("size").alias("kept_count"),
         (F.max("end_total") - F.sum("size")).alias("removed_count"),
-        F.min(VALUE).alias("minimum"),
-        F.max(VALUE).alias("maximum"),
-        (F.sum(F.col(VALUE).cast("double") * F.col("size")) / F.sum("size")).alias("mean"),
+        series.as_original(F.min(VALUE)).alias("minimum"),
+        series.as_original(F.max(VALUE)).alias("maximum"),
+        (total / F.sum("size")).alias("mean"),
     )
     return series.labelled(described.withColumn("passes", series.constant(passes, IntegerType())))
 
@@ -98,12 +99,18 @@ def _beyond_fences(
     series: Series, boxes: Mapping[int, tuple[Number, Number]], tolerance: float = 0
 ) -> tuple[Column, Column]:
     """Whether a value lies below its series' lower fence, and whether above the upper one."""
-    slack = Decimal(str(tolerance)) if series.is_exact else tolerance
-    lows = {number: q1 - (q3 - q1) * 3 / 2 - slack for number, (q1, q3) in boxes.items()}
-    highs = {number: q3 + (q3 - q1) * 3 / 2 + slack for number, (q1, q3) in boxes.items()}
+    lows, highs = {}, {}
+    for number, (q1, q3) in boxes.items():
+        reach = (q3 - q1) * 3 / 2
+        if series.is_exact:
+            reach += Decimal(str(tolerance)).scaleb(series.places[number])
+            lows[number] = max(math.ceil(q1 - reach), -(2**63))
+            highs[number] = min(math.floor(q3 + reach), 2**63 - 1)
+        else:
+            lows[number], highs[number] = q1 - reach - tolerance, q3 + reach + tolerance
     return (
-        F.col(VALUE) < series.constant(lows, series.fine_type),
-        F.col(VALUE) > series.constant(highs, series.fine_type),
+        F.col(VALUE) < series.constant(lows, series.value_type),
+        F.col(VALUE) > series.constant(highs, series.value_type),
     )
 
 
@@ -131,7 +138,7 @@ def _boxes(
         series.constant(position, LongType()).between(4 * F.col("start") - 3, 4 * F.col("end") - 1)
         for position in positions
     ]
-    value = F.col(VALUE).cast(series.fine_type).alias(VALUE)
+    value = F.col(VALUE).cast("decimal(19,0)" if series.is_exact else "double").alias(VALUE)
     found = ranked.where(reduce(or_, nearby)).select(SERIES, "start", "end", value).collect()
 
     def value_at(number: int, rank: int) -> Number:

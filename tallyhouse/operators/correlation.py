@@ -2,46 +2,68 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.series import SERIES, VALUE, Series, numeric_columns
+from tallyhouse.operators.series import numeric_columns
+from tallyhouse.operators.sums import add_up
+
+# A column whose variation is less than this share of its sum of squares varies only by rounding.
+_ROUNDING_NOISE = 1e-11
 
 
 def correlation_matrix(table: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """``r`` for every ordered pair of columns, over the rows in which both have a value.
 
-    It is null where either column is constant or fewer than two such rows exist. Every task reduces
-    its rows to one line of co-moments per column, so the shuffle does not grow with the table.
+    It is null where either column is constant or fewer than two such rows exist. A first scan
+    centres the columns, so that large values keep their digits. In the second, every task reduces
+    its rows to a few sums per pair, so the shuffle does not grow with the table.
     """
     names = list(numeric_columns(table) if columns is None else columns)
-    others = [f"_column_{index}" for index in range(len(names))]
-    numbers = table.select([F.nanvl(F.col(n).cast("double"), F.lit(None)) for n in names])
-    series = Series.of_columns(numbers.toDF(*others), keep=others)
+    numbers = [F.nanvl(F.col(name).cast("double"), F.lit(None)) for name in names]
+    means = table.select(*map(F.avg, numbers)).first()
+    centred = table.select([number - (mean or 0.0) for number, mean in zip(numbers, means)])
+
+    every_pair = table.sparkSession.range(len(names) ** 2, numPartitions=1).toDF("pair")
+    sums = add_up(_pair_sums(centred).unionByName(every_pair, allowMissingColumns=True), ["pair"])
+    covariation = F.col("ab") - F.try_divide(F.col("a") * F.col("b"), "rows")
+    r = F.try_divide(covariation, _spread("a") * _spread("b"))
 
     # Only the upper triangle is computed; mirroring it makes the matrix exactly symmetric.
-    triangle = [
-        _correlation(F.col(VALUE), F.when(F.col(SERIES) <= index, F.col(other)))
-        for index, other in enumerate(others)
-    ]
-    a, b = F.col(SERIES), F.col("other")
-    cells = (
-        series.aggregate(line=F.array(*triangle))
-        .join(series.numbers(), SERIES, "right")
-        .withColumn("other", F.explode(F.sequence(a, F.lit(len(names) - 1))))
-        .withColumn("r", F.col("line")[b])
-        .withColumn("pair", F.explode(F.array_distinct(F.array(F.array(a, b), F.array(b, a)))))
-    )
-    r = F.col("r")
-    return cells.select(
-        F.lit(names)[F.col("pair")[0]].alias("column_a"),
-        F.lit(names)[F.col("pair")[1]].alias("column_b"),
-        F.when((a == b) | (F.abs(r) > 1), F.signum(r)).otherwise(r).alias("r"),
+    first, second = F.floor(F.col("pair") / len(names)), F.col("pair") % len(names)
+    named = F.array(F.lit(names)[first], F.lit(names)[second])
+    cells = sums.where(first <= second).select(
+        F.explode(F.array_distinct(F.array(named, F.reverse(named)))).alias("named"),
+        F.when((first == second) | (F.abs(r) > 1), F.signum(r)).otherwise(r).alias("r"),
     )
+    return cells.select(cells.named[0].alias("column_a"), cells.named[1].alias("column_b"), "r")
+
+
+def _pair_sums(numbers: DataFrame) -> DataFrame:
+    """Per task and ``pair`` of columns a and b: their shared rows, sums, squares and products."""
+    width, figures = len(numbers.columns), ["rows", "a", "b", "aa", "bb", "ab"]
+
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, sums, squares, products = np.zeros((4, width, width))
+        for batch in batches:
+            values = np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+            present, values = 1.0 - np.isnan(values), np.nan_to_num(values)
+            rows += present @ present.T
+            sums += values @ present.T
+            squares += values**2 @ present.T
+            products += values @ values.T
+        totals = rows, sums, sums.T, squares, squares.T, products
+        yield pa.record_batch([np.arange(width**2), *map(np.ravel, totals)], ["pair", *figures])
+
+    schema = ", ".join(["pair long", *(f"{name} double" for name in figures)])
+    return numbers.toDF(*(f"column_{index}" for index in range(width))).mapInArrow(of_task, schema)
 
 
-def _correlation(x: Column, y: Column) -> Column:
-    """Aggregate: unlike ``corr``, which fails in ANSI mode, this is null for a constant column."""
-    return F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x)) * F.sqrt(F.regr_syy(y, x)))
+def _spread(side: str) -> Column:
+    squares = F.col(side * 2)
+    variation = squares - F.try_divide(F.col(side) * F.col(side), "rows")
+    return F.sqrt(F.when(variation > squares * _ROUNDING_NOISE, variation))

@@ -55,14 +55,15 @@ def density_curves(series: Series, points: int = 200) -> DataFrame:
     every_point = F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("grid_point")
     grid = series.numbers(curves).select(SERIES, every_point, F.lit(0.0).alias("kernels"))
     sums = reached.unionByName(grid).groupBy(SERIES, "grid_point")
+    kernel_area = series.as_double(bandwidth) * math.sqrt(2 * math.pi)
     return series.labelled(
         sums.agg(F.sum("kernels").alias("kernels")).select(
             SERIES,
             "grid_point",
-            (low + span * (F.col("grid_point") / (points - 1))).alias("x"),
-            (F.col("kernels") / (size * bandwidth * math.sqrt(2 * math.pi))).alias("density"),
+            series.as_double(low + span * (F.col("grid_point") / (points - 1))).alias("x"),
+            (F.col("kernels") / (size * kernel_area)).alias("density"),
             size.alias("size"),
-            span.alias("span"),
+            series.as_double(span).alias("span"),
         )
     )
 

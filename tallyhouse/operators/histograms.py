@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
-from decimal import Decimal
 from fractions import Fraction
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType
+from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType
 
 from tallyhouse.operators.quantiles import quantiles
 from tallyhouse.operators.series import SERIES, VALUE, Series, by_series
@@ -18,21 +17,13 @@ from tallyhouse.operators.series import SERIES, VALUE, Series, by_series
 
 class _Layout(NamedTuple):
     size: int
-    low: Decimal | float
-    high: Decimal | float
+    low: int | float
+    high: int | float
     bins: int
 
     @property
-    def start(self) -> float:
-        return float(self.low) - (0.5 if self.low == self.high else 0)
-
-    @property
-    def stop(self) -> float:
-        return float(self.high) + (0.5 if self.low == self.high else 0)
-
-    @property
-    def width(self) -> float:
-        return (float(self.high - self.low) or 1) / self.bins
+    def span(self) -> int | float:
+        return self.high - self.low
 
 
 def histogram(series: Series, bins: int) -> DataFrame:
@@ -74,49 +65,56 @@ def bin_count(size: int, span: Fraction, interquartile_range: Fraction) -> int:
 
 
 def _count(series: Series, layouts: Mapping[int, _Layout]) -> DataFrame:
-    def figure(name: str, data_type=DoubleType()) -> Column:
+    def figure(name: str, data_type: DataType) -> Column:
         return series.constant({n: getattr(each, name) for n, each in layouts.items()}, data_type)
 
     low, high = figure("low", series.value_type), figure("high", series.value_type)
-    bins, start, stop = figure("bins", IntegerType()), figure("start"), figure("stop")
-    width = figure("width")
+    size, bins = figure("size", LongType()), figure("bins", IntegerType())
+    place, edge = (_exact_bin, _exact_edge) if series.is_exact else (_rough_bin, _rough_edge)
+    constant = low == high
 
-    def edge(index: Column) -> Column:
-        if not series.is_exact:
-            return F.when(index == bins, stop).otherwise(start + index * width)
-        weighted = _decimal(low) * (bins - index) + _decimal(high) * index
-        return F.when(low == high, start + index * width).otherwise(weighted.cast("double") / bins)
-
-    placed = _bin_of(F.col(VALUE), low, high, bins, width, series.is_exact)
-    filled = series.rows.select(SERIES, placed.alias("bin"), F.lit(1).alias("rows"))
+    placed = F.when(constant, F.floor(bins / 2)).otherwise(place(F.col(VALUE), low, high, bins))
+    filled = series.rows.select(SERIES, F.least(placed, bins - 1).cast("int"), F.lit(1))
     every_bin = F.explode(F.sequence(F.lit(0), bins - 1))
-    empty = series.numbers(layouts).select(SERIES, every_bin.alias("bin"), F.lit(0).alias("rows"))
-    counts = filled.unionByName(empty).groupBy(SERIES, "bin").agg(F.sum("rows").alias("row_count"))
+    rows = filled.union(series.numbers(layouts).select(SERIES, every_bin, F.lit(0)))
+    counts = rows.toDF(SERIES, "bin", "rows").groupBy(SERIES, "bin")
+
+    def edge_at(index: Column) -> Column:
+        widened = series.as_double(low) - 0.5 + index / bins
+        return F.when(constant, widened).otherwise(series.as_double(edge(index, low, high, bins)))
+
+    width = F.when(constant, 1).otherwise(series.as_double(figure("span", DoubleType()))) / bins
     return series.labelled(
-        counts.select(
+        counts.agg(F.sum("rows").alias("row_count")).select(
             SERIES,
             "bin",
-            edge(F.col("bin")).alias("bin_low"),
-            edge(F.col("bin") + 1).alias("bin_high"),
+            edge_at(F.col("bin")).alias("bin_low"),
+            edge_at(F.col("bin") + 1).alias("bin_high"),
             "row_count",
-            (F.col("row_count") / (figure("size", LongType()) * width)).alias("density"),
+            (F.col("row_count") / (size * width)).alias("density"),
         )
     )
 
 
-def _bin_of(
-    value: Column, low: Column, high: Column, bins: Column, width: Column, exact: bool
-) -> Column:
-    """Place a value by doubles, and by the slower decimals only where it is next to an edge."""
-    offset = _decimal(value) - low if exact else value - low
-    position = offset.cast("double") / width
-    placed = F.when(low == high, F.floor(bins / 2)).when(value == low, 0)
-    if exact:
-        on_edge = F.abs(position - F.rint(position)) < 1e-6
-        placed = placed.when(on_edge, F.call_function("div", offset * bins, _decimal(high) - low))
-    return F.least(placed.otherwise(F.floor(position)), bins - 1).cast("int")
+def _exact_bin(value: Column, low: Column, high: Column, bins: Column) -> Column:
+    """Divide whole numbers: in 64 bits where the product is sure to fit, and else as decimals."""
+
+    def quotient(data_type: str) -> Column:
+        start = low.cast(data_type)
+        return F.call_function("div", (value - start) * bins, high - start)
+
+    fits = (high.cast("double") - low) * bins < 2.0**62
+    return F.when(fits, quotient("long")).otherwise(quotient("decimal(19,0)"))
+
+
+def _exact_edge(index: Column, low: Column, high: Column, bins: Column) -> Column:
+    weighted = low.cast("decimal(19,0)") * (bins - index) + high.cast("decimal(19,0)") * index
+    return weighted.cast("double") / bins
+
+
+def _rough_bin(value: Column, low: Column, high: Column, bins: Column) -> Column:
+    return F.floor((value - low) / ((high - low) / bins))
 
 
-def _decimal(number: Column) -> Column:
-    """An integer or decimal as a decimal of the same scale, whose arithmetic cannot wrap around."""
-    return number + F.lit(Decimal(0))
+def _rough_edge(index: Column, low: Column, high: Column, bins: Column) -> Column:
+    return F.when(index == bins, high).otherwise(low + index * ((high - low) / bins))

@@ -7,6 +7,7 @@ the totals of the slices before it.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -95,4 +96,5 @@ def pareto_curve(table: DataFrame, amount: str, tie_breaker: str) -> DataFrame:
 
 def starts_below(amount: str, percent: int) -> Column:
     """On a Pareto curve: whether the rows before this one hold less than a share of the total."""
-    return (F.col("cumulative") - F.col(amount)) * 100 < F.col("cumulative_total") * percent
+    line = F.col("cumulative_total") * (Decimal(percent) / 100)
+    return F.col("cumulative") - F.col(amount) < line

@@ -12,8 +12,6 @@ import math
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
 from fractions import Fraction
-from functools import reduce
-from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -54,7 +52,7 @@ class Quantile(NamedTuple):
 
 
 def quantiles(series: Series, levels: Levels) -> DataFrame:
-    """One row per series that has values: its ``size``, and a ``Quantile`` struct per level."""
+    """Per series that has values: its ``size``, and per level a ``Quantile`` struct in steps."""
     fractions = {name: Fraction(str(level)) for name, level in levels.items()}
     if not all(0 <= level <= 1 for level in fractions.values()):
         raise ValueError(f"Quantile levels must lie between 0 and 1: {dict(levels)}")
@@ -70,8 +68,12 @@ def quantiles(series: Series, levels: Levels) -> DataFrame:
 
 def column_quantiles(table: DataFrame, column: str, levels: Levels) -> dict[str, Quantile]:
     """The named quantiles of one column, as thresholds that a later scan can push down."""
-    found = by_series(quantiles(Series.of_columns(table, [column]), levels)).get(0)
-    return {name: Quantile(*found[name]) if found else Quantile() for name in levels}
+    series = Series.of_columns(table, [column])
+    found = by_series(quantiles(series, levels)).get(0)
+    if found is None:
+        return dict.fromkeys(levels, Quantile())
+    step = Decimal(10) ** -series.places[0] if series.is_exact else 1
+    return {name: Quantile(*(steps * step for steps in found[name])) for name in levels}
 
 
 def quantile_classes(table: DataFrame, column: str, labels: Sequence[str]) -> Column:
@@ -91,7 +93,7 @@ def quantile_classes(table: DataFrame, column: str, labels: Sequence[str]) -> Co
 
 def describe(series: Series) -> DataFrame:
     """Count, mean, sample standard deviation, extremes and quartiles of every series."""
-    value = F.col(VALUE).cast("double")
+    value = series.as_double(F.col(VALUE))
     moments = series.aggregate(
         row_count=F.count("*"),
         mean=F.avg(value),
@@ -102,8 +104,8 @@ def describe(series: Series) -> DataFrame:
     quartiles = by_series(quantiles(series, QUARTILES))
 
     def quartile(name: str) -> Column:
-        values = {number: float(row[name].value) for number, row in quartiles.items()}
-        return series.constant(values, DoubleType()).alias(name)
+        steps = {number: row[name].value for number, row in quartiles.items()}
+        return series.as_double(series.constant(steps, DoubleType())).alias(name)
 
     described = series.numbers().join(moments, SERIES, "left").fillna(0, ["row_count"])
     return series.labelled(
@@ -127,12 +129,13 @@ def _count_runs(series: Series, sketches: Mapping[int, Row], brackets: int) -> D
         series.constant({number: row.ends[end] for number, row in sketches.items()}, DoubleType())
         for end in range(2 * brackets)
     ]
-    lows, highs, rough = ends[::2], ends[1::2], F.col("rough")
-    inside = reduce(or_, (rough.between(low, high) for low, high in zip(lows, highs)))
-    gap = sum((rough > high).cast("int") for high in highs)
+    rough = F.col(VALUE).cast("double")
+    entered = sum((rough >= low).cast("int") for low in ends[::2])
+    passed = sum((rough > high).cast("int") for high in ends[1::2])
+    single = F.when(F.col("entered") > F.col("passed"), F.col(VALUE)).otherwise(0)
     return (
-        series.rows.withColumn("rough", F.col(VALUE).cast("double"))
-        .groupBy(SERIES, gap.alias("gap"), F.when(inside, F.col(VALUE)).alias("single"))
+        series.rows.withColumns({"entered": entered, "passed": passed})
+        .groupBy(SERIES, "entered", "passed", single.alias("single"))
         .agg(F.count("*").alias("size"), F.min(VALUE).alias("first"), F.max(VALUE).alias("last"))
     )
 
@@ -152,14 +155,11 @@ def _quantile(series: Series, sizes: Mapping[int, int], level: Fraction) -> Colu
     )
     weights = {number: float(position % 1) for number, position in positions.items()}
     if series.is_exact:
-        decimals = {number: round(Decimal(weight), 10) for number, weight in weights.items()}
-        weight = series.constant(decimals, DecimalType(11, 10))
+        weight = series.constant(weights, DecimalType(11, 10))
         value = lower * (1 - weight) + upper * weight
     else:
         value = lower + (upper - lower) * series.constant(weights, DoubleType())
-    return F.struct(
-        value.cast(series.fine_type).alias("value"), lower.alias("lower"), upper.alias("upper")
-    )
+    return F.struct(value.alias("value"), lower.alias("lower"), upper.alias("upper"))
 
 
 def _value_at(rank: Column) -> Column:

@@ -3,23 +3,21 @@
 A series is a column, or the part of a column that belongs to a known group. All series are
 measured in the same scan. As the caller names them, their number does not grow with the data, so
 a few figures per series can be fetched and used as constants in the next scan, without a join.
+
+Integers and decimals of up to 18 digits are held as whole steps of their last place, such as cents.
+That keeps comparisons with edges and fences exact at the speed of 64-bit integers. If any column is
+of another type, all are held as doubles.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    DataType,
-    DecimalType,
-    DoubleType,
-    FloatType,
-    NumericType,
-)
+from pyspark.sql.types import DataType, DecimalType, DoubleType, IntegralType, LongType, NumericType
 
 SERIES, VALUE = "series", "value"
 
@@ -36,22 +34,14 @@ def by_series(figures: DataFrame) -> dict[int, Row]:
 
 @dataclass(frozen=True)
 class Series:
-    """``rows`` holds a series number and a value; ``labels`` gives each number's names."""
+    """``rows`` holds a series number and a value that is neither null nor NaN.
+
+    By that number, ``labels`` gives a series' names and ``places`` the decimal places in its steps.
+    """
 
     rows: DataFrame
     labels: Mapping[str, Sequence[str]]
-
-    @classmethod
-    def of(
-        cls,
-        table: DataFrame,
-        values: Sequence[Column],
-        labels: Mapping[str, Sequence[str]],
-        keep: Sequence[str] = (),
-    ) -> Series:
-        """One series per expression, of its values that are neither null nor NaN."""
-        stacked = table.select(F.posexplode(F.array(*values)).alias(SERIES, VALUE), *keep)
-        return cls(stacked.dropna(subset=[VALUE]), labels)
+    places: Sequence[int]
 
     @classmethod
     def of_columns(
@@ -59,19 +49,36 @@ class Series:
     ) -> Series:
         """One series per column, labelled ``column_name``; by default all numeric columns."""
         names = numeric_columns(table) if columns is None else columns
-        return cls.of(table, [F.col(name) for name in names], {"column_name": names}, keep)
+        values, places = _held_values(table, names)
+        return cls(_stack(table, values, keep), {"column_name": names}, places)
+
+    @classmethod
+    def of_scopes(cls, table: DataFrame, scopes: Mapping[str, Column]) -> Series:
+        """One series per numeric column and ``scope``, which is a named condition on the rows."""
+        names = numeric_columns(table)
+        values, places = _held_values(table, names)
+        marked = table.select(F.array(*values), F.array(*scopes.values())).toDF("values", "within")
+        each = [
+            F.when(F.col("within")[scope], F.col("values")[column])
+            for scope in range(len(scopes))
+            for column in range(len(names))
+        ]
+        labels = {"scope": [s for s in scopes for _ in names], "column_name": names * len(scopes)}
+        return cls(_stack(marked, each), labels, places * len(scopes))
 
     @classmethod
     def of_groups(
         cls, table: DataFrame, column: str, by: str, groups: Sequence[str], keep: Sequence[str] = ()
     ) -> Series:
         """One series of a column for each of the named groups."""
+        (value,), places = _held_values(table, [column])
         number = F.array_position(F.lit(list(groups)), F.col(by)).cast("int") - 1
-        rows = table.select(number.alias(SERIES), F.col(column).alias(VALUE), *keep)
-        return cls(rows.where(F.col(SERIES) >= 0).dropna(subset=[VALUE]), {by: groups})
+        pair = F.struct(number.alias(SERIES), value.alias(VALUE))
+        rows = table.select(F.inline(F.array(pair)), *keep).where(F.col(SERIES) >= 0)
+        return cls(rows.dropna(subset=[VALUE]), {by: groups}, places * len(groups))
 
     def __len__(self) -> int:
-        return len(next(iter(self.labels.values())))
+        return len(self.places)
 
     @property
     def value_type(self) -> DataType:
@@ -79,22 +86,31 @@ class Series:
 
     @property
     def is_exact(self) -> bool:
-        """Whether the values are integers or decimals, which can be compared without error."""
-        return not isinstance(self.value_type, (DoubleType, FloatType))
-
-    @property
-    def fine_type(self) -> DataType:
-        """A type that also holds the points between two values, such as quantiles and fences."""
-        return DecimalType(34, 12) if self.is_exact else DoubleType()
+        """Whether the values are whole steps, which can be compared without error."""
+        return self.value_type == LongType()
 
     def aggregate(self, **figures: Column) -> DataFrame:
         """One row of named aggregates for each series that has values."""
         return self.rows.groupBy(SERIES).agg(*[agg.alias(name) for name, agg in figures.items()])
 
-    def constant(self, values: Mapping[int, object], data_type: DataType) -> Column:
-        """A column with one given value per series, and null for the series left out."""
-        literals = F.lit([values.get(number) for number in range(len(self))])
-        return literals.cast(ArrayType(data_type))[F.col(SERIES)]
+    def constant(self, numbers: Mapping[int, object], data_type: DataType) -> Column:
+        """A column with one given number per series, and null for the series left out."""
+        texts = [f"'{numbers[n]}'" if n in numbers else "null" for n in range(len(self))]
+        array = f"cast(array({', '.join(texts)}) as array<{data_type.simpleString()}>)"
+        return F.expr(array)[F.col(SERIES)]
+
+    def as_double(self, steps: Column) -> Column:
+        """A figure that is given in steps, in the unit of the series' column."""
+        per_unit = {number: 10**places for number, places in enumerate(self.places)}
+        return steps.cast("double") / self.constant(per_unit, DoubleType())
+
+    def as_original(self, steps: Column) -> Column:
+        """Like ``as_double``, but a decimal without any rounding if the series is exact."""
+        finest = max(self.places, default=0)
+        if finest == 0:
+            return steps
+        sizes = {number: Decimal(10) ** -places for number, places in enumerate(self.places)}
+        return steps * self.constant(sizes, DecimalType(finest + 1, finest))
 
     def numbers(self, only: Iterable[int] | None = None) -> DataFrame:
         """One row per series, or per chosen series, whether or not it has values."""
@@ -106,3 +122,22 @@ class Series:
         """A result with the series' names, in front, instead of their numbers."""
         names = [F.lit(list(texts))[F.col(SERIES)].alias(n) for n, texts in self.labels.items()]
         return result.select(*names, "*").drop(SERIES)
+
+
+def _held_values(table: DataFrame, names: Sequence[str]) -> tuple[list[Column], list[int]]:
+    """Columns in the form in which a series holds them, and the places of each."""
+    places = [_exact_places(table.schema[name].dataType) for name in names]
+    if None in places:
+        return [F.col(name).cast("double") for name in names], [0] * len(names)
+    return [(F.col(name) * 10**scale).cast("long") for name, scale in zip(names, places)], places
+
+
+def _exact_places(data_type: DataType) -> int | None:
+    if isinstance(data_type, DecimalType) and data_type.precision <= 18:
+        return data_type.scale
+    return 0 if isinstance(data_type, IntegralType) else None
+
+
+def _stack(table: DataFrame, values: Sequence[Column], keep: Sequence[str] = ()) -> DataFrame:
+    stacked = table.select(F.posexplode(F.array(*values)).alias(SERIES, VALUE), *keep)
+    return stacked.dropna(subset=[VALUE])

@@ -5,30 +5,35 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import MONEY, or_zero
-from tallyhouse.functions.parsing import read_as
+from tallyhouse.functions.parsing import read_cents, read_date, read_integer
 from tallyhouse.sources.raw import DATE, INTEGER, RawTable
 
-_COLUMN = ["table_name", "column_name"]
-_CHECKED_TYPES = (INTEGER, MONEY, DATE)
-
 
 def quality_profile(tables: Iterable[tuple[RawTable, DataFrame]]) -> DataFrame:
     """Per column: its null, empty, readable, malformed and negative values, and distinct ones.
 
     Each table is scanned once. Equal texts are counted first, so each is read only once.
     """
-    texts = reduce(lambda left, right: left.union(right), [_texts(*each) for each in tables])
-    counted = texts.groupBy(*_COLUMN, "kind", "text").agg(F.sum("rows").alias("rows"))
+    return reduce(lambda left, right: left.union(right), [_profile(*each) for each in tables])
+
+
+def _profile(table: RawTable, rows: DataFrame) -> DataFrame:
+    names = [name for name, kind in table.columns.items() if kind in (INTEGER, MONEY, DATE)]
+    position, text, value, state = map(F.col, ["position", "text", "value", "state"])
+
+    def reads_as(*kinds) -> Column:
+        return position.isin([i for i, name in enumerate(names) if table.columns[name] in kinds])
 
-    text, value, state = F.col("text"), F.col("value"), F.col("state")
-    readings = [
-        F.when(F.col("kind") == kind, read_as(text, data_type).cast("string"))
-        for kind, data_type in enumerate(_CHECKED_TYPES)
-    ]
+    # Cents and day numbers give the values of all columns one type.
+    reading = (
+        F.when(reads_as(INTEGER), read_integer(text))
+        .when(reads_as(MONEY), read_cents(text))
+        .otherwise(F.unix_date(read_date(text)))
+    )
     states = (
         F.when(text.isNull(), "null")
         .when(text == "", "empty")
@@ -36,30 +41,22 @@ def quality_profile(tables: Iterable[tuple[RawTable, DataFrame]]) -> DataFrame:
         .otherwise("readable")
     )
     values = (
-        counted.withColumn("value", F.coalesce(*readings))
-        .groupBy(*_COLUMN, states.alias("state"), "value")
-        .agg(F.sum("rows").alias("rows"))
-    )
-    tests = {name: state == name for name in ("null", "empty", "readable", "malformed")}
-    tests["negative"] = value.startswith("-")
-    return values.groupBy(*_COLUMN).agg(
-        F.sum("rows").alias("row_count"),
-        *[or_zero(F.sum(F.when(t, F.col("rows")))).alias(f"{n}_count") for n, t in tests.items()],
-        F.count("value").alias("distinct_count"),
+        rows.select(F.posexplode(F.array(*names)).alias("position", "text"))
+        .groupBy(position, text)
+        .count()
+        .withColumn("value", reading)
+        .groupBy(position, states.alias("state"), value)
+        .agg(F.sum("count").alias("rows"))
     )
 
-
-def _texts(table: RawTable, rows: DataFrame) -> DataFrame:
-    """Every checked value on a row of its own. A weightless row keeps an empty table in view."""
-    checked = {name: kind for name, kind in table.columns.items() if kind in _CHECKED_TYPES}
-    weightless = rows.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("rows"))
-    weighted = rows.withColumn("rows", F.lit(1)).unionByName(weightless, allowMissingColumns=True)
-    cells = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(_CHECKED_TYPES.index(kind)).alias("kind"),
-            F.col(name).alias("text"),
-        )
-        for name, kind in checked.items()
-    ]
-    return weighted.select(F.lit(table.name).alias("table_name"), F.inline(F.array(*cells)), "rows")
+    tests = {"row": F.lit(True)}
+    tests |= {name: state == name for name in ("null", "empty", "readable", "malformed")}
+    tests |= {"negative": reads_as(INTEGER, MONEY) & (value < 0)}
+    counts = {name: or_zero(F.sum(F.when(test, F.col("rows")))) for name, test in tests.items()}
+    counts |= {"distinct": F.count(value)}
+    every_column = rows.sparkSession.range(len(names), numPartitions=1).toDF("position")
+    return (
+        values.unionByName(every_column, allowMissingColumns=True)
+        .groupBy(F.lit(table.name).alias("table_name"), F.lit(names)[position].alias("column_name"))
+        .agg(*[count.alias(f"{name}_count") for name, count in counts.items()])
+    )

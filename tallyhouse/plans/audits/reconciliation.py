@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import as_money, money_sum, or_zero
+from tallyhouse.functions.money import as_money, cents_sum, from_cents, or_zero
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.summary.lines import (
     arrived_before,
@@ -27,18 +27,18 @@ def purchase_fates(purchases: DataFrame, prices: DataFrame) -> DataFrame:
     groups = (
         purchase_lines(purchases)
         .groupBy("reject_reason", "brand_text")
-        .agg(F.count("*").alias("lines"), F.sum("dollars").alias("dollars"))
+        .agg(F.count("*").alias("lines"), F.sum("dollars_cents").alias("cents"))
     )
     copies = F.col("list_rows")
-    listing = F.when(copies == 1, "counted_once").when(copies > 1, "multiplied").otherwise("unlisted")
-    counted = F.when(F.col("reject_reason").isNull(), F.col("dollars") * copies)
+    listing = F.when(copies == 1, "counted_once").when(copies > 1, "multiplied")
+    counted = F.when(F.col("reject_reason").isNull(), F.col("cents") * copies)
     return (
         groups.join(list_rows(prices), "brand_text", "left")
-        .groupBy(F.coalesce("reject_reason", listing).alias("fate"))
+        .groupBy(F.coalesce("reject_reason", listing, F.lit("unlisted")).alias("fate"))
         .agg(
             F.sum("lines").alias("line_count"),
-            money_sum("dollars").alias("input_dollars"),
-            money_sum(counted).alias("summary_dollars"),
+            cents_sum("cents").alias("input_dollars"),
+            cents_sum(counted).alias("summary_dollars"),
         )
     )
 
@@ -76,12 +76,12 @@ def price_conflicts(purchases: DataFrame, prices: DataFrame) -> DataFrame:
     bought = (
         valid_purchases(purchases)
         .groupBy("brand_text")
-        .agg(F.count("*").alias("lines"), F.sum("dollars").alias("dollars"))
+        .agg(F.count("*").alias("lines"), F.sum("dollars_cents").alias("cents"))
     )
     return repeated.join(bought, "brand_text", "left").select(
         *repeated.columns,
         or_zero("lines").alias("purchase_lines"),
-        as_money(or_zero("dollars") * (F.col("list_rows") - 1)).alias("extra_dollars"),
+        from_cents(or_zero("cents") * (F.col("list_rows") - 1)).alias("extra_dollars"),
     )
 
 
@@ -94,13 +94,13 @@ def restatement(
     """
     in_time = arrived_before(close)
 
-    def both_versions(amount: str, name: str) -> list[Column]:
-        before = F.sum(F.when(in_time, F.col(amount)))
-        return [before.alias(f"{name}_before"), F.sum(amount).alias(f"{name}_after")]
+    def both_versions(cents: str, name: str) -> list[Column]:
+        before = F.sum(F.when(in_time, F.col(cents)))
+        return [before.alias(f"{name}_before"), F.sum(cents).alias(f"{name}_after")]
 
     spends, revenues = ["spend_before", "spend_after"], ["revenue_before", "revenue_after"]
     by_text = valid_purchases(purchases).groupBy(*PRODUCT, "brand_text")
-    groups = by_text.agg(F.max(in_time).alias("existed"), *both_versions("dollars", "spend"))
+    groups = by_text.agg(F.max(in_time).alias("existed"), *both_versions("dollars_cents", "spend"))
     bought = (
         lookup(groups, list_rows(prices), "brand_text", how="inner")
         .groupBy(*PRODUCT)
@@ -109,11 +109,11 @@ def restatement(
             *[F.sum(F.col(name) * F.col("list_rows")).alias(name) for name in spends],
         )
     )
-    sold = valid_sales(sales).groupBy(*PRODUCT).agg(*both_versions("salesdollars", "revenue"))
+    sold = valid_sales(sales).groupBy(*PRODUCT).agg(*both_versions("salesdollars_cents", "revenue"))
 
     existed = F.col("existed")
     spend_before, spend_after, revenue_before, revenue_after = (
-        as_money(or_zero(name)) for name in spends + revenues
+        from_cents(or_zero(name)) for name in spends + revenues
     )
     return (
         bought.join(sold, PRODUCT, "left")

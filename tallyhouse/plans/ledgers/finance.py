@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import as_money, money_sum, or_zero, percentage
+from tallyhouse.functions.money import (
+    UNITS,
+    as_money,
+    cents_sum,
+    from_cents,
+    or_zero,
+    percentage,
+    to_cents,
+)
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import running_totals
 from tallyhouse.plans.summary.lines import valid_invoices, valid_purchases, valid_sales
@@ -20,9 +28,9 @@ def net_profit(purchases: DataFrame, sales: DataFrame, invoices: DataFrame) -> D
     amounts = ["revenue", "spend", "excise", "freight"]
     revenue, spend, excise, freight = map(F.col, amounts)
     return (
-        _postings(purchases, sales, invoices)
+        _postings(valid_purchases(purchases), valid_sales(sales), valid_invoices(invoices))
         .groupBy("vendornumber")
-        .agg(*[money_sum(name).alias(name) for name in amounts])
+        .agg(*[cents_sum(name).alias(name) for name in amounts])
         .withColumn("net_profit", as_money(revenue - spend - excise - freight))
         .withColumn("net_margin", percentage(F.col("net_profit"), revenue))
     )
@@ -37,11 +45,14 @@ def monthly_trend(purchases: DataFrame, sales: DataFrame, invoices: DataFrame) -
     months = Window.partitionBy("vendornumber").orderBy(month)
     follows_directly = F.add_months(F.lag(month).over(months), 1) == month
     change = F.when(follows_directly, revenue - F.lag(revenue).over(months))
+    dated = _postings(
+        valid_purchases(purchases, "receivingdate"),
+        valid_sales(sales, "salesdate"),
+        valid_invoices(invoices).dropna(subset=["invoicedate"]),
+    )
     return (
-        _postings(purchases, sales, invoices)
-        .dropna(subset=["day"])
-        .groupBy("vendornumber", F.trunc("day", "month").alias("month_start"))
-        .agg(*[money_sum(name).alias(name) for name in ("spend", "revenue", "freight")])
+        dated.groupBy("vendornumber", F.trunc("day", "month").alias("month_start"))
+        .agg(*[cents_sum(name).alias(name) for name in ("spend", "revenue", "freight")])
         .withColumn("gross_profit", as_money(revenue - F.col("spend")))
         .withColumn("revenue_change", as_money(change))
     )
@@ -57,7 +68,7 @@ def allocate_freight(purchases: DataFrame, invoices: DataFrame) -> DataFrame:
     products = (
         valid_purchases(purchases)
         .groupBy(*PRODUCT)
-        .agg(money_sum("dollars").alias("spend"))
+        .agg(F.sum("dollars_cents").alias("spend"))
         .where(spend > 0)
     )
     slices = F.pmod(F.xxhash64("brand"), _PRODUCT_SLICES)
@@ -65,35 +76,31 @@ def allocate_freight(purchases: DataFrame, invoices: DataFrame) -> DataFrame:
     freight = as_money(or_zero("freightcost"))
 
     def cents_up_to(spent: Column) -> Column:
-        scaled = _cents(freight) * _cents(spent)
-        return F.call_function("div", scaled, _cents(F.col("spent_total")))
+        scaled = to_cents(freight).cast(UNITS) * spent.cast(UNITS)
+        return F.call_function("div", scaled, F.col("spent_total").cast(UNITS))
 
     step = cents_up_to(F.col("spent")) - cents_up_to(F.col("spent") - spend)
     return lookup(running, freight_totals(invoices), "vendornumber").select(
         *PRODUCT,
-        spend,
+        from_cents(spend).alias("spend"),
         freight.alias("vendor_freight"),
-        as_money(step.cast("decimal(19,0)") / 100).alias("allocated_freight"),
+        from_cents(step).alias("allocated_freight"),
     )
 
 
-def _cents(amount: Column) -> Column:
-    return (amount * 100).cast("decimal(24,0)")
-
-
 def _postings(purchases: DataFrame, sales: DataFrame, invoices: DataFrame) -> DataFrame:
-    """All valid lines as one table of vendor, day and amounts, to be summed in a single shuffle."""
-    bought = valid_purchases(purchases).select(
-        "vendornumber", F.col("receivingdate").alias("day"), F.col("dollars").alias("spend")
+    """Typed lines as one table of vendor, day and cents, to be summed in a single shuffle."""
+    bought = purchases.select(
+        "vendornumber", F.col("receivingdate").alias("day"), F.col("dollars_cents").alias("spend")
     )
-    sold = valid_sales(sales).select(
+    sold = sales.select(
         "vendornumber",
         F.col("salesdate").alias("day"),
-        F.col("salesdollars").alias("revenue"),
-        F.col("excisetax").alias("excise"),
+        F.col("salesdollars_cents").alias("revenue"),
+        F.col("excisetax_cents").alias("excise"),
     )
-    shipped = valid_invoices(invoices).select(
-        "vendornumber", F.col("invoicedate").alias("day"), "freight"
+    shipped = invoices.select(
+        "vendornumber", F.col("invoicedate").alias("day"), F.col("freight_cents").alias("freight")
     )
     both = bought.unionByName(sold, allowMissingColumns=True)
     return both.unionByName(shipped, allowMissingColumns=True)

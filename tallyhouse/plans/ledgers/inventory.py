@@ -7,9 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import as_money, money_sum
+from tallyhouse.functions.money import from_cents
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import pareto_curve, running_totals, starts_below
+from tallyhouse.operators.sums import add_up
 from tallyhouse.plans.summary.lines import valid_purchases, valid_sales
 from tallyhouse.plans.summary.totals import PRODUCT, sales_totals
 
@@ -19,17 +20,17 @@ def running_balance(purchases: DataFrame, sales: DataFrame) -> DataFrame:
 
     Lines are summed per day first, so even the busiest brand's window holds only one row per day.
     """
-    nothing = F.lit(0).cast("long")
-    received = valid_purchases(purchases).select("brand", "receivingdate", "quantity", nothing)
-    sold = valid_sales(sales).select("brand", "salesdate", nothing, "salesquantity")
-    moves = received.union(sold).toDF("brand", "stock_date", "units_received", "units_sold")
-    so_far = Window.partitionBy("brand").orderBy("stock_date")
-    return (
-        moves.dropna()
-        .groupBy("brand", "stock_date")
-        .agg(*[F.sum(name).alias(name) for name in ("units_received", "units_sold")])
-        .withColumn("balance", F.sum(F.col("units_received") - F.col("units_sold")).over(so_far))
+    received = valid_purchases(purchases, "receivingdate", "quantity")
+    sold = valid_sales(sales, "salesdate", "salesquantity")
+    moves = (
+        received.select("brand", "receivingdate", "quantity", F.lit(0))
+        .union(sold.select("brand", "salesdate", F.lit(0), "salesquantity"))
+        .toDF("brand", "stock_date", "units_received", "units_sold")
     )
+    days = Window.partitionBy("brand").orderBy("stock_date")
+    so_far = days.rowsBetween(Window.unboundedPreceding, 0)
+    balance = F.sum(F.col("units_received") - F.col("units_sold")).over(so_far)
+    return add_up(moves, ["brand", "stock_date"]).withColumn("balance", balance)
 
 
 def stock_ageing(purchases: DataFrame, sales: DataFrame, as_of: date) -> DataFrame:
@@ -37,10 +38,10 @@ def stock_ageing(purchases: DataFrame, sales: DataFrame, as_of: date) -> DataFra
 
     A lot is all that was received of a vendor's product on one day at one cost.
     """
-    lot_order, received = ["receivingdate", "purchaseprice"], F.col("units_received")
+    lot_order, received = ["receivingdate", "purchaseprice_cents"], F.col("units_received")
     lots = (
-        valid_purchases(purchases)
-        .where((F.col("quantity") > 0) & F.col("receivingdate").isNotNull())
+        valid_purchases(purchases, "receivingdate", "quantity")
+        .where(F.col("quantity") > 0)
         .groupBy(*PRODUCT, *lot_order)
         .agg(F.sum("quantity").alias("units_received"))
     )
@@ -52,9 +53,12 @@ def stock_ageing(purchases: DataFrame, sales: DataFrame, as_of: date) -> DataFra
         .withColumn("units_left", F.least(received, F.col("received_so_far") - sold))
         .where(left > 0)
         .select(
-            *lots.columns,
+            *PRODUCT,
+            "receivingdate",
+            from_cents("purchaseprice_cents").alias("purchaseprice"),
+            received,
             left,
-            as_money(left * F.col("purchaseprice")).alias("unsold_value"),
+            from_cents(left * F.col("purchaseprice_cents")).alias("unsold_value"),
             F.datediff(F.lit(as_of), "receivingdate").alias("age_days"),
         )
     )
@@ -62,7 +66,7 @@ def stock_ageing(purchases: DataFrame, sales: DataFrame, as_of: date) -> DataFra
 
 def abc_classes(sales: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
     """Class the brands with positive revenue by where they start on the cumulative curve."""
-    revenues = valid_sales(sales).groupBy("brand").agg(money_sum("salesdollars").alias("revenue"))
+    revenues = valid_sales(sales).groupBy("brand").agg(F.sum("salesdollars_cents").alias("revenue"))
     grade = (
         F.when(starts_below("revenue", a_percent), "A")
         .when(starts_below("revenue", b_percent), "B")
@@ -71,7 +75,7 @@ def abc_classes(sales: DataFrame, a_percent: int = 80, b_percent: int = 95) -> D
     return pareto_curve(revenues, "revenue", "brand").select(
         "place",
         "brand",
-        "revenue",
-        as_money(F.col("cumulative")).alias("cumulative_revenue"),
+        from_cents("revenue").alias("revenue"),
+        from_cents("cumulative").alias("cumulative_revenue"),
         grade.alias("abc_class"),
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import as_money, money_sum, ratio
+from tallyhouse.functions.money import as_money, cents_sum, from_cents, ratio
 from tallyhouse.plans.summary.lines import paid_orders
 from tallyhouse.plans.summary.totals import PRODUCT
 
@@ -27,18 +27,18 @@ def _cheapest(orders: DataFrame, keys: list[str], choice: str) -> DataFrame:
 
     ``saving`` prices all of the key's units at that cost, whose rounding can make it negative.
     """
-    unit_cost = ratio(F.col("spend"), F.col("units")).alias("cost")
+    unit_cost = ratio(from_cents("cents"), F.col("units")).alias("cost")
     best = F.min(F.struct(unit_cost, choice))
     return (
         orders.groupBy(*keys, choice)
-        .agg(F.sum("quantity").alias("units"), money_sum("dollars").alias("spend"))
+        .agg(F.sum("quantity").alias("units"), F.sum("dollars_cents").alias("cents"))
         .groupBy(*keys)
         .agg(
             F.count("*").alias("choices"),
             best[choice].alias("best"),
             best["cost"].alias("best_unit_cost"),
             F.sum("units").alias("units"),
-            money_sum("spend").alias("spend"),
+            cents_sum("cents").alias("spend"),
         )
         .where(F.col("choices") > 1)
         .withColumn("saving", as_money(F.col("spend") - F.col("units") * F.col("best_unit_cost")))

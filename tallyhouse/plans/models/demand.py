@@ -39,12 +39,13 @@ def forecast_month(
     decay = math.log(2) / half_life_days
 
     age, units = F.col("age"), F.col("salesquantity")
-    lines = valid_sales(sales).withColumn("age", F.datediff(F.lit(month), "salesdate"))
+    dated = valid_sales(sales, "salesdate", "salesquantity")
+    lines = dated.withColumn("age", F.datediff(F.lit(month), "salesdate"))
     in_history, size = age >= 1, units.cast("double")
     weight = F.when(in_history, F.exp(-decay * (age - 0.5)))
     in_previous = in_history & (F.col("salesdate") >= F.add_months(F.lit(month), -1))
     brands = (
-        lines.where(age.between(1 - month_days, history_days) & units.isNotNull())
+        lines.where(age.between(1 - month_days, history_days))
         .groupBy("brand")
         .agg(
             or_zero(F.sum(F.when(in_previous, units))).alias("previous_units"),

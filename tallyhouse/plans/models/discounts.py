@@ -20,7 +20,7 @@ def discount_elasticities(purchases: DataFrame) -> DataFrame:
     cost. A vendor needs a product that was ordered in two different quantities.
     """
     size = F.log("quantity")
-    cost = F.log(F.col("dollars").cast("double") / F.col("quantity"))
+    cost = F.log(F.col("dollars_cents") / F.col("quantity"))
     products = (
         paid_orders(purchases)
         .select(*PRODUCT, size.alias("x"), cost.alias("y"))

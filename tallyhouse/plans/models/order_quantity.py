@@ -96,13 +96,14 @@ def recommend_order_sizes(
 
 def _order_sizes(purchases: DataFrame) -> DataFrame:
     """Per product and ordered quantity: the orders, what was paid, and the cost before rebates."""
+    listed = F.sum("purchaseprice_cents") / 100 * F.col("quantity")
     return (
         paid_orders(purchases)
         .groupBy(*PRODUCT, "quantity")
         .agg(
             F.count("*").alias("orders"),
-            F.sum("dollars").alias("paid"),
-            F.sum(F.col("quantity") * F.col("purchaseprice")).alias("before_rebates"),
+            (F.sum("dollars_cents") / 100).alias("paid"),
+            listed.alias("before_rebates"),
         )
     )
 
@@ -115,8 +116,8 @@ def _product_facts(
     habits = sizes.groupBy(*PRODUCT).agg(
         units.alias("units_bought"),
         (units / F.sum("orders")).alias("current_quantity"),
-        (F.sum("paid").cast("double") / units).alias("current_unit_cost"),
-        (F.sum("before_rebates").cast("double") / units).alias("base_cost"),
+        (F.sum("paid") / units).alias("current_unit_cost"),
+        (F.sum("before_rebates") / units).alias("base_cost"),
     )
     freight = F.greatest(F.col("freightcost").cast("double"), F.lit(0.0))
     order_costs = (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import boxplot
 from tallyhouse.operators.density import density_curves
 from tallyhouse.operators.histograms import histogram
-from tallyhouse.operators.series import VALUE, Series, numeric_columns
+from tallyhouse.operators.series import VALUE, Series
 from tallyhouse.plans.summary.build import is_profitable
 
 BINS = 30
@@ -47,9 +47,4 @@ def outliers(summary: DataFrame) -> DataFrame:
 
 
 def _both_scopes(summary: DataFrame) -> Series:
-    names = numeric_columns(summary)
-    everything = [F.col(name) for name in names]
-    profitable = [F.when(F.col("profitable"), column) for column in everything]
-    labels = {"scope": ["all"] * len(names) + ["profitable"] * len(names), "column_name": names * 2}
-    marked = summary.withColumn("profitable", is_profitable())
-    return Series.of(marked, everything + profitable, labels)
+    return Series.of_scopes(summary, {"all": F.lit(True), "profitable": is_profitable()})

@@ -7,11 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import MONEY, UNITS
-from tallyhouse.plans.summary.lines import valid_sales
-from tallyhouse.sources.raw import SALES
+from tallyhouse.functions.money import UNITS
+from tallyhouse.plans.summary.lines import SALES_AMOUNTS, valid_sales
 
-MEASURES = ["salesquantity", "salesdollars", "salesprice", "excisetax"]
+MEASURES = ["salesquantity", *SALES_AMOUNTS]
 PERCENTS = (15, 25, 50, 75, 85)
 
 
@@ -26,12 +25,12 @@ def measure_percentiles(
     levels = F.lit([percent / 100 for percent in percents])
 
     def percentiles(name: str) -> Column:
-        steps = 100 if SALES.columns[name] == MONEY else 1
-        sketch = F.kll_sketch_agg_bigint((F.col(name) * steps).cast("long"), sketch_size)
-        found = F.when(F.count(name) > 0, F.kll_sketch_get_quantile_bigint(sketch, levels))
+        whole, steps = (f"{name}_cents", 100) if name in SALES_AMOUNTS else (name, 1)
+        sketch = F.kll_sketch_agg_bigint(whole, sketch_size)
+        found = F.when(F.count(whole) > 0, F.kll_sketch_get_quantile_bigint(sketch, levels))
         return F.struct(
             F.lit(name).alias("column_name"),
-            F.count(name).alias("value_count"),
+            F.count(whole).alias("value_count"),
             F.lit(steps).alias("steps"),
             found.alias("found"),
         )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import as_money
 from tallyhouse.operators.boxplot import trim_outliers
 from tallyhouse.operators.density import density_curves
 from tallyhouse.operators.histograms import auto_histogram
@@ -63,8 +64,8 @@ def trimmed_margins(cohorts: DataFrame) -> DataFrame:
         F.col("passes").alias("rounds"),
         "kept_count",
         "removed_count",
-        F.col("minimum").alias("min_margin"),
-        F.col("maximum").alias("max_margin"),
+        as_money(F.col("minimum")).alias("min_margin"),
+        as_money(F.col("maximum")).alias("max_margin"),
         F.col("mean").alias("mean_margin"),
     )
 

@@ -31,8 +31,9 @@ def report_cutoffs(rows: DataFrame) -> DataFrame:
 def _cutoffs(
     table: DataFrame, column: str, levels: Mapping[str, float], label: Callable[[Column], Column]
 ) -> DataFrame:
-    found = quantiles(Series.of_columns(table, [column]), levels)
-    one_row = found.agg(*[F.max(F.col(name)["value"]).alias(name) for name in levels])
+    series = Series.of_columns(table, [column])
+    values = [F.max(series.as_original(F.col(name)["value"])).alias(name) for name in levels]
+    one_row = quantiles(series, levels).agg(*values)
     # Twelve places shed the noise of a double, so that an exact tie is seen as one.
     printed = label(F.col("cutoff").cast("decimal(30,12)"))
     return one_row.unpivot([], list(levels), "cutoff_name", "cutoff").select(

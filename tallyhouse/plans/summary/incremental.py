@@ -13,19 +13,19 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import from_cents
+from tallyhouse.operators.sums import add_up
 from tallyhouse.plans.summary import totals
 from tallyhouse.plans.summary.build import SUMMARY_TABLE, assemble
 from tallyhouse.plans.summary.lines import valid_invoices, valid_purchases, valid_sales
 from tallyhouse.session import checked_arithmetic
-from tallyhouse.sources.upsert import DEFAULT_BUCKETS, add_up, hash_buckets, upsert
+from tallyhouse.sources.upsert import DEFAULT_BUCKETS, hash_buckets, upsert
 from tallyhouse.sources.warehouse import Transaction, Warehouse
 
 log = logging.getLogger(__name__)
 
 LAST_DELIVERY = "last_delivery"
 
-_PURCHASE_KEYS = [*totals.PURCHASE_KEYS, "brand_text"]
-
 
 def merge_delivery(
     warehouse: Warehouse,
@@ -55,16 +55,11 @@ def merge_delivery(
 
 
 def ledger_lines(purchases: DataFrame, sales: DataFrame, invoices: DataFrame) -> DataFrame:
-    """The valid lines of three raw tables or streams as one, named as the totals they add to."""
-    bought = valid_purchases(purchases).select(*_PURCHASE_KEYS, "quantity", "dollars")
-    sold = valid_sales(sales).select(
-        *totals.PRODUCT, "salesquantity", "salesdollars", "salesprice", "excisetax"
-    )
-    shipped = valid_invoices(invoices).select("vendornumber", "freight")
+    """The valid lines of three raw tables or streams as one, each marked with its ``kind``."""
     kinds = {
-        "purchases": bought.toDF(*_PURCHASE_KEYS, *totals.PURCHASE_MEASURES),
-        "sales": sold.toDF(*totals.PRODUCT, *totals.SALES_MEASURES),
-        "freight": shipped.toDF("vendornumber", "freightcost"),
+        "bought": valid_purchases(purchases).select(*totals.PURCHASE_KEYS, *totals.PURCHASE_SUMS),
+        "sold": valid_sales(sales).select(*totals.PRODUCT, *totals.SALES_SUMS),
+        "shipped": valid_invoices(invoices).select("vendornumber", "freight_cents"),
     }
     return reduce(
         lambda left, right: left.unionByName(right, allowMissingColumns=True),
@@ -90,18 +85,18 @@ def merge_lines(
 
 
 def _totals_of(lines: DataFrame) -> DataFrame:
-    return add_up(lines, ["kind", *_PURCHASE_KEYS], latest=[LAST_DELIVERY])
+    return add_up(lines, ["kind", *totals.PURCHASE_KEYS], latest=[LAST_DELIVERY])
 
 
 def _summary_of(ledger: DataFrame, prices: DataFrame) -> DataFrame:
     def of_kind(kind: str, *columns) -> DataFrame:
         return ledger.where(F.col("kind") == kind).select(*columns)
 
-    groups = of_kind("purchases", *_PURCHASE_KEYS, *totals.PURCHASE_MEASURES, LAST_DELIVERY)
+    bought = of_kind("bought", *totals.PURCHASE_KEYS, *totals.PURCHASE_SUMS, LAST_DELIVERY)
     last_sale = F.col(LAST_DELIVERY).alias("last_sale")
     return assemble(
-        totals.price_groups(groups, prices, F.max(LAST_DELIVERY).alias("last_purchase")),
-        of_kind("sales", *totals.PRODUCT, *totals.SALES_MEASURES, last_sale),
-        of_kind("freight", "vendornumber", "freightcost"),
+        totals.with_list_prices(bought, prices, F.max(LAST_DELIVERY).alias("last_purchase")),
+        of_kind("sold", *totals.PRODUCT, *totals.sales_columns(), last_sale),
+        of_kind("shipped", "vendornumber", from_cents("freight_cents").alias("freightcost")),
         F.greatest("last_purchase", "last_sale").alias(LAST_DELIVERY),
     )

@@ -1,4 +1,8 @@
-"""Raw text rows as typed lines, and the rules that decide which lines count."""
+"""Raw text rows as typed lines, and the rules that decide which lines count.
+
+A line has each amount twice: as a decimal for showing it, and as ``<name>_cents`` for adding it up.
+Spark reads and computes only the columns that a query goes on to use.
+"""
 
 from __future__ import annotations
 
@@ -7,40 +11,46 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.session import run_concurrently
 from tallyhouse.sources.raw import INVOICES, PRICES, PURCHASES, SALES
 from tallyhouse.sources.warehouse import Warehouse
 
 TYPED_SALES_TABLE = "typed_sales"
 
+SALES_AMOUNTS = ["salesdollars", "salesprice", "excisetax"]
+SALES_LINE = ["vendornumber", "brand", "salesquantity", *SALES_AMOUNTS, "store", "salesdate"]
+
 
 def purchase_lines(purchases: DataFrame) -> DataFrame:
     """Every purchase, typed, with the ``reject_reason`` for which the summary refuses it, if any.
 
     ``brand_text`` is the brand as written, by which a line finds its list price.
     """
-    read = PURCHASES.value
+    price = F.col("purchaseprice_cents")
     reason = (
         F.when(F.col("vendornumber").isNull(), "bad_vendor")
         .when(F.col("brand").isNull(), "bad_brand")
-        .when(F.col("purchaseprice").isNull() | (F.col("purchaseprice") <= 0), "bad_price")
+        .when(price.isNull() | (price <= 0), "bad_price")
     )
-    return purchases.select(
-        _read_once(read("vendornumber"), read("brand"), read("purchaseprice")),
+    lines = purchases.select(
+        *map(PURCHASES.value, PURCHASES.columns),
+        *map(PURCHASES.cents, ["purchaseprice", "dollars"]),
         F.col("brand").alias("brand_text"),
-        F.trim("vendorname").alias("vendorname"),
-        *map(read, ("description", "quantity", "dollars", "receivingdate", "arrived")),
-    ).withColumn("reject_reason", reason)
+    )
+    return _read_once(lines, "vendornumber", "brand", "purchaseprice_cents").withColumns(
+        {"vendorname": F.trim("vendorname"), "reject_reason": reason}
+    )
 
 
-def valid_purchases(purchases: DataFrame) -> DataFrame:
-    """The purchases with a readable vendor and brand and a price of at least a cent."""
-    return purchase_lines(purchases).where(F.col("reject_reason").isNull()).drop("reject_reason")
+def valid_purchases(purchases: DataFrame, *needed: str) -> DataFrame:
+    """The purchases with a vendor, a brand, a positive price and any further ``needed`` values."""
+    valid = purchase_lines(purchases).where(F.col("reject_reason").isNull()).drop("reject_reason")
+    return _readable(valid, *needed) if needed else valid
 
 
 def paid_orders(purchases: DataFrame) -> DataFrame:
     """The valid purchases that have a unit cost: no returns, free goods or unreadable amounts."""
-    return valid_purchases(purchases).where((F.col("quantity") > 0) & (F.col("dollars") > 0))
+    orders = valid_purchases(purchases, "quantity", "dollars_cents")
+    return orders.where((F.col("quantity") > 0) & (F.col("dollars_cents") > 0))
 
 
 def price_entries(prices: DataFrame) -> DataFrame:
@@ -61,12 +71,11 @@ def priced_lines(purchases: DataFrame, prices: DataFrame) -> DataFrame:
     return valid_purchases(purchases).join(price_entries(prices), "brand_text")
 
 
-def valid_sales(sales: DataFrame) -> DataFrame:
-    """The sales lines with a readable vendor and brand, typed."""
-    read = SALES.value
-    keys = _read_once(read("vendorno").alias("vendornumber"), read("brand"))
-    others = [read(name) for name in SALES.columns if name not in ("vendorno", "brand")]
-    return sales.select(keys, *others).dropna(subset=["vendornumber", "brand"])
+def valid_sales(sales: DataFrame, *needed: str) -> DataFrame:
+    """The typed sales lines with a readable vendor and brand, and any further ``needed`` values."""
+    lines = sales.select(*map(SALES.value, SALES.columns), *map(SALES.cents, SALES_AMOUNTS))
+    named = lines.withColumnRenamed("vendorno", "vendornumber")
+    return _readable(named, "vendornumber", "brand", *needed)
 
 
 def refused_sales(sales: DataFrame) -> DataFrame:
@@ -79,7 +88,8 @@ def refused_sales(sales: DataFrame) -> DataFrame:
 
 def valid_invoices(invoices: DataFrame) -> DataFrame:
     """The invoices with a readable vendor, typed."""
-    return invoices.select(*map(INVOICES.value, INVOICES.columns)).dropna(subset=["vendornumber"])
+    lines = invoices.select(*map(INVOICES.value, INVOICES.columns), INVOICES.cents("freight"))
+    return lines.dropna(subset=["vendornumber"])
 
 
 def arrived_before(moment: datetime) -> Column:
@@ -92,15 +102,20 @@ def store_typed_sales(
     warehouse: Warehouse, sales: DataFrame, table: str = TYPED_SALES_TABLE
 ) -> DataFrame:
     """Replace the typed sales table and ``<table>_quarantine`` together, and return the former."""
-    outputs = {
-        table: valid_sales(sales).drop("arrived"),
-        f"{table}_quarantine": refused_sales(sales),
-    }
-    with warehouse.transaction() as transaction:
-        run_concurrently(warehouse.spark, lambda item: transaction.replace(*item), outputs.items())
+    typed = valid_sales(sales).select(*SALES_LINE)
+    warehouse.replace({table: typed, f"{table}_quarantine": refused_sales(sales)})
     return warehouse.read(table)
 
 
-def _read_once(*columns: Column) -> Column:
-    """Select columns so that a filter on them is not pushed down, to parse their text again."""
-    return F.inline(F.array(F.struct(*columns)))
+def _readable(lines: DataFrame, *names: str) -> DataFrame:
+    return _read_once(lines, *names).dropna(subset=names)
+
+
+def _read_once(lines: DataFrame, *names: str) -> DataFrame:
+    """Prepare columns for being filtered on.
+
+    Spark would push such a filter below the projection, and so read their text a second time,
+    although a filter on parsed text can skip nothing in a file. It stops at a generator.
+    """
+    others = [name for name in lines.columns if name not in names]
+    return lines.select(F.inline(F.array(F.struct(*names))), *others)

@@ -1,7 +1,7 @@
 """Find the stored summary of a data location, so that reports do not each rebuild it.
 
 A warehouse holds its own summary. For a plain folder of Parquet tables, the summary is kept in this
-application's work folder, and is rebuilt whenever one of the folder's files has changed.
+application's work folder, and is rebuilt whenever one of the folder's tables has changed.
 """
 
 from __future__ import annotations
@@ -9,7 +9,6 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.plans.summary.build import (
     SUMMARY_TABLE,
@@ -58,7 +57,4 @@ def stored_profitable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fingerprint(spark: SparkSession, data_dir: str) -> str:
-    """A hash of the names, sizes and times of the raw tables' files; no content is read."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    found = listing.load([table.parquet_path(data_dir) for table in RAW_TABLES])
-    return str(found.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+    return ", ".join(files.version_of(spark, table.parquet_path(data_dir)) for table in RAW_TABLES)

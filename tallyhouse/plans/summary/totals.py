@@ -1,11 +1,16 @@
-"""Purchase, sales and freight totals. Each reduces its lines before anything is joined."""
+"""Purchase, sales and freight totals. Each reduces its lines before anything is joined.
+
+The plain sums keep the names of the lines' columns, so sums of several deliveries can be summed
+again. A second step turns them into the summary's columns.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import as_money
+from tallyhouse.functions.money import from_cents
+from tallyhouse.operators.sums import add_up
 from tallyhouse.plans.summary.lines import (
     price_entries,
     valid_invoices,
@@ -14,77 +19,70 @@ from tallyhouse.plans.summary.lines import (
 )
 
 PRODUCT = ["vendornumber", "brand"]
-PURCHASE_KEYS = ["vendornumber", "vendorname", "brand", "description", "purchaseprice"]
-PURCHASE_MEASURES = ["totalpurchasequantity", "totalpurchasedollars"]
-SALES_MEASURES = ["totalsalesquantity", "totalsalesdollars", "totalsalesprice", "totalexcisetax"]
+NAMED_PRODUCT = ["vendornumber", "vendorname", "brand", "description"]
 
+PURCHASE_KEYS = [*NAMED_PRODUCT, "purchaseprice_cents", "brand_text"]
+PURCHASE_SUMS = ["quantity", "dollars_cents"]
+SALES_SUMS = ["salesquantity", "salesdollars_cents", "salesprice_cents", "excisetax_cents"]
 
-def purchase_groups(purchases: DataFrame) -> DataFrame:
-    """Units and dollars bought per vendor, product, cost and brand text, before any list price."""
-    return (
-        valid_purchases(purchases)
-        .groupBy(*PURCHASE_KEYS, "brand_text")
-        .agg(
-            F.sum("quantity").alias("totalpurchasequantity"),
-            F.sum("dollars").alias("totalpurchasedollars"),
-        )
-    )
 
+def purchase_totals(purchases: DataFrame, prices: DataFrame) -> DataFrame:
+    """Units and dollars bought per vendor, name, brand, description, cost, list price and volume.
 
-def listed_prices(prices: DataFrame) -> DataFrame:
-    """The distinct rows of the price list, each with its number of ``copies``."""
-    entries = price_entries(prices)
-    return entries.groupBy(*entries.columns).agg(F.count("*").alias("copies"))
+    Volumes are told apart as written, so two rows can show the same seven keys. A total is null if
+    none of its lines has a readable value.
+    """
+    lines = valid_purchases(purchases).select(*PURCHASE_KEYS, *PURCHASE_SUMS)
+    return with_list_prices(add_up(lines, PURCHASE_KEYS), prices)
 
 
-def list_rows(prices: DataFrame) -> DataFrame:
-    """The number of price rows per brand text, by which the summary multiplies its purchases."""
-    return price_entries(prices).groupBy("brand_text").agg(F.count("*").alias("list_rows"))
+def sales_totals(sales: DataFrame) -> DataFrame:
+    """Units, revenue, unit prices and excise tax summed per vendor and brand."""
+    sums = add_up(valid_sales(sales).select(*PRODUCT, *SALES_SUMS), PRODUCT)
+    return sums.select(*PRODUCT, *sales_columns())
+
+
+def freight_totals(invoices: DataFrame) -> DataFrame:
+    """Invoiced freight per vendor; credits subtract, and an invoice sent twice counts twice."""
+    freight = from_cents(F.sum("freight_cents")).alias("freightcost")
+    return valid_invoices(invoices).groupBy("vendornumber").agg(freight)
+
 
+def sales_columns() -> list[Column]:
+    """The sums of ``SALES_SUMS`` under the summary's names and types."""
+    return [
+        F.col("salesquantity").alias("totalsalesquantity"),
+        from_cents("salesdollars_cents").alias("totalsalesdollars"),
+        from_cents("salesprice_cents").alias("totalsalesprice"),
+        from_cents("excisetax_cents").alias("totalexcisetax"),
+    ]
 
-def price_groups(groups: DataFrame, prices: DataFrame, *further: Column) -> DataFrame:
-    """Pair ``purchase_groups`` with the price list; ``further`` aggregates come along.
+
+def with_list_prices(sums: DataFrame, prices: DataFrame, *further: Column) -> DataFrame:
+    """Pair the sums per ``PURCHASE_KEYS`` with the price list; ``further`` aggregates come along.
 
     A price row that is listed twice doubles the totals. Its copies are counted and multiplied in
     instead of being joined, so a heavily repeated row costs nothing extra.
     """
-    copies = F.col("copies")
+    cost, copies = from_cents("purchaseprice_cents").alias("purchaseprice"), F.col("copies")
     return (
-        groups.join(listed_prices(prices), "brand_text")
-        .groupBy(*PURCHASE_KEYS, "actualprice", "volume", "volume_text")
+        sums.join(listed_prices(prices), "brand_text")
+        .groupBy(*NAMED_PRODUCT, cost, "actualprice", "volume", "volume_text")
         .agg(
-            F.sum(F.col("totalpurchasequantity") * copies).alias("totalpurchasequantity"),
-            as_money(F.sum(F.col("totalpurchasedollars") * copies)).alias("totalpurchasedollars"),
+            F.sum(F.col("quantity") * copies).alias("totalpurchasequantity"),
+            from_cents(F.sum(F.col("dollars_cents") * copies)).alias("totalpurchasedollars"),
             *further,
         )
         .drop("volume_text")
     )
 
 
-def purchase_totals(purchases: DataFrame, prices: DataFrame) -> DataFrame:
-    """Units and dollars bought per vendor, name, brand, description, cost, list price and volume.
-
-    Volumes are told apart as written, so two rows can show the same seven keys. A total is null if
-    none of its lines has a readable value.
-    """
-    return price_groups(purchase_groups(purchases), prices)
-
-
-def sales_totals(sales: DataFrame) -> DataFrame:
-    """Units, revenue, unit prices and excise tax summed per vendor and brand."""
-    return (
-        valid_sales(sales)
-        .groupBy(*PRODUCT)
-        .agg(
-            F.sum("salesquantity").alias("totalsalesquantity"),
-            as_money(F.sum("salesdollars")).alias("totalsalesdollars"),
-            as_money(F.sum("salesprice")).alias("totalsalesprice"),
-            as_money(F.sum("excisetax")).alias("totalexcisetax"),
-        )
-    )
+def listed_prices(prices: DataFrame) -> DataFrame:
+    """The distinct rows of the price list, each with its number of ``copies``."""
+    entries = price_entries(prices)
+    return entries.groupBy(*entries.columns).agg(F.count("*").alias("copies"))
 
 
-def freight_totals(invoices: DataFrame) -> DataFrame:
-    """Invoiced freight per vendor; credits subtract, and an invoice sent twice counts twice."""
-    freight = as_money(F.sum("freight")).alias("freightcost")
-    return valid_invoices(invoices).groupBy("vendornumber").agg(freight)
+def list_rows(prices: DataFrame) -> DataFrame:
+    """The number of price rows per brand text, by which the summary multiplies its purchases."""
+    return price_entries(prices).groupBy("brand_text").agg(F.count("*").alias("list_rows"))

@@ -27,6 +27,9 @@ def build_session(
     """Start or reuse a session. Sizing is left to ``spark-submit`` unless ``settings`` names it."""
     defaults = {
         ANSI_SETTING: "true",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # Recording the Python call site of every expression doubles the time to build a plan.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",

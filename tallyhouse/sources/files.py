@@ -56,6 +56,15 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return exists(spark, path) and entry_at(spark, path).is_folder
 
 
+def version_of(spark: SparkSession, path: str) -> str:
+    """A note of sizes and time that changes when a table's files do. No content is read."""
+    system, location = _resolve(spark, path)
+    if not system.exists(location):
+        raise FileNotFoundError(path)
+    content, status = system.getContentSummary(location), system.getFileStatus(location)
+    return f"{content.getFileCount()} files {content.getLength()} B {status.getModificationTime()}"
+
+
 def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     """The files and folders directly inside a folder."""
     system, location = _resolve(spark, folder)

@@ -21,7 +21,7 @@ from pyspark.sql.types import (
 )
 
 from tallyhouse.functions.money import MONEY
-from tallyhouse.functions.parsing import read_as
+from tallyhouse.functions.parsing import read_as, read_cents
 from tallyhouse.sources import files
 from tallyhouse.sources.warehouse import Snapshot, Warehouse
 
@@ -59,6 +59,10 @@ class RawTable:
         """A column as it reads, under its own name; null where it is unreadable."""
         return read_as(F.col(column), self.columns[column]).alias(column)
 
+    def cents(self, column: str) -> Column:
+        """An amount's ``value`` in whole cents, named ``<column>_cents``."""
+        return read_cents(F.col(column)).alias(f"{column}_cents")
+
     def missing_from(self, names: Iterable[str]) -> list[str]:
         """The required columns that are not among the names, ignoring case."""
         present = {name.lower() for name in names}
@@ -84,7 +88,7 @@ class RawTable:
 
     def parquet_path(self, folder: str) -> str:
         """Where the table lies in a folder of Parquet tables."""
-        return files.without_wildcards(f"{folder}/{self.name}.parquet")
+        return f"{folder}/{self.name}.parquet"
 
     def read_from(self, snapshot: Snapshot) -> DataFrame:
         """The table as a warehouse holds it, under its own name or that of its CSV file."""
@@ -137,4 +141,5 @@ def read_raw(spark: SparkSession, data_dir: str, *tables: RawTable) -> list[Data
     snapshot = Warehouse(spark, data_dir).snapshot()
     if snapshot.tables:
         return [table.read_from(snapshot) for table in tables]
-    return [table.conform(spark.read.parquet(table.parquet_path(data_dir))) for table in tables]
+    paths = [files.without_wildcards(table.parquet_path(data_dir)) for table in tables]
+    return [table.conform(spark.read.parquet(path)) for table, path in zip(tables, paths)]

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.session import materialize
@@ -22,12 +22,6 @@ def hash_buckets(buckets: int, *keys: str) -> str:
     return f"pmod(xxhash64({', '.join(keys)}), {int(buckets)})"
 
 
-def touched_parts(changes: DataFrame, partitioning: str) -> set[str]:
-    """The parts that hold any of the rows; at most as many as the partitioning has."""
-    parts = changes.select(F.expr(partitioning).alias("part")).distinct()
-    return {str(row.part) for row in parts.collect()}
-
-
 def upsert(
     transaction: Transaction,
     name: str,
@@ -40,21 +34,12 @@ def upsert(
     ``combine`` receives the changes together with the stored rows of their parts, and returns the
     rows that those parts hold from now on.
     """
-    rows = materialize(changes)
-    parts = touched_parts(rows, partitioning)
+    touched = Observation()
+    rows = materialize(changes.observe(touched, F.collect_set(F.expr(partitioning)).alias("parts")))
+    parts = set(map(str, touched.get["parts"]))
     if name in transaction:
         if not parts:
             return parts
         rows = rows.unionByName(transaction.read(name, parts))
     transaction.replace_parts(name, combine(rows), partitioning, parts)
     return parts
-
-
-def add_up(rows: DataFrame, keys: Sequence[str], latest: Sequence[str] = ()) -> DataFrame:
-    """Combine partial totals per key, keeping their types; ``latest`` columns take the maximum."""
-    totals = [
-        (F.max if name in latest else F.sum)(name).cast(data_type).alias(name)
-        for name, data_type in rows.dtypes
-        if name not in keys
-    ]
-    return rows.groupBy(*keys).agg(*totals)

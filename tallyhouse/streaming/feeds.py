@@ -20,9 +20,9 @@ FILES_PER_BATCH = 1_000
 def stream_raw(
     spark: SparkSession, folder: str, table: RawTable, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """A raw table as the stream of Parquet files that are delivered to a folder."""
+    """A raw table as the stream of Parquet files that are delivered to a folder or below it."""
     reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(str(folder))
+    return reader.parquet(str(folder), recursiveFileLookup=True)
 
 
 def start_feed(

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.money import money_sum, or_zero
-from tallyhouse.plans.summary.lines import valid_sales
-from tallyhouse.sources.upsert import DEFAULT_BUCKETS, add_up, hash_buckets, upsert
+from tallyhouse.functions.money import cents_sum, or_zero
+from tallyhouse.operators.sums import add_up
+from tallyhouse.plans.summary.lines import SALES_LINE, valid_sales
+from tallyhouse.sources.upsert import DEFAULT_BUCKETS, hash_buckets, upsert
 from tallyhouse.sources.warehouse import Transaction, Warehouse
 from tallyhouse.streaming.feeds import start_feed
 
@@ -33,14 +36,16 @@ def maintain_weekly_sales(
     Totals are stored by month, and a batch rewrites only the months that it has sales for.
     """
     delay = F.datediff(F.col("arrived").cast("date"), "salesdate")
-    dated = valid_sales(sales).dropna(subset=["salesdate"])
-    stream = dated.withColumn("is_late", or_zero(delay) > late_after_days)
+    late = or_zero(delay) > late_after_days
 
-    def merge(transaction: Transaction, lines: DataFrame) -> None:
-        upsert(transaction, table, _weekly_totals(lines), _BY_MONTH, lambda r: add_up(r, _WEEK))
-        transaction.append(f"{table}_late", lines.where("is_late").drop("is_late"))
+    # The text is read inside the batch, where each of the two outputs reads only what it needs.
+    def merge(transaction: Transaction, rows: DataFrame) -> None:
+        weeks = _weekly_totals(valid_sales(rows, "salesdate"), late)
+        upsert(transaction, table, weeks, _BY_MONTH, lambda both: add_up(both, _WEEK))
+        late_lines = valid_sales(rows).where(late).select(*SALES_LINE, "arrived")
+        transaction.append(f"{table}_late", late_lines)
 
-    return start_feed(warehouse, table, stream, merge, every)
+    return start_feed(warehouse, table, sales, merge, every)
 
 
 def maintain_selling_spells(
@@ -55,16 +60,16 @@ def maintain_selling_spells(
 
     A late line can extend a spell or join two. Only the spells are stored, not the days in them.
     """
-    sold = (F.col("salesquantity") > 0) & F.col("salesdate").isNotNull()
-    stream = valid_sales(sales).where(sold).select("brand", "salesdate", "salesquantity")
+    sold = valid_sales(sales, "salesdate", "salesquantity").where(F.col("salesquantity") > 0)
+    stream = sold.select("brand", "salesdate", "salesquantity")
+    joined = partial(join_spells, max_gap_days=max_gap_days)
 
     def merge(transaction: Transaction, lines: DataFrame) -> None:
-        day = F.col("salesdate")
-        days = lines.groupBy("brand", day.alias("first_sale"), day.alias("last_sale")).agg(
+        days = lines.groupBy("brand", F.col("salesdate").alias("first_sale")).agg(
             F.count("*").alias("line_count"), F.sum("salesquantity").alias("units")
         )
-        by_brand = hash_buckets(buckets, "brand")
-        upsert(transaction, table, days, by_brand, lambda rows: join_spells(rows, max_gap_days))
+        spells = joined(days.withColumn("last_sale", F.col("first_sale")))
+        upsert(transaction, table, spells, hash_buckets(buckets, "brand"), joined)
 
     return start_feed(warehouse, table, stream, merge, every)
 
@@ -87,9 +92,7 @@ def join_spells(spells: DataFrame, max_gap_days: int) -> DataFrame:
     )
 
 
-def _weekly_totals(lines: DataFrame) -> DataFrame:
-    late = F.col("is_late")
-
+def _weekly_totals(lines: DataFrame, late: Column) -> DataFrame:
     def if_on_time(name: str) -> Column:
         return F.when(~late, F.col(name))
 
@@ -97,7 +100,7 @@ def _weekly_totals(lines: DataFrame) -> DataFrame:
     return lines.groupBy("vendornumber", monday.alias("week_start")).agg(
         F.count_if(~late).alias("line_count"),
         or_zero(F.sum(if_on_time("salesquantity"))).alias("units"),
-        money_sum(if_on_time("salesdollars")).alias("revenue"),
+        cents_sum(if_on_time("salesdollars_cents")).alias("revenue"),
         F.count_if(late).alias("late_lines"),
-        money_sum(F.when(late, F.col("salesdollars"))).alias("late_revenue"),
+        cents_sum(F.when(late, F.col("salesdollars_cents"))).alias("late_revenue"),
     )
