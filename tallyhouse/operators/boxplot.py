@@ -13,20 +13,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType
 
 from tallyhouse.operators.ordering import running_totals
-from tallyhouse.operators.quantiles import QUARTILES, quantiles
+from tallyhouse.operators.quantiles import QUARTILES, Quartiles, quartiles_of
 from tallyhouse.operators.series import SERIES, VALUE, Series, by_series
 from tallyhouse.session import materialize
 
 Number = Decimal | float
 
 
-def box_stats(series: Series, tolerance: float = 0) -> DataFrame:
+def box_stats(
+    series: Series, tolerance: float = 0, quartiles: Quartiles | None = None
+) -> DataFrame:
     """Quartiles, whiskers and the number of outliers on each side, per series that has values.
 
     A whisker ends at the most extreme value inside its fence, but never inside the box. A value on
     a fence, or within ``tolerance`` of it, is inside.
     """
-    quartiles = by_series(quantiles(series, QUARTILES))
+    quartiles = quartiles or quartiles_of(series)
     steps = [{n: row[name].value for n, row in quartiles.items()} for name in QUARTILES]
     q1, median, q3 = (series.as_double(series.constant(each, DoubleType())) for each in steps)
     boxes = {number: (row.q1.value, row.q3.value) for number, row in quartiles.items()}
@@ -53,9 +55,9 @@ def box_stats(series: Series, tolerance: float = 0) -> DataFrame:
     )
 
 
-def outliers(series: Series, tolerance: float = 0) -> DataFrame:
+def outliers(series: Series, tolerance: float = 0, quartiles: Quartiles | None = None) -> DataFrame:
     """The rows that ``box_stats`` counts as outliers, with their ``side``: low or high."""
-    quartiles = by_series(quantiles(series, QUARTILES))
+    quartiles = quartiles or quartiles_of(series)
     boxes = {number: (row.q1.value, row.q3.value) for number, row in quartiles.items()}
     below, above = _beyond_fences(series, boxes, tolerance)
     side = F.when(below, "low").otherwise("high")

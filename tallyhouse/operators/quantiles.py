@@ -20,13 +20,17 @@ from pyspark.sql.types import DecimalType, DoubleType, LongType
 
 from tallyhouse.operators.ordering import running_totals
 from tallyhouse.operators.series import SERIES, VALUE, Series, by_series
+from tallyhouse.operators.sums import task_group
 
 Levels = Mapping[str, float | Fraction]
+Quartiles = Mapping[int, Row]
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-# The sketch misses a rank by at most 1 / accuracy of all values; brackets reach twice as far.
-SKETCH_ACCURACY = 2_000
+# A KLL sketch of this size misses a rank by about 0.01% of all values, and brackets reach ten times
+# as far to either side. Should a rank ever lie outside its bracket, the job fails rather than guess.
+SKETCH_SIZE = 8_192
+BRACKET_REACH = 0.001
 # A series whose brackets can hold more values than this has them ranked by many tasks.
 MAX_RUNS_PER_TASK = 1_000_000
 
@@ -58,7 +62,7 @@ def quantiles(series: Series, levels: Levels) -> DataFrame:
         raise ValueError(f"Quantile levels must lie between 0 and 1: {dict(levels)}")
     sketches = _sketch(series, list(fractions.values()))
     sizes = {number: sketch.size for number, sketch in sketches.items()}
-    most_runs = max(sizes.values(), default=0) * len(levels) * 6 // SKETCH_ACCURACY
+    most_runs = max(sizes.values(), default=0) * len(levels) * 3 * BRACKET_REACH
     runs = _rank(_count_runs(series, sketches, len(levels)), most_runs)
     return runs.groupBy(SERIES).agg(
         F.sum("size").alias("size"),
@@ -66,6 +70,11 @@ def quantiles(series: Series, levels: Levels) -> DataFrame:
     )
 
 
+def quartiles_of(series: Series) -> Quartiles:
+    """Fetch each series' quartiles, so that several operators can share them."""
+    return by_series(quantiles(series, QUARTILES))
+
+
 def column_quantiles(table: DataFrame, column: str, levels: Levels) -> dict[str, Quantile]:
     """The named quantiles of one column, as thresholds that a later scan can push down."""
     series = Series.of_columns(table, [column])
@@ -91,7 +100,7 @@ def quantile_classes(table: DataFrame, column: str, labels: Sequence[str]) -> Co
     return F.coalesce(*[F.when(~top.is_below(value), name) for top, name in zip(edges[1:], labels)])
 
 
-def describe(series: Series) -> DataFrame:
+def describe(series: Series, quartiles: Quartiles | None = None) -> DataFrame:
     """Count, mean, sample standard deviation, extremes and quartiles of every series."""
     value = series.as_double(F.col(VALUE))
     moments = series.aggregate(
@@ -101,7 +110,7 @@ def describe(series: Series) -> DataFrame:
         minimum=F.min(value),
         maximum=F.max(value),
     )
-    quartiles = by_series(quantiles(series, QUARTILES))
+    quartiles = quartiles or quartiles_of(series)
 
     def quartile(name: str) -> Column:
         steps = {number: row[name].value for number, row in quartiles.items()}
@@ -117,10 +126,20 @@ def describe(series: Series) -> DataFrame:
 
 def _sketch(series: Series, levels: list[Fraction]) -> dict[int, Row]:
     """Per series, its size and the two ends of each level's bracket."""
-    reach = 2 / SKETCH_ACCURACY
-    ends = [min(1.0, max(0.0, level + side)) for level in levels for side in (-reach, reach)]
-    brackets = F.percentile_approx(F.col(VALUE).cast("double"), ends, SKETCH_ACCURACY)
-    return by_series(series.aggregate(size=F.count("*"), ends=brackets))
+    ranks = [level + side * BRACKET_REACH for level in levels for side in (-1, 1)]
+    rough = F.col(VALUE).cast("double")
+    parts = series.rows.groupBy(SERIES, task_group()).agg(
+        F.count("*").alias("size"), F.kll_sketch_agg_double(rough, SKETCH_SIZE).alias("sketch")
+    )
+    merged = F.kll_merge_agg_double("sketch", SKETCH_SIZE)
+    ends = [
+        F.kll_sketch_get_quantile_double(merged, F.lit(rank))
+        if 0 < rank < 1
+        else F.lit(math.inf if rank > 0 else -math.inf)
+        for rank in ranks
+    ]
+    sizes = F.sum("size").alias("size")
+    return by_series(parts.groupBy(SERIES).agg(sizes, F.array(*ends).alias("ends")))
 
 
 def _count_runs(series: Series, sketches: Mapping[int, Row], brackets: int) -> DataFrame:
@@ -140,7 +159,7 @@ def _count_runs(series: Series, sketches: Mapping[int, Row], brackets: int) -> D
     )
 
 
-def _rank(runs: DataFrame, most_runs: int) -> DataFrame:
+def _rank(runs: DataFrame, most_runs: float) -> DataFrame:
     """Add ``end``, the number of values up to and including the run."""
     if most_runs > MAX_RUNS_PER_TASK:
         return running_totals(runs, ["first"], {"end": F.col("size")}, by=[SERIES])

@@ -1,12 +1,14 @@
-"""Sums that can be summed again, so that lines, batches and stored totals all combine alike."""
+"""Aggregates that can be aggregated again: from lines to tasks, batches and stored totals."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+TASK_GROUPS = 1024
+
 
 def add_up(rows: DataFrame, keys: Sequence[str], latest: Sequence[str] = ()) -> DataFrame:
     """Sum all other columns per key, keeping their names and types.
@@ -19,3 +21,11 @@ def add_up(rows: DataFrame, keys: Sequence[str], latest: Sequence[str] = ()) ->
         if name not in keys
     ]
     return rows.groupBy(*keys).agg(*totals)
+
+
+def task_group() -> Column:
+    """A key for merging sketches in two steps, first per group of tasks and then overall.
+
+    Each task still builds a single sketch, but no task has to merge those of all the others.
+    """
+    return (F.spark_partition_id() % TASK_GROUPS).alias("task_group")

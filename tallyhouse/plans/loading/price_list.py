@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import read_date
 from tallyhouse.operators.joins import lookup
-from tallyhouse.session import run_concurrently
 from tallyhouse.sources.csv_files import CsvFile, CsvFileError, text_columns
 from tallyhouse.sources.raw import PRICES
 from tallyhouse.sources.warehouse import Warehouse
@@ -44,11 +43,8 @@ def merge_price_file(warehouse: Warehouse, path: str, table: str = PRICES.name)
         "reject_reason",
     )
     with warehouse.transaction() as transaction:
-        outputs = {
-            table: merge_prices(transaction.read(table), updates),
-            f"{table}_quarantine": quarantine,
-        }
-        run_concurrently(warehouse.spark, lambda item: transaction.replace(*item), outputs.items())
+        merged = merge_prices(transaction.read(table), updates)
+        transaction.replace_all({table: merged, f"{table}_quarantine": quarantine})
     return warehouse.read(table)
 
 

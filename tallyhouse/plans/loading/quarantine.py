@@ -7,7 +7,6 @@ import logging
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.loading.loader import LoadedTable
-from tallyhouse.session import run_concurrently
 from tallyhouse.sources.csv_files import CsvFile, text_columns
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -30,12 +29,9 @@ def load_with_quarantine(
             F.lit(file.path).alias("source_path"), F.col("record").alias("rejected_record")
         ),
     }
-
-    def store(name: str) -> LoadedTable:
-        return LoadedTable(name, file.path, transaction.replace(name, outputs[name], file.path))
-
     with warehouse.transaction() as transaction:
-        sound, rejected = run_concurrently(warehouse.spark, store, outputs)
+        counts = transaction.replace_all(outputs, file.path)
+    sound, rejected = (LoadedTable(name, file.path, count) for name, count in zip(outputs, counts))
     if rejected.row_count:
         log.warning("Set %d records of %s aside in %s", rejected.row_count, path, rejected.name)
     return sound, rejected

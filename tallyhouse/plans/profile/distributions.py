@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import boxplot
 from tallyhouse.operators.density import density_curves
 from tallyhouse.operators.histograms import histogram
+from tallyhouse.operators.quantiles import Quartiles
 from tallyhouse.operators.series import VALUE, Series
 from tallyhouse.plans.summary.build import is_profitable
 
@@ -33,15 +34,15 @@ def curves(summary: DataFrame, bins: int = BINS) -> DataFrame:
     )
 
 
-def box_stats(summary: DataFrame) -> DataFrame:
+def box_stats(summary: DataFrame, quartiles: Quartiles | None = None) -> DataFrame:
     """Quartiles, whiskers and outlier counts of every numeric column."""
-    return boxplot.box_stats(Series.of_columns(summary)).drop("row_count")
+    return boxplot.box_stats(Series.of_columns(summary), quartiles=quartiles).drop("row_count")
 
 
-def outliers(summary: DataFrame) -> DataFrame:
+def outliers(summary: DataFrame, quartiles: Quartiles | None = None) -> DataFrame:
     """Every value beyond its column's whiskers, with the vendor, brand and cost of its row."""
     row = ["vendornumber", "brand", "purchaseprice"]
-    return boxplot.outliers(Series.of_columns(summary, keep=row)).select(
+    return boxplot.outliers(Series.of_columns(summary, keep=row), quartiles=quartiles).select(
         "column_name", *row, F.col(VALUE).cast("decimal(21,2)").alias("outlier_value"), "side"
     )
 

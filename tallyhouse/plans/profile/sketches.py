@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import UNITS
+from tallyhouse.functions.money import UNITS, or_zero
+from tallyhouse.operators.sums import task_group
 from tallyhouse.plans.summary.lines import SALES_AMOUNTS, valid_sales
 
 MEASURES = ["salesquantity", *SALES_AMOUNTS]
@@ -24,20 +25,26 @@ def measure_percentiles(
     """
     levels = F.lit([percent / 100 for percent in percents])
 
-    def percentiles(name: str) -> Column:
-        whole, steps = (f"{name}_cents", 100) if name in SALES_AMOUNTS else (name, 1)
+    def sketched(name: str) -> Column:
+        whole = f"{name}_cents" if name in SALES_AMOUNTS else name
         sketch = F.kll_sketch_agg_bigint(whole, sketch_size)
-        found = F.when(F.count(whole) > 0, F.kll_sketch_get_quantile_bigint(sketch, levels))
+        return F.struct(F.count(whole).alias("size"), sketch.alias("sketch")).alias(name)
+
+    def percentiles(name: str) -> Column:
+        size = or_zero(F.sum(f"{name}.size"))
+        sketch = F.kll_merge_agg_bigint(f"{name}.sketch", sketch_size)
         return F.struct(
             F.lit(name).alias("column_name"),
-            F.count(whole).alias("value_count"),
-            F.lit(steps).alias("steps"),
-            found.alias("found"),
+            size.alias("value_count"),
+            F.lit(100 if name in SALES_AMOUNTS else 1).alias("steps"),
+            F.when(size > 0, F.kll_sketch_get_quantile_bigint(sketch, levels)).alias("found"),
         )
 
     estimate = (F.get("found", "index").cast(UNITS) / F.col("steps")).cast("decimal(21,2)")
     return (
         valid_sales(sales)
+        .groupBy(task_group())
+        .agg(*map(sketched, MEASURES))
         .agg(F.array(*map(percentiles, MEASURES)).alias("measures"))
         .select(F.inline("measures"))
         .select("*", F.posexplode(F.lit(list(percents))).alias("index", "pct"))
@@ -70,19 +77,25 @@ def distinct_brands(sales: DataFrame, size_bits: int = 14) -> DataFrame:
 
 
 def frequent_brands(sales: DataFrame, share: float = 0.001) -> DataFrame:
-    """The brands that hold at least a share of all sales lines, without a shuffle by brand.
+    """The brands that hold at least a share of all sales lines, in one scan.
 
-    A first scan finds at most ``2 / share`` candidates, among which every such brand is sure to be
-    (Karp, Shenker and Papadimitriou, 2003). A second counts only those, and so weeds out the rest.
+    The sketch is that of Misra and Gries (1982). Its ``line_estimate`` is never too low, so no such
+    brand is missed, and it is too high by at most a fifth of the share.
     """
-    brands = valid_sales(sales).select("brand")
-    candidates = brands.stat.freqItems(["brand"], share / 2).first()[0]
-    counts = brands.groupBy(F.when(F.col("brand").isin(candidates), F.col("brand")).alias("brand"))
-    found = F.collect_list(F.struct("brand", F.col("count").alias("line_estimate")))
+    if not 0.0001 <= share <= 1:
+        raise ValueError(f"The share must lie between 0.0001 and 1, not {share}")
+    per_group, overall, reported = (F.lit(round(room / share)) for room in (20, 100, 2))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("brand"), per_group)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), overall)
+    found = F.call_function("approx_top_k_estimate", merged, reported)
     least = F.col("total_lines") * F.lit(share).cast("decimal(12,10)")
     return (
-        counts.count()
-        .agg(found.alias("found"), F.sum("count").alias("total_lines"))
-        .select(F.inline("found"), "total_lines")
-        .where(F.col("brand").isNotNull() & (F.col("line_estimate") >= least))
+        valid_sales(sales)
+        .groupBy(task_group())
+        .agg(sketch.alias("sketch"), F.count("*").alias("lines"))
+        # With a key, no lines give no group; merging no sketches at all would be an error.
+        .groupBy(F.lit("all"))
+        .agg(found.alias("found"), F.sum("lines").alias("total_lines"))
+        .select(F.inline("found").alias("brand", "line_estimate"), "total_lines")
+        .where(F.col("line_estimate") >= least)
     )

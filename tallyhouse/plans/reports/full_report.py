@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from operator import call
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from tallyhouse.functions.money import as_money
 from tallyhouse.operators.correlation import correlation_matrix
 from tallyhouse.operators.frequencies import most_frequent
 from tallyhouse.operators.ordering import top
-from tallyhouse.operators.quantiles import describe
+from tallyhouse.operators.quantiles import describe, quartiles_of
 from tallyhouse.operators.series import Series
 from tallyhouse.plans.profile import distributions
 from tallyhouse.plans.reports import brands, cohorts, cutoffs, order_sizes, stock, vendors
@@ -44,20 +45,22 @@ def write_report(warehouse: Warehouse, output: str, table: str = build.SUMMARY_T
 
 def _report_tables(summary: DataFrame) -> dict[str, Callable[[], DataFrame]]:
     """How to make each table. What several of them share is computed once, up front."""
-    rows = build.profitable_rows(summary)
+    rows, columns = build.profitable_rows(summary), Series.of_columns(summary)
     shared = [
+        lambda: quartiles_of(columns),
         lambda: brands.flag_opportunities(brands.brand_performance(rows)),
         lambda: materialize(vendors.scorecard(rows)),
         lambda: order_sizes.classify(rows),
         lambda: cohorts.sales_cohorts(rows),
     ]
-    flagged, leaders, sized, members = run_concurrently(rows.sparkSession, lambda f: f(), shared)
+    quartiles, flagged, leaders, sized, members = run_concurrently(rows.sparkSession, call, shared)
+    products = flagged.drop("is_opportunity", "sales_cutoff", "margin_cutoff")
     return {
-        "describe_summary": lambda: describe(Series.of_columns(summary)),
+        "describe_summary": lambda: describe(columns, quartiles),
         "summary_histograms": lambda: distributions.histograms(summary),
         "summary_density_curves": lambda: distributions.curves(summary),
-        "summary_box_stats": lambda: distributions.box_stats(summary),
-        "summary_outliers": lambda: distributions.outliers(summary),
+        "summary_box_stats": lambda: distributions.box_stats(summary, quartiles),
+        "summary_outliers": lambda: distributions.outliers(summary, quartiles),
         "correlation_matrix": lambda: correlation_matrix(rows),
         "report_cutoffs": lambda: cutoffs.report_cutoffs(rows),
         "cohort_margin_histogram": lambda: cohorts.margin_histogram(members),
@@ -69,7 +72,7 @@ def _report_tables(summary: DataFrame) -> dict[str, Callable[[], DataFrame]]:
         "unit_price_outliers": lambda: order_sizes.price_outliers(sized),
         "summary_preview": lambda: top(summary, 10, build.spend_order()),
         "top_frequent_values": lambda: most_frequent(rows, distributions.CATEGORIES),
-        "brand_performance": lambda: flagged.drop("is_opportunity", "sales_cutoff", "margin_cutoff"),
+        "brand_performance": lambda: products,
         "opportunity_brands": lambda: brands.opportunities(flagged),
         "opportunity_map": lambda: brands.opportunity_map(flagged),
         "top_vendors_by_sales": lambda: brands.top_sellers(rows, "vendorname"),

@@ -77,7 +77,7 @@ def merge_lines(
 ) -> None:
     """Add ``ledger_lines`` to ``<table>_totals``, and renew the summary buckets they touch."""
     ledger, by_vendor = f"{table}_totals", hash_buckets(buckets, "vendornumber")
-    changes = _totals_of(lines.withColumn(LAST_DELIVERY, F.lit(delivery).cast("int")))
+    changes = lines.withColumn(LAST_DELIVERY, F.lit(delivery).cast("int"))
     touched = upsert(transaction, ledger, changes, by_vendor, _totals_of)
     summary = _summary_of(transaction.read(ledger, touched), prices)
     rows = summary.drop(LAST_DELIVERY) if delivery is None else summary

@@ -103,7 +103,8 @@ def store_typed_sales(
 ) -> DataFrame:
     """Replace the typed sales table and ``<table>_quarantine`` together, and return the former."""
     typed = valid_sales(sales).select(*SALES_LINE)
-    warehouse.replace({table: typed, f"{table}_quarantine": refused_sales(sales)})
+    with warehouse.transaction() as transaction:
+        transaction.replace_all({table: typed, f"{table}_quarantine": refused_sales(sales)})
     return warehouse.read(table)
 
 

@@ -1,7 +1,13 @@
-"""Export a table as a folder of CSV files for other tools, and read such an export back."""
+"""Export a table as CSV files for other tools, and read such an export back.
+
+Each export to a path is written to the next numbered folder under it, and takes the earlier one's
+place once it is complete: the current export is the highest folder with a ``_SUCCESS`` file. A job
+that fails thus leaves the earlier export in force, and a tool that is still reading it can finish.
+"""
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Iterable
 
@@ -11,38 +17,57 @@ from pyspark.sql.types import StructType
 from tallyhouse.sources import files
 from tallyhouse.sources.csv_files import SPARK_CSV_DIALECT
 
+log = logging.getLogger(__name__)
+
 ROWS_PER_FILE = 1_000_000
 
-# All that Spark leaves in an export's folder, also when it is stopped midway.
-_EXPORT_CONTENT = re.compile(r"part-\d+-.+\.csv|_SUCCESS|_temporary")
+_COMPLETE = "_SUCCESS"
 
 
 def export_csv(
     rows: DataFrame, path: str, inputs: Iterable[str] = (), rows_per_file: int = ROWS_PER_FILE
-) -> None:
-    """Write UTF-8 files that each start with a header. Null and empty text are both left empty.
+) -> str:
+    """Write UTF-8 files that each start with a header, and return the folder that holds them.
 
-    An earlier export is replaced, but a path that holds anything else is refused. So is a path
-    inside one of the ``inputs`` folders, where the next load would take the export for new data.
+    Null and empty text are both left empty. A path that holds anything but exports is refused. So
+    is one inside the ``inputs`` folders, where the next load would take the export for new data.
     """
     spark = rows.sparkSession
     target = files.qualify(spark, path)
     for folder in inputs:
         if f"{target}/".startswith(f"{files.qualify(spark, folder)}/"):
             raise ValueError(f"The export {path} would lie inside the input folder {folder}")
-    if files.exists(spark, target) and not _holds_only_an_export(spark, target):
-        raise FileExistsError(f"{path} holds something other than an earlier export")
-    writer = rows.write.options(**SPARK_CSV_DIALECT, maxRecordsPerFile=rows_per_file)
-    writer.mode("overwrite").csv(target)
+    folder = _folder(target, max(_numbers(spark, target), default=0) + 1)
+    rows.write.options(**SPARK_CSV_DIALECT, maxRecordsPerFile=rows_per_file).csv(folder)
+    # Spark writes this marker itself, unless the cluster has turned that off.
+    files.create_once(spark, f"{folder}/{_COMPLETE}", b"")
+    log.info("Exported to %s", folder)
+    return folder
+
+
+def current_export(spark: SparkSession, path: str) -> str:
+    """The folder of the latest complete export to a path."""
+    for number in sorted(_numbers(spark, path), reverse=True):
+        if files.exists(spark, f"{_folder(path, number)}/{_COMPLETE}"):
+            return files.qualify(spark, _folder(path, number))
+    raise FileNotFoundError(f"There is no complete export in {path}")
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The rows of an export under their types, with '' for text that was null or empty."""
+    """The rows of the current export under their types, with '' for null or empty text."""
+    folder = files.without_wildcards(current_export(spark, path))
     reader = spark.read.schema(schema).options(**SPARK_CSV_DIALECT, enforceSchema=False)
-    return reader.csv(files.without_wildcards(path), mode="FAILFAST").fillna("")
+    return reader.csv(folder, mode="FAILFAST").fillna("")
+
+
+def _folder(path: str, number: int) -> str:
+    return f"{path}/export-{number:06d}"
 
 
-def _holds_only_an_export(spark: SparkSession, path: str) -> bool:
-    return files.is_folder(spark, path) and all(
-        _EXPORT_CONTENT.fullmatch(entry.name) for entry in files.list_folder(spark, path)
-    )
+def _numbers(spark: SparkSession, path: str) -> list[int]:
+    """The numbers of all exports that were begun at a path."""
+    entries = files.list_folder(spark, path) if files.exists(spark, path) else []
+    found = [entry.is_folder and re.fullmatch(r"export-([0-9]+)", entry.name) for entry in entries]
+    if not all(found):
+        raise FileExistsError(f"{path} holds something other than exports")
+    return [int(match[1]) for match in found]

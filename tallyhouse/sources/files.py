@@ -6,6 +6,7 @@ import re
 import uuid
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -28,7 +29,7 @@ class Entry:
 
 def qualify(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.makeQualified(location).toString()
 
 
@@ -39,13 +40,13 @@ def without_wildcards(path: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
 def entry_at(spark: SparkSession, path: str) -> Entry:
     """Describe the file or folder at a path, which must exist."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     if not system.exists(location):
         raise FileNotFoundError(path)
     return _entry(system.getFileStatus(location))
@@ -56,18 +57,21 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return exists(spark, path) and entry_at(spark, path).is_folder
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    system, location = resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def version_of(spark: SparkSession, path: str) -> str:
-    """A note of sizes and time that changes when a table's files do. No content is read."""
-    system, location = _resolve(spark, path)
-    if not system.exists(location):
-        raise FileNotFoundError(path)
-    content, status = system.getContentSummary(location), system.getFileStatus(location)
-    return f"{content.getFileCount()} files {content.getLength()} B {status.getModificationTime()}"
+    """A note of size and time that changes when a table's files do. No content is read."""
+    system, location = resolve(spark, entry_at(spark, path).path)
+    return f"{size_of(spark, path)}@{system.getFileStatus(location).getModificationTime()}"
 
 
 def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     """The files and folders directly inside a folder."""
-    system, location = _resolve(spark, folder)
+    system, location = resolve(spark, folder)
     return [_entry(status) for status in system.listStatus(location)]
 
 
@@ -86,7 +90,7 @@ def find_files(
 
 def read_bytes(spark: SparkSession, path: str, limit: int | None = None) -> bytes:
     """A small file's content, or the first ``limit`` bytes of any file."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
@@ -96,8 +100,10 @@ def read_bytes(spark: SparkSession, path: str, limit: int | None = None) -> byte
 
 def create_once(spark: SparkSession, path: str, content: bytes) -> bool:
     """Create a small file that appears whole or not at all. False if it is already there."""
-    system, location = _resolve(spark, path)
-    _, draft = _resolve(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    system, location = resolve(spark, path)
+    if system.exists(location):
+        return False
+    _, draft = resolve(spark, f"{path}.{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
         stream.write(content)
@@ -110,10 +116,11 @@ def create_once(spark: SparkSession, path: str, content: bytes) -> bool:
     return False
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's ``FileSystem`` and ``Path`` for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def _entry(status) -> Entry:
+def _entry(status: JavaObject) -> Entry:
     return Entry(status.getPath().toString(), status.getLen(), status.isDirectory())

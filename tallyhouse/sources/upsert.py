@@ -31,15 +31,15 @@ def upsert(
 ) -> set[str]:
     """Fold changes into a table of the same columns, and return the parts that were rewritten.
 
-    ``combine`` receives the changes together with the stored rows of their parts, and returns the
-    rows that those parts hold from now on.
+    ``combine`` reduces rows to those that the table should hold. It is applied to the changes alone,
+    and then to its own result together with the stored rows of the same parts.
     """
-    touched = Observation()
-    rows = materialize(changes.observe(touched, F.collect_set(F.expr(partitioning)).alias("parts")))
-    parts = set(map(str, touched.get["parts"]))
-    if name in transaction:
-        if not parts:
-            return parts
-        rows = rows.unionByName(transaction.read(name, parts))
-    transaction.replace_parts(name, combine(rows), partitioning, parts)
+    seen, touched = Observation(), F.collect_set(F.expr(partitioning)).alias("parts")
+    rows = materialize(combine(changes).observe(seen, touched))
+    parts = set(map(str, seen.get["parts"]))
+    if name not in transaction:
+        transaction.replace_parts(name, rows, partitioning, parts)
+    elif parts:
+        merged = combine(rows.unionByName(transaction.read(name, parts)))
+        transaction.replace_parts(name, merged, partitioning, parts)
     return parts

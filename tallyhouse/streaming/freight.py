@@ -39,7 +39,7 @@ def maintain_vendor_freight(
     )
 
     def merge(transaction: Transaction, rows: DataFrame) -> None:
-        touched = upsert(transaction, register, _one_per_invoice(rows), by_vendor, _one_per_invoice)
+        touched = upsert(transaction, register, rows, by_vendor, _one_per_invoice)
         totals = _vendor_totals(transaction.read(register, touched))
         transaction.replace_parts(table, totals, by_vendor, touched)
 

@@ -68,7 +68,7 @@ def maintain_selling_spells(
         days = lines.groupBy("brand", F.col("salesdate").alias("first_sale")).agg(
             F.count("*").alias("line_count"), F.sum("salesquantity").alias("units")
         )
-        spells = joined(days.withColumn("last_sale", F.col("first_sale")))
+        spells = days.withColumn("last_sale", F.col("first_sale"))
         upsert(transaction, table, spells, hash_buckets(buckets, "brand"), joined)
 
     return start_feed(warehouse, table, stream, merge, every)

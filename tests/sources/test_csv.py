@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.sources import csv_records
-from tallyhouse.sources.csv_export import export_csv, read_export
+from tallyhouse.sources.csv_export import current_export, export_csv, read_export
 from tallyhouse.sources.csv_files import CsvFile, CsvFileError, clean_names, text_columns
 from tests.helpers import assert_rows, final_plan, money, settings, table_of, write_file
 
@@ -123,18 +123,31 @@ def test_an_export_reads_back_here_and_elsewhere(spark, tmp_path):
     table = table_of(spark, "id long, text string, amount decimal(18,2)", rows)
     target = tmp_path / "export"
     export_csv(table.withColumn("id", -F.col("id")), str(target))
-    export_csv(table, str(target), rows_per_file=100)
+    folder = export_csv(table, str(target), rows_per_file=100)
+    assert folder == current_export(spark, str(target)) == f"file:{target}/export-000002"
 
     expected = [(number, text or "", amount) for number, text, amount in rows]
     assert_rows(read_export(spark, str(target), table.schema), expected)
     elsewhere = []
-    for part in target.glob("*.csv"):
+    for part in target.glob("export-000002/*.csv"):
         header, *records = csv.reader(io.StringIO(part.read_bytes().decode(), newline=""))
         assert header == table.columns
         elsewhere += records
     assert_rows(elsewhere, [tuple(map(str, row)) for row in expected])
 
 
+def test_a_failed_export_leaves_the_earlier_one_in_force(spark, tmp_path):
+    target, rows = str(tmp_path / "export"), spark.range(3)
+    with pytest.raises(FileNotFoundError):
+        current_export(spark, target)
+    export_csv(rows, target)
+    with pytest.raises(Exception, match="stopped midway"):
+        export_csv(rows.select(F.raise_error("stopped midway").cast("long").alias("id")), target)
+    assert_rows(read_export(spark, target, rows.schema), rows)
+    export_csv(rows.limit(0), target)
+    assert read_export(spark, target, rows.schema).collect() == []
+
+
 def test_an_export_replaces_nothing_but_an_export(spark, tmp_path):
     precious = write_file(tmp_path / "data" / "sales.csv", "a\n1\n")
     for target in (precious, str(tmp_path / "data"), str(tmp_path)):

@@ -32,7 +32,7 @@ def test_from_files_to_report_export_and_database(spark, warehouse, run, tmp_pat
 
     assert run("export", f"{folder}/out") == 1
     assert run("export", tmp_path / "out") == 0
-    parts = [part.read_text().splitlines() for part in (tmp_path / "out").glob("*.csv")]
+    parts = [part.read_text().splitlines() for part in (tmp_path / "out").glob("*/*.csv")]
     assert len([row for lines in parts for row in csv.DictReader(lines)]) == len(shop.SUMMARY)
 
     database = Database.embedded(spark, uuid.uuid4().hex)
