@@ -29,7 +29,9 @@ def read_as(text: Column, data_type: DataType) -> Column:
     if isinstance(data_type, IntegralType):
         return F.when(_looks_like_digits(text) | text.rlike(_INTEGER), value)
     if isinstance(data_type, FractionalType):
-        return F.when(text.rlike(_DECIMAL), value)
+        # Spark's cast takes a zero with a large exponent, such as 0e90, for too large.
+        zero = F.when(~text.rlike(r"\A[^eE]*[1-9]"), F.lit(0).cast(data_type))
+        return F.when(text.rlike(_DECIMAL), F.coalesce(value, zero))
     if isinstance(data_type, DateType):
         return F.when(text.rlike(_DATE), value)
     return value

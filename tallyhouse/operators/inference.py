@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.spread import sample_variance
 from tallyhouse.functions.student_t import critical_value, two_sided_p
 
 # Smaller probabilities are reported as 0: doubles lose their digits down there.
@@ -21,10 +22,10 @@ def mean_intervals(table: DataFrame, column: str, by: str, confidence: float = 0
     moments = groups.agg(
         F.count("*").alias("row_count"),
         _mean(value).alias("mean"),
-        F.stddev_samp(value).alias("std"),
+        sample_variance(value).alias("variance"),
     )
     size, mean = F.col("row_count"), F.col("mean")
-    margin = critical_value(size - 1, confidence) * F.col("std") / F.sqrt(size)
+    margin = critical_value(size - 1, confidence) * F.sqrt(F.col("variance") / size)
     return moments.select(
         by, size, mean, (mean - margin).alias("ci_low"), (mean + margin).alias("ci_high")
     )
@@ -39,7 +40,7 @@ def welch_test(
     fewer than two values or neither varies.
     """
     samples = {group: F.when(F.col(by) == group, F.col(column)) for group in (first, second)}
-    figures = {"count": F.count, "mean": _mean, "variance": F.var_samp}
+    figures = {"count": F.count, "mean": _mean, "variance": sample_variance}
     moments = table.agg(
         *[
             figure(sample).alias(f"{group}_{name}")

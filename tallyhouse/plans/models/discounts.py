@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.spread import varies
 from tallyhouse.plans.summary.lines import paid_orders
 from tallyhouse.plans.summary.totals import PRODUCT
 
@@ -27,8 +28,8 @@ def discount_elasticities(purchases: DataFrame) -> DataFrame:
         .groupBy(*PRODUCT)
         .agg(
             F.count("*").alias("lines"),
-            F.regr_sxx("y", "x").alias("sxx"),
-            F.regr_sxy("y", "x").alias("sxy"),
+            F.when(varies("x"), F.regr_sxx("y", "x")).alias("sxx"),
+            F.when(varies("x"), F.regr_sxy("y", "x")).alias("sxy"),
         )
     )
     slope = F.try_divide(F.sum("sxy"), F.sum("sxx"))

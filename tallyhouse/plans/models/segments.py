@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.spread import sample_variance
 from tallyhouse.operators.kmeans import fit_centres, nearest_centre
 from tallyhouse.session import materialize
 
@@ -20,13 +21,11 @@ def segment_brands(brands: DataFrame) -> DataFrame:
     raw = materialize(
         brands.select("description", F.log(revenue), "profitmargin").toDF("description", *FEATURES)
     )
-    spreads = raw.agg(
-        *[F.struct(F.avg(name).alias("mean"), F.stddev(name).alias("std")) for name in FEATURES]
-    ).first()
-    points = raw.withColumns({n: _standard_score(n, s) for n, s in zip(FEATURES, spreads)})
+    spreads = raw.agg(*[F.array(F.avg(n), F.sqrt(sample_variance(n))) for n in FEATURES]).first()
+    points = raw.withColumns({n: _standard_score(n, *s) for n, s in zip(FEATURES, spreads)})
     centres = fit_centres(points, FEATURES, QUADRANTS)
     return points.withColumn("segment", nearest_centre(FEATURES, centres))
 
 
-def _standard_score(name: str, spread: Row) -> Column:
-    return (F.col(name) - spread.mean) / spread.std if spread.std else F.lit(0.0)
+def _standard_score(name: str, mean: float | None, std: float | None) -> Column:
+    return (F.col(name) - mean) / std if std else F.lit(0.0)

@@ -1,10 +1,12 @@
+import random
+import re
 from datetime import date
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType
 
-from tallyhouse.functions.parsing import read_as, read_date, read_integer, read_money
+from tallyhouse.functions.parsing import read_as, read_cents, read_date, read_integer, read_money
 from tests.helpers import evaluate
 
 
@@ -24,7 +26,8 @@ def test_other_text_is_no_integer(spark):
 
 
 def test_money_rounds_half_away_from_zero(spark):
-    cases = {"1.005": "1.01", "-1.005": "-1.01", "0.004": "0", " .5 ": "0.5", "2.": "2", "+1E2": "100"}
+    cases = {"1.005": "1.01", "-1.005": "-1.01", "0.004": "0"}
+    cases |= {" .5 ": "0.5", "2.": "2", "+1E2": "100"}
     expected = {text: Decimal(amount) for text, amount in cases.items()}
     assert readings(spark, cases, read_money) == expected
 
@@ -35,6 +38,24 @@ def test_other_text_is_no_money(spark):
     assert readings(spark, texts, read_money) == dict.fromkeys(texts)
 
 
+def test_the_short_ways_read_exactly_as_the_grammars_do(spark):
+    draw = random.Random(9)
+    pieces = [*"00112599..--+eEaf x\t\n\0", "99999999", ".00", "١"]
+    texts = {"".join(draw.choices(pieces, k=draw.randrange(6))) for _ in range(30_000)}
+
+    def exactly(text, grammar, steps, limit):
+        if not re.fullmatch(grammar, text.strip(" \t\r\n")):
+            return None
+        number = (Decimal(text) * steps).to_integral_value(ROUND_HALF_UP)
+        return number if abs(number) < limit else None
+
+    amount = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?0*[0-9]{1,4})?"
+    integers = {text: exactly(text, "[+-]?[0-9]+", 1, 2**63) for text in texts}
+    cents = {text: exactly(text, amount, 100, 10**18) for text in texts}
+    assert readings(spark, texts, read_integer) == integers
+    assert readings(spark, texts, read_cents) == cents
+
+
 def test_dates_must_be_real_days_written_in_full(spark):
     texts = [None, "", "2024-02-30", "2024-1-5", "2024", " 2024-01-05", "2024-01-05 00:00"]
     cases = dict.fromkeys([*texts, "2024-01-05\n", "0000-01-01"])

@@ -6,12 +6,14 @@ import math
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from decimal import Decimal
+from functools import reduce
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -48,6 +50,13 @@ def summary_rows(spark: SparkSession, *rows: dict) -> DataFrame:
     return table_of(spark, SUMMARY_SCHEMA, values)
 
 
+def repeated_unevenly(table: DataFrame) -> DataFrame:
+    """Each row many times, over tasks of different sizes, whose merged moments pick up rounding."""
+    copies = [F.explode(F.sequence(F.lit(1), F.lit(count))) for count in (3, 7, 11, 49)]
+    parts = [table.withColumn("copy", each).drop("copy") for each in copies]
+    return reduce(lambda left, right: left.union(right), parts)
+
+
 def evaluate(spark: SparkSession, schema: str, rows: Iterable, expression: Column) -> list:
     """An expression's value for each row, in order. A single column's rows need not be tuples."""
     numbered = [(i, *(row if isinstance(row, tuple) else (row,))) for i, row in enumerate(rows)]

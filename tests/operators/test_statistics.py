@@ -7,7 +7,7 @@ import pytest
 from tallyhouse.operators.correlation import correlation_matrix
 from tallyhouse.operators.frequencies import most_frequent, value_counts
 from tallyhouse.operators.inference import mean_intervals, welch_test
-from tests.helpers import assert_rows, table_of
+from tests.helpers import assert_rows, repeated_unevenly, table_of
 
 TOP, LOW = [30, 32, 29, 31, 33], [38, 45, 36, 50, 41, 42]
 
@@ -76,6 +76,13 @@ def test_no_test_without_two_values_and_some_spread(spark, top, low):
     assert found[4:] == (None,) * 4
 
 
+def test_rounding_in_merged_variances_is_no_spread(spark):
+    flat = [("top", 0.89), ("low", 0.23), *((str(n), n / 100) for n in range(1, 50))]
+    table = repeated_unevenly(table_of(spark, "name string, x double", flat))
+    assert welch_test(table, "x", "name", "top", "low").first()[4:] == (None,) * 4
+    assert all(row.ci_low == row.ci_high for row in mean_intervals(table, "x", "name").collect())
+
+
 def test_a_vanishing_p_value_is_zero(spark):
     table = samples(spark, top=[0, 1] * 500, low=[1000, 1001] * 500)
     assert welch_test(table, "x", "name", "top", "low").first()[-2:] == (0.0, True)

@@ -13,7 +13,7 @@ from tallyhouse.plans.models import demand, discounts, order_quantity, queries,
 from tallyhouse.plans.reports.brands import brand_totals
 from tallyhouse.plans.summary.stored import stored_summary
 from tallyhouse.sources.raw import INVOICES, PURCHASES, SALES, read_raw
-from tests.helpers import assert_rows, duckdb_over, raw_rows, summary_rows
+from tests.helpers import assert_rows, duckdb_over, raw_rows, repeated_unevenly, summary_rows
 
 JANUARY, OCTOBER = date(2024, 1, 1), date(2024, 10, 1)
 
@@ -38,6 +38,12 @@ def test_a_cheap_product_bought_in_bulk_is_no_discount(spark):
     assert_rows(found, [(1, 3, 2, 0.0, 1.0), (2, 3, 1, -0.5, 2**-0.5)])
 
 
+def test_one_order_size_gives_no_slope_however_its_lines_are_spread(spark):
+    orders = [order(size, 1, size, dollars) for size in range(2, 60) for dollars in (10, 20, 40)]
+    purchases = repeated_unevenly(raw_rows(spark, PURCHASES, orders))
+    assert discounts.discount_elasticities(purchases).collect() == []
+
+
 def test_segments_are_tight_settled_and_repeatable(spark, any_dir):
     found = queries.brand_segments(spark, any_dir).toPandas().set_index("description").sort_index()
     brands = stated(any_dir, "brand_performance").df().set_index("description").sort_index()
@@ -62,6 +68,12 @@ def test_a_single_product_has_scores_of_zero(spark):
     assert_rows(found, [("D", 0.0, 0.0, 0)])
 
 
+def test_a_margin_that_all_products_share_has_scores_of_zero(spark):
+    product = summary_rows(spark, {"profitmargin": 0.23, "totalsalesdollars": 30})
+    found = segments.segment_brands(repeated_unevenly(product))
+    assert set(found.select(*segments.FEATURES).collect()) == {(0.0, 0.0)}
+
+
 def test_slow_mover_scores_rank_and_match_held_out_rows(spark, data_root):
     scores = queries.slow_mover_classifier(spark, str(data_root / "sf0.1")).toPandas()
     assert scores.slow_probability.between(0, 1).all()
