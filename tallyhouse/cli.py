@@ -1,4 +1,4 @@
-"""The command line: load files, rebuild the summary, and write, export or publish results."""
+"""The command line: load files, keep the summary current, and report or publish results."""
 
 from __future__ import annotations
 
@@ -16,11 +16,16 @@ from tallyhouse.plans.loading.ingest import ingest_and_summarize
 from tallyhouse.plans.loading.price_list import merge_price_file
 from tallyhouse.plans.loading.quarantine import load_with_quarantine
 from tallyhouse.plans.reports.full_report import write_report
+from tallyhouse.plans.summary import incremental
 from tallyhouse.plans.summary.build import SUMMARY_TABLE, read_summary, rebuild_summary
 from tallyhouse.session import build_session, materialize
 from tallyhouse.sources.csv_export import export_csv
 from tallyhouse.sources.database import BATCH_SIZE, Database
+from tallyhouse.sources.raw import INVOICES, PRICES, PURCHASES, SALES, read_raw
+from tallyhouse.sources.upsert import DEFAULT_BUCKETS
 from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.streaming.catalog import JOBS, start_job
+from tallyhouse.streaming.csv_load import load_arriving_files
 
 log = logging.getLogger(__name__)
 
@@ -75,6 +80,30 @@ def summarize(spark: SparkSession, given: Arguments) -> None:
     rebuild_summary(Warehouse(spark, given.warehouse), given.table)
 
 
+def merge_delivery(spark: SparkSession, given: Arguments) -> None:
+    """Merge a folder of new purchases, sales and invoices into the summary, exactly once."""
+    warehouse = Warehouse(spark, given.warehouse)
+    purchases, sales, invoices = read_raw(spark, given.data, PURCHASES, SALES, INVOICES)
+    prices = PRICES.read_from(warehouse.snapshot())
+    incremental.merge_delivery(
+        warehouse, given.number, purchases, prices, sales, invoices, given.table, given.buckets
+    )
+
+
+def watch(spark: SparkSession, given: Arguments) -> None:
+    """Keep a streaming job's tables current with the Parquet files that arrive in a folder."""
+    options = {"every": given.every} | ({"buckets": given.buckets} if given.buckets else {})
+    warehouse = Warehouse(spark, given.warehouse)
+    start_job(warehouse, given.job, given.folder, **options).awaitTermination()
+
+
+def watch_csv(spark: SparkSession, given: Arguments) -> None:
+    """Append each CSV file that arrives in a folder to a table."""
+    warehouse = Warehouse(spark, given.warehouse)
+    feed = load_arriving_files(warehouse, given.folder, given.name, given.header, given.every)
+    feed.awaitTermination()
+
+
 def report(spark: SparkSession, given: Arguments) -> None:
     """Write every profile and report table, and print the headline figures."""
     headline = write_report(Warehouse(spark, given.warehouse), given.output, given.table)
@@ -86,15 +115,20 @@ def export(spark: SparkSession, given: Arguments) -> None:
     warehouse = Warehouse(spark, given.warehouse)
     sources = [table.source for table in warehouse.snapshot().tables.values()]
     inputs = {source.rpartition("/")[0] for source in sources if source and "/" in source}
-    export_csv(read_summary(warehouse, given.table), given.output, inputs)
+    print(export_csv(read_summary(warehouse, given.table), given.output, inputs))
 
 
 def publish(spark: SparkSession, given: Arguments) -> None:
-    """Replace the summary's table in a relational database."""
-    properties = json.loads(given.properties.read_text()) if given.properties else {}
-    summary = read_summary(Warehouse(spark, given.warehouse), given.table)
-    database = Database(spark, given.url, properties, given.connections)
-    database.replace(given.table, summary, given.batch_size)
+    """Replace a table of a relational database by the stored one, by default the summary."""
+    rows = Warehouse(spark, given.warehouse).read(given.table)
+    _database(spark, given).replace(given.table, rows, given.batch_size)
+
+
+def fetch(spark: SparkSession, given: Arguments) -> None:
+    """Replace a stored table by the one of that name in a relational database."""
+    rows = _database(spark, given).read(given.name, given.split_by)
+    with Warehouse(spark, given.warehouse).transaction() as transaction:
+        transaction.replace(given.name, rows)
 
 
 def query(spark: SparkSession, given: Arguments) -> None:
@@ -107,9 +141,28 @@ def sql(spark: SparkSession, given: Arguments) -> None:
     _deliver(Warehouse(spark, given.warehouse).sql(given.statement), given)
 
 
+def tables(spark: SparkSession, given: Arguments) -> None:
+    """List the stored tables with their source files, columns and sizes."""
+    measured = validation.measure_tables(Warehouse(spark, given.warehouse))
+    _deliver(measured.orderBy("table_name"), given)
+
+
+def compact(spark: SparkSession, given: Arguments) -> None:
+    """Gather the small files of appended tables, and print the folders that are no longer used."""
+    warehouse = Warehouse(spark, given.warehouse)
+    for name in warehouse.table_names():
+        warehouse.compact(name)
+    print(*warehouse.unused_folders(), sep="\n")
+
+
+def _database(spark: SparkSession, given: Arguments) -> Database:
+    properties = json.loads(given.properties.read_text()) if given.properties else {}
+    return Database(spark, given.url, properties, given.connections)
+
+
 def _deliver(result: DataFrame, given: Arguments) -> None:
     if given.csv:
-        export_csv(result, given.csv)
+        print(export_csv(result, given.csv))
     else:
         result.show(given.rows, truncate=60)
 
@@ -122,12 +175,13 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     def add(run: Command, *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        name = run.__name__.replace("_", "-")
-        added = commands.add_parser(name, parents=options, help=run.__doc__, description=run.__doc__)
+        name, purpose = run.__name__.replace("_", "-"), run.__doc__
+        added = commands.add_parser(name, parents=options, help=purpose, description=purpose)
         added.set_defaults(run=run)
         return added
 
-    stored, summary, reading, result = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    groups = [argparse.ArgumentParser(add_help=False) for _ in range(6)]
+    stored, summary, reading, watching, database, result = groups
     stored.add_argument("--warehouse", required=True, help="folder of the stored tables")
     summary.add_argument("--table", default=SUMMARY_TABLE, help="name of the summary table")
     reading.add_argument("--extension", default=".csv", help="ending of the files, in any case")
@@ -135,6 +189,10 @@ def _parser() -> argparse.ArgumentParser:
     reading.add_argument(
         "--types", type=json.loads, help='column types per table, as in {"stock": ["int", "date"]}'
     )
+    watching.add_argument("--every", help='keep running, as in "5 minutes"; else stop when done')
+    database.add_argument("url", help="JDBC URL; the database's jar must be on Spark's class path")
+    database.add_argument("--properties", type=Path, help="JSON file with user, password, etc.")
+    database.add_argument("--connections", type=int, default=Database.connections)
     result.add_argument("--rows", type=int, default=50, help="how many rows to print")
     result.add_argument("--csv", help="write all rows to this folder instead of printing some")
 
@@ -146,13 +204,31 @@ def _parser() -> argparse.ArgumentParser:
     add(summarize, stored, summary)
     add(report, stored, summary).add_argument("output")
     add(export, stored, summary).add_argument("output")
+    add(publish, stored, summary, database).add_argument(
+        "--batch-size", type=int, default=BATCH_SIZE
+    )
     add(sql, stored, result).add_argument("statement")
-
-    publishing = add(publish, stored, summary)
-    publishing.add_argument("url", help="JDBC URL; its driver must be on Spark's class path")
-    publishing.add_argument("--properties", type=Path, help="JSON file with user, password, etc.")
-    publishing.add_argument("--batch-size", type=int, default=BATCH_SIZE)
-    publishing.add_argument("--connections", type=int, default=Database.connections)
+    add(tables, stored, result)
+    add(compact, stored)
+
+    fetching = add(fetch, stored, database)
+    fetching.add_argument("name", help="name of the table")
+    fetching.add_argument("--split-by", help="integer column by which to read in parallel")
+
+    merging = add(merge_delivery, stored, summary)
+    merging.add_argument("number", type=int, help="a delivery with a known number is skipped")
+    merging.add_argument("data")
+    merging.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="parts of the table")
+
+    streaming = add(watch, stored, watching)
+    streaming.add_argument("job", choices=JOBS)
+    streaming.add_argument("folder", help="it has a subfolder for each raw table that streams in")
+    streaming.add_argument("--buckets", type=int, help="for summary, selling-spells and freight")
+
+    appending = add(watch_csv, stored, watching)
+    appending.add_argument("folder")
+    appending.add_argument("name", help="name of the table")
+    appending.add_argument("header", nargs="+", help="the column names that every file must have")
 
     querying = add(query, result)
     querying.add_argument("name", choices=named_queries(), metavar="name", help="%(choices)s")

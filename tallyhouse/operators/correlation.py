@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import stack
 from tallyhouse.operators.series import numeric_columns
 from tallyhouse.operators.sums import add_up
 
@@ -29,7 +30,7 @@ def correlation_matrix(table: DataFrame, columns: Sequence[str] | None = None) -
     centred = table.select([number - (mean or 0.0) for number, mean in zip(numbers, means)])
 
     every_pair = table.sparkSession.range(len(names) ** 2, numPartitions=1).toDF("pair")
-    sums = add_up(_pair_sums(centred).unionByName(every_pair, allowMissingColumns=True), ["pair"])
+    sums = add_up(stack([_pair_sums(centred), every_pair]), ["pair"])
     covariation = F.col("ab") - F.try_divide(F.col("a") * F.col("b"), "rows")
     r = F.try_divide(covariation, _spread("a") * _spread("b"))
 

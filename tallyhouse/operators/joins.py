@@ -1,11 +1,19 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Putting tables together: one below the other, or by keys of which one may be hot."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def stack(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more tables by column name, with null for the columns that one lacks."""
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)
+
+
 def lookup(rows: DataFrame, figures: DataFrame, *keys: str, how: str = "left") -> DataFrame:
     """Attach figures that were aggregated per key to rows whose keys may be hot.
 

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import MONEY, or_zero
 from tallyhouse.functions.parsing import read_cents, read_date, read_integer
+from tallyhouse.operators.joins import stack
 from tallyhouse.sources.raw import DATE, INTEGER, RawTable
 
 
@@ -18,7 +18,7 @@ def quality_profile(tables: Iterable[tuple[RawTable, DataFrame]]) -> DataFrame:
 
     Each table is scanned once. Equal texts are counted first, so each is read only once.
     """
-    return reduce(lambda left, right: left.union(right), [_profile(*each) for each in tables])
+    return stack(_profile(table, rows) for table, rows in tables)
 
 
 def _profile(table: RawTable, rows: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def _profile(table: RawTable, rows: DataFrame) -> DataFrame:
     counts |= {"distinct": F.count(value)}
     every_column = rows.sparkSession.range(len(names), numPartitions=1).toDF("position")
     return (
-        values.unionByName(every_column, allowMissingColumns=True)
+        stack([values, every_column])
         .groupBy(F.lit(table.name).alias("table_name"), F.lit(names)[position].alias("column_name"))
         .agg(*[count.alias(f"{name}_count") for name, count in counts.items()])
     )

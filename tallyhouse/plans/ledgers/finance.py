@@ -14,26 +14,42 @@ from tallyhouse.functions.money import (
     percentage,
     to_cents,
 )
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.operators.ordering import running_totals
+from tallyhouse.operators.sums import add_up
 from tallyhouse.plans.summary.lines import valid_invoices, valid_purchases, valid_sales
 from tallyhouse.plans.summary.totals import PRODUCT, freight_totals
 
 # A vendor's products are spread over this many slices, so that no task gets all of a large one's.
 _PRODUCT_SLICES = 1024
 
+_AMOUNTS = ["revenue", "spend", "excise", "freight"]
+_POSTED_AS = {
+    "salesdollars_cents": "revenue",
+    "dollars_cents": "spend",
+    "excisetax_cents": "excise",
+    "freight_cents": "freight",
+    "salesdate": "day",
+    "receivingdate": "day",
+    "invoicedate": "day",
+}
+
 
 def net_profit(purchases: DataFrame, sales: DataFrame, invoices: DataFrame) -> DataFrame:
     """Per vendor number: revenue less spend, excise tax and freight, and that as a margin."""
-    amounts = ["revenue", "spend", "excise", "freight"]
-    revenue, spend, excise, freight = map(F.col, amounts)
-    return (
-        _postings(valid_purchases(purchases), valid_sales(sales), valid_invoices(invoices))
-        .groupBy("vendornumber")
-        .agg(*[cents_sum(name).alias(name) for name in amounts])
-        .withColumn("net_profit", as_money(revenue - spend - excise - freight))
-        .withColumn("net_margin", percentage(F.col("net_profit"), revenue))
-    )
+    lines = _postings(valid_purchases(purchases), valid_sales(sales), valid_invoices(invoices))
+    sums = lines.groupBy("vendornumber").agg(*[cents_sum(name).alias(name) for name in _AMOUNTS])
+    return _with_net_profit(sums)
+
+
+def product_net_profit(purchases: DataFrame, sales: DataFrame, invoices: DataFrame) -> DataFrame:
+    """``net_profit`` for every product that was bought or sold, with its ``allocate_freight``.
+
+    A vendor's products add up to the vendor's figures, unless none has a spend to carry freight.
+    """
+    lines = _postings(valid_purchases(purchases), valid_sales(sales)).drop("day")
+    products = _with_freight(add_up(lines, PRODUCT).fillna(0), invoices)
+    return _with_net_profit(products.select(*PRODUCT, *[from_cents(n).alias(n) for n in _AMOUNTS]))
 
 
 def monthly_trend(purchases: DataFrame, sales: DataFrame, invoices: DataFrame) -> DataFrame:
@@ -61,46 +77,43 @@ def monthly_trend(purchases: DataFrame, sales: DataFrame, invoices: DataFrame) -
 def allocate_freight(purchases: DataFrame, invoices: DataFrame) -> DataFrame:
     """Spread each vendor's freight over its products with a positive spend, in proportion to it.
 
-    What is cut to whole cents is the running share, and a product gets the step that it adds. Each
-    amount is thus less than a cent from exact, and a vendor's amounts add up to its freight.
+    Each amount is less than a cent from exact, and a vendor's amounts add up to its freight.
     """
-    spend = F.col("spend")
-    products = (
-        valid_purchases(purchases)
-        .groupBy(*PRODUCT)
-        .agg(F.sum("dollars_cents").alias("spend"))
-        .where(spend > 0)
+    spends = valid_purchases(purchases).groupBy(*PRODUCT).agg(F.sum("dollars_cents").alias("spend"))
+    return _with_freight(spends.where(F.col("spend") > 0), invoices).select(
+        *PRODUCT,
+        from_cents("spend").alias("spend"),
+        as_money(or_zero("freightcost")).alias("vendor_freight"),
+        from_cents("freight").alias("allocated_freight"),
     )
+
+
+def _with_freight(products: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Add the vendor's ``freightcost``, and each product's part of it in cents as ``freight``.
+
+    What is cut to whole cents is the running share, and a product gets the step that it adds.
+    """
+    weight = F.greatest("spend", F.lit(0))
     slices = F.pmod(F.xxhash64("brand"), _PRODUCT_SLICES)
-    running = running_totals(products, ["brand"], {"spent": spend}, ["vendornumber"], slices)
-    freight = as_money(or_zero("freightcost"))
+    running = running_totals(products, ["brand"], {"spent": weight}, ["vendornumber"], slices)
 
     def cents_up_to(spent: Column) -> Column:
-        scaled = to_cents(freight).cast(UNITS) * spent.cast(UNITS)
-        return F.call_function("div", scaled, F.col("spent_total").cast(UNITS))
+        scaled = to_cents(F.col("freightcost")).cast(UNITS) * spent
+        return F.call_function("div", scaled, F.nullifzero("spent_total").cast(UNITS))
 
-    step = cents_up_to(F.col("spent")) - cents_up_to(F.col("spent") - spend)
-    return lookup(running, freight_totals(invoices), "vendornumber").select(
-        *PRODUCT,
-        from_cents(spend).alias("spend"),
-        freight.alias("vendor_freight"),
-        from_cents(step).alias("allocated_freight"),
-    )
+    step = cents_up_to(F.col("spent")) - cents_up_to(F.col("spent") - weight)
+    shipped = lookup(running, freight_totals(invoices), "vendornumber")
+    return shipped.withColumn("freight", or_zero(step))
 
 
-def _postings(purchases: DataFrame, sales: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Typed lines as one table of vendor, day and cents, to be summed in a single shuffle."""
-    bought = purchases.select(
-        "vendornumber", F.col("receivingdate").alias("day"), F.col("dollars_cents").alias("spend")
-    )
-    sold = sales.select(
-        "vendornumber",
-        F.col("salesdate").alias("day"),
-        F.col("salesdollars_cents").alias("revenue"),
-        F.col("excisetax_cents").alias("excise"),
-    )
-    shipped = invoices.select(
-        "vendornumber", F.col("invoicedate").alias("day"), F.col("freight_cents").alias("freight")
-    )
-    both = bought.unionByName(sold, allowMissingColumns=True)
-    return both.unionByName(shipped, allowMissingColumns=True)
+def _with_net_profit(sums: DataFrame) -> DataFrame:
+    revenue, spend, excise, freight = map(F.col, _AMOUNTS)
+    profit = as_money(revenue - spend - excise - freight)
+    return sums.withColumns({"net_profit": profit, "net_margin": percentage(profit, revenue)})
+
+
+def _postings(*lines: DataFrame) -> DataFrame:
+    """Typed lines of several kinds as one table, so that they are summed in a single shuffle."""
+    wanted = [*PRODUCT, *_POSTED_AS]
+    narrowed = [kind.select([name for name in wanted if name in kind.columns]) for kind in lines]
+    return stack(kind.withColumnsRenamed(_POSTED_AS) for kind in narrowed)

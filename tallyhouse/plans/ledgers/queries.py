@@ -15,6 +15,11 @@ def vendor_net_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     return finance.net_profit(*read_raw(spark, data_dir, PURCHASES, SALES, INVOICES))
 
 
+def product_net_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's profit after excise tax and its part of the vendor's freight."""
+    return finance.product_net_profit(*read_raw(spark, data_dir, PURCHASES, SALES, INVOICES))
+
+
 def freight_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vendor's freight spread over its products, in whole cents that add up."""
     return finance.allocate_freight(*read_raw(spark, data_dir, PURCHASES, INVOICES))

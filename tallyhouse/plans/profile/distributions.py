@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.labels import fixed_label
 from tallyhouse.operators import boxplot
 from tallyhouse.operators.density import density_curves
 from tallyhouse.operators.histograms import histogram
+from tallyhouse.operators.ordering import top
 from tallyhouse.operators.quantiles import Quartiles
 from tallyhouse.operators.series import VALUE, Series
 from tallyhouse.plans.summary.build import is_profitable
+from tallyhouse.plans.summary.totals import PRODUCT
 
 BINS = 30
 CATEGORIES = ["vendorname", "description"]
@@ -41,11 +44,22 @@ def box_stats(summary: DataFrame, quartiles: Quartiles | None = None) -> DataFra
 
 def outliers(summary: DataFrame, quartiles: Quartiles | None = None) -> DataFrame:
     """Every value beyond its column's whiskers, with the vendor, brand and cost of its row."""
-    row = ["vendornumber", "brand", "purchaseprice"]
+    row = [*PRODUCT, "purchaseprice"]
     return boxplot.outliers(Series.of_columns(summary, keep=row), quartiles=quartiles).select(
         "column_name", *row, F.col(VALUE).cast("decimal(21,2)").alias("outlier_value"), "side"
     )
 
 
+def strongest_correlations(matrix: DataFrame, count: int = 10) -> DataFrame:
+    """The pairs of measures in a correlation matrix that move together, or apart, most closely.
+
+    The two key columns measure nothing and are left out. Strengths equal to nine places tie.
+    """
+    a, b, r = F.col("column_a"), F.col("column_b"), F.col("r")
+    pairs = matrix.where((a < b) & r.isNotNull() & ~a.isin(PRODUCT) & ~b.isin(PRODUCT))
+    strongest = top(pairs, count, [F.round(F.abs(r), 9).desc(), a, b])
+    return strongest.withColumn("r_label", fixed_label(r))
+
+
 def _both_scopes(summary: DataFrame) -> Series:
     return Series.of_scopes(summary, {"all": F.lit(True), "profitable": is_profitable()})

@@ -52,6 +52,11 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.correlation_matrix(stored_profitable(spark, data_dir))
 
 
+def strongest_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most closely related pairs of measures: what to read off the correlation matrix."""
+    return distributions.strongest_correlations(correlation_matrix(spark, data_dir))
+
+
 def approx_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate percentiles of each measure of the sales lines."""
     return sketches.measure_percentiles(*read_raw(spark, data_dir, SALES))

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from tallyhouse.functions.money import as_money
 from tallyhouse.operators.boxplot import trim_outliers
 from tallyhouse.operators.density import density_curves
 from tallyhouse.operators.histograms import auto_histogram
 from tallyhouse.operators.inference import mean_intervals, welch_test
-from tallyhouse.operators.quantiles import column_quantiles
-from tallyhouse.operators.series import Series
+from tallyhouse.operators.quantiles import column_quantiles, quantiles
+from tallyhouse.operators.series import VALUE, Series, by_series
 
 # The quantiles of revenue up to which a row is a low seller, and from which it is a top seller.
 LOW_LEVEL, TOP_LEVEL = 0.25, 0.75
@@ -57,6 +58,21 @@ def margin_test(cohorts: DataFrame, alpha: float = 0.05) -> DataFrame:
     return welch_test(cohorts, "profitmargin", "cohort", TOP, LOW, alpha)
 
 
+def spread_test(cohorts: DataFrame, alpha: float = 0.05) -> DataFrame:
+    """Whether one cohort's margins are less consistent than the other's.
+
+    A cohort's spread is the mean distance of its margins from their median. Comparing those
+    distances by a t-test (Brown and Forsythe, 1974) holds up under the long tails that margins have.
+    """
+    margins = _margins(cohorts)
+    found = by_series(quantiles(margins, {"median": 0.5}))
+    median = margins.constant({n: row.median.value for n, row in found.items()}, DoubleType())
+    distance = margins.as_double(F.abs(F.col(VALUE) - median))
+    distances = margins.labelled(margins.rows.withColumn("distance", distance))
+    test = welch_test(distances, "distance", "cohort", TOP, LOW, alpha)
+    return test.withColumnsRenamed({f"{name}_mean": f"{name}_spread" for name in (TOP, LOW)})
+
+
 def trimmed_margins(cohorts: DataFrame) -> DataFrame:
     """Each cohort's margins once no outlier is left, to see whether extreme rows cause the gap."""
     return trim_outliers(_margins(cohorts)).select(

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.labels import dollar_label, fixed_label, grouped_label
+from tallyhouse.operators.joins import stack
 from tallyhouse.operators.quantiles import quantiles
 from tallyhouse.operators.series import Series
 from tallyhouse.plans.reports import brands, cohorts
@@ -24,8 +24,7 @@ def report_cutoffs(rows: DataFrame) -> DataFrame:
         (products, "profitmargin", {"brand_high_margin": brands.HIGH_MARGIN_LEVEL}, fixed_label),
         (rows, brands.SALES, cohort_levels, dollar_label),
     ]
-    found = run_concurrently(rows.sparkSession, lambda each: _cutoffs(*each), wanted)
-    return reduce(lambda left, right: left.union(right), found)
+    return stack(run_concurrently(rows.sparkSession, lambda each: _cutoffs(*each), wanted))
 
 
 def _cutoffs(

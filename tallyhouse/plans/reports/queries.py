@@ -148,6 +148,11 @@ def cohort_margin_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.margin_test(sales_cohorts(spark, data_dir))
 
 
+def cohort_spread_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the margins of the top and low sellers differ significantly in how much they vary."""
+    return cohorts.spread_test(sales_cohorts(spark, data_dir))
+
+
 def trimmed_cohort_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean margins of the top and low sellers once their outliers are removed."""
     return cohorts.trimmed_margins(sales_cohorts(spark, data_dir))

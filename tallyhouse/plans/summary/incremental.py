@@ -8,12 +8,12 @@ vendor, which lets a delivery rebuild just the summary buckets of the vendors th
 from __future__ import annotations
 
 import logging
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import from_cents
+from tallyhouse.operators.joins import stack
 from tallyhouse.operators.sums import add_up
 from tallyhouse.plans.summary import totals
 from tallyhouse.plans.summary.build import SUMMARY_TABLE, assemble
@@ -61,10 +61,7 @@ def ledger_lines(purchases: DataFrame, sales: DataFrame, invoices: DataFrame) ->
         "sold": valid_sales(sales).select(*totals.PRODUCT, *totals.SALES_SUMS),
         "shipped": valid_invoices(invoices).select("vendornumber", "freight_cents"),
     }
-    return reduce(
-        lambda left, right: left.unionByName(right, allowMissingColumns=True),
-        [rows.withColumn("kind", F.lit(kind)) for kind, rows in kinds.items()],
-    )
+    return stack(rows.withColumn("kind", F.lit(kind)) for kind, rows in kinds.items())
 
 
 def merge_lines(

@@ -2,6 +2,7 @@ import re
 import unicodedata
 from collections import Counter, defaultdict
 from datetime import date
+from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
 
 import pyarrow.parquet as pq
@@ -93,6 +94,22 @@ def test_freight_allocation_with_credits_and_huge_amounts(spark):
     assert_fair(allocation)
 
 
+def test_product_profits_count_each_line_once_and_carry_the_allocated_freight(spark, any_dir):
+    freight = {row[:2]: row[-1] for row in ledgers.freight_allocation(spark, any_dir).collect()}
+    products = f"""
+        SELECT vendornumber, brand, sum(salesdollars), sum(dollars), sum(excisetax)
+        FROM (({sql_definition("valid_purchases")}) UNION ALL BY NAME
+              ({sql_definition("valid_sales")}))
+        GROUP BY ALL"""
+    expected = []
+    for vendor, brand, *sums in duckdb_over(any_dir).sql(products).fetchall():
+        revenue, *costs = [amount or 0 for amount in (*sums, freight.get((vendor, brand)))]
+        profit = revenue - sum(costs)
+        margin = revenue and (100 * profit / revenue).quantize(Decimal("0.01"), ROUND_HALF_UP)
+        expected.append((vendor, brand, revenue, *costs, profit, margin))
+    assert_rows(ledgers.product_net_profit(spark, any_dir), expected)
+
+
 def test_sales_use_up_the_oldest_and_then_the_cheapest_lot(spark):
     lots = [("3", "2024-12-01"), ("2", "2024-12-01"), ("9", "2024-01-01"), ("1", "2024-12-30")]
     bought = [("1", None, "7", None, cost, "10", None, day) for cost, day in lots]

@@ -2,7 +2,7 @@
 
 import math
 from decimal import Decimal
-from statistics import quantiles
+from statistics import median, quantiles
 
 import pytest
 
@@ -19,7 +19,7 @@ from tests.helpers import assert_matches_sql, assert_rows, duckdb_over, money, s
 def margins_by(key, table, folder):
     """Each group's margins, as DuckDB computes them."""
     statement = f"SELECT {key}, list(profitmargin) FROM ({sql_definition(table)}) GROUP BY ALL"
-    return {name: each for name, each in duckdb_over(folder).sql(statement).fetchall() if name is not None}
+    return dict(duckdb_over(folder).sql(statement).filter(f"{key} IS NOT NULL").fetchall())
 
 
 def mean_and_squared_error(values):
@@ -48,14 +48,24 @@ def test_intervals_leave_five_percent_outside(spark, any_dir, query, key, table)
             assert t_tail((high - mean) / math.sqrt(squared_error), size - 1) == pytest.approx(0.05)
 
 
-def test_the_cohort_test_equals_the_textbook_formulas(spark, any_dir):
-    groups = margins_by("cohort", "sales_cohorts", any_dir)
+def distances_from_median(values):
+    middle = median(values)
+    return [abs(value - middle) for value in values]
+
+
+@pytest.mark.parametrize(
+    "query, sample",
+    [(queries.cohort_margin_test, list), (queries.cohort_spread_test, distances_from_median)],
+)
+def test_the_cohort_tests_equal_the_textbook_formulas(spark, any_dir, query, sample):
+    margins = margins_by("cohort", "sales_cohorts", any_dir)
+    groups = {name: sample(values) for name, values in margins.items()}
     (top, u), (low, w) = (mean_and_squared_error(groups[name]) for name in ("top", "low"))
     sizes = len(groups["top"]), len(groups["low"])
     t = (top - low) / math.sqrt(u + w)
     degrees = (u + w) ** 2 / (u**2 / (sizes[0] - 1) + w**2 / (sizes[1] - 1))
     p = t_tail(t, degrees)
-    (found,) = queries.cohort_margin_test(spark, any_dir).collect()
+    (found,) = query(spark, any_dir).collect()
     assert found[:-1] == pytest.approx((*sizes, top, low, t, degrees, p), rel=1e-7, abs=0)
     assert found.significant == (p < 0.05)
 

@@ -136,6 +136,7 @@ ROWS_WITHOUT_DATA = {
     "approx_sales_quantiles": 20,
     "bulk_pricing": 3,
     "cohort_margin_test": 1,
+    "cohort_spread_test": 1,
     "correlation_matrix": 256,
     "describe_summary": 16,
     "input_quality_profile": 20,

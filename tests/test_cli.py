@@ -6,6 +6,8 @@ import pytest
 
 from tallyhouse.cli import main
 from tallyhouse.sources.database import Database
+from tallyhouse.sources.raw import RAW_TABLES
+from tallyhouse.sources.warehouse import Warehouse
 from tests.helpers import assert_rows, write_file
 from tests.plans import shop
 
@@ -53,6 +55,39 @@ def test_loading_commands(warehouse, run, tmp_path):
     assert main(["validate", str(tmp_path)]) == 1
 
 
+def test_raw_tables_move_to_a_database_and_back(spark, run, tmp_path):
+    url, other = Database.embedded(spark, uuid.uuid4().hex).url, str(tmp_path / "other")
+    assert run("load-tree", shop.write_files(tmp_path / "data")) == 0
+    for name in shop.FILES:
+        assert run("publish", url, "--table", name) == 0
+        assert main(["fetch", url, name, "--warehouse", other]) == 0
+    assert main(["summarize", "--warehouse", other]) == 0
+    assert_rows(Warehouse(spark, other).read("final_summary"), shop.SUMMARY)
+
+
+def test_deliveries_and_streams_end_in_the_same_summary(spark, warehouse, run, tmp_path):
+    write_file(tmp_path / "list" / "purchase_prices.csv", shop.FILES["purchase_prices"])
+    assert run("load-tree", tmp_path / "list") == 0
+    for table, rows in zip(RAW_TABLES, shop.raw_tables(spark)):
+        rows.write.parquet(table.parquet_path(str(tmp_path / "delivery")))
+        rows.write.parquet(str(tmp_path / "watched" / table.name))
+    for _ in range(2):
+        assert run("merge-delivery", 1, tmp_path / "delivery", "--table", "merged") == 0
+        assert run("watch", "summary", tmp_path / "watched", "--buckets", 3) == 0
+    assert_rows(warehouse.read("merged").drop("last_delivery"), shop.SUMMARY)
+    assert_rows(warehouse.read("final_summary"), shop.SUMMARY)
+
+
+def test_appended_files_can_be_compacted(warehouse, run, tmp_path, capsys):
+    for day in (1, 2):
+        write_file(tmp_path / "watched" / f"{day}.csv", f"Sales Day\n{day}\n")
+        assert run("watch-csv", tmp_path / "watched", "days", "Sales Day") == 0
+    assert (run("compact"), run("tables")) == (0, 0)
+    assert_rows(warehouse.read("days"), [("1",), ("2",)])
+    printed, unused = capsys.readouterr().out, warehouse.unused_folders()
+    assert len(unused) == 2 and all(text in printed for text in [*unused, "Sales_Day"])
+
+
 def test_a_failure_is_logged_and_sets_the_exit_status(run, capsys):
     assert run("summarize") == 1
     assert "There is no table purchases" in capsys.readouterr().err
