@@ -29,8 +29,8 @@ def row_in_partition() -> Column:
 
 def top(table: DataFrame, count: int, order: Order) -> DataFrame:
     """The first rows of an order, led by their ``place`` from 1. Each task keeps only as many."""
-    place = F.row_number().over(Window.orderBy(*order))
-    return table.orderBy(*order).limit(count).select(place.alias("place"), "*")
+    first = table.orderBy(*order).limit(count).coalesce(1).sortWithinPartitions(*order)
+    return first.select((row_in_partition() + 1).cast("int").alias("place"), "*")
 
 
 def with_place(table: DataFrame, order: Order) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.labels import dollar_label, percent_label
@@ -13,6 +13,7 @@ PARETO_PERCENT = 80
 REMAINDER_NAME = "Other Vendors"
 
 SPEND, PROFIT, SALES = "totalpurchasedollars", "grossprofit", "totalsalesdollars"
+SHARE = "contribution_pct"
 
 
 def vendor_totals(rows: DataFrame) -> DataFrame:
@@ -37,42 +38,38 @@ def scorecard(rows: DataFrame, count: int = 10) -> DataFrame:
 
 def pareto(leaders: DataFrame, percent: int = PARETO_PERCENT) -> DataFrame:
     """Add up a ``scorecard``'s rounded shares of spend in its own order, which is by revenue."""
-    cumulative = as_money(F.sum("contribution_pct").over(Window.orderBy("place")))
-    return leaders.select(
-        "place", "vendorname", SPEND, "contribution_pct", cumulative.alias("cumulative_pct")
-    ).withColumn(f"reaches_{percent}", F.col("cumulative_pct") >= percent)
+    listed = F.sort_array(F.collect_list(F.struct("place", "vendorname", SPEND, SHARE)))
+    so_far = F.slice(f"leaders.{SHARE}", 1, F.col("place"))
+    cumulative = F.aggregate(so_far, as_money(F.lit(0)), lambda total, more: as_money(total + more))
+    return (
+        leaders.agg(listed.alias("leaders"))
+        .select(F.inline("leaders"), "leaders")
+        .withColumns({"cumulative_pct": cumulative, f"reaches_{percent}": cumulative >= percent})
+        .drop("leaders")
+    )
 
 
 def concentration(leaders: DataFrame) -> DataFrame:
     """A ``scorecard``'s shares of spend, and a last row for all other vendors if any is left."""
-    everyone = Window.partitionBy()
-    shares = leaders.withColumns(
-        {
-            "top_ten_pct": as_money(F.sum("contribution_pct").over(everyone)),
-            "is_last": F.col("place") == F.max("place").over(everyone),
-        }
-    )
-    own = F.struct("place", "vendorname", "contribution_pct")
+    columns, together = ["place", "vendorname", SHARE], as_money(F.sum(SHARE))
     remainder = F.struct(
-        (F.col("place") + 1).alias("place"),
+        (F.max("place") + 1).alias("place"),
         F.lit(REMAINDER_NAME).alias("vendorname"),
-        as_money(100 - F.col("top_ten_pct")).alias("contribution_pct"),
+        as_money(100 - together).alias(SHARE),
     )
-    needs_remainder = F.col("is_last") & (F.col("top_ten_pct") < 100)
-    slices = F.when(needs_remainder, F.array(own, remainder)).otherwise(F.array(own))
-    return shares.select(F.inline(slices), "top_ten_pct").select(
-        "place",
-        "vendorname",
-        "contribution_pct",
-        percent_label(F.col("contribution_pct")).alias("share_label"),
-        "top_ten_pct",
+    own = F.collect_list(F.struct(*columns))
+    slices = F.when(together < 100, F.array_append(own, remainder)).otherwise(own)
+    return (
+        leaders.agg(slices.alias("slices"), together.alias("top_ten_pct"))
+        .select(F.inline("slices"), "top_ten_pct")
+        .select(*columns, percent_label(F.col(SHARE)).alias("share_label"), "top_ten_pct")
     )
 
 
 def spend_pareto(rows: DataFrame, percent: int = PARETO_PERCENT) -> DataFrame:
     """The Pareto curve of spend over all vendors; the one that crosses the line is marked too."""
-    cumulative = F.col("cumulative")
-    return pareto_curve(vendor_totals(rows).select("vendorname", SPEND), SPEND, "vendorname").select(
+    spends, cumulative = vendor_totals(rows).select("vendorname", SPEND), F.col("cumulative")
+    return pareto_curve(spends, SPEND, "vendorname").select(
         "place",
         "vendorname",
         SPEND,
@@ -84,4 +81,4 @@ def spend_pareto(rows: DataFrame, percent: int = PARETO_PERCENT) -> DataFrame:
 
 def _with_share(vendors: DataFrame, rows: DataFrame) -> DataFrame:
     all_spend = rows.dropna(subset=["vendorname"]).agg(F.sum(SPEND)).scalar()
-    return vendors.withColumn("contribution_pct", share(F.col(SPEND), all_spend))
+    return vendors.withColumn(SHARE, share(F.col(SPEND), all_spend))
