@@ -90,6 +90,12 @@ def merge_delivery(spark: SparkSession, given: Arguments) -> None:
     )
 
 
+def reprice(spark: SparkSession, given: Arguments) -> None:
+    """Bring a merged or streamed summary up to date with the stored price list."""
+    warehouse = Warehouse(spark, given.warehouse)
+    incremental.reprice_summary(warehouse, PRICES.read_from(warehouse.snapshot()), given.table)
+
+
 def watch(spark: SparkSession, given: Arguments) -> None:
     """Keep a streaming job's tables current with the Parquet files that arrive in a folder."""
     options = {"every": given.every} | ({"buckets": given.buckets} if given.buckets else {})
@@ -202,6 +208,7 @@ def _parser() -> argparse.ArgumentParser:
     add(merge_prices, stored).add_argument("file")
     add(validate, result).add_argument("root")
     add(summarize, stored, summary)
+    add(reprice, stored, summary)
     add(report, stored, summary).add_argument("output")
     add(export, stored, summary).add_argument("output")
     add(publish, stored, summary, database).add_argument(
@@ -241,8 +248,9 @@ def _configure_logging(level: str, file: Path | None) -> None:
     if file:
         file.parent.mkdir(parents=True, exist_ok=True)
         handlers.append(logging.FileHandler(file, encoding="utf-8"))
+    layout = logging.Formatter("{asctime} {levelname} {name}: {message}", style="{")
     for handler in handlers:
-        handler.setFormatter(logging.Formatter("{asctime} {levelname} {name}: {message}", style="{"))
+        handler.setFormatter(layout)
     library = logging.getLogger("tallyhouse")
     library.handlers = handlers
     library.setLevel(level)

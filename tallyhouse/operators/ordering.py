@@ -56,16 +56,13 @@ def running_totals(
 
     Sums restart for every group of ``by``, whose keys must not be null. ``slices`` is a coarse,
     non-null key that leads the order, such as the month of a date; it should have at most some
-    thousand values per group. Without it, even slices are found by sampling, at the cost of one
-    more shuffle and a checkpoint.
+    thousand values per group. Without it, even slices are found at the cost of one more shuffle.
     """
     if slices is None:
-        ranges = table.repartitionByRange(*by, *order)
-        sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
-    else:
-        sliced = table.withColumn(_SLICE, slices)
-    keys = [*by, _SLICE]
+        table, slices = table.repartitionByRange(*by, *order), F.spark_partition_id()
+    sliced, keys = materialize(table.withColumn(_SLICE, slices)), [*by, _SLICE]
 
+    # This window sees one row per slice, however many rows the slices hold.
     across = Window.partitionBy(*by).orderBy(_SLICE)
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
     whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

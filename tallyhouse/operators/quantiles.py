@@ -28,7 +28,7 @@ Quartiles = Mapping[int, Row]
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 # A KLL sketch of this size misses a rank by about 0.01% of all values, and brackets reach ten times
-# as far to either side. Should a rank ever lie outside its bracket, the job fails rather than guess.
+# as far to either side. A rank outside its bracket would fail the job, not give a wrong value.
 SKETCH_SIZE = 8_192
 BRACKET_REACH = 0.001
 # A series whose brackets can hold more values than this has them ranked by many tasks.

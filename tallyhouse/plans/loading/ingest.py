@@ -21,9 +21,9 @@ def ingest_and_summarize(
 ) -> DataFrame:
     """Load the folders' files into tables, rebuild the summary from them and return its rows.
 
-    The summary needs ``purchases``, ``purchase_prices``, ``sales`` and ``vendor_invoice``, from this
-    run or an earlier one. If a table or column is missing, the job fails after the load and keeps
-    the earlier summary. Running it again, also after a stop, ends with the same tables.
+    The summary needs ``purchases``, ``purchase_prices``, ``sales`` and ``vendor_invoice``, from
+    this run or an earlier one. If a table or column is missing, the job fails after the load and
+    keeps the earlier summary. Running it again, also after a stop, ends with the same tables.
     """
     load_folders(warehouse, folders, extension, types, encoding)
     return rebuild_summary(warehouse, table)

@@ -69,7 +69,7 @@ def forecast_month(
 
 
 def _median_total(scale: Column) -> Column:
-    """0 if no line at all is more likely than not; else the mean less Cornish-Fisher's skew term."""
+    """0 if no line at all is more likely than not; else the mean less Cornish-Fisher's skew."""
     skew = or_zero(F.try_divide("moment_3", 6 * F.col("moment_2")))
     median = F.greatest(F.col("moment_1") * scale - skew, F.lit(0.0))
     return F.when(F.col("moment_0") * scale <= math.log(2), 0.0).otherwise(median)

@@ -35,9 +35,9 @@ def recommend_order_sizes(
     """A ``recommended_quantity`` for every vendor and product with a paid order.
 
     The tables span ``years``. ``holding_rate`` is what a dollar of stock costs a year, and no order
-    exceeds the demand of ``max_cover_years``. ``advice`` compares with the mean order so far: 'order
-    more', 'order less', 'keep', or 'stop' for a product that does not sell. ``yearly_saving`` can be
-    negative where today's orders are cheap only by being larger than the cover allows.
+    exceeds the demand of ``max_cover_years``. ``advice`` compares with the mean order so far:
+    'order more', 'order less', 'keep', or 'stop' for a product without sales. ``yearly_saving`` can
+    be negative where today's orders are cheap only by being larger than the cover allows.
     """
     if min(years, holding_rate, max_cover_years) <= 0:
         raise ValueError("The years, holding rate and cover must all be positive")
@@ -46,7 +46,8 @@ def recommend_order_sizes(
     demand, order_cost = F.col("yearly_demand"), F.col("order_cost")
 
     def yearly_cost(quantity: Column, unit_cost: Column) -> Column:
-        return demand * (unit_cost + order_cost / quantity) + holding_rate * unit_cost * quantity / 2
+        holding = holding_rate * unit_cost * quantity / 2
+        return demand * (unit_cost + order_cost / quantity) + holding
 
     # A discount holds from the size at which it was given; a single unit has none.
     rebate = (F.col("paid") / F.col("before_rebates")).alias("price_factor")

@@ -43,7 +43,8 @@ def score_slow_movers(summary: DataFrame) -> DataFrame:
         )
     )
     training = examples.where(~F.col("held_out")).select(
-        array_to_vector("features").alias("features"), F.col("is_slow").cast("double").alias("label")
+        array_to_vector("features").alias("features"),
+        F.col("is_slow").cast("double").alias("label"),
     )
     model = LogisticRegression(regParam=_RIDGE, maxIter=50, tol=1e-4).fit(training)
     terms = [F.col("features")[i] * float(weight) for i, weight in enumerate(model.coefficients)]

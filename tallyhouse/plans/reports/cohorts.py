@@ -62,7 +62,7 @@ def spread_test(cohorts: DataFrame, alpha: float = 0.05) -> DataFrame:
     """Whether one cohort's margins are less consistent than the other's.
 
     A cohort's spread is the mean distance of its margins from their median. Comparing those
-    distances by a t-test (Brown and Forsythe, 1974) holds up under the long tails that margins have.
+    distances by a t-test (Brown and Forsythe, 1974) holds up under the margins' long tails.
     """
     margins = _margins(cohorts)
     found = by_series(quantiles(margins, {"median": 0.5}))

@@ -35,7 +35,8 @@ def classify(rows: DataFrame) -> DataFrame:
 def bulk_pricing(classes: DataFrame) -> DataFrame:
     """The number of rows and their unweighted mean unit cost for each size, even an empty one."""
     sizes = classes.sparkSession.range(1, len(SIZES) + 1, numPartitions=1).select(
-        F.lit(SIZES)[F.col("id") - 1].alias("order_size"), F.col("id").cast("int").alias("size_rank")
+        F.lit(SIZES)[F.col("id") - 1].alias("order_size"),
+        F.col("id").cast("int").alias("size_rank"),
     )
     means = classes.groupBy("order_size").agg(
         F.count("*").alias("row_count"), F.avg(UNIT_PRICE).alias("mean_unit_price")

@@ -39,9 +39,9 @@ def merge_delivery(
 ) -> bool:
     """Merge a numbered delivery of new raw rows exactly once; False if it was merged before.
 
-    ``prices`` is the whole price list, and must be the same for all deliveries. These may come in
-    any order. Besides its usual columns, the summary gets ``last_delivery``: the highest delivery
-    with a purchase of the row or a sale of its product.
+    ``prices`` is the whole price list; call ``reprice_summary`` whenever it changes. Deliveries may
+    come in any order. Besides its usual columns, the summary gets ``last_delivery``: the highest
+    delivery with a purchase of the row or a sale of its product.
     """
     feed = f"{table}_deliveries"
     with checked_arithmetic(warehouse.spark), warehouse.transaction() as transaction:
@@ -54,6 +54,15 @@ def merge_delivery(
     return True
 
 
+def reprice_summary(warehouse: Warehouse, prices: DataFrame, table: str = SUMMARY_TABLE) -> None:
+    """Renew all of a merged or streamed summary under a new price list, from its totals alone."""
+    with checked_arithmetic(warehouse.spark), warehouse.transaction() as transaction:
+        ledger = transaction.table(f"{table}_totals")
+        summary = _summary_of(transaction.read(f"{table}_totals"), prices)
+        rows = summary.select(transaction.read(table).columns)
+        transaction.replace_parts(table, rows, ledger.partitioning, ledger.folders.keys())
+
+
 def ledger_lines(purchases: DataFrame, sales: DataFrame, invoices: DataFrame) -> DataFrame:
     """The valid lines of three raw tables or streams as one, each marked with its ``kind``."""
     kinds = {

@@ -34,6 +34,8 @@ def build_session(
         # Join by hashing instead of sorting wherever one side's partitions measure this small.
         "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Keep generated code compiled from one report or streaming batch to the next.
+        "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

@@ -41,6 +41,10 @@ class RawTable:
     required: Mapping[str, DataType]
     optional: Mapping[str, DataType] = field(default_factory=dict)
 
+    @property
+    def names(self) -> set[str]:
+        return {self.name, self.file_stem}
+
     @property
     def columns(self) -> dict[str, DataType]:
         return {**self.required, **self.optional}
@@ -92,6 +96,8 @@ class RawTable:
 
     def read_from(self, snapshot: Snapshot) -> DataFrame:
         """The table as a warehouse holds it, under its own name or that of its CSV file."""
+        if len(self.names & snapshot.tables.keys()) > 1:
+            raise ValueError(f"{snapshot.root} has both {self.name} and {self.file_stem}")
         return self.conform(snapshot.read(self.name if self.name in snapshot else self.file_stem))
 
 

@@ -31,8 +31,8 @@ def upsert(
 ) -> set[str]:
     """Fold changes into a table of the same columns, and return the parts that were rewritten.
 
-    ``combine`` reduces rows to those that the table should hold. It is applied to the changes alone,
-    and then to its own result together with the stored rows of the same parts.
+    ``combine`` reduces rows to those that the table should hold. It is applied to the changes
+    alone, and then to its own result together with the stored rows of the same parts.
     """
     seen, touched = Observation(), F.collect_set(F.expr(partitioning)).alias("parts")
     rows = materialize(combine(changes).observe(seen, touched))

@@ -53,7 +53,9 @@ def load_arriving_files(
     return start_feed(warehouse, table, stream, append, every)
 
 
-def _stream_records(spark: SparkSession, folder: str, width: int, files_per_batch: int) -> DataFrame:
+def _stream_records(
+    spark: SparkSession, folder: str, width: int, files_per_batch: int
+) -> DataFrame:
     """Each record's ``fields`` and ``path``, and its text where it has not ``width`` fields."""
     positions = [f"field_{position}" for position in range(width)]
     parsed = (

@@ -14,7 +14,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyhouse.sources.raw import RAW_TABLES
 
-_NAMES = [None, "", " ", "Other Vendors", "ACME", "Acme", " Acme ", "Acme\t", 'A "B", C\nD', "É", "🍷"]
+_NAMES = [None, "", " ", "Other Vendors", "ACME", "Acme", " Acme ", "Acme\t"]
+_NAMES += ['A "B", C\nD', "É", "🍷"]
 _UNREADABLE = [None, "", " ", "n/a", "1,200", "$5", "NaN", "9" * 25]
 
 
@@ -75,4 +76,5 @@ def hostile_rows(seed: int = 0) -> list[list[tuple]]:
         (integer(draw.randrange(45)), amount(0, 0.01, 7.77, -20), draw.choice(numbers), *times())
         for _ in range(200)
     ]
-    return [rows + draw.sample(rows, len(rows) // 20) for rows in (purchases, prices, sales, invoices)]
+    tables = purchases, prices, sales, invoices
+    return [rows + draw.sample(rows, len(rows) // 20) for rows in tables]

@@ -45,7 +45,8 @@ def test_quantiles_are_exact_for_awkward_distributions(
     found = by_series(quantiles(series, LEVELS))
     for number, name in enumerate(frame):
         expected = frame[name].quantile(list(LEVELS.values())).tolist()
-        assert [found[number][level].value for level in LEVELS] == pytest.approx(expected, rel=1e-12)
+        values = [found[number][level].value for level in LEVELS]
+        assert values == pytest.approx(expected, rel=1e-12)
 
 
 def test_integers_too_close_for_doubles_keep_their_order(spark):

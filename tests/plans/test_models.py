@@ -9,7 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.definitions import sql_definition
-from tallyhouse.plans.models import demand, discounts, order_quantity, queries, segments, slow_movers
+from tallyhouse.plans.models import (
+    demand,
+    discounts,
+    order_quantity,
+    queries,
+    segments,
+    slow_movers,
+)
 from tallyhouse.plans.reports.brands import brand_totals
 from tallyhouse.plans.summary.stored import stored_summary
 from tallyhouse.sources.raw import INVOICES, PURCHASES, SALES, read_raw
@@ -154,7 +161,8 @@ def test_no_other_order_size_would_cost_less(spark, any_dir):
             continue
         sizes, factors = np.arange(1, yearly + 1), np.ones(yearly)
         for size, tier in orders.groupby("quantity"):
-            factors[size - 1 :] = factors[size - 1 :].clip(max=tier.dollars.sum() / tier.listed.sum())
+            rebated = tier.dollars.sum() / tier.listed.sum()
+            factors[size - 1 :] = factors[size - 1 :].clip(max=rebated)
         unit_costs = factors * orders.listed.sum() / orders.quantity.sum()
         per_order = max(float(freight[vendor] or 0), 0) / lines[vendor]
         costs = yearly * unit_costs + per_order * yearly / sizes + 0.25 * unit_costs * sizes / 2

@@ -22,7 +22,7 @@ from tests.plans import shop
 
 def test_the_summary_of_the_shop(spark):
     summary = summarize(*shop.raw_tables(spark))
-    assert summary.dtypes == [(field.name, field.dataType.simpleString()) for field in SUMMARY_SCHEMA]
+    assert summary.dtypes == [(each.name, each.dataType.simpleString()) for each in SUMMARY_SCHEMA]
     assert_rows(summary, shop.SUMMARY)
     assert_rows(profitable_rows(summary).select("description"), [("Gin",), ("Gin",), ("Port",)])
 
@@ -55,9 +55,8 @@ def test_overflow_fails_and_keeps_the_earlier_table(spark, warehouse, ansi, meas
 
 
 def test_columns_are_found_by_name(spark):
-    loaded = table_of(
-        spark, "Note string, FREIGHT int, Invoice_Date date, VendorNumber string", [("x", 5, date.max, "7")]
-    )
+    schema = "Note string, FREIGHT int, Invoice_Date date, VendorNumber string"
+    loaded = table_of(spark, schema, [("x", 5, date.max, "7")])
     assert INVOICES.conform(loaded).collect() == [("7", "5", None, "9999-12-31", None)]
     with pytest.raises(MissingColumnError, match="freight"):
         INVOICES.conform(loaded.drop("FREIGHT"))
@@ -68,7 +67,7 @@ def test_every_sales_row_is_typed_or_quarantined(spark, warehouse):
     typed = lines.store_typed_sales(warehouse, sales)
     assert_rows(typed.select("vendornumber", "brand", "salesquantity"), [(1, 12, None)])
     refused = warehouse.read("typed_sales_quarantine").select("vendorno", "brand", "reject_reason")
-    assert_rows(refused, [("x", None, "bad_vendor"), ("1", "", "bad_brand"), ("1", "", "bad_brand")])
+    assert_rows(refused, [("x", None, "bad_vendor"), *[("1", "", "bad_brand")] * 2])
 
 
 def deliver(warehouse, number, purchases=(), sales=(), invoices=()):

@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import random
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from datetime import date, timedelta
 from pathlib import Path
@@ -36,9 +37,16 @@ _AS_IF_LARGE = {
 class Record:
     """A query's final plans, and for each of its stages the shuffled rows that each task read."""
 
-    plans: dict[int, str] = field(default_factory=dict)
+    plans: dict[int, dict] = field(default_factory=dict)
     stages: dict[int, list[int]] = field(default_factory=dict)
 
+    def steps(self) -> Iterator[dict]:
+        """Every operator that ran; those under a shuffle that was merely reused did not."""
+        waiting = list(self.plans.values())
+        while waiting:
+            yield (step := waiting.pop())
+            waiting += [] if step["nodeName"].startswith("Reused") else step["children"]
+
 
 def run_on_hot_keys(folder: Path, names: list[str]) -> dict[str, Record]:
     """Run the named queries, and one that ignores hot keys. Call this in a new process."""
@@ -49,9 +57,11 @@ def run_on_hot_keys(folder: Path, names: list[str]) -> dict[str, Record]:
         "spark.eventLog.dir": str(events),
         "spark.eventLog.compress": "false",
         "spark.eventLog.rolling.enabled": "false",
+        "spark.sql.maxMetadataStringLength": "1000",
         CHECKPOINT_SETTING: str(folder / "shared"),
     }
-    spark, data_dir = build_session("local[8]", _AS_IF_LARGE | logged), str(folder / "data")
+    spark = build_session("local[8]", _AS_IF_LARGE | logged)
+    data_dir = str(folder / "data")
     spark.sparkContext.setLogLevel("ERROR")
     for table, rows in zip(RAW_TABLES, _hot_rows()):
         raw_rows(spark, table, rows).repartition(8).write.parquet(table.parquet_path(data_dir))
@@ -84,8 +94,8 @@ def _read_log(path: Path) -> dict[str, Record]:
     plans, tasks, jobs = {}, defaultdict(list), []
     with path.open(encoding="utf-8") as lines:
         for event in map(json.loads, lines):
-            if "physicalPlanDescription" in event:
-                plans[str(event["executionId"])] = event["physicalPlanDescription"]
+            if "sparkPlanInfo" in event:
+                plans[str(event["executionId"])] = event["sparkPlanInfo"]
             elif event["Event"] == "SparkListenerJobStart" and "query" in event["Properties"]:
                 jobs.append(event)
             elif event["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in event:

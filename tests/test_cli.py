@@ -5,6 +5,7 @@ import uuid
 import pytest
 
 from tallyhouse.cli import main
+from tallyhouse.plans.summary.build import read_summary, summarize
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.raw import RAW_TABLES
 from tallyhouse.sources.warehouse import Warehouse
@@ -77,6 +78,15 @@ def test_deliveries_and_streams_end_in_the_same_summary(spark, warehouse, run, t
     assert_rows(warehouse.read("merged").drop("last_delivery"), shop.SUMMARY)
     assert_rows(warehouse.read("final_summary"), shop.SUMMARY)
 
+    newer = "Brand,Price,Volume,Valid From\n30,5,330,2024-06-01\n99,7,720,2024-06-01\n"
+    assert run("merge-prices", write_file(tmp_path / "newer.csv", newer)) == 0
+    purchases, _, sales, invoices = shop.raw_tables(spark)
+    expected = summarize(purchases, warehouse.read("purchase_prices"), sales, invoices).collect()
+    assert len(expected) == len(shop.SUMMARY) + 1
+    for table in ("merged", "final_summary"):
+        assert run("reprice", "--table", table) == 0
+        assert_rows(read_summary(warehouse, table), expected)
+
 
 def test_appended_files_can_be_compacted(warehouse, run, tmp_path, capsys):
     for day in (1, 2):
