@@ -1,18 +1,23 @@
+-- One row that is not counted keeps the columns of an empty table in view.
 WITH cells AS (
-    SELECT 'purchases' AS table_name, column_name, cell FROM purchases
+    SELECT 'purchases' AS table_name, column_name, cell, counted
+    FROM (SELECT *, true AS counted FROM purchases UNION ALL BY NAME SELECT false AS counted)
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (
         vendornumber, brand, purchaseprice, quantity, dollars, receivingdate
     ))
     UNION ALL
-    SELECT 'purchase_prices', column_name, cell FROM purchase_prices
+    SELECT 'purchase_prices', column_name, cell, counted
+    FROM (SELECT *, true AS counted FROM purchase_prices UNION ALL BY NAME SELECT false AS counted)
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (brand, price, volume))
     UNION ALL
-    SELECT 'store_sales', column_name, cell FROM store_sales
+    SELECT 'store_sales', column_name, cell, counted
+    FROM (SELECT *, true AS counted FROM store_sales UNION ALL BY NAME SELECT false AS counted)
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (
         vendorno, brand, salesquantity, salesdollars, salesprice, excisetax, store, salesdate
     ))
     UNION ALL
-    SELECT 'vendor_invoice', column_name, cell FROM vendor_invoice
+    SELECT 'vendor_invoice', column_name, cell, counted
+    FROM (SELECT *, true AS counted FROM vendor_invoice UNION ALL BY NAME SELECT false AS counted)
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (vendornumber, freight, invoicedate))
 ), readings AS (
     SELECT *,
@@ -29,8 +34,8 @@ WITH cells AS (
     FROM cells
 )
 SELECT table_name, column_name,
-    count(*) AS row_count,
-    count(*) FILTER (cell IS NULL) AS null_count,
+    count(*) FILTER (counted) AS row_count,
+    count(*) FILTER (counted AND cell IS NULL) AS null_count,
     count(*) FILTER (cell = '') AS empty_count,
     count(reading) AS readable_count,
     count(*) FILTER (cell <> '' AND reading IS NULL) AS malformed_count,

@@ -1,6 +1,6 @@
--- uses: summary_values
+-- uses: summary_columns, summary_values
 SELECT column_name,
-    count(*) AS row_count,
+    count(amount) AS row_count,
     avg(amount) AS mean,
     stddev_samp(amount) AS std,
     min(amount)::DOUBLE AS minimum,
@@ -8,6 +8,6 @@ SELECT column_name,
     quantile_cont(amount::DOUBLE, 0.5) AS median,
     quantile_cont(amount::DOUBLE, 0.75) AS q3,
     max(amount)::DOUBLE AS maximum
-FROM summary_values
-WHERE scope = 'all'
+FROM summary_columns
+LEFT JOIN (SELECT * FROM summary_values WHERE scope = 'all') USING (column_name)
 GROUP BY ALL

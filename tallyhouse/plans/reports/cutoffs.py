@@ -15,9 +15,13 @@ from tallyhouse.plans.reports import brands, cohorts
 from tallyhouse.session import materialize, run_concurrently
 
 
-def report_cutoffs(rows: DataFrame) -> DataFrame:
-    """The four named cut-offs with their printed ``label``; null where there are no rows."""
-    products = materialize(brands.brand_totals(rows).drop("description"))
+def report_cutoffs(rows: DataFrame, products: DataFrame | None = None) -> DataFrame:
+    """The four named cut-offs with their printed ``label``; null where there are no rows.
+
+    ``products`` are the rows' ``brand_totals``, if these have been computed already.
+    """
+    if products is None:
+        products = materialize(brands.brand_totals(rows).drop("description"))
     cohort_levels = {"cohort_low_sales": cohorts.LOW_LEVEL, "cohort_top_sales": cohorts.TOP_LEVEL}
     wanted = [
         (products, brands.SALES, {"brand_low_sales": brands.LOW_SALES_LEVEL}, grouped_label),

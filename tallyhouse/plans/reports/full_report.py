@@ -62,7 +62,7 @@ def _report_tables(summary: DataFrame) -> dict[str, Callable[[], DataFrame]]:
         "summary_box_stats": lambda: distributions.box_stats(summary, quartiles),
         "summary_outliers": lambda: distributions.outliers(summary, quartiles),
         "correlation_matrix": lambda: correlation_matrix(rows),
-        "report_cutoffs": lambda: cutoffs.report_cutoffs(rows),
+        "report_cutoffs": lambda: cutoffs.report_cutoffs(rows, products),
         "cohort_margin_histogram": lambda: cohorts.margin_histogram(members),
         "cohort_margin_density": lambda: cohorts.margin_density(members),
         "cohort_margin_intervals": lambda: cohorts.margin_intervals(members),
@@ -75,8 +75,8 @@ def _report_tables(summary: DataFrame) -> dict[str, Callable[[], DataFrame]]:
         "brand_performance": lambda: products,
         "opportunity_brands": lambda: brands.opportunities(flagged),
         "opportunity_map": lambda: brands.opportunity_map(flagged),
-        "top_vendors_by_sales": lambda: brands.top_sellers(rows, "vendorname"),
-        "top_brands_by_sales": lambda: brands.top_sellers(rows, "description"),
+        "top_vendors_by_sales": lambda: brands.top_sellers(leaders, "vendorname"),
+        "top_brands_by_sales": lambda: brands.top_sellers(products, "description"),
         "purchase_contribution": lambda: vendors.purchase_contribution(rows),
         "top_vendor_scorecard": lambda: leaders,
         "vendor_pareto": lambda: vendors.pareto(leaders),

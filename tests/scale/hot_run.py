@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import random
+import shutil
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -16,7 +17,9 @@ from pathlib import Path
 
 from tallyhouse.plans.catalog import named_queries
 from tallyhouse.session import CHECKPOINT_SETTING, build_session
-from tallyhouse.sources.raw import RAW_TABLES
+from tallyhouse.sources.raw import PRICES, PURCHASES, RAW_TABLES, read_raw
+from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.streaming.catalog import JOBS, start_job
 from tests.helpers import raw_rows
 
 SIZE = 18_000
@@ -49,7 +52,7 @@ class Record:
 
 
 def run_on_hot_keys(folder: Path, names: list[str]) -> dict[str, Record]:
-    """Run the named queries, and one that ignores hot keys. Call this in a new process."""
+    """Run queries and streaming jobs, and one that ignores hot keys. This needs a new process."""
     events = folder / "events"
     events.mkdir()
     logged = {
@@ -65,12 +68,19 @@ def run_on_hot_keys(folder: Path, names: list[str]) -> dict[str, Record]:
     spark.sparkContext.setLogLevel("ERROR")
     for table, rows in zip(RAW_TABLES, _hot_rows()):
         raw_rows(spark, table, rows).repartition(8).write.parquet(table.parquet_path(data_dir))
+        shutil.copytree(table.parquet_path(data_dir), folder / "watched" / table.name)
+    purchases, prices = read_raw(spark, data_dir, PURCHASES, PRICES)
+    warehouse = Warehouse(spark, str(folder / "warehouse"))
+    with warehouse.transaction() as transaction:
+        transaction.replace(PRICES.name, prices)
 
-    naive = spark.read.parquet(RAW_TABLES[0].parquet_path(data_dir)).repartition("brand")
-    queries = named_queries() | {NAIVE: lambda *_: naive}
+    queries = named_queries() | {NAIVE: lambda *_: purchases.repartition("brand")}
     for name in [*names, NAIVE]:
         spark.sparkContext.setLocalProperty("query", name)
-        queries[name](spark, data_dir).write.format("noop").mode("append").save()
+        if name in JOBS:
+            start_job(warehouse, name, str(folder / "watched")).awaitTermination()
+        else:
+            queries[name](spark, data_dir).write.format("noop").mode("append").save()
     spark.stop()
     return _read_log(next(events.glob("local-*")))
 
@@ -106,6 +116,8 @@ def _read_log(path: Path) -> dict[str, Record]:
     for job in jobs:
         record = records[job["Properties"]["query"]]
         record.stages |= {stage: tasks[stage] for stage in job["Stage IDs"] if stage in tasks}
-        if execution := job["Properties"].get("spark.sql.execution.id"):
-            record.plans[int(execution)] = plans[execution]
+        # In a streaming batch, the plan that reads the stream is the root of those that write.
+        for key in ("spark.sql.execution.id", "spark.sql.execution.root.id"):
+            if execution := job["Properties"].get(key):
+                record.plans[int(execution)] = plans[execution]
     return dict(records)

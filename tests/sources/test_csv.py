@@ -110,6 +110,29 @@ def test_a_large_file_without_broken_records_needs_no_shuffle(spark, tmp_path, s
     assert (found.count(), found.rdd.getNumPartitions() > 10) == (1000, True)
 
 
+def written(rows):
+    text = io.StringIO()
+    csv.writer(text).writerows([("a", "b", "c"), *rows])
+    return text.getvalue()
+
+
+def test_ordinary_lines_of_a_large_file_bypass_the_shuffle(spark, tmp_path, split_files):
+    notes = ["plain", "x,y", "two\nlines", 'says\n\n"hi", twice\n', "long\n" * 250]
+    rows = [(str(number), notes[number % 5], "z") for number in range(200)]
+    found = read(spark, tmp_path, written(rows) + "short,record\n").drop("malformed")
+    assert_rows(found, [*rows, ("short", "record", "")])
+    assert "Exchange" not in final_plan(found).partition("FileScan text")[0]
+
+
+@pytest.mark.parametrize("padding", [0, 470, 478, 486, 494])
+def test_a_quoted_line_that_looks_like_a_record_stays_in_its_field(
+    spark, tmp_path, split_files, padding
+):
+    # The padding moves the end of the first block from line to line of the quoted field.
+    rows = [("x" * padding, "looks\nlike,a,row\nto\nme", "z"), ("1", "2", "3")]
+    assert_rows(read(spark, tmp_path, written(rows)).drop("malformed"), rows)
+
+
 @pytest.mark.parametrize("name, text", [("blank.csv", "\n\n"), ("_hidden.csv", "a\n1\n")])
 def test_files_that_cannot_be_read_are_named(spark, tmp_path, name, text):
     with pytest.raises(CsvFileError, match=name):
