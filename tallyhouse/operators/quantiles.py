@@ -187,6 +187,6 @@ def _value_at(rank: Column) -> Column:
     value = (
         F.when((rank == start) | (F.col("first") == F.col("last")), F.col("first"))
         .when(rank == end, F.col("last"))
-        .otherwise(F.raise_error("The values changed between the two scans for a quantile"))
+        .otherwise(F.raise_error("A quantile lies outside its bracket; did the values change?"))
     )
     return F.max(F.when(rank.between(start, end), value))

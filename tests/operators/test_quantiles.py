@@ -49,6 +49,17 @@ def test_quantiles_are_exact_for_awkward_distributions(
         assert values == pytest.approx(expected, rel=1e-12)
 
 
+def test_short_series_of_every_length(spark):
+    sizes = [*range(1, 42), 999, 1000, 1001, module.SKETCH_SIZE, module.SKETCH_SIZE + 1]
+    rows = [(str(size), step * step) for size in sizes for step in range(size)]
+    table = table_of(spark, "size string, x long", rows)
+    found = by_series(quantiles(Series.of_groups(table, "x", "size", [*map(str, sizes)]), LEVELS))
+    for number, size in enumerate(sizes):
+        expected = np.quantile(np.arange(size) ** 2, list(LEVELS.values()))
+        values = [float(found[number][level].value) for level in LEVELS]
+        assert values == pytest.approx(expected, rel=1e-12)
+
+
 def test_integers_too_close_for_doubles_keep_their_order(spark):
     values = [2**62 + offset for offset in (4, 0, 1, 3)]
     median = column_quantiles(column(spark, values), "x", {"median": 0.5})["median"]
