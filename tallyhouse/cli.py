@@ -220,7 +220,7 @@ def _parser() -> argparse.ArgumentParser:
 
     fetching = add(fetch, stored, database)
     fetching.add_argument("name", help="name of the table")
-    fetching.add_argument("--split-by", help="integer column by which to read in parallel")
+    fetching.add_argument("split_by", help="a column of numbers by which to read in parallel")
 
     merging = add(merge_delivery, stored, summary)
     merging.add_argument("number", type=int, help="a delivery with a known number is skipped")

@@ -1,8 +1,8 @@
 """Keep the stored summary current by merging deliveries, without rereading earlier raw rows.
 
 The summary cannot be added to: it has lost its nulls, and the sales and freight that still wait for
-a first purchase. So the plain totals behind it are kept in a second table. Both are bucketed by
-vendor, which lets a delivery rebuild just the summary buckets of the vendors that it mentions.
+a first purchase. So each delivery's plain totals are appended to a second table. Both are bucketed
+by vendor, which lets a delivery rebuild just the summary buckets of the vendors that it mentions.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from tallyhouse.plans.summary import totals
 from tallyhouse.plans.summary.build import SUMMARY_TABLE, assemble
 from tallyhouse.plans.summary.lines import valid_invoices, valid_purchases, valid_sales
 from tallyhouse.session import checked_arithmetic
-from tallyhouse.sources.upsert import DEFAULT_BUCKETS, hash_buckets, upsert
+from tallyhouse.sources.upsert import DEFAULT_BUCKETS, accumulate, hash_buckets
 from tallyhouse.sources.warehouse import Transaction, Warehouse
 
 log = logging.getLogger(__name__)
@@ -84,7 +84,7 @@ def merge_lines(
     """Add ``ledger_lines`` to ``<table>_totals``, and renew the summary buckets they touch."""
     ledger, by_vendor = f"{table}_totals", hash_buckets(buckets, "vendornumber")
     changes = lines.withColumn(LAST_DELIVERY, F.lit(delivery).cast("int"))
-    touched = upsert(transaction, ledger, changes, by_vendor, _totals_of)
+    touched = accumulate(transaction, ledger, changes, by_vendor, _totals_of)
     summary = _summary_of(transaction.read(ledger, touched), prices)
     rows = summary.drop(LAST_DELIVERY) if delivery is None else summary
     transaction.replace_parts(table, rows, by_vendor, touched)
@@ -95,14 +95,16 @@ def _totals_of(lines: DataFrame) -> DataFrame:
 
 
 def _summary_of(ledger: DataFrame, prices: DataFrame) -> DataFrame:
-    def of_kind(kind: str, *columns) -> DataFrame:
+    def of_kind(kind: str, *columns: str) -> DataFrame:
         return ledger.where(F.col("kind") == kind).select(*columns)
 
-    bought = of_kind("bought", *totals.PURCHASE_KEYS, *totals.PURCHASE_SUMS, LAST_DELIVERY)
-    last_sale = F.col(LAST_DELIVERY).alias("last_sale")
+    product, latest = totals.PRODUCT, [LAST_DELIVERY]
+    bought = of_kind("bought", *totals.PURCHASE_KEYS, *totals.PURCHASE_SUMS, *latest)
+    sold = add_up(of_kind("sold", *product, *totals.SALES_SUMS, *latest), product, latest)
+    shipped = add_up(of_kind("shipped", "vendornumber", "freight_cents"), ["vendornumber"])
     return assemble(
         totals.with_list_prices(bought, prices, F.max(LAST_DELIVERY).alias("last_purchase")),
-        of_kind("sold", *totals.PRODUCT, *totals.sales_columns(), last_sale),
-        of_kind("shipped", "vendornumber", from_cents("freight_cents").alias("freightcost")),
+        sold.select(*product, *totals.sales_columns(), F.col(LAST_DELIVERY).alias("last_sale")),
+        shipped.select("vendornumber", from_cents("freight_cents").alias("freightcost")),
         F.greatest("last_purchase", "last_sale").alias(LAST_DELIVERY),
     )

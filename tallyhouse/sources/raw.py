@@ -22,6 +22,7 @@ from pyspark.sql.types import (
 
 from tallyhouse.functions.money import MONEY
 from tallyhouse.functions.parsing import read_as, read_cents
+from tallyhouse.session import run_concurrently
 from tallyhouse.sources import files
 from tallyhouse.sources.warehouse import Snapshot, Warehouse
 
@@ -148,4 +149,5 @@ def read_raw(spark: SparkSession, data_dir: str, *tables: RawTable) -> list[Data
     if snapshot.tables:
         return [table.read_from(snapshot) for table in tables]
     paths = [files.without_wildcards(table.parquet_path(data_dir)) for table in tables]
-    return [table.conform(spark.read.parquet(path)) for table, path in zip(tables, paths)]
+    opened = run_concurrently(spark, lambda path: spark.read.parquet(path), paths)
+    return [table.conform(rows) for table, rows in zip(tables, opened)]

@@ -11,6 +11,9 @@ from tallyhouse.session import materialize
 from tallyhouse.sources.warehouse import Transaction
 
 DEFAULT_BUCKETS = 8
+MAX_BATCHES_PER_PART = 8
+
+Combine = Callable[[DataFrame], DataFrame]
 
 
 def hash_buckets(buckets: int, *keys: str) -> str:
@@ -23,11 +26,7 @@ def hash_buckets(buckets: int, *keys: str) -> str:
 
 
 def upsert(
-    transaction: Transaction,
-    name: str,
-    changes: DataFrame,
-    partitioning: str,
-    combine: Callable[[DataFrame], DataFrame],
+    transaction: Transaction, name: str, changes: DataFrame, partitioning: str, combine: Combine
 ) -> set[str]:
     """Fold changes into a table of the same columns, and return the parts that were rewritten.
 
@@ -43,3 +42,18 @@ def upsert(
         merged = combine(rows.unionByName(transaction.read(name, parts)))
         transaction.replace_parts(name, merged, partitioning, parts)
     return parts
+
+
+def accumulate(
+    transaction: Transaction, name: str, changes: DataFrame, partitioning: str, combine: Combine
+) -> set[str]:
+    """A cheaper ``upsert`` for a table whose readers apply ``combine`` themselves.
+
+    The changes are only appended. A part is rewritten once it has gathered several batches.
+    """
+    touched = transaction.append_parts(name, combine(changes), partitioning)
+    batches = transaction.table(name).folders
+    if crowded := {part for part in touched if len(batches[part]) > MAX_BATCHES_PER_PART}:
+        folded = combine(transaction.read(name, crowded))
+        transaction.replace_parts(name, folded, partitioning, crowded)
+    return touched

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.money import as_money
 from tallyhouse.plans.summary.lines import valid_invoices
-from tallyhouse.sources.upsert import DEFAULT_BUCKETS, hash_buckets, upsert
+from tallyhouse.sources.upsert import DEFAULT_BUCKETS, accumulate, hash_buckets
 from tallyhouse.sources.warehouse import Transaction, Warehouse
 from tallyhouse.streaming.feeds import start_feed
 
@@ -26,7 +26,7 @@ def maintain_vendor_freight(
 
     Of the rows with the same vendor and invoice number, the one delivered first counts, and then
     the one with the lowest freight. That row may well be read last, which ``dropDuplicates`` could
-    not make up for, so the best row so far is kept per invoice in ``<table>_invoices``. A row
+    not make up for, so each batch's best row per invoice is kept in ``<table>_invoices``. A row
     without a number is always an invoice of its own.
     """
     register, by_vendor = f"{table}_invoices", hash_buckets(buckets, "vendornumber")
@@ -39,8 +39,8 @@ def maintain_vendor_freight(
     )
 
     def merge(transaction: Transaction, rows: DataFrame) -> None:
-        touched = upsert(transaction, register, rows, by_vendor, _one_per_invoice)
-        totals = _vendor_totals(transaction.read(register, touched))
+        touched = accumulate(transaction, register, rows, by_vendor, _one_per_invoice)
+        totals = _vendor_totals(_one_per_invoice(transaction.read(register, touched)))
         transaction.replace_parts(table, totals, by_vendor, touched)
 
     return start_feed(warehouse, table, stream, merge, every)

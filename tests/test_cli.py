@@ -59,9 +59,9 @@ def test_loading_commands(warehouse, run, tmp_path):
 def test_raw_tables_move_to_a_database_and_back(spark, run, tmp_path):
     url, other = Database.embedded(spark, uuid.uuid4().hex).url, str(tmp_path / "other")
     assert run("load-tree", shop.write_files(tmp_path / "data")) == 0
-    for name in shop.FILES:
+    for name, text in shop.FILES.items():
         assert run("publish", url, "--table", name) == 0
-        assert main(["fetch", url, name, "--warehouse", other]) == 0
+        assert main(["fetch", url, name, text.partition(",")[0], "--warehouse", other]) == 0
     assert main(["summarize", "--warehouse", other]) == 0
     assert_rows(Warehouse(spark, other).read("final_summary"), shop.SUMMARY)
 
