@@ -1,5 +1,7 @@
 """Comparing names that are spelled in several ways."""
 
+from unicodedata import normalize
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +16,6 @@ def fold_name(name: Column) -> Column:
 
     @F.pandas_udf("string")
     def composed_upper_case(names: pd.Series) -> pd.Series:
-        return names.str.normalize("NFC").str.upper()
+        return names.map(lambda text: normalize("NFC", text).upper(), na_action="ignore")
 
     return F.trim(F.regexp_replace(composed_upper_case(name), r"[ \t\r\n]+", " "))
