@@ -18,7 +18,7 @@ from tallyhouse.plans.loading.quarantine import load_with_quarantine
 from tallyhouse.plans.reports.full_report import write_report
 from tallyhouse.plans.summary import incremental
 from tallyhouse.plans.summary.build import SUMMARY_TABLE, read_summary, rebuild_summary
-from tallyhouse.session import build_session, materialize
+from tallyhouse.session import build_session
 from tallyhouse.sources.csv_export import export_csv
 from tallyhouse.sources.database import BATCH_SIZE, Database
 from tallyhouse.sources.raw import INVOICES, PRICES, PURCHASES, SALES, read_raw
@@ -60,7 +60,7 @@ def load_tree(spark: SparkSession, given: Arguments) -> None:
 
 def load_damaged(spark: SparkSession, given: Arguments) -> None:
     """Load a file's sound records, and keep its malformed ones in a quarantine table."""
-    load_with_quarantine(Warehouse(spark, given.warehouse), given.file)
+    load_with_quarantine(Warehouse(spark, given.warehouse), given.file, given.encoding)
 
 
 def merge_prices(spark: SparkSession, given: Arguments) -> None:
@@ -70,7 +70,7 @@ def merge_prices(spark: SparkSession, given: Arguments) -> None:
 
 def validate(spark: SparkSession, given: Arguments) -> int:
     """Check the CSV files under a folder without loading them; fail if any is rejected."""
-    findings = materialize(validation.validate_files(spark, given.root))
+    findings = validation.validate_files(spark, given.root, given.extension, given.encoding)
     _deliver(findings.orderBy("file_path"), given)
     return 0 if findings.where("status = 'rejected'").isEmpty() else 1
 
@@ -186,13 +186,13 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    groups = [argparse.ArgumentParser(add_help=False) for _ in range(6)]
-    stored, summary, reading, watching, database, result = groups
+    groups = [argparse.ArgumentParser(add_help=False) for _ in range(8)]
+    stored, summary, finding, reading, typing, watching, database, result = groups
     stored.add_argument("--warehouse", required=True, help="folder of the stored tables")
     summary.add_argument("--table", default=SUMMARY_TABLE, help="name of the summary table")
-    reading.add_argument("--extension", default=".csv", help="ending of the files, in any case")
+    finding.add_argument("--extension", default=".csv", help="ending of the files, in any case")
     reading.add_argument("--encoding", default="UTF-8")
-    reading.add_argument(
+    typing.add_argument(
         "--types", type=json.loads, help='column types per table, as in {"stock": ["int", "date"]}'
     )
     watching.add_argument("--every", help='keep running, as in "5 minutes"; else stop when done')
@@ -202,11 +202,11 @@ def _parser() -> argparse.ArgumentParser:
     result.add_argument("--rows", type=int, default=50, help="how many rows to print")
     result.add_argument("--csv", help="write all rows to this folder instead of printing some")
 
-    add(ingest, stored, summary, reading).add_argument("folders", nargs="+")
-    add(load_tree, stored, reading).add_argument("root")
-    add(load_damaged, stored).add_argument("file")
+    add(ingest, stored, summary, finding, reading, typing).add_argument("folders", nargs="+")
+    add(load_tree, stored, finding, reading, typing).add_argument("root")
+    add(load_damaged, stored, reading).add_argument("file")
     add(merge_prices, stored).add_argument("file")
-    add(validate, result).add_argument("root")
+    add(validate, finding, reading, result).add_argument("root")
     add(summarize, stored, summary)
     add(reprice, stored, summary)
     add(report, stored, summary).add_argument("output")

@@ -35,7 +35,9 @@ def top(table: DataFrame, count: int, order: Order) -> DataFrame:
 
 def with_place(table: DataFrame, order: Order) -> DataFrame:
     """All rows, led by their ``place`` in the order, from 1 and without gaps or repeats."""
-    ordered = table.repartitionByRange(*order).sortWithinPartitions(*order)
+    # The task that a row came from breaks ties, so that even a mass of equal rows is split up.
+    salted = table.withColumn(_SLICE, F.spark_partition_id())
+    ordered = salted.repartitionByRange(*order, _SLICE).sortWithinPartitions(*order)
     sliced = materialize(
         ordered.withColumns({_SLICE: F.spark_partition_id(), "_row": row_in_partition()})
     )

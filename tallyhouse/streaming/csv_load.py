@@ -17,7 +17,6 @@ from tallyhouse.sources.csv_files import (
     split_fields,
     text_columns,
 )
-from tallyhouse.sources.csv_records import without_line_end
 from tallyhouse.sources.warehouse import Transaction, Warehouse
 from tallyhouse.streaming.feeds import FILES_PER_BATCH, start_feed
 
@@ -56,17 +55,20 @@ def load_arriving_files(
 def _stream_records(
     spark: SparkSession, folder: str, width: int, files_per_batch: int
 ) -> DataFrame:
-    """Each record's ``fields`` and ``path``, and its text where it has not ``width`` fields."""
-    positions = [f"field_{position}" for position in range(width)]
+    """Each ``record`` with its ``fields`` and ``path``.
+
+    Spark's fields cannot tell a carriage return in quotes from one that ends the line. So it is
+    given one column too many, which makes it hand over every sound record's text for splitting.
+    """
+    positions = [f"field_{position}" for position in range(width + 1)]
     parsed = (
         spark.readStream.schema(", ".join(f"{name} string" for name in [*positions, "record"]))
         .options(**SPARK_CSV_DIALECT, columnNameOfCorruptRecord="record")
         .options(pathGlobFilter="*.[cC][sS][vV]", maxFilesPerTrigger=files_per_batch)
         .csv(folder)
     )
-    record = F.col("record")
-    whole = F.array(*positions[:-1], without_line_end(F.col(positions[-1])))
+    record, too_many = F.col("record"), F.array(*positions)
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     return parsed.where(~record.eqNullSafe("")).select(
-        F.coalesce(split_fields(record), whole).alias("fields"), record, path.alias("path")
+        F.coalesce(split_fields(record), too_many).alias("fields"), record, path.alias("path")
     )
