@@ -6,6 +6,7 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +39,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     _configure_logging(arguments.log_level, arguments.log_file)
     try:
-        return arguments.run(build_session(arguments.master), arguments) or 0
+        spark = None if arguments.run is queries else build_session(arguments.master)
+        return arguments.run(spark, arguments) or 0
     except Exception:
         log.exception("The command %s failed", arguments.command)
         return 1
@@ -139,7 +141,14 @@ def fetch(spark: SparkSession, given: Arguments) -> None:
 
 def query(spark: SparkSession, given: Arguments) -> None:
     """Run a named query on a warehouse or on a folder of Parquet tables."""
-    _deliver(named_queries()[given.name](spark, given.data), given)
+    options = {"as_of": given.as_of} if given.as_of else {}
+    _deliver(named_queries()[given.name](spark, given.data, **options), given)
+
+
+def queries(_spark: None, _given: Arguments) -> None:
+    """List the named queries with what each returns."""
+    for name, function in named_queries().items():
+        print(f"{name:30}{function.__doc__.splitlines()[0]}")
 
 
 def sql(spark: SparkSession, given: Arguments) -> None:
@@ -237,9 +246,13 @@ def _parser() -> argparse.ArgumentParser:
     appending.add_argument("name", help="name of the table")
     appending.add_argument("header", nargs="+", help="the column names that every file must have")
 
+    add(queries)
     querying = add(query, result)
-    querying.add_argument("name", choices=named_queries(), metavar="name", help="%(choices)s")
+    querying.add_argument("name", choices=named_queries(), metavar="name", help="see 'queries'")
     querying.add_argument("data")
+    querying.add_argument(
+        "--as-of", type=date.fromisoformat, help="the day of a forecast, stock ageing or close"
+    )
     return parser
 
 

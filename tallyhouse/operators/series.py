@@ -73,6 +73,7 @@ class Series:
         """One series of a column for each of the named groups."""
         (value,), places = _held_values(table, [column])
         number = F.array_position(F.lit(list(groups)), F.col(by)).cast("int") - 1
+        # Behind a generator, the filters do not compute the group and the value a second time.
         pair = F.struct(number.alias(SERIES), value.alias(VALUE))
         rows = table.select(F.inline(F.array(pair)), *keep).where(F.col(SERIES) >= 0)
         return cls(rows.dropna(subset=[VALUE]), {by: groups}, places * len(groups))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,10 +33,10 @@ def price_list_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_row_restatement(
-    spark: SparkSession, data_dir: str, close: datetime = datetime(2025, 1, 1)
+    spark: SparkSession, data_dir: str, as_of: date = date(2025, 1, 1)
 ) -> DataFrame:
-    """The products whose spend or revenue has changed since the year-end close."""
-    return reconciliation.restatement(*read_raw(spark, data_dir, PURCHASES, PRICES, SALES), close)
+    """The products whose spend or revenue has changed since a close, by default the year's."""
+    return reconciliation.restatement(*read_raw(spark, data_dir, PURCHASES, PRICES, SALES), as_of)
 
 
 def name_variants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -86,7 +86,7 @@ def price_conflicts(purchases: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def restatement(
-    purchases: DataFrame, prices: DataFrame, sales: DataFrame, close: datetime
+    purchases: DataFrame, prices: DataFrame, sales: DataFrame, close: date | datetime
 ) -> DataFrame:
     """The products that rows arriving from ``close`` on have 'added' to the summary or 'changed'.
 

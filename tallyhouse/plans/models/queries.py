@@ -27,16 +27,25 @@ def slow_mover_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return slow_movers.score_slow_movers(stored_summary(spark, data_dir))
 
 
-def brand_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's units for October 2024, forecast from January to September."""
+def brand_demand_forecast(
+    spark: SparkSession, data_dir: str, as_of: date = date(2024, 10, 1)
+) -> DataFrame:
+    """Each product's units in the month of a day, forecast from the nine months before it.
+
+    The real units of that month and of the one before come along, as in ``october_units``.
+    """
     (sales,) = read_raw(spark, data_dir, SALES)
-    forecast = demand.forecast_month(sales, date(2024, 1, 1), month=date(2024, 10, 1))
-    return forecast.withColumnsRenamed(
-        {"previous_units": "september_units", "actual_units": "october_units"}
-    )
+    forecast = demand.forecast_month(sales, _months_before(as_of, 9), month=as_of)
+    months = {"previous_units": _months_before(as_of, 1), "actual_units": as_of}
+    return forecast.withColumnsRenamed({n: f"{day:%B}_units".lower() for n, day in months.items()})
 
 
 def order_size_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
     """An order size per vendor and product that weighs bulk savings against unsold stock."""
     tables = read_raw(spark, data_dir, PURCHASES, SALES, INVOICES)
     return order_quantity.recommend_order_sizes(*tables)
+
+
+def _months_before(day: date, months: int) -> date:
+    years, month = divmod(day.month - 1 - months, 12)
+    return date(day.year + years, month + 1, 1)

@@ -6,7 +6,7 @@ Spark reads and computes only the columns that a query goes on to use.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -92,7 +92,7 @@ def valid_invoices(invoices: DataFrame) -> DataFrame:
     return lines.dropna(subset=["vendornumber"])
 
 
-def arrived_before(moment: datetime) -> Column:
+def arrived_before(moment: date | datetime) -> Column:
     """Whether a row was delivered before a wall-clock time. One without a time always was."""
     arrived = F.col("arrived")
     return arrived.isNull() | (arrived < F.lit(moment.isoformat()).cast("timestamp_ntz"))

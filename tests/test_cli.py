@@ -5,6 +5,7 @@ import uuid
 import pytest
 
 from tallyhouse.cli import main
+from tallyhouse.plans.catalog import named_queries
 from tallyhouse.plans.summary.build import read_summary, summarize
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.raw import RAW_TABLES
@@ -98,6 +99,20 @@ def test_appended_files_can_be_compacted(warehouse, run, tmp_path, capsys):
     assert len(unused) == 2 and all(text in printed for text in [*unused, "Sales_Day"])
 
 
+def test_a_query_can_be_asked_for_another_day(hostile_dir, capsys):
+    assert main(["query", "brand_demand_forecast", hostile_dir, "--as-of", "2025-01-15"]) == 0
+    assert "|december_units|january_units|" in capsys.readouterr().out
+    for day, restated in [("2024-07-01", True), ("2026-01-01", False)]:
+        assert main(["query", "late_row_restatement", hostile_dir, "--as-of", day]) == 0
+        assert ("changed" in capsys.readouterr().out) == restated
+
+
+def test_every_query_is_listed_with_its_purpose(capsys):
+    assert main(["queries"]) == 0
+    listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    assert listed.keys() == named_queries().keys()
+
+
 def test_a_failure_is_logged_and_sets_the_exit_status(run, capsys):
     assert run("summarize") == 1
     assert "There is no table purchases" in capsys.readouterr().err
