@@ -26,7 +26,7 @@ SIZE = 18_000
 NAIVE = "naive_grouping"
 
 _AS_IF_LARGE = {
-    "spark.driver.memory": "4g",
+    "spark.driver.memory": "2g",
     "spark.sql.shuffle.partitions": "16",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",

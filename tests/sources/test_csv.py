@@ -124,6 +124,12 @@ def test_ordinary_lines_of_a_large_file_bypass_the_shuffle(spark, tmp_path, spli
     assert "Exchange" not in final_plan(found).partition("FileScan text")[0]
 
 
+def test_a_task_may_read_several_blocks(spark, tmp_path, split_files):
+    rows = [(str(number), "long\n" * 150, "z") for number in range(10)]
+    with settings(spark, {"spark.sql.files.maxPartitionNum": 3}):
+        assert_rows(read(spark, tmp_path, written(rows)).drop("malformed"), rows)
+
+
 @pytest.mark.parametrize("padding", [0, 470, 478, 486, 494])
 def test_a_quoted_line_that_looks_like_a_record_stays_in_its_field(
     spark, tmp_path, split_files, padding
