@@ -32,7 +32,8 @@ def load_arriving_files(
     """Append the records of every new ``.csv`` file, as text, under the cleaned ``header``.
 
     A file with another header or a malformed record stops the feed, and none of its batch is
-    loaded. Each file is read by one task, so a very large delivery should come as several files.
+    loaded until it is mended and the feed is started again. Each file is read by one task, so a
+    very large delivery should come as several files.
     """
     spark, columns = warehouse.spark, clean_names(header)
 
