@@ -7,7 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -76,14 +76,19 @@ def materialize(table: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def checked_arithmetic(spark: SparkSession) -> Iterator[None]:
-    """Make overflow an error in the enclosed jobs, even in a session that has ANSI mode off."""
-    before = spark.conf.get(ANSI_SETTING)
-    spark.conf.set(ANSI_SETTING, "true")
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Run the enclosed jobs with another value for one of the session's SQL settings."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(ANSI_SETTING, before)
+        spark.conf.set(name, before)
+
+
+def checked_arithmetic(spark: SparkSession) -> AbstractContextManager[None]:
+    """Make overflow an error in the enclosed jobs, even in a session that has ANSI mode off."""
+    return setting(spark, ANSI_SETTING, "true")
 
 
 def run_concurrently(
