@@ -23,7 +23,9 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 500
 
 # A long text would soon compress against itself, so each block starts from the dictionary alone.
-_BLOCK_BYTES = 4096
+_BLOCK_BYTES = 1024
+# Zstandard stores a block as it is unless that saves several bytes. This ending ensures it does.
+_FILLER = bytes(32)
 _LETTER = r"\p{L}"
 _VERDICT = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
 
@@ -44,7 +46,7 @@ def train_language_model(
     documents: DataFrame,
     text: str = "text",
     label: str = "lang",
-    excerpts: int = 512,
+    excerpts: int = 256,
     excerpt_chars: int = 512,
 ) -> LanguageModel:
     """Build each language's dictionary from a bounded sample of its documents.
@@ -117,10 +119,11 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     """A compressor that writes as little framing as it can, so that short texts still differ."""
     parameters = zstandard.ZstdCompressionParameters(
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
-        strategy=zstandard.STRATEGY_DFAST,
+        strategy=zstandard.STRATEGY_LAZY,
         window_log=20,
         hash_log=17,
         chain_log=16,
+        search_log=2,
         min_match=4,
         write_content_size=False,
     )
@@ -133,4 +136,4 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 
 def _size(compressor: zstandard.ZstdCompressor, text: bytes) -> int:
     starts = range(0, len(text), _BLOCK_BYTES)
-    return sum(len(compressor.compress(text[at : at + _BLOCK_BYTES])) for at in starts)
+    return sum(len(compressor.compress(text[at : at + _BLOCK_BYTES] + _FILLER)) for at in starts)
