@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import map_slices
 
-# HTML elements: those within a line of text, those without an end tag, those whose content is not
-# shown as text, and those that frame a page's content.
+# HTML elements: those within a line of text, those without an end tag, those that the next of
+# their kind ends, those whose content is not shown as text, and those that frame a page's content.
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr "
     "picture q rp rt ruby s samp small source span strike strong sub sup time tt u var wbr".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_ENDED_BY_THE_NEXT = frozenset("dd dt li td th".split())
 _UNSEEN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title "
     "video".split()
@@ -28,9 +29,9 @@ _FRAMING = frozenset("aside dialog footer menu nav".split())
 # Words in a class, id or role that mark the frame of a page, and those that mark its article.
 _FRAME_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter "
-    "notice pagination popup promo related reply share sidebar social sponsor sponsored subscribe "
-    "widget".split()
+    "consent contentinfo cookie cookies footer masthead menu modal nav navbar navigation "
+    "newsletter notice pagination popup promo related reply share sidebar social sponsor sponsored "
+    "subscribe widget".split()
 )
 _ARTICLE_NAMES = frozenset("article articlebody entry main post story".split())
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
@@ -55,6 +56,11 @@ def _split_pages(pages: pa.Array) -> pa.Array:
     return pa.array([_Flattener().blocks_of(html or "") for html in pages.to_pylist()], _BLOCKS)
 
 
+def _is_unseen(tag: str, attributes: dict[str, str | None]) -> bool:
+    style = (attributes.get("style") or "").replace(" ", "").lower()
+    return tag in _UNSEEN or "hidden" in attributes or "display:none" in style
+
+
 @dataclass(slots=True)
 class _Element:
     """An open element, with what it and the elements around it say about the text inside."""
@@ -82,7 +88,8 @@ class _Flattener(HTMLParser):
             self.close()
         self._end_block()
         plainest = max((mark for *_, in_frame, mark in self._blocks if not in_frame), default=0)
-        return [(*block, plainest and (1 if mark >= plainest else -1)) for *block, mark in self._blocks]
+        inside, outside = (1, -1) if plainest else (0, 0)
+        return [(*block, inside if mark >= plainest else outside) for *block, mark in self._blocks]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "a":
@@ -90,13 +97,17 @@ class _Flattener(HTMLParser):
         elif tag == "br" and not self._after_break:
             self._parts.append(" ")
             self._after_break = True
+        elif _is_unseen(tag, attributes := dict(attrs)):
+            self._enter(replace(self._open[-1], tag=tag, unseen=True))
         elif tag not in _INLINE:
-            element = self._describe(tag, dict(attrs))
-            if not element.unseen:
+            innermost = self._open[-1].tag
+            if innermost == "p" or innermost == tag in _ENDED_BY_THE_NEXT:
+                self.handle_endtag(innermost)
+            if not self._open[-1].unseen:
                 self._end_block()
-            if tag not in _VOID:
-                self._open.append(element)
-                self._open_tags[tag] += 1
+            self._enter(self._describe(tag, attributes))
+        elif self._open[-1].unseen:
+            self._enter(replace(self._open[-1], tag=tag))
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -117,28 +128,29 @@ class _Flattener(HTMLParser):
         """Skip ``<![...]>`` as browsers do, where the base class raises on unknown keywords."""
         return self.parse_bogus_comment(i, report)
 
+    def _enter(self, element: _Element) -> None:
+        if element.tag not in _VOID:
+            self._open.append(element)
+            self._open_tags[element.tag] += 1
+
     def _close_innermost(self) -> str:
         tag = self._open.pop().tag
         self._open_tags[tag] -= 1
         return tag
 
     def _describe(self, tag: str, attributes: dict[str, str | None]) -> _Element:
-        innermost = self._open[-1].tag
-        if tag not in _UNSEEN | _VOID and (innermost == "p" or innermost == tag in ("li", "td", "dd")):
-            self.handle_endtag(innermost)
         outer, names = self._open[-1], set()
         if attributes and tag not in ("html", "body"):
             given = " ".join(attributes.get(name) or "" for name in _NAMING_ATTRIBUTES)
             words = re.findall("[A-Z]?[a-z]+|[A-Z]+", _PAGE_STATE.sub("", given))
             names = {word.lower() for word in words}
-        style = (attributes.get("style") or "").replace(" ", "").lower()
-        unseen = outer.unseen or tag in _UNSEEN or "hidden" in attributes or "display:none" in style
         mark = 2 if tag == "article" else int(tag == "main" or not names.isdisjoint(_ARTICLE_NAMES))
         is_site_header = (tag == "header" or "header" in names) and not (mark or outer.article_mark)
         frames = tag in _FRAMING or is_site_header or not names.isdisjoint(_FRAME_NAMES)
         # Some sites wrap all of a page in a form, so an article inside one is no part of it.
         in_form = tag == "form" or outer.in_form and not mark
-        return _Element(tag, unseen, outer.in_frame or frames, in_form, max(mark, outer.article_mark))
+        mark = max(mark, outer.article_mark)
+        return _Element(tag, outer.unseen, outer.in_frame or frames, in_form, mark)
 
     def _end_block(self) -> None:
         if self._parts and (words := "".join(self._parts).split()):
