@@ -1,4 +1,4 @@
-"""A small classification tree (CART, by Gini impurity) that Spark evaluates as a CASE expression."""
+"""A small classification tree (CART, by Gini impurity) that Spark runs as a CASE expression."""
 
 from __future__ import annotations
 

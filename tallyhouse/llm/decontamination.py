@@ -137,8 +137,8 @@ def _rarest_terms(windows: DataFrame, index: DataFrame) -> DataFrame:
         lookup(terms, frequencies, "term")
         .groupBy("window")
         .agg(F.slice(by_rarity, 1, RAREST_TERMS).alias("rarest"))
-        .select("window", F.size("rarest").alias("lists"), F.posexplode("rarest").alias("rank", "of"))
-        .select("window", "lists", "rank", "of.offset", "of.term")
+        .select("*", F.posexplode("rarest").alias("rank", "entry"))
+        .select("window", F.size("rarest").alias("lists"), "rank", "entry.offset", "entry.term")
     )
 
 
@@ -158,7 +158,8 @@ def _intersect(index: DataFrame, anchors: DataFrame, slop: int) -> DataFrame:
 
 def _contexts(length: int) -> Column:
     def context(start: Column) -> Column:
-        return F.struct(start.alias("start"), F.slice("all_words", start + 1, length).alias("context"))
+        words = F.slice("all_words", start + 1, length)
+        return F.struct(start.alias("start"), words.alias("context"))
 
     return F.transform("starts", context)
 

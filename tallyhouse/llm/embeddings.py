@@ -131,7 +131,7 @@ class Quantised:
         """The cosines of the given pairs, in double precision."""
         dots, step = np.empty(len(mine)), BLOCK_NUMBERS // self.vectors.shape[1] + 1
         for part in (slice(start, start + step) for start in range(0, len(mine), step)):
-            dots[part] = np.einsum("ij,ij->i", self.vectors[mine[part]], other.vectors[theirs[part]])
+            dots[part] = np.vecdot(self.vectors[mine[part]], other.vectors[theirs[part]])
         return dots / (self.norms[mine] * other.norms[theirs])
 
 

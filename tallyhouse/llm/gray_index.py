@@ -34,8 +34,9 @@ def shared_bits(
     masks: np.ndarray, patterns: np.ndarray, starts: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each run of masked patterns, the mask and pattern of the bits on which all agree."""
-    ones, any_one = np.bitwise_and.reduceat(patterns, starts), np.bitwise_or.reduceat(patterns, starts)
-    return np.bitwise_and.reduceat(masks, starts) & ~(ones ^ any_one), ones
+    ones = np.bitwise_and.reduceat(patterns, starts)
+    mixed = ones ^ np.bitwise_or.reduceat(patterns, starts)
+    return np.bitwise_and.reduceat(masks, starts) & ~mixed, ones
 
 
 @dataclass(frozen=True)
@@ -74,7 +75,8 @@ class GrayIndex:
                 children = level.children[nodes]
                 nodes = ranges(level.first_child[nodes], children)
                 codes, differences = np.repeat(codes, children), np.repeat(differences, children)
-                differences += np.bitwise_count((codes ^ level.patterns[nodes]) & level.masks[nodes])
+                differing = (codes ^ level.patterns[nodes]) & level.masks[nodes]
+                differences += np.bitwise_count(differing)
                 near = np.flatnonzero(differences <= radius)
                 codes, nodes, differences = codes[near], nodes[near], differences[near]
             yield codes, self._levels[-1].patterns[nodes]

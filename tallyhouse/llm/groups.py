@@ -48,7 +48,8 @@ def with_component_id(nodes: DataFrame, links: DataFrame) -> DataFrame:
     thinned = links.select("node", "root").coalesce(tasks).mapInArrow(_thin, LINK_SCHEMA)
     rooted = nodes.join(connected_components(thinned, "node", "root"), "node", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "node"))
-    return lookup(rooted, rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "root")
+    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return lookup(rooted, smallest, "root")
 
 
 def _thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -33,7 +33,7 @@ def labelled_pages(spark: SparkSession) -> DataFrame:
 def train_block_classifier(
     pages: DataFrame, html: str = "html", max_blocks: int = 100_000, max_depth: int = 8
 ) -> Tree:
-    """Learn to tell main text from the rest, on pages whose main blocks begin with ``CONTENT_MARK``.
+    """Learn what main text is from pages whose main blocks begin with ``CONTENT_MARK``.
 
     At most ``max_blocks`` blocks are used, drawn by hash. Without any, the tree keeps everything.
     """

@@ -73,8 +73,9 @@ def deduplicate_lines(
         firsts = scratch.store(_first_occurrences(lines, max_edits, min_chars))
         sharing = scratch.store(_lines_sharing_a_segment(firsts))
         similar = scratch.store(_verify(texts, sharing, max_edits))
-        recurring = firsts.where("copies > 1").select("high", "low", F.struct(*_PLACE).alias("first"))
-        repeated = lines.join(recurring, ["high", "low"]).where(F.struct(*_PLACE) != F.col("first"))
+        place = F.struct(*_PLACE)
+        recurring = firsts.where("copies > 1").select("high", "low", place.alias("first"))
+        repeated = lines.join(recurring, ["high", "low"]).where(place != F.col("first"))
         removals = store(
             repeated.select(*DOCUMENT, F.col("number").alias("repeated"))
             .unionByName(similar.withColumnRenamed("number", "similar"), allowMissingColumns=True)
@@ -132,14 +133,14 @@ def _first_occurrences(lines: DataFrame, max_edits: int, min_chars: int) -> Data
 
 
 def _segment_width(length: Column, max_edits: int) -> Column:
-    """An even share of a length, cut to four leading bits so that near lengths mostly agree on it."""
+    """An even share of a length, cut to four leading bits so that near lengths mostly agree."""
     share = F.floor(length / (max_edits + 1))
     step = F.pow(2, F.greatest(F.length(F.bin(share)) - 4, F.lit(0))).cast("long")
     return (share - share % step).cast("int")
 
 
 def _substring_keys(max_edits: int, width: Column, places: list[tuple[int, int]]) -> Column:
-    """Hashes of the substrings at some segments, each shifted. Later segments count from the end."""
+    """Hashes of the substrings at some shifted segments. Later segments count from the end."""
 
     def key(segment: int, shift: int) -> Column:
         from_end = F.col("length") - width * (max_edits + 1 - segment)
@@ -156,18 +157,15 @@ def _lines_sharing_a_segment(firsts: DataFrame) -> DataFrame:
         *_PLACE, "length", "bucket", (F.col("slot") < F.col("own")).alias("is_segment")
     )
     load = F.greatest(F.count("*") / BLOCK_LINES, F.sum("length") / BLOCK_CHARS)
-    buckets = (
-        entries.groupBy("bucket")
-        .agg(F.ceil(load).alias("blocks"), ((F.count("*") > 1) & F.max("is_segment")).alias("shared"))
-        .where("shared")
-    )
+    shared = ((F.count("*") > 1) & F.max("is_segment")).alias("shared")
+    buckets = entries.groupBy("bucket").agg(F.ceil(load).alias("blocks"), shared).where("shared")
     entry = F.struct("number", "bucket", "is_segment", "blocks")
     sharing = lookup(entries, buckets, "bucket", how="inner")
     return sharing.groupBy(*DOCUMENT).agg(F.collect_list(entry).alias("entries"))
 
 
 def _verify(texts: DataFrame, sharing: DataFrame, max_edits: int) -> DataFrame:
-    """The places of the lines that are within the edits of an earlier line in one of their buckets."""
+    """The places of the lines that resemble an earlier line in one of their buckets."""
 
     def with_line(entry: Column) -> Column:
         return entry.withField("line", F.make_valid_utf8(F.col("lines")[entry.number]))
@@ -196,7 +194,7 @@ def _verify_tiles(max_edits: int, batches: Iterator[pa.RecordBatch]) -> Iterator
 
 
 def _later_lookalikes(tile: list[tuple], max_edits: int) -> Iterator[tuple]:
-    """Hold each line against earlier ones until one is close. An edit changes four bigram counts."""
+    """Hold each line against earlier ones until one is close. An edit changes four bigrams."""
     places, lines = [row[2:5] for row in tile], [row[6] for row in tile]
     is_segment, lengths = np.array([row[5] for row in tile]), np.array([*map(len, lines)])
     bigrams = np.array([*map(_bigram_counts, lines)])

@@ -40,7 +40,7 @@ def unpack(records: bytes) -> np.ndarray:
 def post(
     to: np.ndarray, sender: int, ascending: np.ndarray, *columns: np.ndarray
 ) -> pa.RecordBatch:
-    """One parcel for each destination of some records, whose first column is sent as differences."""
+    """One parcel per destination of some records, whose first column is sent as differences."""
     narrow = to.astype(np.min_scalar_type(to.max(initial=0)))
     order = np.argsort(narrow, kind="stable")
     to, ascending = narrow[order].astype(np.int64), ascending[order]
@@ -72,4 +72,5 @@ def _compress(
         planes += [folded.view(np.uint8)[byte::8] for byte in range(widths[-1])]
     matrix, header = np.stack(planes), bytes([len(widths), *widths])
     compress = zstandard.ZstdCompressor(level=1).compress
-    return [header + compress(matrix[:, at : at + size].tobytes()) for at, size in zip(starts, sizes)]
+    slices = (matrix[:, start : start + size] for start, size in zip(starts, sizes))
+    return [header + compress(part.tobytes()) for part in slices]

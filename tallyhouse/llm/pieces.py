@@ -103,7 +103,8 @@ def _draw_thresholds(lattice: Lattice, weights: np.ndarray) -> np.ndarray:
     paths = scores[lattice.source] + weights[lattice.piece]
     chances = np.exp(paths - np.repeat(scores, lattice.edge_counts))
     sums = np.concatenate([[0], np.cumsum(np.ceil(chances * (1 << _DRAW_BITS)), dtype=np.int64)])
-    return (sums[1:] - np.repeat(sums[lattice.first_edge[:-1]], lattice.edge_counts)).astype(np.int32)
+    earlier_nodes = np.repeat(sums[lattice.first_edge[:-1]], lattice.edge_counts)
+    return (sums[1:] - earlier_nodes).astype(np.int32)
 
 
 def _draw(first_edges: np.ndarray, thresholds: np.ndarray, seeds: np.ndarray) -> np.ndarray:
@@ -124,5 +125,6 @@ def _spell(vocabulary: Vocabulary, ids: pa.ListArray) -> pa.Array:
 
 def _decode(vocabulary: Vocabulary, ids: pa.ListArray) -> pa.Array:
     spaced = _spell(vocabulary, ids).cast(pa.binary())
-    texts = pc.if_else(pc.starts_with(spaced, " "), pc.binary_replace_slice(spaced, 0, 1, ""), spaced)
+    trimmed = pc.binary_replace_slice(spaced, 0, 1, "")
+    texts = pc.if_else(pc.starts_with(spaced, " "), trimmed, spaced)
     return pc.if_else(ids.is_valid(), texts, None)

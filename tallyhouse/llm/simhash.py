@@ -18,9 +18,9 @@ from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tallyhouse.llm.arrays import bounded_slices, map_slices, ranges, runs
 from tallyhouse.llm.gray_index import GrayIndex, shared_bits, with_gray_rank
@@ -69,7 +69,7 @@ def near_duplicate_groups(
     null component only if nothing in its group has an id. Other columns are not returned.
     """
     members = _members(documents, key, text, shingle_words, max_distance)
-    return members.select(F.col("id").alias(key), F.col("node").alias("fingerprint"), "component_id")
+    return members.select("id", "node", "component_id").toDF(key, "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -79,7 +79,7 @@ def drop_near_duplicates(
     shingle_words: int = 4,
     max_distance: int = 4,
 ) -> DataFrame:
-    """Keep exactly one row of each group: that with the smallest id, once even if it is repeated."""
+    """Keep one row of each group: that with the smallest id, once even if it is repeated."""
     members = _members(documents, key, text, shingle_words, max_distance)
     firsts = members.groupBy("root").agg(F.min(F.struct(*DOCUMENT)).alias("first"))
     group, copy = unused_name(documents, "_group"), unused_name(documents, "_copy")
@@ -146,7 +146,7 @@ def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
     for text in texts.fill_null(b"").to_pylist():
         votes, total = np.zeros(64, np.int64), 0
         for shingles in _shingles(text, shingle_words):
-            hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
+            hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
             votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(0, dtype=np.int32)
             total += len(hashes)
         codes += np.packbits(2 * votes > total).tobytes()
@@ -159,7 +159,8 @@ def _shingles(text: bytes, size: int) -> Iterator[Iterator[bytes]]:
     while start < len(text):
         end = _SPACE.search(text, min(start + _PORTION_BYTES, len(text))).end()
         fresh = text[start:end].lower().split()
-        words, start, total = words[max(len(words) - size + 1, 0) :] + fresh, end, total + len(fresh)
+        words = words[max(len(words) - size + 1, 0) :] + fresh
+        start, total = end, total + len(fresh)
         yield map(b" ".join, zip(*(words[shift:] for shift in range(size))))
     if 0 < total < size:
         yield iter([b" ".join(words)])

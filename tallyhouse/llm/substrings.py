@@ -24,7 +24,7 @@ def remove_repeated_substrings(
 
     Strings never reach across documents, and are judged on the input. Adds the text's ``n_bytes``
     in UTF-8, the maximal ``removed_spans`` as byte offsets from ``start`` up to ``end``, their sum
-    ``n_removed``, and the other bytes as ``kept``, which is binary since a cut can split a character.
+    ``n_removed``, and the other bytes as ``kept``: binary, since a cut can split a character.
 
     Null text counts as empty. A repeat within one document, or between documents of the same id,
     stays. A document with a null id can lose passages, but takes none from others.
@@ -43,7 +43,8 @@ def remove_repeated_substrings(
         )
         originals = _once_each(rows.join(texts, ["high", "low", "doc"]), "high", "low", "doc")
         total_bytes = texts.agg(F.sum("size")).first()[0] or 0
-        suspects = scratch.store(suspect_stretches(originals, total_bytes, min_bytes).join(texts, "text_no"))
+        suspects = suspect_stretches(originals, total_bytes, min_bytes)
+        suspects = scratch.store(suspects.join(texts, "text_no"))
         stretches = _once_each(rows.join(suspects, ["high", "low", "doc"]), "high", "low", "doc")
         stretches = stretches.select("doc", "text_no", F.inline(F.transform("spans", _stretch)))
         spans = repeated_spans(scratch.store(stretches), min_bytes, scratch)
@@ -58,7 +59,7 @@ def remove_repeated_substrings(
         return {
             "n_bytes": F.length(data).cast("long"),
             "removed_spans": removed,
-            "n_removed": F.aggregate(sizes, F.lit(0).cast("long"), lambda total, size: total + size),
+            "n_removed": F.aggregate(sizes, F.lit(0).cast("long"), lambda total, n: total + n),
             "kept": let(data, lambda content: _outside(content, removed)),
         }
 

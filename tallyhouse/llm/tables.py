@@ -119,12 +119,12 @@ def by_document(key: str, text: str) -> dict[str, Column]:
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate a value once per row, where Spark would inline it and repeat it per array element."""
+    """Evaluate a value once per row, where Spark would repeat it for every array element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
 def with_tiles(table: DataFrame) -> DataFrame:
-    """Copy each row of a ``block``, one of ``blocks``, to every ``tile`` that pairs it with a block.
+    """Copy each row of a ``block``, one of ``blocks``, to each ``tile`` that pairs it with one.
 
     Any two rows of a group meet in a tile, yet no tile holds more than two blocks of the group.
     """

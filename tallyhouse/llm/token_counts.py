@@ -29,7 +29,8 @@ def count_tokens(documents: DataFrame, vocabulary: Vocabulary, text: str = "text
     Of equally likely segmentations the shorter counts. A character that no piece covers takes a
     token per byte. Null and empty texts have 0 of both, and no start or end token is included.
     """
-    return with_fields(documents, map_slices(partial(_count, vocabulary), spaced_bytes(text), _COUNTS))
+    counts = map_slices(partial(_count, vocabulary), spaced_bytes(text), _COUNTS)
+    return with_fields(documents, counts)
 
 
 def _count(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:

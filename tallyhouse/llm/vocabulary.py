@@ -48,7 +48,7 @@ class Vocabulary:
         return reached
 
     def _build_automaton(self, pieces: dict[bytes, int]) -> None:
-        """A state is a prefix of a piece; its ``endings`` are the pieces that end it, longest first."""
+        """A state is a prefix of a piece; its ``endings`` are the pieces that end it."""
         prefixes = {piece[:length] for piece in pieces for length in range(len(piece) + 1)}
         states = {text: n for n, text in enumerate(sorted(prefixes, key=lambda p: (len(p), p)))}
         moves, shorter, endings = [], [0], [[]]

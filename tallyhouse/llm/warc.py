@@ -46,8 +46,13 @@ from tallyhouse.sources.files import qualify, resolve, without_wildcards
 INDEX_SUFFIX = ".index.jsonl"
 
 _GZIP = 16 + zlib.MAX_WBITS
-_HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEADER = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _URL_PUNCTUATION = "!#$%&'()*+,/:;=?@[]"
+_INDEX_SCHEMA = (
+    "offset long, length long, record_id string, record_type string, url string, file string"
+)
 _TEXT, _NUMBER = pa.string(), pa.int64()
 _WRITTEN = pa.schema({"archive": _TEXT, "record_id": _TEXT, "page_id": _NUMBER, "digest": _TEXT})
 _NORMALISED = pa.schema({"source": _TEXT, "archive": _TEXT, "index": _TEXT, "n_records": _NUMBER})
@@ -100,8 +105,8 @@ def normalise_archives(
 
     Records keep their bytes and their order, but for the responses that ``revisits`` names. An
     archive streams through one task in bounded memory; a damaged one fails with its name. The index
-    has a line of JSON per record: its ``offset``, ``length``, id, type and URL. Running again writes
-    the same files. Returns each ``source`` with its new ``archive``, ``index`` and ``n_records``.
+    has a line of JSON per record: its ``offset``, ``length``, id, type and URL. A rerun writes the
+    same files. Returns each ``source`` with its new ``archive``, ``index`` and ``n_records``.
     """
     spark, jobs = archives.sparkSession, archives.select("archive").distinct()
     if revisits is None:
@@ -115,8 +120,8 @@ def normalise_archives(
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """The sidecar indexes of a folder of normalised archives, each entry with its ``archive``."""
-    schema = "offset long, length long, record_id string, record_type string, url string, file string"
-    entries = spark.read.json(without_wildcards(folder), schema, pathGlobFilter=f"*{INDEX_SUFFIX}")
+    reader = spark.read.schema(_INDEX_SCHEMA).option("pathGlobFilter", f"*{INDEX_SUFFIX}")
+    entries = reader.json(without_wildcards(folder))
     archive = F.concat(F.lit(f"{qualify(spark, folder)}/"), "file")
     return entries.withColumn("archive", archive).drop("file")
 
@@ -124,8 +129,8 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 def read_archives(index: DataFrame) -> DataFrame:
     """The records that some index entries point to; filter the index first to read only a few.
 
-    Each has its ``record_id``, ``record_type``, ``url``, ``refers_to``, ``page_id``, the ``payload``
-    that it holds itself, and the ``payload_digest`` computed from that.
+    Each has its ``record_id``, ``record_type``, ``url``, ``refers_to``, ``page_id``, the
+    ``payload`` that it holds itself, and the ``payload_digest`` computed from that.
     """
     places = index.select("archive", "offset", "length")
     return places.mapInArrow(_read, from_arrow_schema(_RECORD))

@@ -49,7 +49,8 @@ def as_revisit(head: bytes, block: bytes, refers_to: str) -> bytes:
     changed = {"WARC-Type": "revisit", "WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": refers_to}
     dropped = (b"warc-type:", b"content-length:", b"warc-block-digest:")
     kept = [line for line in head.splitlines(True)[1:] if not line.lower().startswith(dropped)]
-    return record_head(changed, len(http_header)).removesuffix(b"\r\n") + b"".join(kept) + http_header
+    opening = record_head(changed, len(http_header)).removesuffix(b"\r\n")
+    return b"".join([opening, *kept, http_header])
 
 
 def read_records(stream: BinaryIO) -> Iterator[tuple[bytes, dict[str, str], Iterator[bytes]]]:
@@ -76,7 +77,7 @@ def open_archive(path: str) -> BinaryIO:
 
 @contextmanager
 def create_whole(path: str) -> Iterator[BinaryIO]:
-    """Write a file that appears complete or not at all, so that a retried task can write it anew."""
+    """Write a file that appears complete or not at all, so that a task can be retried."""
     system, location = _locate(path)
     draft = f"{location.rpartition('/')[0]}/.{uuid.uuid4().hex}.draft"
     with system.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as stream:
