@@ -72,7 +72,7 @@ STAGES: list[tuple[str, Stage]] = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a folder, through Parquet tables in the shared folder."""
+    """Apply all stages to a folder's documents, through Parquet tables in the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
     with Scratch(spark) as scratch:
         for _, stage in STAGES[:-1]:
