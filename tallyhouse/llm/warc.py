@@ -68,12 +68,12 @@ def write_archives(
     pages: DataFrame,
     folder: str,
     captured: datetime | None = None,
-    archive_bytes: int = 1 << 30,
+    archive_bytes: int = 256 << 20,
     level: int = 1,
 ) -> DataFrame:
     """Write a response record for each row of ``page_id``, ``url`` and ``html``, gzipped by file.
 
-    A new archive begins after ``archive_bytes`` of payload. Null html is an empty payload, a page
+    A new archive begins after ``archive_bytes`` of records. Null html is an empty payload, a page
     without a URL gets ``about:blank``, and one without an id has none in its record. Repeated rows
     are separate records, and other columns are ignored.
 
@@ -166,9 +166,10 @@ def _write(
                     "Content-Type": "application/http; msgtype=response",
                 }
                 block = _HTTP_HEADER % len(payload) + payload
-                file.write(deflate.compress(record_head(fields, len(block)) + block + RECORD_END))
+                record = record_head(fields, len(block)) + block + RECORD_END
+                file.write(deflate.compress(record))
                 written.append((archive, record_id, page_id, digest))
-                if (size := size + len(block)) >= archive_bytes:
+                if (size := size + len(record)) >= archive_bytes:
                     break
             file.write(deflate.flush())
         yield _batch(written, _WRITTEN)

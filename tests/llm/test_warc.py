@@ -74,7 +74,7 @@ def test_no_pages(spark, tmp_path):
 
 def test_archives_are_single_gzip_streams_of_bounded_size(spark, tmp_path):
     pages = table_of(spark, PAGES, [(n, "u", prose(n, 200)) for n in range(9)]).coalesce(1)
-    written = warc.write_archives(pages, str(tmp_path), archive_bytes=3000)
+    written = warc.write_archives(pages, str(tmp_path), archive_bytes=4000)
     assert written.count() == 9
     assert len(files := list(tmp_path.iterdir())) == 3
     for file in files:
