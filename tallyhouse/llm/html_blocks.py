@@ -105,6 +105,8 @@ class _Flattener(HTMLParser):
                 self.handle_endtag(innermost)
             if not self._open[-1].unseen:
                 self._end_block()
+            if tag == "h1" and self._open_tags["article"]:
+                self._unframe_article()
             self._enter(self._describe(tag, attributes))
         elif self._open[-1].unseen:
             self._enter(replace(self._open[-1], tag=tag))
@@ -133,6 +135,15 @@ class _Flattener(HTMLParser):
             self._open.append(element)
             self._open_tags[element.tag] += 1
 
+    def _unframe_article(self) -> None:
+        """What surrounds the article with the page's headline is layout, whatever it is named."""
+        for element in reversed(self._open):
+            if not element.in_frame:
+                break
+            element.in_frame = False
+            if element.tag == "article":
+                break
+
     def _close_innermost(self) -> str:
         tag = self._open.pop().tag
         self._open_tags[tag] -= 1
@@ -145,12 +156,14 @@ class _Flattener(HTMLParser):
             words = re.findall("[A-Z]?[a-z]+|[A-Z]+", _PAGE_STATE.sub("", given))
             names = {word.lower() for word in words}
         mark = 2 if tag == "article" else int(tag == "main" or not names.isdisjoint(_ARTICLE_NAMES))
-        is_site_header = (tag == "header" or "header" in names) and not (mark or outer.article_mark)
+        belongs = outer.article_mark or names & _ARTICLE_NAMES - {"main"}
+        is_site_header = "header" in names | {tag} and not belongs
         frames = tag in _FRAMING or is_site_header or not names.isdisjoint(_FRAME_NAMES)
+        in_frame = tag != "main" and (outer.in_frame or frames)
         # Some sites wrap all of a page in a form, so an article inside one is no part of it.
         in_form = tag == "form" or outer.in_form and not mark
         mark = max(mark, outer.article_mark)
-        return _Element(tag, outer.unseen, outer.in_frame or frames, in_form, mark)
+        return _Element(tag, outer.unseen, in_frame, in_form, mark)
 
     def _end_block(self) -> None:
         if self._parts and (words := "".join(self._parts).split()):
