@@ -10,4 +10,11 @@ and product, and analysed from there. The packages build on each other in this o
 - ``streaming``: jobs that keep stored tables current while rows arrive.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Tasks carry the library's code with them, so that executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
