@@ -15,23 +15,22 @@ from tallyhouse.functions.money import MONEY, to_cents
 
 _PADDING = r"[ \t\r\n]*+"
 _INTEGER = rf"\A{_PADDING}[+-]?[0-9]++{_PADDING}\z"
-# The exponent has at most four digits: rounding 1e-999999999 would stall a task.
-_DECIMAL = (
-    rf"\A{_PADDING}[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{{1,4}})?{_PADDING}\z"
-)
+_DIGITS = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
+_DECIMAL = rf"\A{_PADDING}{_DIGITS}{_PADDING}\z"
+_SCIENTIFIC = rf"\A{_PADDING}{_DIGITS}[eE]([+-]?[0-9]++){_PADDING}\z"
+# No numeric type reaches this many places on either side of the point.
+_PLACES_BEYOND_REACH = 400
 _TWO_PLACES = r"\A-?[0-9]{1,16}+\.[0-9][0-9]\z"
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def read_as(text: Column, data_type: DataType) -> Column:
     """Read text as any type: numbers and dates by the grammars here, the rest by Spark's."""
+    if isinstance(data_type, FractionalType):
+        return _castable_number(text).try_cast(data_type)
     value = text.try_cast(data_type)
     if isinstance(data_type, IntegralType):
         return F.when(_looks_like_digits(text) | text.rlike(_INTEGER), value)
-    if isinstance(data_type, FractionalType):
-        # Spark's cast takes a zero with a large exponent, such as 0e90, for too large.
-        zero = F.when(~text.rlike(r"\A[^eE]*[1-9]"), F.lit(0).cast(data_type))
-        return F.when(text.rlike(_DECIMAL), F.coalesce(value, zero))
     if isinstance(data_type, DateType):
         return F.when(text.rlike(_DATE), value)
     return value
@@ -58,6 +57,19 @@ def read_date(text: Column) -> Column:
     return read_as(text, DateType())
 
 
+def _castable_number(text: Column) -> Column:
+    """A decimal number's text, or else null.
+
+    A cast would stall on rounding 1e-999999999, and take 0e90 for too large. So where the digits
+    and the exponent alone show a number to be 0, or beyond any type, that is settled here.
+    """
+    exponent = F.regexp_extract(text, _SCIENTIFIC, 1).try_cast("double")
+    reach = F.length(text) + _PLACES_BEYOND_REACH
+    is_zero = (exponent < -reach) | ~text.rlike(r"\A[^eE]*[1-9]")
+    settled = F.when(is_zero, "0").when(exponent <= reach, text)
+    return F.when(text.rlike(_DECIMAL), text).when(text.rlike(_SCIENTIFIC), settled)
+
+
 def _looks_like_digits(text: Column) -> Column:
     """Far quicker than any pattern. The letters a to f pass too, and are left to the cast."""
     return (text != "") & F.unhex(text).isNotNull()

@@ -33,11 +33,17 @@ def test_money_rounds_half_away_from_zero(spark):
 
 
 def test_other_text_is_no_money(spark):
-    texts = [None, "", ".", "$5", "1,234", "(5)", "NaN", "+-3", "١٢", "1e16", "1e-999999999"]
+    texts = [None, "", ".", "$5", "1,234", "(5)", "NaN", "+-3", "١٢", "1e16", "1e999999999"]
     texts.append("9999999999999999.995")
     assert readings(spark, texts, read_money) == dict.fromkeys(texts)
 
 
+def test_an_exponent_may_be_of_any_size(spark):
+    cases = dict.fromkeys(["1e-10000", "-1e-999999999", "0e10000", f"7e-{'9' * 500}"], 0)
+    cases |= {f"0.{'0' * 20_000}25e20001": Decimal("2.5"), f"1e{'0' * 50}2": 100}
+    assert readings(spark, cases, read_money) == cases
+
+
 def test_the_short_ways_read_exactly_as_the_grammars_do(spark):
     draw = random.Random(9)
     pieces = [*"00112599..--+eEaf x\t\n\0", "99999999", ".00", "١"]
@@ -46,10 +52,12 @@ def test_the_short_ways_read_exactly_as_the_grammars_do(spark):
     def exactly(text, grammar, steps, limit):
         if not re.fullmatch(grammar, text.strip(" \t\r\n")):
             return None
+        if not 1e-9 < abs(float(text)) < 1e30:
+            return 0 if abs(float(text)) < 1 else None
         number = (Decimal(text) * steps).to_integral_value(ROUND_HALF_UP)
         return number if abs(number) < limit else None
 
-    amount = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?0*[0-9]{1,4})?"
+    amount = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
     integers = {text: exactly(text, "[+-]?[0-9]+", 1, 2**63) for text in texts}
     cents = {text: exactly(text, amount, 100, 10**18) for text in texts}
     assert readings(spark, texts, read_integer) == integers
