@@ -18,16 +18,16 @@ def load_with_quarantine(
 ) -> tuple[LoadedTable, LoadedTable]:
     """Replace the table named by a file's stem, and ``<stem>_quarantine``, in one step.
 
-    Every record lands in exactly one of them. A malformed record is kept as its whole original
-    text, ``rejected_record``, next to its ``source_path``. Unreadable numbers are no defect here.
+    Every record lands in exactly one of them. A malformed record is kept whole next to its
+    ``source_path``: as the text ``rejected_record``, and as ``rejected_bytes`` for when it is the
+    encoding that is damaged. Unreadable numbers are no defect here.
     """
     source = CsvFile.open(warehouse.spark, path, encoding)
     file, records, malformed = source.file, source.records(), F.col("malformed")
+    refused = records.where(malformed).select("path", "record", "bytes")
     outputs = {
         file.stem: records.where(~malformed).select(*text_columns(source.columns)),
-        f"{file.stem}_quarantine": records.where(malformed).select(
-            F.lit(file.path).alias("source_path"), F.col("record").alias("rejected_record")
-        ),
+        f"{file.stem}_quarantine": refused.toDF("source_path", "rejected_record", "rejected_bytes"),
     }
     with warehouse.transaction() as transaction:
         counts = transaction.replace_all(outputs, file.path)

@@ -1,12 +1,13 @@
 """Export a table as CSV files for other tools, and read such an export back.
 
-Each export to a path is written to the next numbered folder under it, and takes the earlier one's
-place once it is complete: the current export is the highest folder with a ``_SUCCESS`` file. A job
-that fails thus leaves the earlier export in force, and a tool that is still reading it can finish.
+An export is the files ``part-<number>.csv`` directly in its folder. A new one is written aside
+first, so a job that fails leaves the earlier export as it was, and then takes over those names.
 """
 
 from __future__ import annotations
 
+import csv
+import io
 import logging
 import re
 from collections.abc import Iterable
@@ -14,60 +15,75 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyhouse.session import run_concurrently
 from tallyhouse.sources import files
-from tallyhouse.sources.csv_files import SPARK_CSV_DIALECT
 
 log = logging.getLogger(__name__)
 
 ROWS_PER_FILE = 1_000_000
-
-_COMPLETE = "_SUCCESS"
+# This file says "complete", except while the files of two exports are mixed.
+STATUS_FILE = "_STATUS"
+
+_COMPLETE = b"complete\n"
+_OWN_NAME = rf"part-[0-9]+\.csv|{STATUS_FILE}|_draft-[0-9a-f]+"
+# The loader's dialect, for Spark's own CSV source: doubled quotes, and no trimming of white space.
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "multiLine": True,
+    "lineSep": "\n",
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def export_csv(
     rows: DataFrame, path: str, inputs: Iterable[str] = (), rows_per_file: int = ROWS_PER_FILE
 ) -> str:
-    """Write UTF-8 files that each start with a header, and return the folder that holds them.
+    """Replace the export in a folder by UTF-8 files that each start with a header; return it.
 
-    Null and empty text are both left empty. A path that holds anything but exports is refused. So
-    is one inside the ``inputs`` folders, where the next load would take the export for new data.
+    Null and empty text are both left empty. No file is removed: where the earlier export had more,
+    those keep only the header. A folder that holds anything but an export is refused. So is one
+    inside the ``inputs`` folders, where the next load would take the export for new data.
     """
     spark = rows.sparkSession
     target = files.qualify(spark, path)
     for folder in inputs:
         if f"{target}/".startswith(f"{files.qualify(spark, folder)}/"):
             raise ValueError(f"The export {path} would lie inside the input folder {folder}")
-    folder = _folder(target, max(_numbers(spark, target), default=0) + 1)
-    rows.write.options(**SPARK_CSV_DIALECT, maxRecordsPerFile=rows_per_file).csv(folder)
-    # Spark writes this marker itself, unless the cluster has turned that off.
-    files.create_once(spark, f"{folder}/{_COMPLETE}", b"")
-    log.info("Exported to %s", folder)
-    return folder
-
-
-def current_export(spark: SparkSession, path: str) -> str:
-    """The folder of the latest complete export to a path."""
-    for number in sorted(_numbers(spark, path), reverse=True):
-        if files.exists(spark, f"{_folder(path, number)}/{_COMPLETE}"):
-            return files.qualify(spark, _folder(path, number))
-    raise FileNotFoundError(f"There is no complete export in {path}")
+    earlier, status = _parts(spark, target), f"{target}/{STATUS_FILE}"
+
+    with files.draft_folder(spark, target) as draft:
+        rows.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(draft)
+        drafts = files.find_files(spark, draft, ".csv")
+        parts = {f"{target}/part-{n:05d}.csv": file.path for n, file in enumerate(drafts)}
+        files.write_bytes(spark, status, b"replacing\n")
+        run_concurrently(spark, lambda part: files.publish(spark, parts[part], part), parts)
+    header = io.StringIO()
+    csv.writer(header, lineterminator="\n").writerow(rows.columns)
+    for surplus in earlier - parts.keys():
+        files.write_bytes(spark, surplus, header.getvalue().encode())
+    files.write_bytes(spark, status, _COMPLETE)
+    log.info("Exported to %s", target)
+    return target
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The rows of the current export under their types, with '' for null or empty text."""
-    folder = files.without_wildcards(current_export(spark, path))
-    reader = spark.read.schema(schema).options(**SPARK_CSV_DIALECT, enforceSchema=False)
-    return reader.csv(folder, mode="FAILFAST").fillna("")
-
-
-def _folder(path: str, number: int) -> str:
-    return f"{path}/export-{number:06d}"
+    """The rows of a complete export under their types, with '' for null or empty text."""
+    status = f"{path}/{STATUS_FILE}"
+    if not files.exists(spark, status) or files.read_bytes(spark, status) != _COMPLETE:
+        raise FileNotFoundError(f"There is no complete export in {path}")
+    reader = spark.read.schema(schema).options(**_DIALECT, enforceSchema=False)
+    return reader.csv(files.without_wildcards(path), mode="FAILFAST").fillna("")
 
 
-def _numbers(spark: SparkSession, path: str) -> list[int]:
-    """The numbers of all exports that were begun at a path."""
+def _parts(spark: SparkSession, path: str) -> set[str]:
+    """The files of the export at a path. Its status file is what shows that they are one."""
     entries = files.list_folder(spark, path) if files.exists(spark, path) else []
-    found = [entry.is_folder and re.fullmatch(r"export-([0-9]+)", entry.name) for entry in entries]
-    if not all(found):
-        raise FileExistsError(f"{path} holds something other than exports")
-    return [int(match[1]) for match in found]
+    parts = {entry.path for entry in entries if entry.name.endswith(".csv")}
+    is_marked = any(entry.name == STATUS_FILE for entry in entries)
+    if (parts and not is_marked) or not all(re.fullmatch(_OWN_NAME, it.name) for it in entries):
+        raise FileExistsError(f"{path} holds something other than an export")
+    return parts

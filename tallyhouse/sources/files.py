@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
@@ -17,6 +20,7 @@ class Entry:
     path: str
     size: int
     is_folder: bool
+    modified: int
 
     @property
     def name(self) -> str:
@@ -64,9 +68,9 @@ def size_of(spark: SparkSession, path: str) -> int:
 
 
 def version_of(spark: SparkSession, path: str) -> str:
-    """A note of size and time that changes when a table's files do. No content is read."""
-    system, location = resolve(spark, entry_at(spark, path).path)
-    return f"{size_of(spark, path)}@{system.getFileStatus(location).getModificationTime()}"
+    """A hash of the path, size and time of every file at or under a path. No content is read."""
+    leaves = find_files(spark, entry_at(spark, path).path, "", recursive=True)
+    return hashlib.sha256(repr(leaves).encode()).hexdigest()[:32]
 
 
 def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
@@ -98,17 +102,48 @@ def read_bytes(spark: SparkSession, path: str, limit: int | None = None) -> byte
         stream.close()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, or give one new content."""
+    system, location = resolve(spark, path)
+    stream = system.create(location)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def copy(spark: SparkSession, source: str, target: str) -> str:
+    """Copy a file to a new path, and return that in full."""
+    places = *resolve(spark, source), *resolve(spark, target)
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*places, False, spark._jsc.hadoopConfiguration())
+    return qualify(spark, target)
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Make a finished draft the content of a path, whether or not a file is there already."""
+    (system, source), hadoop = resolve(spark, draft), spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileUtil.rename(system, source, resolve(spark, path)[1], options)
+
+
+@contextmanager
+def draft_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """An unused path under a folder. What the block writes there is removed at its end."""
+    system, location = resolve(spark, path := f"{parent}/_draft-{uuid.uuid4().hex}")
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+
+
 def create_once(spark: SparkSession, path: str, content: bytes) -> bool:
     """Create a small file that appears whole or not at all. False if it is already there."""
     system, location = resolve(spark, path)
     if system.exists(location):
         return False
     _, draft = resolve(spark, f"{path}.{uuid.uuid4().hex}.draft")
-    stream = system.create(draft, False)
-    try:
-        stream.write(content)
-    finally:
-        stream.close()
+    write_bytes(spark, draft.toString(), content)
     if not system.exists(location) and system.rename(draft, location):
         return True
     if not system.exists(location):
@@ -123,4 +158,5 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 
 
 def _entry(status: JavaObject) -> Entry:
-    return Entry(status.getPath().toString(), status.getLen(), status.isDirectory())
+    path, modified = status.getPath().toString(), status.getModificationTime()
+    return Entry(path, status.getLen(), status.isDirectory(), modified)

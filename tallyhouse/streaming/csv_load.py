@@ -4,22 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.session import run_concurrently
 from tallyhouse.sources.csv_files import (
-    SPARK_CSV_DIALECT,
     CsvFile,
     CsvFileError,
     clean_names,
-    is_malformed,
-    split_fields,
+    records_of,
     text_columns,
 )
 from tallyhouse.sources.warehouse import Transaction, Warehouse
 from tallyhouse.streaming.feeds import FILES_PER_BATCH, start_feed
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
 
 def load_arriving_files(
     warehouse: Warehouse,
@@ -31,45 +32,27 @@ def load_arriving_files(
 ) -> StreamingQuery:
     """Append the records of every new ``.csv`` file, as text, under the cleaned ``header``.
 
-    A file with another header or a malformed record stops the feed, and none of its batch is
-    loaded until it is mended and the feed is started again. Each file is read by one task, so a
-    very large delivery should come as several files.
+    The stream tells which files are new, and the batch loader's reader parses them, with many tasks
+    for a large one. A file with another header or a malformed record stops the feed, and none of
+    its batch is loaded until it is mended and the feed is started again.
     """
     spark, columns = warehouse.spark, clean_names(header)
 
-    def append(transaction: Transaction, records: DataFrame) -> None:
-        seen = Observation()
-        faulty = F.min(F.when(is_malformed(len(columns)), F.col("path"))).alias("faulty")
-        watched = records.observe(seen, F.collect_set("path").alias("paths"), faulty)
-        transaction.append(table, watched.select(*text_columns(columns)))
-        for path in seen.get["paths"]:
-            found = CsvFile.open(spark, path).columns
-            if list(map(str.lower, found)) != list(map(str.lower, columns)):
-                raise CsvFileError(path, f"the header is {found}, not {columns}")
-        if seen.get["faulty"]:
-            raise CsvFileError(seen.get["faulty"], "it has a malformed record")
-
-    stream = _stream_records(spark, str(folder), len(columns), files_per_batch)
-    return start_feed(warehouse, table, stream, append, every)
-
-
-def _stream_records(
-    spark: SparkSession, folder: str, width: int, files_per_batch: int
-) -> DataFrame:
-    """Each ``record`` with its ``fields`` and ``path``.
-
-    Spark's fields cannot tell a carriage return in quotes from one that ends the line. So it is
-    given one column too many, which makes it hand over every sound record's text for splitting.
-    """
-    positions = [f"field_{position}" for position in range(width + 1)]
-    parsed = (
-        spark.readStream.schema(", ".join(f"{name} string" for name in [*positions, "record"]))
-        .options(**SPARK_CSV_DIALECT, columnNameOfCorruptRecord="record")
-        .options(pathGlobFilter="*.[cC][sS][vV]", maxFilesPerTrigger=files_per_batch)
-        .csv(folder)
-    )
-    record, too_many = F.col("record"), F.array(*positions)
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    return parsed.where(~record.eqNullSafe("")).select(
-        F.coalesce(split_fields(record), too_many).alias("fields"), record, path.alias("path")
-    )
+    def open_checked(path: str) -> CsvFile:
+        source = CsvFile.open(spark, path)
+        if list(map(str.lower, source.columns)) != list(map(str.lower, columns)):
+            raise CsvFileError(path, f"the header is {source.columns}, not {columns}")
+        return source
+
+    def append(transaction: Transaction, arrived: DataFrame) -> None:
+        if sources := run_concurrently(spark, open_checked, [it.path for it in arrived.collect()]):
+            seen, faulty = Observation(), F.when(F.col("malformed"), F.col("path"))
+            records = records_of(sources).observe(seen, F.min(faulty).alias("faulty"))
+            transaction.append(table, records.select(*text_columns(columns)))
+            if seen.get["faulty"]:
+                raise CsvFileError(seen.get["faulty"], "it has a malformed record")
+
+    watcher = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+    watcher = watcher.options(pathGlobFilter="*.[cC][sS][vV]", maxFilesPerTrigger=files_per_batch)
+    paths = watcher.load(str(folder)).where("length > 0").select("path")
+    return start_feed(warehouse, table, paths, append, every)

@@ -7,8 +7,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.sources import csv_records
-from tallyhouse.sources.csv_export import current_export, export_csv, read_export
+from tallyhouse.sources import csv_records, files
+from tallyhouse.sources.csv_export import export_csv, read_export
 from tallyhouse.sources.csv_files import CsvFile, CsvFileError, clean_names, text_columns
 from tests.helpers import assert_rows, final_plan, money, settings, table_of, write_file
 
@@ -16,8 +16,8 @@ AWKWARD = ["a", " ", '"', '""', ",", "\n", "\r\n", "\\", "\t", "#", "é", "🍷"
 
 
 @pytest.fixture(params=["small", "split"])
-def any_size(request, spark, monkeypatch):
-    """Read files once as the small ones they are, and once as if they needed many tasks."""
+def any_size(request):
+    """Read files once in a single block, and once in as many as a large file has."""
     if request.param == "small":
         yield
     else:
@@ -25,8 +25,7 @@ def any_size(request, spark, monkeypatch):
 
 
 @pytest.fixture
-def split_files(spark, monkeypatch, many_partitions):
-    monkeypatch.setattr(csv_records, "SMALL_FILE_BYTES", 0)
+def split_files(spark, many_partitions):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 500}):
         yield
 
@@ -139,7 +138,26 @@ def test_a_quoted_line_that_looks_like_a_record_stays_in_its_field(
     assert_rows(read(spark, tmp_path, written(rows)).drop("malformed"), rows)
 
 
-@pytest.mark.parametrize("name, text", [("blank.csv", "\n\n"), ("_hidden.csv", "a\n1\n")])
+def test_a_long_header_after_blank_lines(spark, tmp_path):
+    name = "long\n" * 50_000 + "name"
+    found = read(spark, tmp_path, f'\r\n\n"{name}",b\r\n1,2\r\n')
+    assert (found.columns[0], found.collect()) == (name, [("1", "2", False)])
+
+
+def test_a_header_and_an_unclosed_quote_may_span_blocks(spark, tmp_path, split_files):
+    found = read(spark, tmp_path, '"' + "name\n" * 300 + '"\n1\n"open\n' + "2\n" * 900)
+    assert_rows(found, [("1", False), ("", True), *[("2", False)] * 900])
+
+
+@pytest.mark.parametrize("mark", ["", "\N{BYTE ORDER MARK}"])
+def test_too_large_a_record_fails_with_its_offset(spark, tmp_path, any_size, monkeypatch, mark):
+    monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 1000)
+    start = mark + "a\n" + "1\n" * 400
+    with pytest.raises(CsvFileError, match=f"file.csv.* at byte {len(start.encode())} has 1203 "):
+        read(spark, tmp_path, start + '"' + "x\n" * 600 + '"\n2\n')
+
+
+@pytest.mark.parametrize("name, text", [("blank.csv", "\n\n"), ("open.csv", '"a\n1\n')])
 def test_files_that_cannot_be_read_are_named(spark, tmp_path, name, text):
     with pytest.raises(CsvFileError, match=name):
         CsvFile.open(spark, write_file(tmp_path / name, text))
@@ -151,14 +169,13 @@ def test_an_export_reads_back_here_and_elsewhere(spark, tmp_path):
     rows = [(number, text, *money("-0.01")) for number, text in enumerate(texts)]
     table = table_of(spark, "id long, text string, amount decimal(18,2)", rows)
     target = tmp_path / "export"
-    export_csv(table.withColumn("id", -F.col("id")), str(target))
-    folder = export_csv(table, str(target), rows_per_file=100)
-    assert folder == current_export(spark, str(target)) == f"file:{target}/export-000002"
+    export_csv(table.withColumn("id", -F.col("id")), str(target), rows_per_file=50)
+    assert export_csv(table, str(target), rows_per_file=100) == f"file:{target}"
 
     expected = [(number, text or "", amount) for number, text, amount in rows]
     assert_rows(read_export(spark, str(target), table.schema), expected)
     elsewhere = []
-    for part in target.glob("export-000002/*.csv"):
+    for part in target.rglob("*.csv"):
         header, *records = csv.reader(io.StringIO(part.read_bytes().decode(), newline=""))
         assert header == table.columns
         elsewhere += records
@@ -168,7 +185,7 @@ def test_an_export_reads_back_here_and_elsewhere(spark, tmp_path):
 def test_a_failed_export_leaves_the_earlier_one_in_force(spark, tmp_path):
     target, rows = str(tmp_path / "export"), spark.range(3)
     with pytest.raises(FileNotFoundError):
-        current_export(spark, target)
+        read_export(spark, target, rows.schema)
     export_csv(rows, target)
     with pytest.raises(Exception, match="stopped midway"):
         export_csv(rows.select(F.raise_error("stopped midway").cast("long").alias("id")), target)
@@ -177,9 +194,22 @@ def test_a_failed_export_leaves_the_earlier_one_in_force(spark, tmp_path):
     assert read_export(spark, target, rows.schema).collect() == []
 
 
+def test_an_export_that_stops_while_replacing_says_so(spark, tmp_path, monkeypatch):
+    target, rows = str(tmp_path), spark.range(3)
+    export_csv(rows, target)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(files, "publish", lambda *_: 1 / 0)
+        export_csv(rows, target)
+    with pytest.raises(FileNotFoundError):
+        read_export(spark, target, rows.schema)
+    export_csv(rows, target)
+    assert spark.read.csv(target, header=True).count() == 3
+
+
 def test_an_export_replaces_nothing_but_an_export(spark, tmp_path):
     precious = write_file(tmp_path / "data" / "sales.csv", "a\n1\n")
-    for target in (precious, str(tmp_path / "data"), str(tmp_path)):
+    write_file(tmp_path / "other" / "part-00000.csv", "a\n1\n")
+    for target in (precious, str(tmp_path / "data"), str(tmp_path / "other"), str(tmp_path)):
         with pytest.raises(FileExistsError):
             export_csv(spark.range(1), target)
     with pytest.raises(ValueError, match="inside the input folder"):
