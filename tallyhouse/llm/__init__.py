@@ -8,10 +8,3 @@ Every operator takes a DataFrame and returns one. Unless it says otherwise, it f
 - A document is an id together with its text. Rows that repeat both are one document, and all get
   its result; rows that share only the id are separate documents.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry this package's code with them, so that executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
