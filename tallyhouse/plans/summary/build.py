@@ -17,10 +17,10 @@ from pyspark.sql.types import LongType, StringType, StructType
 
 from tallyhouse.functions.money import MONEY, UNITS, as_money, or_zero, percentage, ratio
 from tallyhouse.operators.joins import lookup
-from tallyhouse.plans.summary import totals
+from tallyhouse.plans.summary import ledger, totals
 from tallyhouse.session import checked_arithmetic
 from tallyhouse.sources.raw import RAW_TABLES
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import Transaction, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -61,6 +61,12 @@ def summarize(
     )
 
 
+def summarize_ledger(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """The summary of a ledger under some ``listed_prices``, with each row's ``last_delivery``."""
+    latest = F.greatest("last_purchase", "last_sale").alias(ledger.LAST_DELIVERY)
+    return assemble(ledger.bought(rows, listed), ledger.sold(rows), ledger.shipped(rows), latest)
+
+
 def assemble(bought: DataFrame, sold: DataFrame, freight: DataFrame, *further: Column) -> DataFrame:
     """Combine the three totals into the summary's columns, followed by any ``further`` ones.
 
@@ -92,20 +98,43 @@ def rebuild_summary(
     table: str = SUMMARY_TABLE,
     raw: list[DataFrame] | None = None,
     source: str | None = None,
+    mergeable: bool = True,
 ) -> DataFrame:
     """Replace the stored summary and return its rows. Any error keeps the earlier table.
 
-    ``raw`` holds the purchases, prices, sales and invoices, by default the warehouse's own.
+    ``raw`` holds the purchases, prices, sales and invoices, by default the warehouse's own. Rows
+    that were merged or streamed into the summary are not among those, and stay part of it. Unless
+    it need not be ``mergeable``, the totals are stored too, so that deliveries can follow.
     ``source`` is stored with the table as a note of what it was made from.
     """
     started = time.monotonic()
     with checked_arithmetic(warehouse.spark), warehouse.transaction() as transaction:
         inputs = raw or [each.read_from(transaction) for each in RAW_TABLES]
-        count = transaction.replace(table, summarize(*inputs), source)
+        if mergeable or ledger.SummaryTables(table).prices in transaction:
+            count = _rebuild_with_totals(transaction, table, inputs, source)
+        else:
+            count = transaction.replace(table, summarize(*inputs), source)
     log.info("Rebuilt %s with %d rows in %.2f s", table, count, time.monotonic() - started)
     return warehouse.read(table)
 
 
+def _rebuild_with_totals(
+    transaction: Transaction, table: str, raw: list[DataFrame], source: str | None
+) -> int:
+    names, (purchases, prices, sales, invoices) = ledger.SummaryTables(table), raw
+    base = ledger.ledger_of(ledger.ledger_lines(purchases, sales, invoices))
+    transaction.replace_all({names.base: base, names.prices: totals.listed_prices(prices)})
+    rows = summarize_ledger(names.read_ledger(transaction), transaction.read(names.prices))
+    if names.changes in transaction:
+        changes = transaction.table(names.changes)
+        transaction.tables[names.changes.lower()] = changes.without(changes.folders)
+    view = f"SELECT * EXCEPT ({ledger.LAST_DELIVERY}) FROM {{{names.rebuilt}}}"
+    transaction.define(table, view, source)
+    # A merge that ran meanwhile claims the same version, so that only one of the two is published.
+    names.claim_version(transaction)
+    return transaction.replace(names.rebuilt, rows)
+
+
 def read_summary(warehouse: Warehouse, table: str = SUMMARY_TABLE) -> DataFrame:
     """The summary's own columns of a stored table, which must exist."""
     return warehouse.read(table).select(*SUMMARY_SCHEMA.names)

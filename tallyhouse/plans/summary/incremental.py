@@ -1,8 +1,9 @@
-"""Keep the stored summary current by merging deliveries, without rereading earlier raw rows.
+"""Keep the stored summary current, writing only the products that a change is about.
 
-The summary cannot be added to: it has lost its nulls, and the sales and freight that still wait for
-a first purchase. So each delivery's plain totals are appended to a second table. Both are bucketed
-by vendor, which lets a delivery rebuild just the summary buckets of the vendors that it mentions.
+A delivery's totals are appended to a ledger. The products that it mentions are summarised again
+from their own ledger rows, and appended as a newer version. New freight is one row per vendor. The
+summary then is a view: the last rebuild, overlaid with each product's newest version and each
+vendor's newest freight. Earlier raw rows are never read again.
 """
 
 from __future__ import annotations
@@ -12,19 +13,38 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import from_cents
-from tallyhouse.operators.joins import stack
+from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.operators.sums import add_up
-from tallyhouse.plans.summary import totals
-from tallyhouse.plans.summary.build import SUMMARY_TABLE, assemble
-from tallyhouse.plans.summary.lines import valid_invoices, valid_purchases, valid_sales
-from tallyhouse.session import checked_arithmetic
-from tallyhouse.sources.upsert import DEFAULT_BUCKETS, accumulate, hash_buckets
+from tallyhouse.plans.summary import ledger
+from tallyhouse.plans.summary.build import SUMMARY_SCHEMA, SUMMARY_TABLE, summarize_ledger
+from tallyhouse.plans.summary.ledger import LAST_DELIVERY, SummaryTables
+from tallyhouse.plans.summary.totals import PRODUCT, listed_prices
+from tallyhouse.session import checked_arithmetic, materialize
+from tallyhouse.sources.upsert import DEFAULT_BUCKETS, accumulate, hash_buckets, measured_keys
 from tallyhouse.sources.warehouse import Transaction, Warehouse
 
 log = logging.getLogger(__name__)
 
-LAST_DELIVERY = "last_delivery"
+_PRODUCTS_APART_FROM_FREIGHT = "int(brand IS NULL)"
+# A change with a null brand is a vendor's freight. One without a cost only ends earlier versions.
+_CURRENT_SUMMARY = """
+WITH versions AS (
+    SELECT vendornumber AS vendor, brand AS product, max(version) AS latest
+    FROM {{{changes}}} GROUP BY ALL
+), newest AS (
+    SELECT * FROM {{{changes}}}
+    JOIN versions ON vendornumber = vendor AND brand <=> product AND version = latest
+), freight AS (
+    SELECT vendornumber AS vendor, max_by(freightcost, version) AS newest_freight
+    FROM {{{changes}}} WHERE brand IS NULL GROUP BY ALL
+), products AS (
+    SELECT {columns} FROM {{{rebuilt}}}
+    ANTI JOIN versions ON vendornumber <=> vendor AND brand <=> product
+    UNION ALL
+    SELECT {columns} FROM newest WHERE purchaseprice IS NOT NULL
+)
+SELECT {shown} FROM products LEFT JOIN freight ON vendornumber <=> vendor
+"""
 
 
 def merge_delivery(
@@ -39,38 +59,46 @@ def merge_delivery(
 ) -> bool:
     """Merge a numbered delivery of new raw rows exactly once; False if it was merged before.
 
-    ``prices`` is the whole price list; call ``reprice_summary`` whenever it changes. Deliveries may
-    come in any order. Besides its usual columns, the summary gets ``last_delivery``: the highest
-    delivery with a purchase of the row or a sale of its product.
+    Deliveries add to a rebuilt summary or start a new one, and may come in any order. ``prices`` is
+    the whole list for a new one; after that the list in force stays until ``reprice_summary`` or a
+    rebuild. Besides its usual columns, the summary gets ``last_delivery``: the highest delivery
+    with a purchase of the row or a sale of its product.
     """
     feed = f"{table}_deliveries"
     with checked_arithmetic(warehouse.spark), warehouse.transaction() as transaction:
         if transaction.has_batch(feed, delivery):
             log.info("Skipping delivery %d: it is already part of %s", delivery, table)
             return False
-        lines = ledger_lines(purchases, sales, invoices)
+        lines = ledger.ledger_lines(purchases, sales, invoices)
         merge_lines(transaction, lines, prices, table, buckets, delivery)
         transaction.record_batch(feed, delivery)
     return True
 
 
-def reprice_summary(warehouse: Warehouse, prices: DataFrame, table: str = SUMMARY_TABLE) -> None:
-    """Renew all of a merged or streamed summary under a new price list, from its totals alone."""
+def reprice_summary(warehouse: Warehouse, prices: DataFrame, table: str = SUMMARY_TABLE) -> bool:
+    """Put a whole new price list in force, for all purchases; False if it is the one in force.
+
+    Only the products whose entries differ are renewed. The list and the rows change together.
+    """
+    names = SummaryTables(table)
     with checked_arithmetic(warehouse.spark), warehouse.transaction() as transaction:
-        ledger = transaction.table(f"{table}_totals")
-        summary = _summary_of(transaction.read(f"{table}_totals"), prices)
-        rows = summary.select(transaction.read(table).columns)
-        transaction.replace_parts(table, rows, ledger.partitioning, ledger.folders.keys())
+        before = transaction.read(names.prices).withColumn("copies", -F.col("copies"))
+        listed = materialize(listed_prices(prices))
+        differences = add_up(listed.unionByName(before), listed.drop("copies").columns)
+        brands = measured_keys(differences.where("copies != 0").select("brand_text"))
+        if brands.isEmpty():
+            log.info("The price list of %s is unchanged", table)
+            return False
+        transaction.replace(names.prices, listed)
+        affected = names.read_ledger(transaction).join(brands, "brand_text", "semi")
+        _renew(transaction, table, affected, transaction.read(table).columns, may_vanish=True)
+    return True
 
 
-def ledger_lines(purchases: DataFrame, sales: DataFrame, invoices: DataFrame) -> DataFrame:
-    """The valid lines of three raw tables or streams as one, each marked with its ``kind``."""
-    kinds = {
-        "bought": valid_purchases(purchases).select(*totals.PURCHASE_KEYS, *totals.PURCHASE_SUMS),
-        "sold": valid_sales(sales).select(*totals.PRODUCT, *totals.SALES_SUMS),
-        "shipped": valid_invoices(invoices).select("vendornumber", "freight_cents"),
-    }
-    return stack(rows.withColumn("kind", F.lit(kind)) for kind, rows in kinds.items())
+def with_previous_price(summary: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Show beside each summary row the highest list price of its product in an earlier summary."""
+    highest = earlier.groupBy(*PRODUCT).agg(F.max("actualprice").alias("previous_price"))
+    return lookup(summary, highest, *PRODUCT)
 
 
 def merge_lines(
@@ -81,30 +109,47 @@ def merge_lines(
     buckets: int,
     delivery: int | None = None,
 ) -> None:
-    """Add ``ledger_lines`` to ``<table>_totals``, and renew the summary buckets they touch."""
-    ledger, by_vendor = f"{table}_totals", hash_buckets(buckets, "vendornumber")
-    changes = lines.withColumn(LAST_DELIVERY, F.lit(delivery).cast("int"))
-    touched = accumulate(transaction, ledger, changes, by_vendor, _totals_of)
-    summary = _summary_of(transaction.read(ledger, touched), prices)
-    rows = summary.drop(LAST_DELIVERY) if delivery is None else summary
-    transaction.replace_parts(table, rows, by_vendor, touched)
-
-
-def _totals_of(lines: DataFrame) -> DataFrame:
-    return add_up(lines, ["kind", *totals.PURCHASE_KEYS], latest=[LAST_DELIVERY])
-
-
-def _summary_of(ledger: DataFrame, prices: DataFrame) -> DataFrame:
-    def of_kind(kind: str, *columns: str) -> DataFrame:
-        return ledger.where(F.col("kind") == kind).select(*columns)
-
-    product, latest = totals.PRODUCT, [LAST_DELIVERY]
-    bought = of_kind("bought", *totals.PURCHASE_KEYS, *totals.PURCHASE_SUMS, *latest)
-    sold = add_up(of_kind("sold", *product, *totals.SALES_SUMS, *latest), product, latest)
-    shipped = add_up(of_kind("shipped", "vendornumber", "freight_cents"), ["vendornumber"])
-    return assemble(
-        totals.with_list_prices(bought, prices, F.max(LAST_DELIVERY).alias("last_purchase")),
-        sold.select(*product, *totals.sales_columns(), F.col(LAST_DELIVERY).alias("last_sale")),
-        shipped.select("vendornumber", from_cents("freight_cents").alias("freightcost")),
-        F.greatest("last_purchase", "last_sale").alias(LAST_DELIVERY),
+    """Add ``ledger_lines`` to a summary's totals, and renew the products and freight they name."""
+    names, by_product = SummaryTables(table), hash_buckets(buckets, *PRODUCT)
+    if names.prices not in transaction:
+        if table in transaction:
+            raise ValueError(f"Table {table} has no totals behind it to merge into; rebuild it")
+        transaction.replace(names.prices, listed_prices(prices))
+    news = materialize(ledger.ledger_of(lines, delivery))
+    accumulate(transaction, names.delivered, news, by_product, ledger.folded)
+    shown = SUMMARY_SCHEMA.names + ([] if delivery is None else [LAST_DELIVERY])
+    _renew(transaction, table, news, shown, may_vanish=False)
+
+
+def _renew(
+    transaction: Transaction, table: str, affected: DataFrame, shown: list[str], may_vanish: bool
+) -> None:
+    """Append a new version of the products and freight that some ledger rows belong to."""
+    names = SummaryTables(table)
+    # A product's rows show its vendor's freight, which the ledger has under a null brand.
+    brands = F.explode(F.array("brand", F.lit(None))).alias("brand")
+    keys = measured_keys(affected.select("vendornumber", brands))
+    totals = materialize(lookup(names.read_ledger(transaction), keys, *PRODUCT, how="semi"))
+    texts = measured_keys(totals.select("brand_text"))
+    listed = transaction.read(names.prices).join(texts, "brand_text", "semi")
+    rows = summarize_ledger(totals, listed)
+    if names.rebuilt not in transaction:
+        transaction.replace(names.rebuilt, rows.limit(0))
+
+    version = names.claim_version(transaction)
+    marks = [keys.dropna()] if may_vanish else []
+    changes = stack([rows, ledger.shipped(totals), *marks]).withColumn("version", F.lit(version))
+    accumulate(transaction, names.changes, changes, _PRODUCTS_APART_FROM_FREIGHT, _newest)
+
+    freight = "coalesce(newest_freight, freightcost) AS freightcost"
+    statement = _CURRENT_SUMMARY.format(
+        **vars(names),
+        columns=", ".join(shown),
+        shown=", ".join(freight if name == "freightcost" else name for name in shown),
     )
+    transaction.define(table, statement)
+
+
+def _newest(changes: DataFrame) -> DataFrame:
+    latest = changes.groupBy(*PRODUCT).agg(F.max("version").alias("version"))
+    return lookup(changes, latest, *PRODUCT, "version", how="semi")

@@ -42,7 +42,8 @@ def summary_warehouse(spark: SparkSession, data_dir: str, rebuild: bool = False)
     is_own = warehouse.root == files.qualify(spark, data_dir)
     source = None if is_own else _fingerprint(spark, data_dir)
     if rebuild or SUMMARY_TABLE not in snapshot or snapshot.table(SUMMARY_TABLE).source != source:
-        rebuild_summary(warehouse, raw=read_raw(spark, data_dir, *RAW_TABLES), source=source)
+        raw = read_raw(spark, data_dir, *RAW_TABLES)
+        rebuild_summary(warehouse, raw=raw, source=source, mergeable=is_own)
     return warehouse
 
 

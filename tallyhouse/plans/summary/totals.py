@@ -33,7 +33,7 @@ def purchase_totals(purchases: DataFrame, prices: DataFrame) -> DataFrame:
     none of its lines has a readable value.
     """
     lines = valid_purchases(purchases).select(*PURCHASE_KEYS, *PURCHASE_SUMS)
-    return with_list_prices(add_up(lines, PURCHASE_KEYS), prices)
+    return with_list_prices(add_up(lines, PURCHASE_KEYS), listed_prices(prices))
 
 
 def sales_totals(sales: DataFrame) -> DataFrame:
@@ -58,15 +58,15 @@ def sales_columns() -> list[Column]:
     ]
 
 
-def with_list_prices(sums: DataFrame, prices: DataFrame, *further: Column) -> DataFrame:
-    """Pair the sums per ``PURCHASE_KEYS`` with the price list; ``further`` aggregates come along.
+def with_list_prices(sums: DataFrame, listed: DataFrame, *further: Column) -> DataFrame:
+    """Pair the sums per ``PURCHASE_KEYS`` with ``listed_prices``, adding ``further`` aggregates.
 
     A price row that is listed twice doubles the totals. Its copies are counted and multiplied in
     instead of being joined, so a heavily repeated row costs nothing extra.
     """
     cost, copies = from_cents("purchaseprice_cents").alias("purchaseprice"), F.col("copies")
     return (
-        sums.join(listed_prices(prices), "brand_text")
+        sums.join(listed, "brand_text")
         .groupBy(*NAMED_PRODUCT, cost, "actualprice", "volume", "volume_text")
         .agg(
             F.sum(F.col("quantity") * copies).alias("totalpurchasequantity"),

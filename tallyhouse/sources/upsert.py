@@ -1,18 +1,22 @@
-"""Merge changes into a stored table, reading and rewriting only the parts that they touch."""
+"""Merge changes into a stored table, at a cost that follows the changes and not the table."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.session import materialize
+from tallyhouse.sources import files
 from tallyhouse.sources.warehouse import Transaction
 
 DEFAULT_BUCKETS = 8
 MAX_BATCHES_PER_PART = 8
 
+_BYTES_PER_VALUE = 16
+
 Combine = Callable[[DataFrame], DataFrame]
 
 
@@ -49,11 +53,39 @@ def accumulate(
 ) -> set[str]:
     """A cheaper ``upsert`` for a table whose readers apply ``combine`` themselves.
 
-    The changes are only appended. A part is rewritten once it has gathered several batches.
+    The changes are only appended. Once a part has gathered several batches, its latest ones are
+    combined into one. Older ones join in only when they no longer outweigh what came after them,
+    so a row is rewritten a logarithmic number of times.
     """
-    touched = transaction.append_parts(name, combine(changes), partitioning)
-    batches = transaction.table(name).folders
-    if crowded := {part for part in touched if len(batches[part]) > MAX_BATCHES_PER_PART}:
-        folded = combine(transaction.read(name, crowded))
-        transaction.replace_parts(name, folded, partitioning, crowded)
+    touched = transaction.append_parts(name, changes, partitioning)
+    table = transaction.table(name)
+    crowded = [part for part in touched if len(table.folders[part]) > MAX_BATCHES_PER_PART]
+    if settled := {part: _settled(transaction, table.folders[part]) for part in crowded}:
+        recent = {part: table.folders[part][len(kept) :] for part, kept in settled.items()}
+        transaction.tables[name.lower()] = replace(table, folders=recent)
+        folded = combine(transaction.read(name))
+        transaction.tables[name.lower()] = replace(table, folders=table.folders | settled)
+        transaction.append_parts(name, folded.select(changes.columns), partitioning)
     return touched
+
+
+def measured_keys(keys: DataFrame) -> DataFrame:
+    """Some changes' distinct keys, for picking the rows that they concern out of a stored table.
+
+    If they measure below Spark's broadcast threshold, they are marked for broadcasting. Spark would
+    only find that out after it had shuffled the whole stored table.
+    """
+    seen = Observation()
+    size = sum(F.zeroifnull(F.octet_length(key)) + _BYTES_PER_VALUE for key in keys.columns)
+    distinct = materialize(keys.distinct().observe(seen, F.zeroifnull(F.sum(size)).alias("size")))
+    limit = keys.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return F.broadcast(distinct) if seen.get["size"] <= limit else distinct
+
+
+def _settled(transaction: Transaction, folders: list[str]) -> list[str]:
+    """The oldest folders of a part, as long as each is larger than all later ones together."""
+    sizes = [files.size_of(transaction.spark, f"{transaction.root}/{it}") for it in folders]
+    count = 0
+    while count < len(folders) - 2 and sizes[count] > sum(sizes[count + 1 :]):
+        count += 1
+    return folders[:count]

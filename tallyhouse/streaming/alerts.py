@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.summary.lines import price_entries, valid_purchases
+from tallyhouse.session import materialize
 from tallyhouse.sources.warehouse import Transaction, Warehouse
 from tallyhouse.streaming.feeds import start_feed
 
@@ -28,7 +29,7 @@ def raise_price_alerts(
     It is 'unlisted' if the fixed price list lacks the brand, 'no_price' if it has no readable price
     for it, and 'no_margin' if the line costs at least the brand's highest ``list_price``.
     """
-    highest = (
+    highest = materialize(
         price_entries(prices)
         .groupBy("brand_text")
         .agg(F.max("actualprice").alias("list_price"), F.count("*").alias("list_rows"))

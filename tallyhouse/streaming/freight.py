@@ -7,13 +7,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.money import as_money
+from tallyhouse.operators.sums import add_up
 from tallyhouse.plans.summary.lines import valid_invoices
-from tallyhouse.sources.upsert import DEFAULT_BUCKETS, accumulate, hash_buckets
+from tallyhouse.session import materialize
+from tallyhouse.sources.upsert import DEFAULT_BUCKETS, accumulate, hash_buckets, measured_keys
 from tallyhouse.sources.warehouse import Transaction, Warehouse
 from tallyhouse.streaming.feeds import start_feed
 
 FREIGHT_TABLE = "vendor_freight"
 
+_INVOICE = ["vendornumber", "invoicenumber"]
+_CURRENT_TOTALS = """
+SELECT vendornumber, sum(invoices) AS invoice_count, sum(rows - invoices) AS repeats_dropped,
+    cast(if(sum(priced) > 0, sum(freight), NULL) AS DECIMAL(18, 2)) AS freightcost
+FROM {{{changes}}}
+GROUP BY vendornumber
+"""
+
 
 def maintain_vendor_freight(
     warehouse: Warehouse,
@@ -28,8 +38,12 @@ def maintain_vendor_freight(
     the one with the lowest freight. That row may well be read last, which ``dropDuplicates`` could
     not make up for, so each batch's best row per invoice is kept in ``<table>_invoices``. A row
     without a number is always an invoice of its own.
+
+    A batch looks up only its own invoices there, and appends what it changes for each vendor to
+    ``<table>_changes``. The table itself is a view that adds those up.
     """
-    register, by_vendor = f"{table}_invoices", hash_buckets(buckets, "vendornumber")
+    register, changes = f"{table}_invoices", f"{table}_changes"
+    by_vendor = hash_buckets(buckets, "vendornumber")
     stream = valid_invoices(invoices).select(
         "vendornumber",
         F.nullif("invoicenumber", F.lit("")).alias("invoicenumber"),
@@ -39,9 +53,15 @@ def maintain_vendor_freight(
     )
 
     def merge(transaction: Transaction, rows: DataFrame) -> None:
-        touched = accumulate(transaction, register, rows, by_vendor, _one_per_invoice)
-        totals = _vendor_totals(_one_per_invoice(transaction.read(register, touched)))
-        transaction.replace_parts(table, totals, by_vendor, touched)
+        news = materialize(_one_per_invoice(rows))
+        known = news.limit(0)
+        if register in transaction:
+            numbers = measured_keys(news.select(*_INVOICE))
+            known = _one_per_invoice(transaction.read(register).join(numbers, _INVOICE, "semi"))
+        difference = _counted(_one_per_invoice(known.union(news)), 1).union(_counted(known, -1))
+        accumulate(transaction, changes, _per_vendor(difference), by_vendor, _per_vendor)
+        accumulate(transaction, register, news.dropna(subset=_INVOICE), by_vendor, _one_per_invoice)
+        transaction.define(table, _CURRENT_TOTALS.format(changes=changes))
 
     return start_feed(warehouse, table, stream, merge, every)
 
@@ -50,17 +70,23 @@ def _one_per_invoice(rows: DataFrame) -> DataFrame:
     """Keep the row that counts for each number, and pool a vendor's rows that have none."""
     first = F.min(F.struct(F.isnull("arrived"), "arrived", F.isnull("freight"), "freight"))
     freight = F.when(F.isnull("invoicenumber"), F.sum("freight")).otherwise(first["freight"])
-    return rows.groupBy("vendornumber", "invoicenumber").agg(
+    return rows.groupBy(*_INVOICE).agg(
         F.sum("rows").alias("rows"),
         first["arrived"].alias("arrived"),
         as_money(freight).alias("freight"),
     )
 
 
-def _vendor_totals(register: DataFrame) -> DataFrame:
-    invoices = F.when(F.isnull("invoicenumber"), F.col("rows")).otherwise(1)
-    return register.groupBy("vendornumber").agg(
-        F.sum(invoices).alias("invoice_count"),
-        F.sum(F.col("rows") - invoices).alias("repeats_dropped"),
-        as_money(F.sum("freight")).alias("freightcost"),
-    )
+def _counted(register: DataFrame, sign: int) -> DataFrame:
+    """What each row of a register adds to its vendor's totals, or with -1 takes back."""
+    figures = {
+        "invoices": F.when(F.isnull("invoicenumber"), F.col("rows")).otherwise(1),
+        "rows": F.col("rows"),
+        "priced": F.isnotnull("freight").cast("long"),
+        "freight": F.col("freight"),
+    }
+    return register.select("vendornumber", *[(it * sign).alias(n) for n, it in figures.items()])
+
+
+def _per_vendor(changes: DataFrame) -> DataFrame:
+    return add_up(changes, ["vendornumber"]).withColumn("freight", as_money(F.col("freight")))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.money import cents_sum, or_zero
 from tallyhouse.operators.sums import add_up
 from tallyhouse.plans.summary.lines import SALES_LINE, valid_sales
-from tallyhouse.sources.upsert import DEFAULT_BUCKETS, hash_buckets, upsert
+from tallyhouse.session import materialize
+from tallyhouse.sources.upsert import (
+    DEFAULT_BUCKETS,
+    accumulate,
+    hash_buckets,
+    measured_keys,
+    upsert,
+)
 from tallyhouse.sources.warehouse import Transaction, Warehouse
 from tallyhouse.streaming.feeds import start_feed
 
@@ -20,6 +25,13 @@ SPELLS_TABLE = "selling_spells"
 
 _WEEK = ["vendornumber", "week_start"]
 _BY_MONTH = "year(week_start) * 100 + month(week_start)"
+_SPELL = ["brand", "first_sale", "last_sale"]
+_CURRENT_SPELLS = """
+SELECT brand, first_sale, last_sale, sum(line_count) AS line_count, sum(units) AS units
+FROM {{{changes}}}
+GROUP BY ALL
+HAVING sum(line_count) > 0
+"""
 
 
 def maintain_weekly_sales(
@@ -58,18 +70,33 @@ def maintain_selling_spells(
 ) -> StreamingQuery:
     """Keep each brand's spells: runs of sale days that are at most ``max_gap_days`` apart.
 
-    A late line can extend a spell or join two. Only the spells are stored, not the days in them.
+    A late line can extend a spell or join two. Only the spells are stored, not the days in them. A
+    batch looks up the spells within reach of its own days. It appends what they grow into to
+    ``<table>_changes``, and the spells themselves with negative counts, which cancels them. The
+    table itself is a view of what is left.
     """
     sold = valid_sales(sales, "salesdate", "salesquantity").where(F.col("salesquantity") > 0)
     stream = sold.select("brand", "salesdate", "salesquantity")
-    joined = partial(join_spells, max_gap_days=max_gap_days)
+    changes = f"{table}_changes"
+    within_reach = F.expr(
+        f"brand = sold_brand AND datediff(earliest, last_sale) <= {max_gap_days:d}"
+        f" AND datediff(first_sale, latest) <= {max_gap_days:d}"
+    )
 
     def merge(transaction: Transaction, lines: DataFrame) -> None:
-        days = lines.groupBy("brand", F.col("salesdate").alias("first_sale")).agg(
-            F.count("*").alias("line_count"), F.sum("salesquantity").alias("units")
+        days = lines.groupBy("brand", *[F.col("salesdate").alias(end) for end in _SPELL[1:]])
+        days = materialize(
+            days.agg(F.count("*").alias("line_count"), F.sum("salesquantity").alias("units"))
         )
-        spells = days.withColumn("last_sale", F.col("first_sale"))
-        upsert(transaction, table, spells, hash_buckets(buckets, "brand"), joined)
+        near = days.limit(0)
+        if changes in transaction:
+            spans = days.groupBy("brand").agg(F.min("first_sale"), F.max("last_sale"))
+            spans = measured_keys(spans.toDF("sold_brand", "earliest", "latest"))
+            near = _uncancelled(transaction.read(changes).join(spans, within_reach, "semi"))
+        cancelled = near.withColumns({name: -F.col(name) for name in ("line_count", "units")})
+        news = join_spells(near.union(days), max_gap_days).union(cancelled)
+        accumulate(transaction, changes, news, hash_buckets(buckets, "brand"), _uncancelled)
+        transaction.define(table, _CURRENT_SPELLS.format(changes=changes))
 
     return start_feed(warehouse, table, stream, merge, every)
 
@@ -92,6 +119,10 @@ def join_spells(spells: DataFrame, max_gap_days: int) -> DataFrame:
     )
 
 
+def _uncancelled(changes: DataFrame) -> DataFrame:
+    return add_up(changes, _SPELL).where("line_count != 0")
+
+
 def _weekly_totals(lines: DataFrame, late: Column) -> DataFrame:
     def if_on_time(name: str) -> Column:
         return F.when(~late, F.col(name))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.plans.summary.build import SUMMARY_TABLE
-from tallyhouse.plans.summary.incremental import ledger_lines, merge_lines
+from tallyhouse.plans.summary.incremental import merge_lines
+from tallyhouse.plans.summary.ledger import ledger_lines
 from tallyhouse.sources.upsert import DEFAULT_BUCKETS
 from tallyhouse.sources.warehouse import Transaction, Warehouse
 from tallyhouse.streaming.feeds import start_feed

@@ -1,6 +1,8 @@
 import logging
 from datetime import date
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.plans.catalog import named_queries
@@ -13,7 +15,16 @@ from tallyhouse.plans.summary.build import (
     rebuild_summary,
     summarize,
 )
-from tallyhouse.sources.raw import INVOICES, PURCHASES, RAW_TABLES, SALES, MissingColumnError
+from tallyhouse.sources import upsert
+from tallyhouse.sources.raw import (
+    INVOICES,
+    PRICES,
+    PURCHASES,
+    RAW_TABLES,
+    SALES,
+    MissingColumnError,
+    read_raw,
+)
 from tallyhouse.sources.warehouse import Transaction
 from tests.helpers import assert_rows, raw_rows, settings, table_of
 from tests.hostile import write_tables
@@ -37,7 +48,7 @@ def test_rebuilding_replaces_the_table_and_logs_its_size(spark, warehouse, caplo
     caplog.set_level(logging.INFO, "tallyhouse")
     for _ in range(2):
         assert_rows(rebuild_summary(warehouse, "monthly", shop.raw_tables(spark)), shop.SUMMARY)
-    assert warehouse.table_names() == ["monthly"]
+    assert {name.partition("_")[0] for name in warehouse.table_names()} == {"monthly"}
     assert "Rebuilt monthly with 6 rows" in caplog.text
 
 
@@ -112,9 +123,51 @@ def test_a_stopped_merge_neither_loses_nor_doubles_its_delivery(warehouse, monke
     assert_rows(read_summary(warehouse), shop.SUMMARY)
 
 
-def test_a_rebuilt_summary_is_not_silently_taken_over_by_merges(spark, warehouse):
-    rebuild_summary(warehouse, raw=shop.raw_tables(spark))
-    with pytest.raises(ValueError, match="layout"):
+def test_rebuilds_and_deliveries_take_turns(spark, warehouse):
+    bought, sold, invoiced = map(shop.records, ["purchases", "sales", "vendor_invoice"])
+    loaded = [bought[:4], shop.records("purchase_prices"), sold[1:4], invoiced[:1]]
+    raw = [raw_rows(spark, table, rows) for table, rows in zip(RAW_TABLES, loaded)]
+    rebuild_summary(warehouse, raw=raw)
+    assert deliver(warehouse, 1, bought[4:], sold[:1])
+    assert_rows(read_summary(warehouse), rebuild_summary(warehouse, raw=raw))
+    assert not deliver(warehouse, 1, bought[4:], sold[:1])
+    assert deliver(warehouse, 2, sales=sold[4:], invoices=invoiced[1:])
+    assert_rows(warehouse.sql("SELECT * EXCEPT (last_delivery) FROM final_summary"), shop.SUMMARY)
+
+
+def test_a_small_delivery_writes_few_rows(spark, warehouse, data_root, tmp_path):
+    purchases, prices, sales, invoices = raw = read_raw(spark, f"{data_root}/sf0.1", *RAW_TABLES)
+    size = rebuild_summary(warehouse, raw=raw).count()
+    before, lines = set(tmp_path.rglob("*.parquet")), sales.head(50)
+    deliver(warehouse, 1, sales=lines)
+    written = set(tmp_path.rglob("*.parquet")) - before
+    assert 0 < sum(pq.read_metadata(file).num_rows for file in written) < size / 20
+    expected = summarize(purchases, prices, sales.union(raw_rows(spark, SALES, lines)), invoices)
+    assert_rows(read_summary(warehouse), expected)
+
+
+def test_a_new_price_list_changes_all_or_nothing_and_stays_in_force(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(upsert, "MAX_BATCHES_PER_PART", 1)
+    bought, sold, invoiced = map(shop.records, ["purchases", "sales", "vendor_invoice"])
+    purchases, prices, sales, invoices = shop.raw_tables(spark)
+    newer = raw_rows(spark, PRICES, [("10", "9.50", "750"), ("30", "4.00", "330"), ("99", "1")])
+    rebuild_summary(warehouse, raw=[purchases, prices, sales, invoices])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Transaction, "define", lambda *_: 1 / 0)
+        incremental.reprice_summary(warehouse, newer)
+    assert not incremental.reprice_summary(warehouse, prices)
+    assert_rows(read_summary(warehouse), shop.SUMMARY)
+
+    assert [incremental.reprice_summary(warehouse, newer) for _ in range(2)] == [True, False]
+    assert_rows(read_summary(warehouse), summarize(purchases, newer, sales, invoices))
+    deliver(warehouse, 1, bought, sold, invoiced)
+    purchases, sales, invoices = (rows.union(rows) for rows in (purchases, sales, invoices))
+    assert_rows(read_summary(warehouse), summarize(purchases, newer, sales, invoices))
+
+
+def test_a_summary_without_totals_is_not_silently_taken_over_by_merges(spark, warehouse):
+    rebuild_summary(warehouse, raw=shop.raw_tables(spark), mergeable=False)
+    with pytest.raises(ValueError, match="rebuild it"):
         deliver(warehouse, 1, shop.records("purchases"))
     assert_rows(warehouse.read(SUMMARY_TABLE), shop.SUMMARY)
 
@@ -131,6 +184,17 @@ def test_reports_reuse_a_stored_summary_until_its_inputs_change(spark, tmp_path)
     assert len(list(tmp_path.iterdir())) == len(RAW_TABLES)
 
 
+def test_a_file_rewritten_at_the_same_size_in_a_partition_is_noticed(spark, tmp_path):
+    for table, rows in zip(RAW_TABLES[:3], shop.raw_tables(spark)):
+        pq.write_table(rows.toArrow(), table.parquet_path(str(tmp_path)))
+    (partition := tmp_path / "vendor_invoice.parquet" / "day=1").mkdir(parents=True)
+    for freight in (10, 99):
+        invoice = pa.table({"vendornumber": ["1"], "freight": [str(freight)]})
+        pq.write_table(invoice, partition / "rows.parquet")
+        summary = stored.stored_summary(spark, str(tmp_path))
+        assert summary.where("vendornumber = 1").first().freightcost == freight
+
+
 ROWS_WITHOUT_DATA = {
     "approx_sales_quantiles": 20,
     "bulk_pricing": 3,

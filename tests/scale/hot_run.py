@@ -51,19 +51,21 @@ class Record:
             waiting += [] if step["nodeName"].startswith("Reused") else step["children"]
 
 
-def run_on_hot_keys(folder: Path, names: list[str]) -> dict[str, Record]:
-    """Run queries and streaming jobs, and one that ignores hot keys. This needs a new process."""
-    events = folder / "events"
-    events.mkdir()
-    logged = {
+def logged_in(folder: Path) -> dict[str, str]:
+    """The settings of a session that keeps its event log and its shared files in a folder."""
+    return {
         "spark.eventLog.enabled": "true",
-        "spark.eventLog.dir": str(events),
+        "spark.eventLog.dir": str(folder),
         "spark.eventLog.compress": "false",
         "spark.eventLog.rolling.enabled": "false",
         "spark.sql.maxMetadataStringLength": "1000",
         CHECKPOINT_SETTING: str(folder / "shared"),
     }
-    spark = build_session("local[8]", _AS_IF_LARGE | logged)
+
+
+def run_on_hot_keys(folder: Path, names: list[str]) -> dict[str, Record]:
+    """Run queries and streaming jobs, and one that ignores hot keys. This needs a new process."""
+    spark = build_session("local[8]", _AS_IF_LARGE | logged_in(folder))
     data_dir = str(folder / "data")
     spark.sparkContext.setLogLevel("ERROR")
     for table, rows in zip(RAW_TABLES, _hot_rows()):
@@ -82,7 +84,7 @@ def run_on_hot_keys(folder: Path, names: list[str]) -> dict[str, Record]:
         else:
             queries[name](spark, data_dir).write.format("noop").mode("append").save()
     spark.stop()
-    return _read_log(next(events.glob("local-*")))
+    return read_log(folder)
 
 
 def _hot_rows() -> list[list[tuple]]:
@@ -100,9 +102,10 @@ def _hot_rows() -> list[list[tuple]]:
     return [purchases, prices, sales, invoices]
 
 
-def _read_log(path: Path) -> dict[str, Record]:
+def read_log(folder: Path) -> dict[str, Record]:
+    """What a stopped session ran under each value of its local property ``query``."""
     plans, tasks, jobs = {}, defaultdict(list), []
-    with path.open(encoding="utf-8") as lines:
+    with next(folder.glob("local-*")).open(encoding="utf-8") as lines:
         for event in map(json.loads, lines):
             if "sparkPlanInfo" in event:
                 plans[str(event["executionId"])] = event["sparkPlanInfo"]
