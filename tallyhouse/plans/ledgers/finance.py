@@ -19,6 +19,7 @@ from tallyhouse.operators.ordering import running_totals
 from tallyhouse.operators.sums import add_up
 from tallyhouse.plans.summary.lines import valid_invoices, valid_purchases, valid_sales
 from tallyhouse.plans.summary.totals import PRODUCT, freight_totals
+from tallyhouse.session import materialize
 
 # A vendor's products are spread over this many slices, so that no task gets all of a large one's.
 _PRODUCT_SLICES = 1024
@@ -45,11 +46,17 @@ def net_profit(purchases: DataFrame, sales: DataFrame, invoices: DataFrame) -> D
 def product_net_profit(purchases: DataFrame, sales: DataFrame, invoices: DataFrame) -> DataFrame:
     """``net_profit`` for every product that was bought or sold, with its ``allocate_freight``.
 
-    A vendor's products add up to the vendor's figures, unless none has a spend to carry freight.
+    A vendor's rows always add up to the vendor's figures: if no product has a spend to carry its
+    freight, that stands in a row with a null brand.
     """
-    lines = _postings(valid_purchases(purchases), valid_sales(sales)).drop("day")
-    products = _with_freight(add_up(lines, PRODUCT).fillna(0), invoices)
-    return _with_net_profit(products.select(*PRODUCT, *[from_cents(n).alias(n) for n in _AMOUNTS]))
+    lines = _postings(valid_purchases(purchases), valid_sales(sales), valid_invoices(invoices))
+    sums = materialize(add_up(lines.drop("day"), PRODUCT).fillna(0, _AMOUNTS))
+    products = sums.where(F.isnotnull("brand")).drop("freight")
+    vendors = sums.where(F.isnull("brand") & (F.col("freight") != 0))
+    freight = vendors.select("vendornumber", from_cents("freight").alias("freightcost"))
+    carriers = products.where(F.col("spend") > 0).select("vendornumber").distinct()
+    rows = stack([_with_freight(products, freight), vendors.join(carriers, "vendornumber", "anti")])
+    return _with_net_profit(rows.select(*PRODUCT, *[from_cents(n).alias(n) for n in _AMOUNTS]))
 
 
 def monthly_trend(purchases: DataFrame, sales: DataFrame, invoices: DataFrame) -> DataFrame:
@@ -80,7 +87,7 @@ def allocate_freight(purchases: DataFrame, invoices: DataFrame) -> DataFrame:
     Each amount is less than a cent from exact, and a vendor's amounts add up to its freight.
     """
     spends = valid_purchases(purchases).groupBy(*PRODUCT).agg(F.sum("dollars_cents").alias("spend"))
-    return _with_freight(spends.where(F.col("spend") > 0), invoices).select(
+    return _with_freight(spends.where(F.col("spend") > 0), freight_totals(invoices)).select(
         *PRODUCT,
         from_cents("spend").alias("spend"),
         as_money(or_zero("freightcost")).alias("vendor_freight"),
@@ -88,7 +95,7 @@ def allocate_freight(purchases: DataFrame, invoices: DataFrame) -> DataFrame:
     )
 
 
-def _with_freight(products: DataFrame, invoices: DataFrame) -> DataFrame:
+def _with_freight(products: DataFrame, freight: DataFrame) -> DataFrame:
     """Add the vendor's ``freightcost``, and each product's part of it in cents as ``freight``.
 
     What is cut to whole cents is the running share, and a product gets the step that it adds.
@@ -102,7 +109,7 @@ def _with_freight(products: DataFrame, invoices: DataFrame) -> DataFrame:
         return F.call_function("div", scaled, F.nullifzero("spent_total").cast(UNITS))
 
     step = cents_up_to(F.col("spent")) - cents_up_to(F.col("spent") - weight)
-    shipped = lookup(running, freight_totals(invoices), "vendornumber")
+    shipped = lookup(running, freight, "vendornumber")
     return shipped.withColumn("freight", or_zero(step))
 
 

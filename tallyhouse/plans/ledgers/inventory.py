@@ -1,17 +1,17 @@
-"""Stock by product: how it builds up, how old it is, and which products matter most."""
+"""Stock by product: how it builds up, what it is worth, how old it is, and what matters most."""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import from_cents
+from tallyhouse.functions.money import UNITS, from_cents, or_zero
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import pareto_curve, running_totals, starts_below
 from tallyhouse.operators.sums import add_up
-from tallyhouse.plans.summary.lines import valid_purchases, valid_sales
+from tallyhouse.plans.summary.lines import paid_orders, valid_purchases, valid_sales
 from tallyhouse.plans.summary.totals import PRODUCT, sales_totals
 
 
@@ -33,6 +33,50 @@ def running_balance(purchases: DataFrame, sales: DataFrame) -> DataFrame:
     return add_up(moves, ["brand", "stock_date"]).withColumn("balance", balance)
 
 
+def cost_of_goods_sold(purchases: DataFrame, sales: DataFrame) -> DataFrame:
+    """Close each brand's stock account at moving average cost, for every month with movement.
+
+    A month's receipts join the stock before its sales are costed. Units sold beyond the stock wait
+    as ``uncosted_units`` for the next receipt, and surplus returns are set off against later sales.
+    Each month builds on the rounded one before, so a brand's monthly sums are folded in order.
+    """
+    nothing = F.lit(0), F.lit(0)
+    received = paid_orders(purchases).select("brand", "receivingdate", "quantity", "dollars_cents")
+    sold = valid_sales(sales, "salesdate", "salesquantity").select(
+        "brand", "salesdate", *nothing, "salesquantity", or_zero("salesdollars_cents")
+    )
+    figures = ["month_start", "units_received", "spend", "units_sold", "revenue"]
+    moves = received.select("*", *nothing).union(sold).toDF("brand", *figures).dropna()
+    monthly = moves.withColumn("month_start", F.trunc("month_start", "month"))
+    months = F.sort_array(F.collect_list(F.struct(*figures))).alias("months")
+    opening = _account(*[F.lit(0).cast("long")] * 4)
+    accounts = F.aggregate(
+        "months",
+        F.array(opening),
+        lambda closed, month: F.array_append(closed, _close(F.element_at(closed, -1), month)),
+    )
+    return (
+        add_up(monthly, ["brand", "month_start"])
+        .groupBy("brand")
+        .agg(months)
+        .withColumn("accounts", F.slice(accounts, 2, F.size("months")))
+        .select("brand", F.inline(F.arrays_zip("months", "accounts")))
+        .select(
+            "brand",
+            "months.month_start",
+            "months.units_received",
+            from_cents("months.spend").alias("spend"),
+            "months.units_sold",
+            from_cents("months.revenue").alias("revenue"),
+            from_cents("accounts.cost").alias("cost_of_sales"),
+            from_cents(F.col("months.revenue") - F.col("accounts.cost")).alias("gross_profit"),
+            F.col("accounts.units").alias("closing_units"),
+            from_cents("accounts.worth").alias("closing_value"),
+            F.col("accounts.uncosted").alias("uncosted_units"),
+        )
+    )
+
+
 def stock_ageing(purchases: DataFrame, sales: DataFrame, as_of: date) -> DataFrame:
     """The lots still in stock if each product's sales use up its oldest receipts first.
 
@@ -79,3 +123,18 @@ def abc_classes(sales: DataFrame, a_percent: int = 80, b_percent: int = 95) -> D
         from_cents("cumulative").alias("cumulative_revenue"),
         grade.alias("abc_class"),
     )
+
+
+def _account(cost: Column, units: Column, worth: Column, uncosted: Column) -> Column:
+    figures = {"cost": cost, "units": units, "worth": worth, "uncosted": uncosted}
+    return F.struct(*[figure.alias(name) for name, figure in figures.items()])
+
+
+def _close(before: Column, month: Column) -> Column:
+    """The account after a month. Its cost is a share of the stock's worth, to the nearest cent."""
+    available, worth = before.units + month.units_received, before.worth + month.spend
+    due = before.uncosted + month.units_sold
+    issued = F.least(F.greatest(due, F.lit(0)), available)
+    halves = F.call_function("div", (2 * worth).cast(UNITS) * issued, F.nullifzero(available))
+    cost = or_zero(F.shiftright(halves + 1, 1))
+    return _account(cost, available - issued, worth - cost, due - issued)

@@ -6,8 +6,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.ledgers import finance, inventory, sourcing
-from tallyhouse.sources.raw import INVOICES, PURCHASES, SALES, read_raw
+from tallyhouse.plans.ledgers import finance, inventory, promotions, sourcing
+from tallyhouse.sources.raw import INVOICES, PRICES, PURCHASES, SALES, read_raw
 
 
 def vendor_net_profit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +35,16 @@ def running_stock_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.running_balance(*read_raw(spark, data_dir, PURCHASES, SALES))
 
 
+def cost_of_goods_sold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's cost of sales, profit and closing stock per month, at moving average cost."""
+    return inventory.cost_of_goods_sold(*read_raw(spark, data_dir, PURCHASES, SALES))
+
+
+def promotion_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's days below its list price: what they cost, and how much more they sold."""
+    return promotions.promotion_lift(*read_raw(spark, data_dir, SALES, PRICES))
+
+
 def unsold_stock_ageing(
     spark: SparkSession, data_dir: str, as_of: date = date(2024, 12, 31)
 ) -> DataFrame:

@@ -107,7 +107,26 @@ def test_product_profits_count_each_line_once_and_carry_the_allocated_freight(sp
         profit = revenue - sum(costs)
         margin = revenue and (100 * profit / revenue).quantize(Decimal("0.01"), ROUND_HALF_UP)
         expected.append((vendor, brand, revenue, *costs, profit, margin))
-    assert_rows(ledgers.product_net_profit(spark, any_dir), expected)
+    assert_rows(ledgers.product_net_profit(spark, any_dir).dropna(subset=["brand"]), expected)
+
+
+def test_product_profits_add_up_to_each_vendors(spark, any_dir):
+    sums = [F.sum(name) for name in ("freight", "net_profit")]
+    found = ledgers.product_net_profit(spark, any_dir).groupBy("vendornumber").agg(*sums).collect()
+    vendors = duckdb_over(any_dir).execute(sql_definition("vendor_net_profit")).fetchall()
+    expected = [(vendor, freight, profit) for vendor, *_, freight, profit, _ in vendors]
+    assert_rows(*([row for row in rows if any(row[1:])] for rows in (found, expected)))
+
+
+def test_oversold_units_are_costed_by_the_next_receipt(spark):
+    receipts = [("2", "0.05", "2024-01-09"), ("4", "10", "2024-04-30"), ("-1", "3", "2024-04-01")]
+    sold = [("1", "2024-01-02"), ("3", "2024-02-01"), ("-5", "2024-05-01")]
+    found = inventory.cost_of_goods_sold(
+        raw_rows(spark, PURCHASES, [("1", None, "7", None, "1", *receipt) for receipt in receipts]),
+        raw_rows(spark, SALES, [("1", "7", units, *[None] * 4, day) for units, day in sold]),
+    )
+    accounts = found.select(F.month("month_start"), F.col("cost_of_sales") * 100, "uncosted_units")
+    assert_rows(accounts, [(1, 3, 0), (2, 2, 2), (4, 500, 0), (5, 0, -5)])
 
 
 def test_sales_use_up_the_oldest_and_then_the_cheapest_lot(spark):
