@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
 
-from tallyhouse.operators.series import SERIES, VALUE, Series, by_series
+from tallyhouse.operators.series import SERIES, VALUE, Series
 
 # Beyond 14 bandwidths a kernel has fallen below 1e-42 of its peak. Within them |d * u| stays under
 # 0.44, where 14 terms leave a relative error below 1e-15.
@@ -35,10 +35,7 @@ def density_curves(series: Series, points: int = 200) -> DataFrame:
     """
     if points < 2:
         raise ValueError(f"A curve needs at least two points, not {points}")
-    spread = series.aggregate(
-        size=F.count("*"), low=F.min(VALUE), high=F.max(VALUE), std=F.stddev_samp(VALUE)
-    )
-    curves = {n: row for n, row in by_series(spread).items() if row.low < row.high and row.std > 0}
+    curves = {n: row for n, row in series.spreads.items() if row.low < row.high and row.std > 0}
 
     def figure(of_row, data_type=DoubleType()) -> Column:
         return series.constant({n: of_row(row) for n, row in curves.items()}, data_type)

@@ -34,8 +34,8 @@ def histogram(series: Series, bins: int) -> DataFrame:
     """
     if bins < 1:
         raise ValueError(f"A histogram needs at least one bin, not {bins}")
-    ranges = by_series(series.aggregate(size=F.count("*"), low=F.min(VALUE), high=F.max(VALUE)))
-    return _count(series, {n: _Layout(r.size, r.low, r.high, bins) for n, r in ranges.items()})
+    layouts = {n: _Layout(row.size, row.low, row.high, bins) for n, row in series.spreads.items()}
+    return _count(series, layouts)
 
 
 def auto_histogram(series: Series) -> DataFrame:

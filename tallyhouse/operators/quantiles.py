@@ -57,22 +57,13 @@ class Quantile(NamedTuple):
 
 def quantiles(series: Series, levels: Levels) -> DataFrame:
     """Per series that has values: its ``size``, and per level a ``Quantile`` struct in steps."""
-    fractions = {name: Fraction(str(level)) for name, level in levels.items()}
-    if not all(0 <= level <= 1 for level in fractions.values()):
-        raise ValueError(f"Quantile levels must lie between 0 and 1: {dict(levels)}")
-    sketches = _sketch(series, list(fractions.values()))
-    sizes = {number: sketch.size for number, sketch in sketches.items()}
-    most_runs = max(sizes.values(), default=0) * len(levels) * 3 * BRACKET_REACH
-    runs = _rank(_count_runs(series, sketches, len(levels)), most_runs)
-    return runs.groupBy(SERIES).agg(
-        F.sum("size").alias("size"),
-        *[_quantile(series, sizes, level).alias(name) for name, level in fractions.items()],
-    )
+    return _with_sketches(series, levels)[0]
 
 
 def quartiles_of(series: Series) -> Quartiles:
-    """Fetch each series' quartiles, so that several operators can share them."""
-    return by_series(quantiles(series, QUARTILES))
+    """Fetch each series' quartiles and moments, so that several operators can share them."""
+    found, sketches = _with_sketches(series, QUARTILES)
+    return {n: Row(**sketches[n].asDict() | row.asDict()) for n, row in by_series(found).items()}
 
 
 def column_quantiles(table: DataFrame, column: str, levels: Levels) -> dict[str, Quantile]:
@@ -102,34 +93,45 @@ def quantile_classes(table: DataFrame, column: str, labels: Sequence[str]) -> Co
 
 def describe(series: Series, quartiles: Quartiles | None = None) -> DataFrame:
     """Count, mean, sample standard deviation, extremes and quartiles of every series."""
-    value = series.as_double(F.col(VALUE))
-    moments = series.aggregate(
-        row_count=F.count("*"),
-        mean=F.avg(value),
-        std=F.stddev_samp(value),
-        minimum=F.min(value),
-        maximum=F.max(value),
-    )
     quartiles = quartiles or quartiles_of(series)
 
-    def quartile(name: str) -> Column:
-        steps = {number: row[name].value for number, row in quartiles.items()}
-        return series.as_double(series.constant(steps, DoubleType())).alias(name)
+    def figure(name: str) -> Column:
+        steps = {n: r[name].value if name in QUARTILES else r[name] for n, r in quartiles.items()}
+        known = {number: value for number, value in steps.items() if value is not None}
+        return series.as_double(series.constant(known, DoubleType())).alias(name)
+
+    sizes = series.constant({number: row.size for number, row in quartiles.items()}, LongType())
+    figures = map(figure, ["mean", "std", "minimum", *QUARTILES, "maximum"])
+    described = series.numbers().select(SERIES, F.zeroifnull(sizes).alias("row_count"), *figures)
+    return series.labelled(described)
+
 
-    described = series.numbers().join(moments, SERIES, "left").fillna(0, ["row_count"])
-    return series.labelled(
-        described.select(
-            SERIES, "row_count", "mean", "std", "minimum", *map(quartile, QUARTILES), "maximum"
-        )
+def _with_sketches(series: Series, levels: Levels) -> tuple[DataFrame, dict[int, Row]]:
+    fractions = {name: Fraction(str(level)) for name, level in levels.items()}
+    if not all(0 <= level <= 1 for level in fractions.values()):
+        raise ValueError(f"Quantile levels must lie between 0 and 1: {dict(levels)}")
+    sketches = _sketch(series, list(fractions.values()))
+    sizes = {number: sketch.size for number, sketch in sketches.items()}
+    most_runs = max(sizes.values(), default=0) * len(levels) * 3 * BRACKET_REACH
+    runs = _rank(_count_runs(series, sketches, len(levels)), most_runs)
+    found = runs.groupBy(SERIES).agg(
+        F.sum("size").alias("size"),
+        *[_quantile(series, sizes, level).alias(name) for name, level in fractions.items()],
     )
+    return found, sketches
 
 
 def _sketch(series: Series, levels: list[Fraction]) -> dict[int, Row]:
-    """Per series, its size and the two ends of each level's bracket."""
+    """Per series, its size, moments, extremes and the two ends of each level's bracket."""
     ranks = [level + side * BRACKET_REACH for level in levels for side in (-1, 1)]
     rough = F.col(VALUE).cast("double")
     parts = series.rows.groupBy(SERIES, task_group()).agg(
-        F.count("*").alias("size"), F.kll_sketch_agg_double(rough, SKETCH_SIZE).alias("sketch")
+        F.kll_sketch_agg_double(rough, SKETCH_SIZE).alias("sketch"),
+        F.count("*").alias("size"),
+        F.avg(rough).alias("mean"),
+        F.var_pop(rough).alias("variance"),
+        F.min(rough).alias("minimum"),
+        F.max(rough).alias("maximum"),
     )
     merged = F.kll_merge_agg_double("sketch", SKETCH_SIZE)
     ends = [
@@ -138,8 +140,22 @@ def _sketch(series: Series, levels: list[Fraction]) -> dict[int, Row]:
         else F.lit(math.inf if rank > 0 else -math.inf)
         for rank in ranks
     ]
-    sizes = F.sum("size").alias("size")
-    return by_series(parts.groupBy(SERIES).agg(sizes, F.array(*ends).alias("ends")))
+    wholes = parts.groupBy(SERIES).agg(
+        F.array(*ends).alias("ends"),
+        F.collect_list(F.struct("size", "mean", "variance")).alias("parts"),
+        (F.sum(F.col("size") * F.col("mean")) / F.sum("size")).alias("mean"),
+        F.sum("size").alias("size"),
+        F.min("minimum").alias("minimum"),
+        F.max("maximum").alias("maximum"),
+    )
+    squares = F.aggregate(
+        "parts",
+        F.lit(0.0),
+        lambda total, part: total + part.size * (part.variance + (part.mean - F.col("mean")) ** 2),
+    )
+    spread = F.when(F.col("minimum") < F.col("maximum"), squares).otherwise(0)
+    std = F.sqrt(F.try_divide(spread, F.col("size") - 1))
+    return by_series(wholes.withColumn("std", std).drop("parts"))
 
 
 def _count_runs(series: Series, sketches: Mapping[int, Row], brackets: int) -> DataFrame:

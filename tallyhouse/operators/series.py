@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -90,6 +91,12 @@ class Series:
         """Whether the values are whole steps, which can be compared without error."""
         return self.value_type == LongType()
 
+    @cached_property
+    def spreads(self) -> dict[int, Row]:
+        """Each series' ``size``, ``low``, ``high`` and ``std``, measured once for all operators."""
+        ends = {"low": F.min(VALUE), "high": F.max(VALUE)}
+        return by_series(self.aggregate(size=F.count("*"), **ends, std=F.stddev_samp(VALUE)))
+
     def aggregate(self, **figures: Column) -> DataFrame:
         """One row of named aggregates for each series that has values."""
         return self.rows.groupBy(SERIES).agg(*[agg.alias(name) for name, agg in figures.items()])

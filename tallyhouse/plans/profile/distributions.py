@@ -20,15 +20,20 @@ CATEGORIES = ["vendorname", "description"]
 SMALLEST_HEIGHT = 1e-9
 
 
-def histograms(summary: DataFrame, bins: int = BINS) -> DataFrame:
-    """Equal-width bins of every numeric column, for the ``scope`` of all or the profitable rows."""
-    return histogram(_both_scopes(summary), bins).drop("density")
+def both_scopes(summary: DataFrame) -> Series:
+    """Every numeric column twice: for the ``scope`` of all rows, and of the profitable ones."""
+    return Series.of_scopes(summary, {"all": F.lit(True), "profitable": is_profitable()})
+
+
+def histograms(scopes: Series, bins: int = BINS) -> DataFrame:
+    """Equal-width bins of each column in ``both_scopes``."""
+    return histogram(scopes, bins).drop("density")
 
 
-def curves(summary: DataFrame, bins: int = BINS) -> DataFrame:
+def curves(scopes: Series, bins: int = BINS) -> DataFrame:
     """The smooth curve over each of the ``histograms``, with ``height`` in rows per bin."""
     height = F.col("density") * F.col("size") * F.col("span") / bins
-    return density_curves(_both_scopes(summary)).select(
+    return density_curves(scopes).select(
         "scope",
         "column_name",
         "grid_point",
@@ -59,7 +64,3 @@ def strongest_correlations(matrix: DataFrame, count: int = 10) -> DataFrame:
     pairs = matrix.where((a < b) & r.isNotNull() & ~a.isin(PRODUCT) & ~b.isin(PRODUCT))
     strongest = top(pairs, count, [F.round(F.abs(r), 9).desc(), a, b])
     return strongest.withColumn("r_label", fixed_label(r))
-
-
-def _both_scopes(summary: DataFrame) -> Series:
-    return Series.of_scopes(summary, {"all": F.lit(True), "profitable": is_profitable()})

@@ -19,12 +19,12 @@ def describe_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thirty bins of every numeric column, for all summary rows and for the profitable ones."""
-    return distributions.histograms(stored_summary(spark, data_dir))
+    return distributions.histograms(distributions.both_scopes(stored_summary(spark, data_dir)))
 
 
 def summary_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smooth curve to draw over each of the summary's histograms."""
-    return distributions.curves(stored_summary(spark, data_dir))
+    return distributions.curves(distributions.both_scopes(stored_summary(spark, data_dir)))
 
 
 def summary_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.labels import dollar_label
 from tallyhouse.functions.money import exact_mean, money_sum
 from tallyhouse.operators.ordering import top, with_place
-from tallyhouse.operators.quantiles import column_quantiles
+from tallyhouse.operators.quantiles import Quantile, column_quantiles
 from tallyhouse.session import run_concurrently
 
 # An opportunity sells less than the first quantile of all products, at a margin above the second.
@@ -44,18 +44,26 @@ def brand_performance(rows: DataFrame) -> DataFrame:
     return ranked.withColumn("sales_rank", F.col("place") - 1).drop("place")
 
 
-def flag_opportunities(
+def opportunity_cutoffs(
     brands: DataFrame, sales_level: float = LOW_SALES_LEVEL, margin_level: float = HIGH_MARGIN_LEVEL
-) -> DataFrame:
-    """Add ``is_opportunity`` and both cut-offs to a table of products that is cheap to scan again.
-
-    A product whose sales or margin equals a cut-off is no opportunity.
-    """
+) -> tuple[Quantile, Quantile]:
+    """The sales and margin cut-offs of a table of products that is cheap to scan again."""
     sales, margin = run_concurrently(
         brands.sparkSession,
         lambda wanted: column_quantiles(brands, wanted[0], {"cutoff": wanted[1]})["cutoff"],
         [(SALES, sales_level), ("profitmargin", margin_level)],
     )
+    return sales, margin
+
+
+def flag_opportunities(
+    brands: DataFrame, cutoffs: tuple[Quantile, Quantile] | None = None
+) -> DataFrame:
+    """Add ``is_opportunity`` and both ``opportunity_cutoffs``, by default the usual ones.
+
+    A product whose sales or margin equals a cut-off is no opportunity.
+    """
+    sales, margin = cutoffs or opportunity_cutoffs(brands)
     return brands.withColumns(
         {
             "is_opportunity": sales.is_above(F.col(SALES)) & margin.is_below(F.col("profitmargin")),

@@ -11,7 +11,7 @@ from tallyhouse.operators.boxplot import trim_outliers
 from tallyhouse.operators.density import density_curves
 from tallyhouse.operators.histograms import auto_histogram
 from tallyhouse.operators.inference import mean_intervals, welch_test
-from tallyhouse.operators.quantiles import column_quantiles, quantiles
+from tallyhouse.operators.quantiles import Quantile, column_quantiles, quantiles
 from tallyhouse.operators.series import VALUE, Series, by_series
 
 # The quantiles of revenue up to which a row is a low seller, and from which it is a top seller.
@@ -21,12 +21,17 @@ SMALLEST_DENSITY = 1e-15
 TOP, LOW = "top", "low"
 
 
-def sales_cohorts(
+def cohort_cutoffs(
     rows: DataFrame, low_level: float = LOW_LEVEL, top_level: float = TOP_LEVEL
-) -> DataFrame:
+) -> dict[str, Quantile]:
+    """The revenue at which each cohort ends."""
+    return column_quantiles(rows, "totalsalesdollars", {LOW: low_level, TOP: top_level})
+
+
+def sales_cohorts(rows: DataFrame, cutoffs: dict[str, Quantile] | None = None) -> DataFrame:
     """The summary rows of each ``cohort``. Ties on a threshold are in, and can be in both."""
     sales = F.col("totalsalesdollars")
-    cutoffs = column_quantiles(rows, "totalsalesdollars", {LOW: low_level, TOP: top_level})
+    cutoffs = cutoffs or cohort_cutoffs(rows)
     memberships = F.array(
         F.when(~cutoffs[TOP].is_above(sales), TOP), F.when(~cutoffs[LOW].is_below(sales), LOW)
     )

@@ -2,43 +2,44 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
+from operator import call
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.labels import dollar_label, fixed_label, grouped_label
-from tallyhouse.operators.joins import stack
-from tallyhouse.operators.quantiles import quantiles
-from tallyhouse.operators.series import Series
+from tallyhouse.operators.quantiles import Quantile
 from tallyhouse.plans.reports import brands, cohorts
 from tallyhouse.session import materialize, run_concurrently
 
+_LABELS = {
+    "brand_low_sales": grouped_label,
+    "brand_high_margin": fixed_label,
+    "cohort_low_sales": dollar_label,
+    "cohort_top_sales": dollar_label,
+}
 
-def report_cutoffs(rows: DataFrame, products: DataFrame | None = None) -> DataFrame:
-    """The four named cut-offs with their printed ``label``; null where there are no rows.
 
-    ``products`` are the rows' ``brand_totals``, if these have been computed already.
-    """
-    if products is None:
-        products = materialize(brands.brand_totals(rows).drop("description"))
-    cohort_levels = {"cohort_low_sales": cohorts.LOW_LEVEL, "cohort_top_sales": cohorts.TOP_LEVEL}
-    wanted = [
-        (products, brands.SALES, {"brand_low_sales": brands.LOW_SALES_LEVEL}, grouped_label),
-        (products, "profitmargin", {"brand_high_margin": brands.HIGH_MARGIN_LEVEL}, fixed_label),
-        (rows, brands.SALES, cohort_levels, dollar_label),
+def report_cutoffs(rows: DataFrame) -> DataFrame:
+    """The four named cut-offs with their printed ``label``; null where there are no rows."""
+    both = [
+        lambda: brands.opportunity_cutoffs(materialize(brands.brand_totals(rows))),
+        lambda: cohorts.cohort_cutoffs(rows),
     ]
-    return stack(run_concurrently(rows.sparkSession, lambda each: _cutoffs(*each), wanted))
+    return cutoff_table(rows.sparkSession, *run_concurrently(rows.sparkSession, call, both))
 
 
-def _cutoffs(
-    table: DataFrame, column: str, levels: Mapping[str, float], label: Callable[[Column], Column]
+def cutoff_table(
+    spark: SparkSession, of_brands: tuple[Quantile, Quantile], of_cohorts: Mapping[str, Quantile]
 ) -> DataFrame:
-    series = Series.of_columns(table, [column])
-    values = [F.max(series.as_original(F.col(name)["value"])).alias(name) for name in levels]
-    one_row = quantiles(series, levels).agg(*values)
-    # Twelve places shed the noise of a double, so that an exact tie is seen as one.
-    printed = label(F.col("cutoff").cast("decimal(30,12)"))
-    return one_row.unpivot([], list(levels), "cutoff_name", "cutoff").select(
-        "cutoff_name", F.col("cutoff").cast("double"), printed.alias("label")
-    )
+    """``report_cutoffs`` from cut-offs that have been found already."""
+
+    def row(name: str, cutoff: Quantile) -> Column:
+        # Twelve places shed the noise of a double, so that an exact tie is seen as one.
+        value = F.lit(cutoff.value)
+        figures = F.lit(name), value.cast("double"), _LABELS[name](value.cast("decimal(30,12)"))
+        return F.struct(*figures).cast("struct<cutoff_name: string, cutoff: double, label: string>")
+
+    found = [*of_brands, of_cohorts[cohorts.LOW], of_cohorts[cohorts.TOP]]
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*map(row, _LABELS, found))))

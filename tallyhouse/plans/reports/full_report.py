@@ -24,6 +24,9 @@ from tallyhouse.sources.warehouse import Snapshot, Warehouse
 HEADLINE_TABLE = "headline"
 EXPORT_FOLDER = "summary_csv"
 
+# How to make each table of a chapter. What several of them share has been computed up front.
+Chapter = dict[str, Callable[[], DataFrame]]
+
 
 def write_report(warehouse: Warehouse, output: str, table: str = build.SUMMARY_TABLE) -> DataFrame:
     """Analyse a stored summary, which must exist, and return the one row of headline figures.
@@ -32,7 +35,10 @@ def write_report(warehouse: Warehouse, output: str, table: str = build.SUMMARY_T
     describe the same summary. The unfiltered summary is exported to its folder ``summary_csv``.
     """
     spark, summary = warehouse.spark, build.read_summary(warehouse, table)
-    reports, builders = Warehouse(spark, output), _report_tables(summary)
+    reports, builders = Warehouse(spark, output), {}
+    chapters = [_product_tables, _chart_tables, _profile_tables, _size_tables, _vendor_tables]
+    for chapter in run_concurrently(spark, lambda plan: plan(summary), chapters):
+        builders |= chapter
     with reports.transaction() as transaction:
         counts = run_concurrently(
             spark, lambda name: transaction.replace(name, builders[name]()), builders
@@ -43,41 +49,65 @@ def write_report(warehouse: Warehouse, output: str, table: str = build.SUMMARY_T
     return reports.read(HEADLINE_TABLE)
 
 
-def _report_tables(summary: DataFrame) -> dict[str, Callable[[], DataFrame]]:
-    """How to make each table. What several of them share is computed once, up front."""
+def _profile_tables(summary: DataFrame) -> Chapter:
     rows, columns = build.profitable_rows(summary), Series.of_columns(summary)
-    shared = [
-        lambda: quartiles_of(columns),
-        lambda: brands.flag_opportunities(brands.brand_performance(rows)),
-        lambda: materialize(vendors.scorecard(rows)),
-        lambda: order_sizes.classify(rows),
-        lambda: cohorts.sales_cohorts(rows),
-    ]
-    quartiles, flagged, leaders, sized, members = run_concurrently(rows.sparkSession, call, shared)
-    products = flagged.drop("is_opportunity", "sales_cutoff", "margin_cutoff")
+    quartiles = quartiles_of(columns)
     return {
+        "correlation_matrix": lambda: correlation_matrix(rows),
         "describe_summary": lambda: describe(columns, quartiles),
-        "summary_histograms": lambda: distributions.histograms(summary),
-        "summary_density_curves": lambda: distributions.curves(summary),
         "summary_box_stats": lambda: distributions.box_stats(summary, quartiles),
         "summary_outliers": lambda: distributions.outliers(summary, quartiles),
-        "correlation_matrix": lambda: correlation_matrix(rows),
-        "report_cutoffs": lambda: cutoffs.report_cutoffs(rows, products),
+        "summary_preview": lambda: top(summary, 10, build.spend_order()),
+        "top_frequent_values": lambda: most_frequent(rows, distributions.CATEGORIES),
+    }
+
+
+def _chart_tables(summary: DataFrame) -> Chapter:
+    scopes = distributions.both_scopes(summary)
+    bars = distributions.histograms(scopes)
+    return {
+        "summary_histograms": lambda: bars,
+        "summary_density_curves": lambda: distributions.curves(scopes),
+    }
+
+
+def _product_tables(summary: DataFrame) -> Chapter:
+    rows = build.profitable_rows(summary)
+    products = brands.brand_performance(rows)
+    both = [lambda: brands.opportunity_cutoffs(products), lambda: cohorts.cohort_cutoffs(rows)]
+    of_brands, of_cohorts = run_concurrently(rows.sparkSession, call, both)
+    flagged = brands.flag_opportunities(products, of_brands)
+    members = materialize(cohorts.sales_cohorts(rows, of_cohorts).select("cohort", "profitmargin"))
+    return {
         "cohort_margin_histogram": lambda: cohorts.margin_histogram(members),
         "cohort_margin_density": lambda: cohorts.margin_density(members),
         "cohort_margin_intervals": lambda: cohorts.margin_intervals(members),
         "cohort_margin_test": lambda: cohorts.margin_test(members),
-        "bulk_pricing": lambda: order_sizes.bulk_pricing(sized),
-        "unit_price_box_stats": lambda: order_sizes.price_box_stats(sized),
-        "unit_price_outliers": lambda: order_sizes.price_outliers(sized),
-        "summary_preview": lambda: top(summary, 10, build.spend_order()),
-        "top_frequent_values": lambda: most_frequent(rows, distributions.CATEGORIES),
+        "report_cutoffs": lambda: cutoffs.cutoff_table(rows.sparkSession, of_brands, of_cohorts),
         "brand_performance": lambda: products,
         "opportunity_brands": lambda: brands.opportunities(flagged),
         "opportunity_map": lambda: brands.opportunity_map(flagged),
-        "top_vendors_by_sales": lambda: brands.top_sellers(leaders, "vendorname"),
         "top_brands_by_sales": lambda: brands.top_sellers(products, "description"),
-        "purchase_contribution": lambda: vendors.purchase_contribution(rows),
+    }
+
+
+def _size_tables(summary: DataFrame) -> Chapter:
+    sized = materialize(order_sizes.classify(build.profitable_rows(summary)))
+    quartiles = order_sizes.price_quartiles(sized)
+    return {
+        "bulk_pricing": lambda: order_sizes.bulk_pricing(sized),
+        "unit_price_box_stats": lambda: order_sizes.price_box_stats(sized, quartiles),
+        "unit_price_outliers": lambda: order_sizes.price_outliers(sized, quartiles),
+    }
+
+
+def _vendor_tables(summary: DataFrame) -> Chapter:
+    rows = build.profitable_rows(summary)
+    contribution = vendors.purchase_contribution(rows)
+    leaders = materialize(vendors.scorecard_of(contribution)).coalesce(1)
+    return {
+        "purchase_contribution": lambda: contribution,
+        "top_vendors_by_sales": lambda: brands.top_sellers(leaders, "vendorname"),
         "top_vendor_scorecard": lambda: leaders,
         "vendor_pareto": lambda: vendors.pareto(leaders),
         "vendor_concentration": lambda: vendors.concentration(leaders),
@@ -91,7 +121,8 @@ def _headline(summary: DataFrame, written: Snapshot, row_counts: dict[str, int])
     """The headline figures, taken from the written tables so that they cannot disagree."""
 
     def figure(table: str, aggregate: Column) -> Column:
-        return written.read(table).agg(aggregate).scalar()
+        """An aggregate over one of the tables that have at most ten rows."""
+        return written.read(table).coalesce(1).agg(aggregate).scalar()
 
     def first_place(name: str) -> Column:
         return F.min_by(name, "place")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import boxplot
-from tallyhouse.operators.quantiles import quantile_classes
+from tallyhouse.operators.quantiles import Quartiles, quantile_classes, quartiles_of
 from tallyhouse.operators.series import VALUE, Series
 
 SIZES = ["Small", "Medium", "Large"]
@@ -44,14 +44,19 @@ def bulk_pricing(classes: DataFrame) -> DataFrame:
     return sizes.join(means, "order_size", "left").fillna(0, ["row_count"])
 
 
-def price_box_stats(classes: DataFrame) -> DataFrame:
+def price_quartiles(classes: DataFrame) -> Quartiles:
+    """The quartiles of the unit cost within each size, for sharing between the box plots."""
+    return quartiles_of(_unit_prices(classes))
+
+
+def price_box_stats(classes: DataFrame, quartiles: Quartiles | None = None) -> DataFrame:
     """The box-plot figures of the unit cost within each size."""
-    return boxplot.box_stats(_unit_prices(classes), FENCE_TOLERANCE)
+    return boxplot.box_stats(_unit_prices(classes), FENCE_TOLERANCE, quartiles)
 
 
-def price_outliers(classes: DataFrame) -> DataFrame:
+def price_outliers(classes: DataFrame, quartiles: Quartiles | None = None) -> DataFrame:
     """The rows whose unit cost is extreme for their size, such as premium items in small lots."""
-    found = boxplot.outliers(_unit_prices(classes), FENCE_TOLERANCE)
+    found = boxplot.outliers(_unit_prices(classes), FENCE_TOLERANCE, quartiles)
     return found.select("order_size", *_ROW, F.col(VALUE).alias(UNIT_PRICE), "side")
 
 

@@ -24,14 +24,20 @@ def vendor_totals(rows: DataFrame) -> DataFrame:
 
 def purchase_contribution(rows: DataFrame) -> DataFrame:
     """Every vendor's totals and share of all spend, numbered from the largest spend down."""
-    return _with_share(with_place(vendor_totals(rows), [F.desc(SPEND), "vendorname"]), rows)
+    ranked = with_place(vendor_totals(rows), [F.desc(SPEND), "vendorname"])
+    return _with_share(ranked, ranked)
 
 
 def scorecard(rows: DataFrame, count: int = 10) -> DataFrame:
     """The vendors with the highest revenue: totals, share of all vendors' spend, and labels."""
-    best = top(vendor_totals(rows), count, [F.desc(SALES), "vendorname"])
+    return scorecard_of(_with_share(vendor_totals(rows), rows), count)
+
+
+def scorecard_of(contribution: DataFrame, count: int = 10) -> DataFrame:
+    """The ``scorecard`` from a ``purchase_contribution``, without grouping the rows again."""
+    figures = contribution.select("vendorname", SALES, SPEND, PROFIT, SHARE)
     labels = {"sales_label": SALES, "purchase_label": SPEND, "profit_label": PROFIT}
-    return _with_share(best.select("place", "vendorname", SALES, SPEND, PROFIT), rows).withColumns(
+    return top(figures, count, [F.desc(SALES), "vendorname"]).withColumns(
         {label: dollar_label(F.col(amount)) for label, amount in labels.items()}
     )
 
