@@ -6,10 +6,12 @@ the totals of the slices before it.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from decimal import Decimal
 from itertools import accumulate
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,9 +43,7 @@ def with_place(table: DataFrame, order: Order) -> DataFrame:
     sliced = materialize(
         ordered.withColumns({_SLICE: F.spark_partition_id(), "_row": row_in_partition()})
     )
-    sizes = dict(sliced.groupBy(_SLICE).count().collect())
-    starts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=1)
-    first_place = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")[F.col(_SLICE)]
+    first_place = _before_slice(dict(sliced.groupBy(_SLICE).count().collect())) + 1
     return sliced.select((first_place + F.col("_row")).alias("place"), "*").drop(_SLICE, "_row")
 
 
@@ -85,15 +85,46 @@ def running_totals(
 
 
 def pareto_curve(table: DataFrame, amount: str, tie_breaker: str) -> DataFrame:
-    """Rows with a positive amount, largest first: ``place``, ``cumulative`` and its total."""
-    return running_totals(
-        table.where(F.col(amount) > 0),
-        [F.desc(amount), tie_breaker],
-        {"place": F.lit(1), "cumulative": F.col(amount)},
-    ).drop("place_total")
+    """Rows with a positive amount, largest first: ``place``, ``cumulative`` and its total.
+
+    The amount is an integer or a decimal. The rows are shuffled once, and summed where they land.
+    """
+
+    @F.arrow_udf("long")
+    def sum_so_far(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        total = 0
+        for batch in batches:
+            yield (sums := pc.cumulative_sum_checked(batch, start=total))
+            total = sums[-1]
+
+    places = getattr(table.schema[amount].dataType, "scale", 0)
+    order = [F.desc(amount), tie_breaker]
+    ordered = table.where(F.col(amount) > 0).repartitionByRange(*order).sortWithinPartitions(*order)
+    steps = sum_so_far((F.col(amount) * 10**places).cast("long"))
+    local = {_SLICE: F.spark_partition_id(), "place": row_in_partition() + 1, "cumulative": steps}
+    sliced = materialize(ordered.withColumns(local))
+    ends = sliced.groupBy(_SLICE).agg(F.max("place"), F.max("cumulative")).collect()
+    sizes, sums = ({row[0]: row[column] for row in ends} for column in (1, 2))
+
+    def as_amount(whole_steps: Column) -> Column:
+        return whole_steps.cast("long") * (Decimal(10) ** -places if places else 1)
+
+    return sliced.withColumns(
+        {
+            "place": _before_slice(sizes) + F.col("place"),
+            "cumulative": as_amount(_before_slice(sums) + F.col("cumulative")),
+            "cumulative_total": as_amount(F.lit(sum(sums.values()))),
+        }
+    ).drop(_SLICE)
 
 
 def starts_below(amount: str, percent: int) -> Column:
     """On a Pareto curve: whether the rows before this one hold less than a share of the total."""
     line = F.col("cumulative_total") * (Decimal(percent) / 100)
     return F.col("cumulative") - F.col(amount) < line
+
+
+def _before_slice(totals: Mapping[int, int]) -> Column:
+    """The sum of the totals of all slices before a row's own."""
+    starts = accumulate((totals.get(n, 0) for n in range(max(totals, default=0))), initial=0)
+    return F.expr(f"array({', '.join(f'{start}L' for start in starts)})")[F.col(_SLICE)]
