@@ -1,7 +1,5 @@
 """Comparing names that are spelled in several ways."""
 
-from unicodedata import normalize
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,12 +8,14 @@ from pyspark.sql import functions as F
 def fold_name(name: Column) -> Column:
     """A name without its differences in Unicode form, case and white space.
 
-    Accents and punctuation still count. Spark has no Unicode normalisation, so that step runs in
-    Python: apply this to distinct names rather than to every line.
+    Accents and punctuation still count. Spark has no Unicode normalisation, so names beyond ASCII
+    are folded in Python: apply this to distinct names rather than to every line.
     """
 
     @F.pandas_udf("string")
     def composed_upper_case(names: pd.Series) -> pd.Series:
-        return names.map(lambda text: normalize("NFC", text).upper(), na_action="ignore")
+        return names.str.normalize("NFC").str.upper()
 
-    return F.trim(F.regexp_replace(composed_upper_case(name), r"[ \t\r\n]+", " "))
+    beyond_ascii = F.when(F.octet_length(name) > F.length(name), name)
+    upper = F.coalesce(composed_upper_case(beyond_ascii), F.upper(name))
+    return F.trim(F.regexp_replace(upper, r"[ \t\r\n]+", " "))
