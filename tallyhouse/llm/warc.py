@@ -111,7 +111,8 @@ def normalise_archives(
     spark, jobs = archives.sparkSession, archives.select("archive").distinct()
     if revisits is None:
         revisits = spark.createDataFrame([], "archive string, record_id string, refers_to string")
-    targets = F.map_from_entries(F.collect_list(F.struct("record_id", "refers_to")))
+    # Sorted, so that a retried task deals the very same rows to the very same tasks.
+    targets = F.map_from_entries(F.sort_array(F.collect_list(F.struct("record_id", "refers_to"))))
     dealt = jobs.join(revisits.groupBy("archive").agg(targets.alias("revisits")), "archive", "left")
     normalise = partial(_normalise, _make_folder(spark, folder), level)
     dealt = dealt.repartition(max(jobs.count(), 1))
