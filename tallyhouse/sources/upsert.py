@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, Observation
@@ -14,6 +14,7 @@ from tallyhouse.sources.warehouse import Transaction
 
 DEFAULT_BUCKETS = 8
 MAX_BATCHES_PER_PART = 8
+GATHERED_BYTES = 256 << 20
 
 _BYTES_PER_VALUE = 16
 
@@ -61,14 +62,20 @@ def accumulate(
     table = transaction.table(name)
     crowded = [part for part in touched if len(table.folders[part]) > MAX_BATCHES_PER_PART]
     if settled := {part: _settled(transaction, table.folders[part]) for part in crowded}:
-        recent = {part: table.folders[part][len(kept) :] for part, kept in settled.items()}
-        transaction.tables[name.lower()] = replace(table, folders=recent)
-        folded = combine(transaction.read(name))
-        transaction.tables[name.lower()] = replace(table, folders=table.folders | settled)
+        folded = combine(_take_out(transaction, name, settled))
         transaction.append_parts(name, folded.select(changes.columns), partitioning)
     return touched
 
 
+def append_batch(transaction: Transaction, name: str, rows: DataFrame) -> None:
+    """Append rows, gathering the latest batches into one while together they are still small."""
+    transaction.append(name, rows)
+    for part, folders in transaction.table(name).folders.items():
+        older = len(folders) - MAX_BATCHES_PER_PART - 1
+        if older >= 0 and sum(_sizes(transaction, folders[older:])) < GATHERED_BYTES:
+            transaction.append(name, _take_out(transaction, name, {part: older}))
+
+
 def measured_keys(keys: DataFrame) -> DataFrame:
     """Some changes' distinct keys, for picking the rows that they concern out of a stored table.
 
@@ -82,10 +89,22 @@ def measured_keys(keys: DataFrame) -> DataFrame:
     return F.broadcast(distinct) if seen.get["size"] <= limit else distinct
 
 
-def _settled(transaction: Transaction, folders: list[str]) -> list[str]:
-    """The oldest folders of a part, as long as each is larger than all later ones together."""
-    sizes = [files.size_of(transaction.spark, f"{transaction.root}/{it}") for it in folders]
-    count = 0
+def _sizes(transaction: Transaction, folders: list[str]) -> list[int]:
+    return [files.size_of(transaction.spark, f"{transaction.root}/{it}") for it in folders]
+
+
+def _settled(transaction: Transaction, folders: list[str]) -> int:
+    """How many of a part's oldest folders are each larger than all later ones together."""
+    sizes, count = _sizes(transaction, folders), 0
     while count < len(folders) - 2 and sizes[count] > sum(sizes[count + 1 :]):
         count += 1
-    return folders[:count]
+    return count
+
+
+def _take_out(transaction: Transaction, name: str, keep: Mapping[str, int]) -> DataFrame:
+    """Leave some parts only so many of their oldest folders, and return the rows of the others."""
+    table = transaction.table(name)
+    older = {part: table.folders[part][:count] for part, count in keep.items()}
+    newer = {part: table.folders[part][count:] for part, count in keep.items()}
+    transaction.tables[name.lower()] = replace(table, folders=table.folders | older)
+    return replace(transaction, tables={name.lower(): replace(table, folders=newer)}).read(name)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.summary.lines import price_entries, valid_purchases
 from tallyhouse.session import materialize
+from tallyhouse.sources.upsert import append_batch
 from tallyhouse.sources.warehouse import Transaction, Warehouse
 from tallyhouse.streaming.feeds import start_feed
 
@@ -43,7 +44,7 @@ def raise_price_alerts(
     def append(transaction: Transaction, lines: DataFrame) -> None:
         checked = lookup(lines, highest, "brand_text").withColumn("alert", alert)
         alerts = checked.dropna(subset=["alert"]).select(*_LINE, "list_price", "alert")
-        transaction.append(table, alerts)
+        append_batch(transaction, table, alerts)
 
     stream = valid_purchases(purchases).select(*_LINE, "brand_text")
     return start_feed(warehouse, table, stream, append, every)

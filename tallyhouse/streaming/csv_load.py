@@ -16,6 +16,7 @@ from tallyhouse.sources.csv_files import (
     records_of,
     text_columns,
 )
+from tallyhouse.sources.upsert import append_batch
 from tallyhouse.sources.warehouse import Transaction, Warehouse
 from tallyhouse.streaming.feeds import FILES_PER_BATCH, start_feed
 
@@ -48,7 +49,7 @@ def load_arriving_files(
         if sources := run_concurrently(spark, open_checked, [it.path for it in arrived.collect()]):
             seen, faulty = Observation(), F.when(F.col("malformed"), F.col("path"))
             records = records_of(sources).observe(seen, F.min(faulty).alias("faulty"))
-            transaction.append(table, records.select(*text_columns(columns)))
+            append_batch(transaction, table, records.select(*text_columns(columns)))
             if seen.get["faulty"]:
                 raise CsvFileError(seen.get["faulty"], "it has a malformed record")
 

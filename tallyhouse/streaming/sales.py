@@ -13,6 +13,7 @@ from tallyhouse.session import materialize
 from tallyhouse.sources.upsert import (
     DEFAULT_BUCKETS,
     accumulate,
+    append_batch,
     hash_buckets,
     measured_keys,
     upsert,
@@ -55,7 +56,7 @@ def maintain_weekly_sales(
         weeks = _weekly_totals(valid_sales(rows, "salesdate"), late)
         upsert(transaction, table, weeks, _BY_MONTH, lambda both: add_up(both, _WEEK))
         late_lines = valid_sales(rows).where(late).select(*SALES_LINE, "arrived")
-        transaction.append(f"{table}_late", late_lines)
+        append_batch(transaction, f"{table}_late", late_lines)
 
     return start_feed(warehouse, table, sales, merge, every)
 

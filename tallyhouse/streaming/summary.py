@@ -23,9 +23,10 @@ def maintain_summary(
     buckets: int = DEFAULT_BUCKETS,
     every: str | None = None,
 ) -> StreamingQuery:
-    """After each batch, the stored summary is that of all rows so far. ``prices`` is a fixed table.
+    """After each batch, the stored summary is that of all rows so far.
 
     The three streams are read as one, so that a batch moves all of them forward in a single commit.
+    ``prices`` is the list for a new summary; one that is stored keeps the list it has in force.
     """
 
     def merge(transaction: Transaction, lines: DataFrame) -> None:
