@@ -6,8 +6,8 @@ indexed by their number and by a class of line lengths, and each line probes tha
 few substrings that could be such a segment.
 
 Only hashes are shuffled to find equal lines and shared segments. Texts are fetched just for lines
-that share a segment, and a crowded segment is verified in tiles. No pairs are ever written, as a
-line needs only one earlier partner to go.
+that share a segment. A crowded segment is split further, and what cannot be split is verified in
+tiles. No pairs are ever written, as a line needs only one earlier partner to go.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import in_lots, rows_of
 from tallyhouse.llm.edit_distance import within_edits
+from tallyhouse.llm.line_buckets import PLACE, in_shared_buckets, split_crowded
 from tallyhouse.llm.tables import (
     DOCUMENT,
     Scratch,
@@ -35,12 +36,7 @@ from tallyhouse.llm.tables import (
     store,
     with_tiles,
 )
-from tallyhouse.operators.joins import lookup
 
-BLOCK_LINES = 512
-BLOCK_CHARS = 8 << 20
-
-_PLACE = [*DOCUMENT, "number"]
 _PLACE_SCHEMA = "doc long, version long, number long"
 _HAS_CONTENT = r"\S"
 _BIGRAM_BINS = 127
@@ -72,8 +68,9 @@ def deduplicate_lines(
     with Scratch(documents.sparkSession) as scratch:
         firsts = scratch.store(_first_occurrences(lines, max_edits, min_chars))
         sharing = scratch.store(_lines_sharing_a_segment(firsts))
-        similar = scratch.store(_verify(texts, sharing, max_edits))
-        place = F.struct(*_PLACE)
+        entries = split_crowded(_with_lines(sharing, texts), max_edits, scratch)
+        similar = scratch.store(_verify(entries, max_edits))
+        place = F.struct(*PLACE)
         recurring = firsts.where("copies > 1").select("high", "low", place.alias("first"))
         repeated = lines.join(recurring, ["high", "low"]).where(place != F.col("first"))
         removals = store(
@@ -119,7 +116,7 @@ def _first_occurrences(lines: DataFrame, max_edits: int, min_chars: int) -> Data
     shifted = keys(width, [place for place in places if place[1]])
     of_shorter_lines = F.when(narrower < width, keys(narrower, places)).otherwise(F.array())
     first = F.struct(
-        *_PLACE,
+        *PLACE,
         length,
         F.when(length >= min_chars, segments).alias("segments"),
         F.when(length >= min_chars, F.concat(shifted, of_shorter_lines)).alias("probes"),
@@ -153,35 +150,34 @@ def _substring_keys(max_edits: int, width: Column, places: list[tuple[int, int]]
 def _lines_sharing_a_segment(firsts: DataFrame) -> DataFrame:
     """Per document, its lines' ``entries`` in those buckets that hold a segment and more."""
     keys = F.posexplode(F.concat("segments", "probes")).alias("slot", "bucket")
-    entries = firsts.select(*_PLACE, "length", F.size("segments").alias("own"), keys).select(
-        *_PLACE, "length", "bucket", (F.col("slot") < F.col("own")).alias("is_segment")
+    entries = firsts.select(*PLACE, "length", F.size("segments").alias("own"), keys).select(
+        *PLACE, "length", "bucket", (F.col("slot") < F.col("own")).alias("is_segment")
     )
-    load = F.greatest(F.count("*") / BLOCK_LINES, F.sum("length") / BLOCK_CHARS)
-    shared = ((F.count("*") > 1) & F.max("is_segment")).alias("shared")
-    buckets = entries.groupBy("bucket").agg(F.ceil(load).alias("blocks"), shared).where("shared")
     entry = F.struct("number", "bucket", "is_segment", "blocks")
-    sharing = lookup(entries, buckets, "bucket", how="inner")
-    return sharing.groupBy(*DOCUMENT).agg(F.collect_list(entry).alias("entries"))
+    return in_shared_buckets(entries).groupBy(*DOCUMENT).agg(F.collect_list(entry).alias("entries"))
 
 
-def _verify(texts: DataFrame, sharing: DataFrame, max_edits: int) -> DataFrame:
-    """The places of the lines that resemble an earlier line in one of their buckets."""
+def _with_lines(sharing: DataFrame, texts: DataFrame) -> DataFrame:
+    """One row per entry, with the text of its ``line``."""
 
     def with_line(entry: Column) -> Column:
         return entry.withField("line", F.make_valid_utf8(F.col("lines")[entry.number]))
 
-    entries = (
+    return (
         texts.join(sharing, DOCUMENT)
         .select(*DOCUMENT, "entries", F.split("text", "\n").alias("lines"))
         .select(*DOCUMENT, F.inline(F.transform("entries", with_line)))
         .distinct()
-        .withColumn("block", F.pmod(F.xxhash64(*_PLACE), "blocks"))
     )
+
+
+def _verify(entries: DataFrame, max_edits: int) -> DataFrame:
+    """The places of the lines that resemble an earlier line in one of their buckets."""
     return (
         with_tiles(entries)
-        .select("bucket", "tile", *_PLACE, "is_segment", "line")
+        .select("bucket", "tile", *PLACE, "is_segment", "line")
         .repartition("bucket", "tile")
-        .sortWithinPartitions("bucket", "tile", *_PLACE)
+        .sortWithinPartitions("bucket", "tile", *PLACE)
         .mapInArrow(partial(_verify_tiles, max_edits), _PLACE_SCHEMA)
     )
 
@@ -190,7 +186,7 @@ def _verify_tiles(max_edits: int, batches: Iterator[pa.RecordBatch]) -> Iterator
     tiles = (list(tile) for _, tile in groupby(rows_of(batches), itemgetter(0, 1)))
     found = (place for tile in tiles for place in _later_lookalikes(tile, max_edits))
     for places in in_lots(found, len, 1 << 16):
-        yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*places)], _PLACE)
+        yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*places)], PLACE)
 
 
 def _later_lookalikes(tile: list[tuple], max_edits: int) -> Iterator[tuple]:

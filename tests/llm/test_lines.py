@@ -5,8 +5,9 @@ from collections import Counter
 from functools import cache
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallyhouse.llm import lines, queries
+from tallyhouse.llm import line_buckets, lines, queries
 from tallyhouse.llm.edit_distance import within_edits
 from tallyhouse.llm.lines import deduplicate_lines
 from tests.llm.samples import documents_of, edited, prose, results
@@ -54,7 +55,7 @@ def test_the_banded_distance_agrees_with_the_full_table():
 
 @pytest.mark.parametrize("max_edits, block_lines", [(0, 512), (1, 512), (2, 3), (3, 512), (4, 4)])
 def test_edits_around_the_borders_of_length_classes(spark, monkeypatch, max_edits, block_lines):
-    monkeypatch.setattr(lines, "BLOCK_LINES", block_lines)
+    monkeypatch.setattr(line_buckets, "BLOCK_LINES", block_lines)
     draw = random.Random(max_edits)
     lengths = [5, 6, 9, 12, 20, 16 * (max_edits + 1), 18 * (max_edits + 1)]
     originals = ["".join(draw.choices("abcé", k=length)) for length in lengths]
@@ -91,6 +92,24 @@ def test_a_template_that_most_lines_share(spark, many_partitions):
     assert results(kept, "doc_id") == {(0,): 1}
 
 
+@pytest.mark.parametrize("letters, size", [("0123456789abcdef", 24), ("abcdefghijklmnopqrst", 7)])
+def test_a_crowded_template_is_split_and_loses_no_pair(spark, monkeypatch, letters, size):
+    def verify(entries, max_edits, unwatched=lines._verify):
+        blocks.append(entries.agg(F.avg("blocks")).first()[0])
+        return unwatched(entries, max_edits)
+
+    monkeypatch.setattr(line_buckets, "BLOCK_LINES", 16)
+    monkeypatch.setattr(lines, "_verify", verify)
+    draw, blocks = random.Random(size), []
+    texts = [f"{prose(0, 14)} {''.join(draw.choices(letters, k=size))}." for _ in range(500)]
+    texts += [text[:-30] + edited(text[-30:], draw.randint(1, 4), draw) for text in texts[:200]]
+    texts += [edited(text, draw.randint(1, 4), draw) for text in texts[400:600]]
+    gone = {n for n, text in enumerate(texts) if any(within_edits(text, t, 3) for t in texts[:n])}
+    cleaned = deduplicate_lines(documents_of(spark, enumerate(texts)))
+    assert {row.doc_id for row in cleaned.collect() if not row.text} == gone
+    assert blocks[0] < len(texts) / 16 / 10
+
+
 def test_the_given_documents_keep_the_first_of_every_line(spark, data_dir, given_texts):
     rows = queries.line_dedup(spark, data_dir).collect()
     before = [line for _, text in given_texts for line in text.split("\n") if line.strip()]
