@@ -25,9 +25,13 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import in_lots, ranges, rows_of, runs, scramble, starts_of
 from tallyhouse.llm.parcels import PARCEL_SCHEMA, pack, post, receive, unpack
 from tallyhouse.llm.tables import Scratch
+from tallyhouse.operators.joins import stack
 
 SLAB_POSITIONS = 1 << 19
 
+# The first pairs are plain text, which hardly compresses. They are shuffled in so many turns, each
+# of which frees its disk space before the next.
+_FIRST_STEP_TURNS = 3
 _UNIQUE = -1
 _FIRST_RANK_BYTES = 7
 _SLAB_SCHEMA = "base long, layout binary, content binary"
@@ -55,32 +59,34 @@ def repeated_spans(stretches: DataFrame, window: int, scratch: Scratch) -> DataF
         .mapInArrow(partial(_lay_out, window), _SLAB_SCHEMA)
     )
     for length, longer in pairwise(prefix_lengths(window)):
-        reranked = scratch.store(_double(slabs, length, longer - length, groups))
-        scratch.drop(slabs)
-        slabs = reranked
+        slabs = _double(slabs, length, longer - length, groups, scratch)
     return slabs.mapInArrow(partial(_later_windows, window), _SPAN_SCHEMA)
 
 
-def _double(slabs: DataFrame, length: int, offset: int, groups: int) -> DataFrame:
+def _double(slabs: DataFrame, length: int, offset: int, groups: int, scratch: Scratch) -> DataFrame:
     """From ranks of ``length`` bytes to ranks of ``offset`` more: shuffle, sort, and shuffle back.
 
     Ranks travel as distances from their position, which stay the same all along a copied passage.
     """
     is_position = length > _FIRST_RANK_BYTES
+    turns = 1 if is_position else _FIRST_STEP_TURNS
 
-    def post_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def post_pairs(turn: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for base, layout, content in rows_of(batches):
             ranks = _ranks(base, layout, content, length)
             at = _ranked_pairs(ranks, offset)
+            at = at[(scramble(ranks[at]) >> 32) * turns >> 32 == turn]
             at = at[_first_of_equals(ranks[at], ranks[at + offset], at)[0] == at]
             left, right, origin = ranks[at], ranks[at + offset], (base + at) * is_position
             to = scramble(scramble(left) + right.view(np.uint64)) % np.uint64(groups)
-            yield post(to, base, at, left - origin, right - (left + offset) * is_position)
+            # Only what the right rank adds to the left one is sent.
+            news = right - left - offset if is_position else right >> 8 * (length - offset)
+            yield post(to, base, at, left - origin, news)
 
     def rerank(parcels: pa.Table) -> pa.Table:
-        base, at, left, right = receive(parcels)
+        base, at, left, news = receive(parcels)
         positions = base + at
-        first, recurs = _first_of_equals(left + positions * is_position, right, positions)
+        first, recurs = _first_of_equals(left + positions * is_position, news, positions)
         return pa.table(post(base[recurs], 0, at[recurs], (positions - first)[recurs]))
 
     def take_ranks(slab: pa.Table, replies: pa.Table) -> pa.Table:
@@ -96,13 +102,16 @@ def _double(slabs: DataFrame, length: int, offset: int, groups: int) -> DataFram
         distances[at] = distances[sent] + (at - sent)
         return pa.table({"base": [base], "layout": [layout], "content": [pack(distances)]})
 
-    replies = slabs.mapInArrow(post_pairs, PARCEL_SCHEMA).groupBy("to")
-    replies = replies.applyInArrow(rerank, PARCEL_SCHEMA).groupBy("to")
-    return slabs.groupBy("base").cogroup(replies).applyInArrow(take_ranks, _SLAB_SCHEMA)
+    posted = (slabs.mapInArrow(partial(post_pairs, turn), PARCEL_SCHEMA) for turn in range(turns))
+    replies = [scratch.store(it.groupBy("to").applyInArrow(rerank, PARCEL_SCHEMA)) for it in posted]
+    together = slabs.groupBy("base").cogroup(stack(replies).groupBy("to"))
+    reranked = scratch.store(together.applyInArrow(take_ranks, _SLAB_SCHEMA))
+    scratch.drop(slabs, *replies)
+    return reranked
 
 
 def _lay_out(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fill slabs with stretches. The ``layout`` gives their text, start, size and document start."""
+    """Fill slabs with stretches. The ``layout`` has their text, start, size and doc start."""
     pieces = (
         (doc, text_no, start + at, data[at : at + SLAB_POSITIONS + window - 1])
         for doc, text_no, start, data in rows_of(batches)
@@ -133,7 +142,7 @@ def _ranks(base: int, layout: bytes, content: bytes, length: int) -> np.ndarray:
 
 
 def _ranked_pairs(ranks: np.ndarray, offset: int) -> np.ndarray:
-    """The positions whose longer prefix can recur: no rank up to the offset further on is unique."""
+    """The positions whose longer prefix can recur: no rank within the offset is unique."""
     uniques = np.concatenate([[0], np.cumsum(ranks == _UNIQUE)])
     return np.flatnonzero(uniques[offset + 1 :] == uniques[: -offset - 1])
 
