@@ -1,22 +1,68 @@
 """Shuffling billions of small integer records as compressed arrays instead of as rows.
 
-A parcel is one row: the group that it goes ``to``, its ``sender``, and its ``records``. Columns are
-compressed a byte plane at a time, so that a record takes a few bytes where a row would take dozens.
+A parcel is one row: the group that it goes ``to``, and its ``records``. Columns are compressed a
+byte plane at a time, so that a record takes a few bytes where a row would take dozens.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import runs
+from tallyhouse.llm.arrays import runs, scramble
 
-PARCEL_SCHEMA = "to long, sender long, records binary"
+PARCEL_SCHEMA = "to long, records binary"
+FAN_OUT = 512
 
-_PARCEL = pa.schema({"to": pa.int64(), "sender": pa.int64(), "records": pa.binary()})
+_PARCEL = pa.schema({"to": pa.int64(), "records": pa.binary()})
+
+
+@dataclass(frozen=True)
+class Route:
+    """The way to about so many ``groups``.
+
+    With millions of groups, a sender would have a single record for each. So it makes at most
+    ``FAN_OUT`` parcels, one per region of the groups, and each further shuffle merges the parcels
+    of many senders and splits them by a finer region.
+    """
+
+    groups: int
+
+    def group_of(self, keys: np.ndarray) -> np.ndarray:
+        """Deal 64-bit keys evenly to the groups."""
+        return (scramble(keys) % np.uint64(self.groups)).view(np.int64)
+
+    def post(self, to: np.ndarray, *columns: np.ndarray, regions: int = 1) -> pa.RecordBatch:
+        """Parcels of some records. The first column travels as differences, so it should ascend."""
+        if (finer := regions * FAN_OUT) >= self.groups:
+            return _parcels(to, *columns)
+        return _parcels(Route(finer).group_of(to), *columns, to)
+
+    def deliver(self, parcels: DataFrame, regions: int = 1) -> DataFrame:
+        """Pass posted parcels on until each holds the records of a single group."""
+        if (finer := regions * FAN_OUT) >= self.groups:
+            return parcels
+
+        def relay(received: pa.Table) -> pa.Table:
+            *columns, to = receive(received)
+            return pa.table(self.post(to, *columns, regions=finer))
+
+        share = F.pmod(F.xxhash64("records"), self.groups // finer + 1)
+        return self.deliver(parcels.groupBy("to", share).applyInArrow(relay, PARCEL_SCHEMA), finer)
+
+
+def receive(parcels: pa.Table) -> np.ndarray:
+    """The columns of the records in some parcels, in an order that a retried task repeats."""
+    contents = [unpack(records) for records in sorted(parcels["records"].to_pylist())]
+    for content in contents:
+        np.cumsum(content[0], out=content[0])
+    return np.concatenate(contents, axis=1)
 
 
 def pack(*columns: np.ndarray) -> bytes:
@@ -37,10 +83,7 @@ def unpack(records: bytes) -> np.ndarray:
     return ((folded >> 1) ^ -(folded & 1)).view(np.int64)
 
 
-def post(
-    to: np.ndarray, sender: int, ascending: np.ndarray, *columns: np.ndarray
-) -> pa.RecordBatch:
-    """One parcel per destination of some records, whose first column is sent as differences."""
+def _parcels(to: np.ndarray, ascending: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
     narrow = to.astype(np.min_scalar_type(to.max(initial=0)))
     order = np.argsort(narrow, kind="stable")
     to, ascending = narrow[order].astype(np.int64), ascending[order]
@@ -48,16 +91,7 @@ def post(
     steps = np.diff(ascending, prepend=0)
     steps[starts] = ascending[starts]
     records = _compress([steps, *(column[order] for column in columns)], starts, sizes)
-    return pa.record_batch([to[starts], np.full(len(starts), sender), records], _PARCEL)
-
-
-def receive(parcels: pa.Table) -> list[np.ndarray]:
-    """The records of one or more parcels: each record's sender, and then the columns as posted."""
-    contents = [unpack(records) for records in parcels["records"].to_pylist()]
-    for content in contents:
-        np.cumsum(content[0], out=content[0])
-    senders = np.repeat(parcels["sender"].to_numpy(), [content.shape[1] for content in contents])
-    return [senders, *np.concatenate(contents, axis=1)]
+    return pa.record_batch([to[starts], records], _PARCEL)
 
 
 def _compress(

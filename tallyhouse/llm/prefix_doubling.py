@@ -23,15 +23,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import in_lots, ranges, rows_of, runs, scramble, starts_of
-from tallyhouse.llm.parcels import PARCEL_SCHEMA, pack, post, receive, unpack
+from tallyhouse.llm.parcels import PARCEL_SCHEMA, Route, pack, receive, unpack
 from tallyhouse.llm.tables import Scratch
 from tallyhouse.operators.joins import stack
 
-SLAB_POSITIONS = 1 << 19
+SLAB_POSITIONS = MAX_WINDOW = 1 << 19
 
 # The first pairs are plain text, which hardly compresses. They are shuffled in so many turns, each
 # of which frees its disk space before the next.
 _FIRST_STEP_TURNS = 3
+# A position is its task's number, then its slab's number in the task, then its place in the slab.
+_TASK_SHIFT, _SLAB_SHIFT = 40, 20
 _UNIQUE = -1
 _FIRST_RANK_BYTES = 7
 _SLAB_SCHEMA = "base long, layout binary, content binary"
@@ -51,7 +53,7 @@ def repeated_spans(stretches: DataFrame, window: int, scratch: Scratch) -> DataF
     """
     total = stretches.agg(F.sum(F.length("bytes"))).first()[0] or 0
     partitions = int(stretches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    groups = max(total // SLAB_POSITIONS, partitions)
+    route = Route(max(total // SLAB_POSITIONS, partitions))
     slabs = scratch.store(
         stretches.select("doc", "text_no", "start", "bytes")
         .repartitionByRange("doc")
@@ -59,11 +61,13 @@ def repeated_spans(stretches: DataFrame, window: int, scratch: Scratch) -> DataF
         .mapInArrow(partial(_lay_out, window), _SLAB_SCHEMA)
     )
     for length, longer in pairwise(prefix_lengths(window)):
-        slabs = _double(slabs, length, longer - length, groups, scratch)
+        slabs = _double(slabs, length, longer - length, route, scratch)
     return slabs.mapInArrow(partial(_later_windows, window), _SPAN_SCHEMA)
 
 
-def _double(slabs: DataFrame, length: int, offset: int, groups: int, scratch: Scratch) -> DataFrame:
+def _double(
+    slabs: DataFrame, length: int, offset: int, route: Route, scratch: Scratch
+) -> DataFrame:
     """From ranks of ``length`` bytes to ranks of ``offset`` more: shuffle, sort, and shuffle back.
 
     Ranks travel as distances from their position, which stay the same all along a copied passage.
@@ -78,16 +82,17 @@ def _double(slabs: DataFrame, length: int, offset: int, groups: int, scratch: Sc
             at = at[(scramble(ranks[at]) >> 32) * turns >> 32 == turn]
             at = at[_first_of_equals(ranks[at], ranks[at + offset], at)[0] == at]
             left, right, origin = ranks[at], ranks[at + offset], (base + at) * is_position
-            to = scramble(scramble(left) + right.view(np.uint64)) % np.uint64(groups)
+            to = route.group_of(scramble(left) + right.view(np.uint64))
             # Only what the right rank adds to the left one is sent.
             news = right - left - offset if is_position else right >> 8 * (length - offset)
-            yield post(to, base, at, left - origin, news)
+            yield route.post(to, base + at, left - origin, news)
 
     def rerank(parcels: pa.Table) -> pa.Table:
-        base, at, left, news = receive(parcels)
-        positions = base + at
+        positions, left, news = receive(parcels)
         first, recurs = _first_of_equals(left + positions * is_position, news, positions)
-        return pa.table(post(base[recurs], 0, at[recurs], (positions - first)[recurs]))
+        positions, first = positions[recurs], first[recurs]
+        bases = positions >> _SLAB_SHIFT << _SLAB_SHIFT
+        return pa.table(route.post(bases, positions, positions - first))
 
     def take_ranks(slab: pa.Table, replies: pa.Table) -> pa.Table:
         ((base, layout, content),) = rows_of(slab.to_batches())
@@ -97,13 +102,16 @@ def _double(slabs: DataFrame, length: int, offset: int, groups: int, scratch: Sc
         distances = np.full(len(ranks), _UNIQUE)
         distances[sent[recurs_here]] = 0
         if len(replies):
-            _, replied, distance = receive(replies)
-            distances[replied] = distance
+            replied, distance = receive(replies)
+            distances[replied - base] = distance
         distances[at] = distances[sent] + (at - sent)
         return pa.table({"base": [base], "layout": [layout], "content": [pack(distances)]})
 
-    posted = (slabs.mapInArrow(partial(post_pairs, turn), PARCEL_SCHEMA) for turn in range(turns))
-    replies = [scratch.store(it.groupBy("to").applyInArrow(rerank, PARCEL_SCHEMA)) for it in posted]
+    replies = []
+    for turn in range(turns):
+        posted = route.deliver(slabs.mapInArrow(partial(post_pairs, turn), PARCEL_SCHEMA))
+        answered = posted.groupBy("to").applyInArrow(rerank, PARCEL_SCHEMA)
+        replies.append(scratch.store(route.deliver(answered)))
     together = slabs.groupBy("base").cogroup(stack(replies).groupBy("to"))
     reranked = scratch.store(together.applyInArrow(take_ranks, _SLAB_SCHEMA))
     scratch.drop(slabs, *replies)
@@ -117,7 +125,7 @@ def _lay_out(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         for doc, text_no, start, data in rows_of(batches)
         for at in range(0, len(data) - window + 1, SLAB_POSITIONS)
     )
-    base, current_doc, doc_start = TaskContext.get().partitionId() << 40, None, 0
+    base, current_doc, doc_start = TaskContext.get().partitionId() << _TASK_SHIFT, None, 0
     for lot in in_lots(pieces, lambda piece: len(piece[3]), SLAB_POSITIONS):
         layout, position = [], base
         for doc, text_no, start, data in lot:
@@ -127,7 +135,7 @@ def _lay_out(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
             position += len(data)
         columns = [base], [pack(*np.array(layout).T)], [b"".join(piece[3] for piece in lot)]
         yield pa.record_batch(list(columns), ["base", "layout", "content"])
-        base = position
+        base += 1 << _SLAB_SHIFT
 
 
 def _ranks(base: int, layout: bytes, content: bytes, length: int) -> np.ndarray:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyhouse.llm.arrays import in_lots, rows_of, runs, scramble
-from tallyhouse.llm.parcels import PARCEL_SCHEMA, post, receive
+from tallyhouse.llm.parcels import PARCEL_SCHEMA, Route, receive
 
 TEXT_BYTES_PER_GROUP = 4 << 20
 
@@ -34,26 +34,22 @@ def suspect_stretches(texts: DataFrame, total_bytes: int, window: int) -> DataFr
     ``texts`` has the columns ``text_no`` and ``bytes``. A window must have at least 8 bytes.
     """
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    groups = max(total_bytes // TEXT_BYTES_PER_GROUP, partitions)
+    route = Route(max(total_bytes // TEXT_BYTES_PER_GROUP, partitions))
 
     def match_signatures(parcels: pa.Table) -> pa.Table:
-        _, text_no, signatures, starts, counts = receive(parcels)
+        text_no, signatures, starts, counts = receive(parcels)
         shared = np.flatnonzero(_in_several_texts(signatures, text_no) | (signatures == _SHARED))
         found = text_no[shared], starts[shared], counts[shared]
-        return pa.table(post(_deal(found[0], groups), 0, *found))
+        return pa.table(route.post(route.group_of(found[0]), *found))
 
     def merge_windows(parcels: pa.Table) -> pa.Table:
-        _, text_no, starts, counts = receive(parcels)
+        text_no, starts, counts = receive(parcels)
         return _merged_spans(text_no, starts, starts + counts + window - 1)
 
-    return (
-        texts.select("text_no", "bytes")
-        .mapInArrow(partial(_post_signatures, window, groups), PARCEL_SCHEMA)
-        .groupBy("to")
-        .applyInArrow(match_signatures, PARCEL_SCHEMA)
-        .groupBy("to")
-        .applyInArrow(merge_windows, _SPANS_SCHEMA)
-    )
+    post = partial(_post_signatures, window, route)
+    posted = route.deliver(texts.select("text_no", "bytes").mapInArrow(post, PARCEL_SCHEMA))
+    matched = route.deliver(posted.groupBy("to").applyInArrow(match_signatures, PARCEL_SCHEMA))
+    return matched.groupBy("to").applyInArrow(merge_windows, _SPANS_SCHEMA)
 
 
 def signature_runs(data: bytes, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -73,7 +69,7 @@ def signature_runs(data: bytes, window: int) -> tuple[np.ndarray, np.ndarray, np
 
 
 def _post_signatures(
-    window: int, groups: int, batches: Iterator[pa.RecordBatch]
+    window: int, route: Route, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     portions = (
         (text_no, offset, data[offset : offset + _PORTION_BYTES + window - 1])
@@ -96,11 +92,8 @@ def _post_signatures(
         keys = np.concatenate([hashes[asks].view(np.int64), text_no[settled]])
         signatures = (scramble(keys) >> 64 - _SIGNATURE_BITS).view(np.int64)
         signatures[len(rows) - len(settled) :] = _SHARED
-        yield post(_deal(keys, groups), 0, text_no[rows], signatures, starts[rows], counts[rows])
-
-
-def _deal(keys: np.ndarray, groups: int) -> np.ndarray:
-    return scramble(keys) % np.uint64(groups)
+        records = text_no[rows], signatures, starts[rows], counts[rows]
+        yield route.post(route.group_of(keys), *records)
 
 
 def _in_several_texts(signatures: np.ndarray, text_no: np.ndarray) -> np.ndarray:

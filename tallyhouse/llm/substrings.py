@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.prefix_doubling import repeated_spans
+from tallyhouse.llm.prefix_doubling import MAX_WINDOW, repeated_spans
 from tallyhouse.llm.stretches import suspect_stretches
 from tallyhouse.llm.tables import Scratch, attach, digest, document_key, let, store
 
@@ -29,8 +29,8 @@ def remove_repeated_substrings(
     Null text counts as empty. A repeat within one document, or between documents of the same id,
     stays. A document with a null id can lose passages, but takes none from others.
     """
-    if min_bytes < 8:
-        raise ValueError("min_bytes must be at least 8")
+    if not 8 <= min_bytes <= MAX_WINDOW:
+        raise ValueError(f"min_bytes must be between 8 and {MAX_WINDOW}")
     doc, data = document_key(key, text)[0], F.coalesce(text, F.lit("")).cast("binary")
     rows = documents.select(doc, *digest(text), data.alias("bytes"))
     rows = rows.where(F.length("bytes") >= min_bytes)

@@ -44,8 +44,9 @@ def test_the_given_documents(spark, data_dir, given_texts):
     assert_rows(queries.substring_dedup(spark, data_dir), wanted)
 
 
-@pytest.mark.parametrize("size", [8, 29, 50])
-def test_tangled_copies_over_many_slabs(spark, many_partitions, monkeypatch, size):
+@pytest.mark.parametrize("size, fan_out", [(8, 3), (29, 512), (50, 512)])
+def test_tangled_copies_over_many_slabs(spark, many_partitions, monkeypatch, size, fan_out):
+    monkeypatch.setattr(parcels, "FAN_OUT", fan_out)
     monkeypatch.setattr(prefix_doubling, "SLAB_POSITIONS", 400)
     monkeypatch.setattr(stretches, "TEXT_BYTES_PER_GROUP", 1000)
     draw = random.Random(size)
@@ -76,9 +77,9 @@ def test_prefixes_at_most_double_up_to_the_window():
 
 
 def test_parcels_deliver_any_integers():
-    to = np.array([300, 2, 300, 2])
+    to, route = np.array([300, 2, 300, 2]), parcels.Route(400)
     columns = [np.array([5, 1, 9, 0]), np.array([-(2**63), 0, 2**63 - 1, -1])]
-    sent = pa.table(parcels.post(to, 7, *columns))
+    sent = pa.table(route.post(to, *columns))
     assert sent["to"].to_pylist() == [2, 300]
-    assert np.array_equal(parcels.receive(sent[1:]), [[7, 7], *(c[to == 300] for c in columns)])
-    assert len(parcels.post(to[:0], 7, to[:0])) == 0
+    assert np.array_equal(parcels.receive(sent[1:]), [column[to == 300] for column in columns])
+    assert len(route.post(to[:0], to[:0])) == 0
