@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,19 +23,29 @@ class Split:
 Tree = Split | bool
 
 
-def fit_tree(features: Mapping[str, np.ndarray], labels: np.ndarray, max_depth: int) -> Tree:
-    """Grow a tree on rows held in memory. Ties go to the earlier feature, and in a leaf to True."""
-    best = None
-    if max_depth and 0 < labels.sum() < len(labels):
-        cuts = ((_best_cut(values, labels), name) for name, values in features.items())
-        best = min((cut for cut in cuts if cut[0]), key=lambda cut: cut[0][0], default=None)
-    if best is None:
+def fit_tree(
+    features: Mapping[str, np.ndarray],
+    labels: np.ndarray,
+    max_depth: int,
+    leading: Collection[str] = (),
+) -> Tree:
+    """Grow a tree on rows held in memory, splitting on the ``leading`` features while they vary.
+
+    Ties go to the earlier feature, and in a leaf to True.
+    """
+    is_mixed = max_depth and 0 < labels.sum() < len(labels)
+    varying = [name for name, values in features.items() if is_mixed and np.ptp(values)]
+    if not varying:
         return bool(2 * labels.sum() >= len(labels))
-    (_, threshold), name = best
-    low, high = (
-        fit_tree({n: values[side] for n, values in features.items()}, labels[side], max_depth - 1)
-        for side in (features[name] <= threshold, features[name] > threshold)
-    )
+    cuts = {name: _best_cut(features[name], labels) for name in varying}
+    name = min(varying, key=lambda name: (name not in leading, cuts[name][0]))
+    _, threshold = cuts[name]
+
+    def grow(side: np.ndarray) -> Tree:
+        subset = {feature: values[side] for feature, values in features.items()}
+        return fit_tree(subset, labels[side], max_depth - 1, leading)
+
+    low, high = grow(features[name] <= threshold), grow(features[name] > threshold)
     return low if low == high else Split(name, threshold, low, high)
 
 
@@ -47,11 +57,9 @@ def tree_column(tree: Tree, features: Mapping[str, Column]) -> Column:
     return F.when(features[tree.feature] <= tree.threshold, low).otherwise(high)
 
 
-def _best_cut(values: np.ndarray, labels: np.ndarray) -> tuple[float, float] | None:
+def _best_cut(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     """The least impurity that a threshold on one feature leaves, and that threshold."""
     distinct, group = np.unique(values, return_inverse=True)
-    if len(distinct) < 2:
-        return None
     rows, true = np.cumsum(np.bincount(group))[:-1], np.cumsum(np.bincount(group, labels))[:-1]
     other_rows, other_true = len(labels) - rows, labels.sum() - true
     impurity = true * (1 - true / rows) + other_true * (1 - other_true / other_rows)

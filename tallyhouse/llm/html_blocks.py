@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, replace
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import map_slices
 
 # HTML elements: those within a line of text, those without an end tag, those that the next of
-# their kind ends, those whose content is not shown as text, and those that frame a page's content.
+# their kind ends, those not shown as text, those that group blocks, and those that frame a page.
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr "
     "picture q rp rt ruby s samp small source span strike strong sub sup time tt u var wbr".split()
@@ -25,6 +26,7 @@ _UNSEEN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title "
     "video".split()
 )
+_GROUPING = frozenset("article body center div main section td".split())
 _FRAMING = frozenset("aside dialog footer menu nav".split())
 # Words in a class, id or role that mark the frame of a page, and those that mark its article.
 _FRAME_NAMES = frozenset(
@@ -33,12 +35,12 @@ _FRAME_NAMES = frozenset(
     "newsletter notice pagination popup promo related reply share sidebar social sponsor sponsored "
     "subscribe widget".split()
 )
-_ARTICLE_NAMES = frozenset("article articlebody entry main post story".split())
+_ARTICLE_NAMES = frozenset("article articlebody content entry main post story".split())
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 # Classes such as has-sidebar or tag-social describe a page, not the element that bears them.
 _PAGE_STATE = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
 
-BLOCK_FEATURES = ("words", "link_density", "is_heading", "in_frame", "in_article")
+BLOCK_FEATURES = ("words", "link_density", "is_heading", "in_frame", "in_article", "group_share")
 _BLOCKS = pa.list_(pa.struct({"text": pa.string()} | dict.fromkeys(BLOCK_FEATURES, pa.float64())))
 
 
@@ -48,6 +50,8 @@ def text_blocks(html: Column | str) -> Column:
     ``link_density`` is the share of a block's words that are in links. ``in_frame`` is 1 inside
     markup that calls itself a menu, advert, comment or the like. ``in_article`` is 1 inside the
     markup that most plainly marks the page's article, -1 outside it, and 0 if there is none.
+    ``group_share`` compares the unlinked words of a block and its siblings with the largest such
+    group on the page.
     """
     return map_slices(_split_pages, F.make_valid_utf8(html), _BLOCKS)
 
@@ -70,6 +74,41 @@ class _Element:
     in_frame: bool = False
     in_form: bool = False
     article_mark: int = 0
+    # The innermost grouping element and the one around that, each by its place in the source.
+    groups: tuple = (None, None)
+
+
+class _Block(NamedTuple):
+    text: str
+    words: int
+    linked_words: int
+    at: _Element
+
+    @property
+    def in_frame(self) -> bool:
+        return self.at.in_frame or self.at.in_form
+
+
+def _with_features(blocks: list[_Block]) -> list[tuple]:
+    """Each block's text and ``BLOCK_FEATURES``, of which some depend on the whole page."""
+    plainest = max((block.at.article_mark for block in blocks if not block.in_frame), default=0)
+    sizes, weights = Counter(block.at.groups[0] for block in blocks), Counter()
+    groups = [block.at.groups[sizes[block.at.groups[0]] == 1] for block in blocks]
+    for block, group in zip(blocks, groups):
+        weights[group] += 0 if block.in_frame else block.words - block.linked_words
+    largest = max([1, *weights.values()])
+    return [
+        (
+            block.text,
+            block.words,
+            block.linked_words / block.words,
+            int(block.at.tag in ("h1", "h2", "h3", "h4", "h5", "h6")),
+            int(block.in_frame),
+            plainest and (1 if block.at.article_mark >= plainest else -1),
+            weights[group] / largest,
+        )
+        for block, group in zip(blocks, groups)
+    ]
 
 
 class _Flattener(HTMLParser):
@@ -87,9 +126,7 @@ class _Flattener(HTMLParser):
         if not re.match("<[a-zA-Z/!?]", self.rawdata):
             self.close()
         self._end_block()
-        plainest = max((mark for *_, in_frame, mark in self._blocks if not in_frame), default=0)
-        inside, outside = (1, -1) if plainest else (0, 0)
-        return [(*block, inside if mark >= plainest else outside) for *block, mark in self._blocks]
+        return _with_features(self._blocks)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "a":
@@ -156,19 +193,18 @@ class _Flattener(HTMLParser):
             words = re.findall("[A-Z]?[a-z]+|[A-Z]+", _PAGE_STATE.sub("", given))
             names = {word.lower() for word in words}
         mark = 2 if tag == "article" else int(tag == "main" or not names.isdisjoint(_ARTICLE_NAMES))
-        belongs = outer.article_mark or names & _ARTICLE_NAMES - {"main"}
+        belongs = outer.article_mark or names & _ARTICLE_NAMES - {"content", "main"}
         is_site_header = "header" in names | {tag} and not belongs
         frames = tag in _FRAMING or is_site_header or not names.isdisjoint(_FRAME_NAMES)
         in_frame = tag != "main" and (outer.in_frame or frames)
         # Some sites wrap all of a page in a form, so an article inside one is no part of it.
         in_form = tag == "form" or outer.in_form and not mark
         mark = max(mark, outer.article_mark)
-        return _Element(tag, outer.unseen, in_frame, in_form, mark)
+        groups = (self.getpos(), outer.groups[0]) if tag in _GROUPING else outer.groups
+        return _Element(tag, outer.unseen, in_frame, in_form, mark, groups)
 
     def _end_block(self) -> None:
         if self._parts and (words := "".join(self._parts).split()):
-            at, density = self._open[-1], min(self._linked_words / len(words), 1)
-            is_heading = at.tag in ("h1", "h2", "h3", "h4", "h5", "h6")
-            marks = int(is_heading), int(at.in_frame or at.in_form), at.article_mark
-            self._blocks.append((" ".join(words), len(words), density, *marks))
+            linked = min(self._linked_words, len(words))
+            self._blocks.append(_Block(" ".join(words), len(words), linked, self._open[-1]))
         self._parts, self._linked_words, self._after_break = [], 0, False

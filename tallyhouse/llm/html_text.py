@@ -50,7 +50,8 @@ def train_block_classifier(
     sample = table.orderBy(*table.columns).limit(max_blocks).drop("draw").toArrow()
     columns = {name: sample[name].to_numpy() for name in sample.column_names}
     labels = columns.pop("label")
-    return fit_tree(columns, labels, max_depth)
+    # Pages with and without telling markup follow different rules, so those are learned apart.
+    return fit_tree(columns, labels, max_depth, leading=("in_frame", "in_article"))
 
 
 def extract_main_text(

@@ -24,6 +24,8 @@ LAYOUTS = [
     f"<div class=sidebar>{OTHER}</div><form><label>{OTHER}</label><button>Send</button></form>",
     f"<div id=sidebar-layout><article>{STORY}</article><div class=sidebar>{OTHER}</div></div>",
     f"<div class=main-header>{OTHER}</div><div id=post><header>{STORY[:14]}</header>{STORY[14:]}",
+    f"<div class=a><p>{OTHER}</div><div class=b>{STORY}</div><div class=c><p>Me too<p>No</div>",
+    f"<div id=content><ul>{MENU}</ul>{STORY}<ul>{MENU}</ul></div><div>{OTHER}</div>",
     f"<form><div role=navigation>{MENU}</div><div role=main>{STORY}</div><p>{OTHER}</form>",
     f"<div class=cookie-bar>{OTHER}</div><ul>{MENU}</ul><div>{STORY}</div><ul>{MENU}</ul><p>© Us",
     f"<table><tr><td>{MENU}<td>{STORY}<tr><td><a href=/>Imprint</a> | <a href=/>Terms</a></table>",
