@@ -35,8 +35,9 @@ def postings(documents: DataFrame, key: str = "doc_id", text: str = "text") -> D
 
     It is partitioned by document, so building it takes no shuffle and no term makes a hot list.
     """
-    words = F.posexplode(words_of(text)).alias("position", "term")
-    return documents.select(*document_key(key, text), words)
+    # Beside the generator, the key would be computed anew for every word.
+    keyed = documents.select(*document_key(key, text), F.col(text).alias("text"))
+    return keyed.select(*DOCUMENT, F.posexplode(words_of("text")).alias("position", "term"))
 
 
 def find_matches(
