@@ -8,6 +8,7 @@ against all words of the window.
 
 from __future__ import annotations
 
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,7 @@ RAREST_TERMS = 3
 BROADCAST_BYTES = 32 << 20
 
 _ROW_BYTES = 64
+_CELL_STARTS = 16
 
 
 def words_of(text: Column | str) -> Column:
@@ -144,19 +146,43 @@ def _rarest_terms(windows: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def _intersect(index: DataFrame, anchors: DataFrame, slop: int) -> DataFrame:
-    """The starts on which the offset-adjusted postings of all of a window's rarest terms agree."""
-    latest = F.col("position") - F.col("offset")
+    """The starts on which the offset-adjusted postings of all of a window's rarest terms agree.
+
+    With slop, a posting allows several neighbouring starts. They travel as the bits of one cell.
+    """
+    latest, cell = F.col("position") - F.col("offset"), F.col("cell")
+    earliest = F.greatest(latest - slop, F.lit(0))
+    cells = F.sequence(earliest - earliest % _CELL_STARTS, latest, F.lit(_CELL_STARTS))
+    low, high = F.greatest(earliest, cell), F.least(latest + 1, cell + _CELL_STARTS)
+    allowed = _bit(high - cell) - _bit(low - cell)
+
+    def allowed_by(rank: int) -> Column:
+        unused = F.when(F.col("lists") <= rank, -1).otherwise(0)
+        return F.bit_or(F.when(F.col("rank") == rank, allowed).otherwise(unused))
+
+    def is_agreed(start: Column) -> Column:
+        return F.getbit("agreed", start - cell) == 1
+
+    starts = F.explode(F.filter(F.sequence(cell, cell + _CELL_STARTS - 1), is_agreed))
     return (
         index.join(_broadcast_if_small(anchors), "term")
-        .withColumn("start", F.explode(F.array(*[latest - gaps for gaps in range(slop + 1)])))
-        .where(F.col("start") >= 0)
-        .groupBy(*DOCUMENT, "start", "window", "lists")
-        .agg(F.bit_or(F.expr("shiftleft(1, rank)")).alias("agreeing"))
-        .where(F.bit_count("agreeing") == F.col("lists"))
-        .select(*DOCUMENT, "start", "window")
+        .where(latest >= 0)
+        .withColumn("cell", F.explode(cells))
+        .groupBy(*DOCUMENT, "cell", "window")
+        .agg(reduce(_both, map(allowed_by, range(RAREST_TERMS))).alias("agreed"))
+        .where(F.col("agreed") != 0)
+        .select(*DOCUMENT, starts.alias("start"), "window")
     )
 
 
+def _bit(place: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1), place)
+
+
+def _both(bits: Column, others: Column) -> Column:
+    return bits.bitwiseAND(others)
+
+
 def _contexts(length: int) -> Column:
     def context(start: Column) -> Column:
         words = F.slice("all_words", start + 1, length)
