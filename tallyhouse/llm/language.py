@@ -27,7 +27,7 @@ _BLOCK_BYTES = 1024
 # Zstandard stores a block as it is unless that saves several bytes. This ending ensures it does.
 _FILLER = bytes(32)
 _LETTER = r"\p{L}"
-_VERDICT = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
+_DECISION = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
 
 
 @dataclass(frozen=True)
@@ -78,19 +78,19 @@ def train_language_model(
 def identify_language(
     documents: DataFrame, model: LanguageModel, text: str = "text", min_margin: float = 0.02
 ) -> DataFrame:
-    """Add ``lang_pred``, ``score`` and ``rejected``, judging each whole text without a shuffle.
+    """Add ``lang_pred``, ``score`` and ``rejected``, reading each whole text without a shuffle.
 
     The score is the margin, from 0 to 1: the share of bytes that the best dictionary saves against
     the next best, or against none if there is one language. A text is rejected if that is below
     ``min_margin``; it still names its best language, and a tie goes to the commoner one. Null text,
     text without a letter, and any text under a model without languages is ``und``, 0 and rejected.
     """
-    judge = _Judge(model, min_margin)
-    return with_fields(documents, map_slices(judge.verdicts, F.make_valid_utf8(text), _VERDICT))
+    decide = _Classifier(model, min_margin).decisions
+    return with_fields(documents, map_slices(decide, F.make_valid_utf8(text), _DECISION))
 
 
 @dataclass
-class _Judge:
+class _Classifier:
     model: LanguageModel
     min_margin: float
 
@@ -99,7 +99,7 @@ class _Judge:
         contents = list(self.model.dictionaries.values())
         return [_compressor(content) for content in contents + [b""] * (2 - len(contents))]
 
-    def verdicts(self, texts: pa.Array) -> pa.Array:
+    def decisions(self, texts: pa.Array) -> pa.Array:
         languages = np.array([*self.model.dictionaries] or [UNDETERMINED], object)
         readable = pc.match_substring_regex(texts, _LETTER).fill_null(False)
         readable = readable.to_numpy(zero_copy_only=False) & bool(self.model.dictionaries)
@@ -112,7 +112,7 @@ class _Judge:
         margin = np.where(readable, 1 - best / sizes.min(axis=0).clip(min=1), 0).clip(min=0)
         names = np.where(readable, languages[winner], UNDETERMINED)
         rejected = ~readable | (margin < self.min_margin)
-        return pa.StructArray.from_arrays([names, margin, rejected], fields=list(_VERDICT))
+        return pa.StructArray.from_arrays([names, margin, rejected], fields=list(_DECISION))
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:

@@ -22,8 +22,8 @@ def language_id(spark: SparkSession, data: str) -> DataFrame:
     """Each document's language, by dictionaries learned from the four fifths not held out."""
     documents, held_out = read_table(spark, data, "documents"), language.is_held_out()
     model = language.train_language_model(documents.where(~held_out))
-    judged = language.identify_language(documents, model)
-    return judged.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+    labelled = language.identify_language(documents, model)
+    return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
 
 
 def token_counts(spark: SparkSession, data: str) -> DataFrame:

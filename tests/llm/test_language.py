@@ -27,9 +27,9 @@ def model(spark):
     return train_language_model(documents_of(spark, TRAINING + odd))
 
 
-def verdicts(spark, model, texts):
-    judged = identify_language(documents_of(spark, enumerate(texts)), model)
-    return [row[1:] for row in sorted(results(judged, "doc_id", "lang_pred", "score", "rejected"))]
+def decisions(spark, model, texts):
+    named = identify_language(documents_of(spark, enumerate(texts)), model)
+    return [row[1:] for row in sorted(results(named, "doc_id", "lang_pred", "score", "rejected"))]
 
 
 def test_held_out_documents_are_recognised(spark, data_dir):
@@ -57,36 +57,36 @@ def test_the_sample_is_bounded_and_ignores_copies_and_order(spark):
 
 
 def test_texts_without_letters_are_undetermined(spark, model):
-    assert verdicts(spark, model, [None, "", " \n", "12 + 3!"]) == [("und", 0, True)] * 4
+    assert decisions(spark, model, [None, "", " \n", "12 + 3!"]) == [("und", 0, True)] * 4
 
 
 def test_a_tie_goes_to_the_commoner_language_and_is_rejected(spark, model):
-    assert verdicts(spark, model, ["q", "q"]) == [("xx", 0, True)] * 2
+    assert decisions(spark, model, ["q", "q"]) == [("xx", 0, True)] * 2
 
 
-def test_a_long_text_is_judged_as_a_whole_and_in_any_case(spark, model):
+def test_a_long_text_is_read_as_a_whole_and_in_any_case(spark, model):
     long = speech("xx", "start", 2_000) + speech("aa", "rest", 400_000)
-    found = verdicts(spark, model, [long, speech("xx", "loud", 40).upper()])
+    found = decisions(spark, model, [long, speech("xx", "loud", 40).upper()])
     assert [(name, rejected) for name, _, rejected in found] == [("aa", False), ("xx", False)]
 
 
 def test_a_single_language_is_held_against_no_dictionary(spark, model):
     single = LanguageModel({"aa": model.dictionaries["aa"]})
-    found = verdicts(spark, single, [TRAINING[0][1], "καλημέρα κόσμε"])
+    found = decisions(spark, single, [TRAINING[0][1], "καλημέρα κόσμε"])
     assert [(name, rejected) for name, _, rejected in found] == [("aa", False), ("aa", True)]
 
 
 def test_an_empty_table_teaches_nothing(spark, model):
     nothing = documents_of(spark, [])
-    assert verdicts(spark, train_language_model(nothing), ["abc"]) == [("und", 0, True)]
+    assert decisions(spark, train_language_model(nothing), ["abc"]) == [("und", 0, True)]
     assert identify_language(nothing, model).count() == 0
 
 
 def test_a_result_replaces_a_column_of_its_name_without_a_shuffle(spark, model):
     documents = spark.range(1).select(F.lit("abc cab").alias("text"), F.lit("old").alias("score"))
-    judged = identify_language(documents, model)
-    assert dict(judged.dtypes)["score"] == "double"
-    assert "Exchange" not in final_plan(judged)
+    labelled = identify_language(documents, model)
+    assert dict(labelled.dtypes)["score"] == "double"
+    assert "Exchange" not in final_plan(labelled)
 
 
 def test_too_many_languages_are_refused(spark, monkeypatch):
