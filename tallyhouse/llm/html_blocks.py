@@ -39,6 +39,8 @@ _ARTICLE_NAMES = frozenset("article articlebody content entry main post story".s
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 # Classes such as has-sidebar or tag-social describe a page, not the element that bears them.
 _PAGE_STATE = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
+# A numbered character with more digits than Python will convert.
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{600,};?")
 
 BLOCK_FEATURES = ("words", "link_density", "is_heading", "in_frame", "in_article", "group_share")
 _BLOCKS = pa.list_(pa.struct({"text": pa.string()} | dict.fromkeys(BLOCK_FEATURES, pa.float64())))
@@ -118,10 +120,10 @@ class _Flattener(HTMLParser):
         super().__init__()
         self._open, self._open_tags = [_Element()], Counter()
         self._blocks, self._parts, self._linked_words = [], [], 0
-        self._in_link = self._after_break = False
+        self._link_depth, self._after_break = 0, False
 
     def blocks_of(self, html: str) -> list[tuple]:
-        self.feed(html)
+        self.feed(_ENDLESS_NUMBER.sub("\N{REPLACEMENT CHARACTER}", html))
         # What remains unparsed from a "<" on is a tag or comment that the page never finished.
         if not re.match("<[a-zA-Z/!?]", self.rawdata):
             self.close()
@@ -130,7 +132,7 @@ class _Flattener(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "a":
-            self._in_link = any(name == "href" for name, _ in attrs)
+            self._link_depth = len(self._open) if "href" in dict(attrs) else 0
         elif tag == "br" and not self._after_break:
             self._parts.append(" ")
             self._after_break = True
@@ -150,7 +152,7 @@ class _Flattener(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
-            self._in_link = False
+            self._link_depth = 0
         elif self._open_tags[tag]:
             if not self._open[-1].unseen:
                 self._end_block()
@@ -161,7 +163,7 @@ class _Flattener(HTMLParser):
         if not self._open[-1].unseen:
             self._parts.append(data)
             self._after_break &= data.isspace()
-            self._linked_words += len(data.split()) if self._in_link else 0
+            self._linked_words += len(data.split()) if self._link_depth else 0
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Skip ``<![...]>`` as browsers do, where the base class raises on unknown keywords."""
@@ -184,6 +186,8 @@ class _Flattener(HTMLParser):
     def _close_innermost(self) -> str:
         tag = self._open.pop().tag
         self._open_tags[tag] -= 1
+        if len(self._open) < self._link_depth:
+            self._link_depth = 0
         return tag
 
     def _describe(self, tag: str, attributes: dict[str, str | None]) -> _Element:

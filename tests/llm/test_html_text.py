@@ -68,6 +68,7 @@ def test_odd_and_broken_pages(spark, classifier):
         ("<article>un<b>brok</b>en<br>on<br> <br>next</span></div>", "unbroken on\nnext"),
         ("<article>a<script>b='</p>'</script><!--<p>c--><![x]><style>d</style>e<p hidden>f", "ae"),
         ("<article><p>shown <span hidden>not </span>here<p>cut <a href='x", "shown here\ncut"),
+        (f"<nav><a href=x>open</nav><article>a<p>b&#{'9' * 5000};", "a\nb\ufffd"),
         ("<article>" + "<div>" * 50_000 + "deep" + "</p>" * 50_000, "deep"),
         ("<article><p>" + "<p>".join(long), "\n".join(long)),
     ]
