@@ -27,8 +27,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     The languages are learned from the documents' own labels, so without any label nothing stays.
     """
-    judged = language.identify_language(_shielded(docs), language.train_language_model(docs))
-    return _with_columns_of(docs, judged.where(~F.col("rejected")))
+    labelled = language.identify_language(_shielded(docs), language.train_language_model(docs))
+    return _with_columns_of(docs, labelled.where(~F.col("rejected")))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
