@@ -127,7 +127,7 @@ def _rebuild_with_totals(
     rows = summarize_ledger(names.read_ledger(transaction), transaction.read(names.prices))
     if names.changes in transaction:
         changes = transaction.table(names.changes)
-        transaction.tables[names.changes.lower()] = changes.without(changes.folders)
+        transaction.tables[names.changes] = changes.without(changes.folders)
     view = f"SELECT * EXCEPT ({ledger.LAST_DELIVERY}) FROM {{{names.rebuilt}}}"
     transaction.define(table, view, source)
     # A merge that ran meanwhile claims the same version, so that only one of the two is published.

@@ -23,6 +23,7 @@ class SummaryTables:
     """The names of the tables that stand behind a stored summary."""
 
     def __init__(self, summary: str) -> None:
+        summary = summary.lower()
         self.base = f"{summary}_base"  # The ledger of the raw tables, as of the last rebuild.
         self.delivered = f"{summary}_totals"  # The ledger of all deliveries and streamed batches.
         self.prices = f"{summary}_prices"  # The price list in force.
