@@ -34,6 +34,11 @@ class Route:
 
     groups: int
 
+    @classmethod
+    def of(cls, table: DataFrame, groups: int) -> Route:
+        """A route to at least so many groups, and to enough for all of a table's shuffle tasks."""
+        return cls(max(groups, int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+
     def group_of(self, keys: np.ndarray) -> np.ndarray:
         """Deal 64-bit keys evenly to the groups."""
         return (scramble(keys) % np.uint64(self.groups)).view(np.int64)

@@ -34,6 +34,7 @@ SLAB_POSITIONS = MAX_WINDOW = 1 << 19
 _FIRST_STEP_TURNS = 3
 # A position is its task's number, then its slab's number in the task, then its place in the slab.
 _TASK_SHIFT, _SLAB_SHIFT = 40, 20
+_NEIGHBOURS = 256
 _UNIQUE = -1
 _FIRST_RANK_BYTES = 7
 _SLAB_SCHEMA = "base long, layout binary, content binary"
@@ -52,8 +53,6 @@ def repeated_spans(stretches: DataFrame, window: int, scratch: Scratch) -> DataF
     reaches across two stretches. The result has ``text_no``, ``start`` and ``end``.
     """
     total = stretches.agg(F.sum(F.length("bytes"))).first()[0] or 0
-    partitions = int(stretches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    route = Route(max(total // SLAB_POSITIONS, partitions))
     slabs = scratch.store(
         stretches.select("doc", "text_no", "start", "bytes")
         .repartitionByRange("doc")
@@ -61,19 +60,21 @@ def repeated_spans(stretches: DataFrame, window: int, scratch: Scratch) -> DataF
         .mapInArrow(partial(_lay_out, window), _SLAB_SCHEMA)
     )
     for length, longer in pairwise(prefix_lengths(window)):
-        slabs = _double(slabs, length, longer - length, route, scratch)
+        slabs = _double(slabs, total // SLAB_POSITIONS, length, longer - length, scratch)
     return slabs.mapInArrow(partial(_later_windows, window), _SPAN_SCHEMA)
 
 
-def _double(
-    slabs: DataFrame, length: int, offset: int, route: Route, scratch: Scratch
-) -> DataFrame:
+def _double(slabs: DataFrame, count: int, length: int, offset: int, scratch: Scratch) -> DataFrame:
     """From ranks of ``length`` bytes to ranks of ``offset`` more: shuffle, sort, and shuffle back.
 
     Ranks travel as distances from their position, which stay the same all along a copied passage.
+    Its pairs go to the same group many at a time, and so compress to almost nothing.
     """
     is_position = length > _FIRST_RANK_BYTES
     turns = 1 if is_position else _FIRST_STEP_TURNS
+    # Even a passage that is in all slabs should not add more than a slab's worth to one group.
+    neighbours = min(_NEIGHBOURS, SLAB_POSITIONS // (count + 1) + 1)
+    outward, homeward = (Route.of(slabs, count // share) for share in (turns, 1))
 
     def post_pairs(turn: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for base, layout, content in rows_of(batches):
@@ -82,17 +83,18 @@ def _double(
             at = at[(scramble(ranks[at]) >> 32) * turns >> 32 == turn]
             at = at[_first_of_equals(ranks[at], ranks[at + offset], at)[0] == at]
             left, right, origin = ranks[at], ranks[at + offset], (base + at) * is_position
-            to = route.group_of(scramble(left) + right.view(np.uint64))
             # Only what the right rank adds to the left one is sent.
             news = right - left - offset if is_position else right >> 8 * (length - offset)
-            yield route.post(to, base + at, left - origin, news)
+            region = left // neighbours if is_position else left
+            to = outward.group_of(scramble(region) + news.view(np.uint64))
+            yield outward.post(to, base + at, left - origin, news)
 
     def rerank(parcels: pa.Table) -> pa.Table:
         positions, left, news = receive(parcels)
         first, recurs = _first_of_equals(left + positions * is_position, news, positions)
         positions, first = positions[recurs], first[recurs]
         bases = positions >> _SLAB_SHIFT << _SLAB_SHIFT
-        return pa.table(route.post(bases, positions, positions - first))
+        return pa.table(homeward.post(bases, positions, positions - first))
 
     def take_ranks(slab: pa.Table, replies: pa.Table) -> pa.Table:
         ((base, layout, content),) = rows_of(slab.to_batches())
@@ -109,9 +111,9 @@ def _double(
 
     replies = []
     for turn in range(turns):
-        posted = route.deliver(slabs.mapInArrow(partial(post_pairs, turn), PARCEL_SCHEMA))
+        posted = outward.deliver(slabs.mapInArrow(partial(post_pairs, turn), PARCEL_SCHEMA))
         answered = posted.groupBy("to").applyInArrow(rerank, PARCEL_SCHEMA)
-        replies.append(scratch.store(route.deliver(answered)))
+        replies.append(scratch.store(homeward.deliver(answered)))
     together = slabs.groupBy("base").cogroup(stack(replies).groupBy("to"))
     reranked = scratch.store(together.applyInArrow(take_ranks, _SLAB_SCHEMA))
     scratch.drop(slabs, *replies)

@@ -33,8 +33,7 @@ def suspect_stretches(texts: DataFrame, total_bytes: int, window: int) -> DataFr
 
     ``texts`` has the columns ``text_no`` and ``bytes``. A window must have at least 8 bytes.
     """
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    route = Route(max(total_bytes // TEXT_BYTES_PER_GROUP, partitions))
+    route = Route.of(texts, total_bytes // TEXT_BYTES_PER_GROUP)
 
     def match_signatures(parcels: pa.Table) -> pa.Table:
         text_no, signatures, starts, counts = receive(parcels)
