@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import runs, scramble
+from tallyhouse.llm.arrays import runs, scramble, starts_of
 
 PARCEL_SCHEMA = "to long, records binary"
 FAN_OUT = 512
@@ -41,7 +41,7 @@ class Route:
 
     def group_of(self, keys: np.ndarray) -> np.ndarray:
         """Deal 64-bit keys evenly to the groups."""
-        return (scramble(keys) % np.uint64(self.groups)).view(np.int64)
+        return ((scramble(keys) >> 32) * self.groups >> 32).view(np.int64)
 
     def post(self, to: np.ndarray, *columns: np.ndarray, regions: int = 1) -> pa.RecordBatch:
         """Parcels of some records. The first column travels as differences, so it should ascend."""
@@ -62,12 +62,12 @@ class Route:
         return self.deliver(parcels.groupBy("to", share).applyInArrow(relay, PARCEL_SCHEMA), finer)
 
 
-def receive(parcels: pa.Table) -> np.ndarray:
+def receive(parcels: pa.Table) -> list[np.ndarray]:
     """The columns of the records in some parcels, in an order that a retried task repeats."""
-    contents = [unpack(records) for records in sorted(parcels["records"].to_pylist())]
-    for content in contents:
-        np.cumsum(content[0], out=content[0])
-    return np.concatenate(contents, axis=1)
+    columns, sizes = _decompress(sorted(parcels["records"].to_pylist()))
+    sums = np.cumsum(columns[0])
+    columns[0] = sums - np.repeat((sums - columns[0])[starts_of(sizes)], sizes)
+    return columns
 
 
 def pack(*columns: np.ndarray) -> bytes:
@@ -75,17 +75,9 @@ def pack(*columns: np.ndarray) -> bytes:
     return _compress(columns, [0], [len(columns[0])])[0]
 
 
-def unpack(records: bytes) -> np.ndarray:
-    """The columns of a packed value, as the rows of an array."""
-    widths = records[1 : 1 + records[0]]
-    planes = np.frombuffer(zstandard.decompress(records[1 + len(widths) :]), np.uint8)
-    planes = iter(planes.reshape(sum(widths), count := len(planes) // sum(widths)))
-    spread = np.zeros((len(widths), count, 8), np.uint8)
-    for column, width in zip(spread, widths):
-        for byte in range(width):
-            column[:, byte] = next(planes)
-    folded = spread.view("<u8")[..., 0]
-    return ((folded >> 1) ^ -(folded & 1)).view(np.int64)
+def unpack(records: bytes) -> list[np.ndarray]:
+    """The columns of a packed value."""
+    return _decompress([records])[0]
 
 
 def _parcels(to: np.ndarray, ascending: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
@@ -110,6 +102,35 @@ def _compress(
         widths.append((int(folded.max(initial=1)).bit_length() + 7) // 8)
         planes += [folded.view(np.uint8)[byte::8] for byte in range(widths[-1])]
     matrix, header = np.stack(planes), bytes([len(widths), *widths])
-    compress = zstandard.ZstdCompressor(level=1).compress
-    slices = (matrix[:, start : start + size] for start, size in zip(starts, sizes))
-    return [header + compress(part.tobytes()) for part in slices]
+    # Short matches within a plane are chance, and cost more than they save.
+    settings = zstandard.ZstdCompressionParameters.from_level(1, min_match=7, hash_log=8)
+    compress = zstandard.ZstdCompressor(compression_params=settings).compress
+    slices = (matrix[:, start : start + size].copy() for start, size in zip(starts, sizes))
+    return [header + compress(part) for part in slices]
+
+
+def _decompress(values: Sequence[bytes]) -> tuple[list[np.ndarray], np.ndarray]:
+    """The columns of several compressed slices end to end, and the size of each slice."""
+    count, decompress = values[0][0], zstandard.ZstdDecompressor().decompress
+    slices, sizes = [[] for _ in range(count)], []
+    for value in values:
+        widths = value[1 : 1 + count]
+        planes = np.frombuffer(decompress(value[1 + count :]), np.uint8)
+        sizes.append(len(planes) // sum(widths))
+        planes = planes.reshape(sum(widths), sizes[-1])
+        for parts, width in zip(slices, widths):
+            parts.append(planes[:width])
+            planes = planes[width:]
+    return [_assemble(parts, sum(sizes)) for parts in slices], np.array(sizes)
+
+
+def _assemble(parts: Sequence[np.ndarray], size: int) -> np.ndarray:
+    planes, start = np.zeros((max(map(len, parts)), size), np.uint8), 0
+    for part in parts:
+        planes[: len(part), start : start + part.shape[1]] = part
+        start += part.shape[1]
+    folded = planes[-1].astype(np.uint64)
+    for plane in planes[-2::-1]:
+        folded <<= 8
+        folded |= plane
+    return ((folded >> 1) ^ -(folded & 1)).view(np.int64)

@@ -6,8 +6,8 @@ as many bytes. A suffix leaves once it is unique (Dementiev et al., 2008), and t
 window's length. The new rank is the first position that has the pair, as only equality and the
 earliest occurrence matter here; no step needs a global count.
 
-Positions lie in slabs of bounded size, in the order of their documents. A slab sends each of its
-distinct pairs once, so a passage that a third of the corpus shares overloads nothing.
+Positions lie in slabs of bounded size, in the order of their documents. A slab sends a pair that
+it repeats once, so a passage that a third of the corpus shares overloads nothing.
 """
 
 from __future__ import annotations
@@ -76,12 +76,16 @@ def _double(slabs: DataFrame, count: int, length: int, offset: int, scratch: Scr
     neighbours = min(_NEIGHBOURS, SLAB_POSITIONS // (count + 1) + 1)
     outward, homeward = (Route.of(slabs, count // share) for share in (turns, 1))
 
+    def pairs_of_turn(ranks: np.ndarray, turn: int) -> tuple[np.ndarray, np.ndarray]:
+        recurs = _may_recur(ranks, offset)
+        at = np.flatnonzero(recurs & (ranks[: len(recurs)].astype(np.uint16) % turns == turn))
+        return at, at[_stand_ins(ranks[at], ranks[at + offset])]
+
     def post_pairs(turn: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for base, layout, content in rows_of(batches):
             ranks = _ranks(base, layout, content, length)
-            at = _ranked_pairs(ranks, offset)
-            at = at[(scramble(ranks[at]) >> 32) * turns >> 32 == turn]
-            at = at[_first_of_equals(ranks[at], ranks[at + offset], at)[0] == at]
+            at, stand_in = pairs_of_turn(ranks, turn)
+            at = at[stand_in == at]
             left, right, origin = ranks[at], ranks[at + offset], (base + at) * is_position
             # Only what the right rank adds to the left one is sent.
             news = right - left - offset if is_position else right >> 8 * (length - offset)
@@ -99,14 +103,14 @@ def _double(slabs: DataFrame, count: int, length: int, offset: int, scratch: Scr
     def take_ranks(slab: pa.Table, replies: pa.Table) -> pa.Table:
         ((base, layout, content),) = rows_of(slab.to_batches())
         ranks = _ranks(base, layout, content, length)
-        at = _ranked_pairs(ranks, offset)
-        sent, recurs_here = _first_of_equals(ranks[at], ranks[at + offset], at)
         distances = np.full(len(ranks), _UNIQUE)
-        distances[sent[recurs_here]] = 0
         if len(replies):
             replied, distance = receive(replies)
             distances[replied - base] = distance
-        distances[at] = distances[sent] + (at - sent)
+        for at, stand_in in map(partial(pairs_of_turn, ranks), range(turns)):
+            unsent, sent = at[stand_in != at], stand_in[stand_in != at]
+            distances[sent] = distances[sent].clip(min=0)
+            distances[unsent] = distances[sent] + (unsent - sent)
         return pa.table({"base": [base], "layout": [layout], "content": [pack(distances)]})
 
     replies = []
@@ -151,10 +155,25 @@ def _ranks(base: int, layout: bytes, content: bytes, length: int) -> np.ndarray:
     return ranks
 
 
-def _ranked_pairs(ranks: np.ndarray, offset: int) -> np.ndarray:
-    """The positions whose longer prefix can recur: no rank within the offset is unique."""
-    uniques = np.concatenate([[0], np.cumsum(ranks == _UNIQUE)])
-    return np.flatnonzero(uniques[offset + 1 :] == uniques[: -offset - 1])
+def _may_recur(ranks: np.ndarray, offset: int) -> np.ndarray:
+    """Whether a position's longer prefix can recur: no rank from there to the offset is unique."""
+    recurs, reach = ranks != _UNIQUE, 0
+    while step := min(reach + 1, offset - reach):
+        recurs, reach = recurs[:-step] & recurs[step:], reach + step
+    return recurs
+
+
+def _stand_ins(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each pair the first equal one, or itself if an earlier pair has taken its hash slot."""
+    own, bits = np.arange(len(left), dtype=np.int32), len(left).bit_length() + 1
+    slots = (scramble(left * 31 + right) >> 64 - bits).view(np.int64)
+    table = np.empty(1 << bits, np.int32)
+    table[slots[::-1]] = own[::-1]
+    first = table[slots]
+    others = np.flatnonzero(first != own)
+    differ = others[(left[first[others]] != left[others]) | (right[first[others]] != right[others])]
+    first[differ] = differ
+    return first
 
 
 def _first_of_equals(

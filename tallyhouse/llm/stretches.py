@@ -15,12 +15,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyhouse.llm.arrays import in_lots, rows_of, runs, scramble
+from tallyhouse.llm.arrays import in_lots, ranges, rows_of, runs, scramble, starts_of
 from tallyhouse.llm.parcels import PARCEL_SCHEMA, Route, receive
 
 TEXT_BYTES_PER_GROUP = 4 << 20
 
-_PORTION_BYTES = 1 << 18
+_PORTION_BYTES = 1 << 15
 _SIGNATURE_BITS = 31
 # In place of a signature: the sender has already seen it in two texts.
 _SHARED = -1
@@ -51,8 +51,8 @@ def suspect_stretches(texts: DataFrame, total_bytes: int, window: int) -> DataFr
     return matched.groupBy("to").applyInArrow(merge_windows, _SPANS_SCHEMA)
 
 
-def signature_runs(data: bytes, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The signature, first start and number of each run of windows that share a signature."""
+def window_signatures(data: bytes, window: int) -> np.ndarray:
+    """The signature of each window of some bytes."""
     words = np.ndarray(len(data) - 7, "<u8", data, strides=1) * _ODD_MULTIPLIER
     words ^= words >> 32
     gram = max(window * 2 // 3 // 8, 1) * 8
@@ -63,8 +63,28 @@ def signature_runs(data: bytes, window: int) -> tuple[np.ndarray, np.ndarray, np
     covered = gram
     while step := min(covered - gram + 1, window - covered):
         hashes, covered = np.minimum(hashes[:-step], hashes[step:]), covered + step
-    starts, counts = runs(hashes)
-    return hashes[starts], starts, counts
+    return hashes
+
+
+def _signature_runs(window: int, portions: list[tuple[int, int, bytes]]) -> list[np.ndarray]:
+    """The signature, text, first start and number of each run of windows with one signature."""
+    numbers, offsets, contents = zip(*portions)
+    sizes = np.array([*map(len, contents)])
+    begins, ends = starts_of(sizes), np.cumsum(sizes) - window + 1
+    hashes = window_signatures(b"".join(contents), window)
+    is_border = np.concatenate([[True], hashes[1:] != hashes[:-1], [True]])
+    is_border[begins] = is_border[ends] = True
+    borders = np.flatnonzero(is_border)
+    first = np.searchsorted(borders, begins)
+    counts = np.searchsorted(borders, ends) - first
+    inside = ranges(first, counts)
+    starts = borders[inside]
+    in_text = starts + np.repeat(offsets - begins, counts)
+    return [hashes[starts], np.repeat(numbers, counts), in_text, borders[inside + 1] - starts]
+
+
+def _size(portion: tuple[int, int, bytes]) -> int:
+    return len(portion[2])
 
 
 def _post_signatures(
@@ -75,12 +95,9 @@ def _post_signatures(
         for text_no, data in rows_of(batches)
         for offset in range(0, len(data) - window + 1, _PORTION_BYTES)
     )
-    for lot in in_lots(portions, lambda portion: len(portion[2]), 2 * TEXT_BYTES_PER_GROUP):
-        numbers, offsets, contents = zip(*sorted(lot))
-        found = [signature_runs(content, window) for content in contents]
-        hashes, starts, counts = map(np.concatenate, zip(*found))
-        sizes = [len(each[0]) for each in found]
-        text_no, starts = np.repeat(numbers, sizes), starts + np.repeat(offsets, sizes)
+    for lot in in_lots(portions, _size, 2 * TEXT_BYTES_PER_GROUP):
+        found = map(partial(_signature_runs, window), in_lots(sorted(lot), _size, _PORTION_BYTES))
+        hashes, text_no, starts, counts = map(np.concatenate, zip(*found))
 
         # A signature that many texts share would crowd one group, so it is sent there only once.
         # Its runs need no more proof, and go wherever their text does.
@@ -89,7 +106,7 @@ def _post_signatures(
         asks[settled[np.unique(hashes[settled], return_index=True)[1]]] = True
         rows = np.concatenate([np.flatnonzero(asks), settled])
         keys = np.concatenate([hashes[asks].view(np.int64), text_no[settled]])
-        signatures = (scramble(keys) >> 64 - _SIGNATURE_BITS).view(np.int64)
+        signatures = (scramble(keys) & (1 << _SIGNATURE_BITS) - 1).view(np.int64)
         signatures[len(rows) - len(settled) :] = _SHARED
         records = text_no[rows], signatures, starts[rows], counts[rows]
         yield route.post(route.group_of(keys), *records)
@@ -97,10 +114,12 @@ def _post_signatures(
 
 def _in_several_texts(signatures: np.ndarray, text_no: np.ndarray) -> np.ndarray:
     order = np.argsort(signatures)
-    starts, sizes = runs(signatures[order])
-    texts, several = text_no[order], np.empty(len(order), bool)
+    ordered, several = signatures[order], np.zeros(len(order), bool)
+    same = ordered[1:] == ordered[:-1]
+    recurring = order[np.append(same, False) | np.append(False, same)]
+    (starts, sizes), texts = runs(signatures[recurring]), text_no[recurring]
     differ = np.minimum.reduceat(texts, starts) != np.maximum.reduceat(texts, starts)
-    several[order] = np.repeat(differ, sizes)
+    several[recurring] = np.repeat(differ, sizes)
     return several
 
 
