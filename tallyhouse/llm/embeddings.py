@@ -6,7 +6,8 @@ length of a residual. Only pairs that this bound cannot rule out are recomputed
 
 Equal vectors are compared once. The distinct ones are dealt into blocks, and a task multiplies one
 pair of blocks, a tile. It returns a count and one link per vector, however many pairs it found.
-The number of tiles grows with the square of the number of blocks.
+The number of tiles grows with the square of the number of blocks. They are worked off in batches,
+so that the disks never hold more than a few copies of the vectors.
 """
 
 from __future__ import annotations
@@ -19,12 +20,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.groups import merge_roots, with_component_id
+from tallyhouse.llm.groups import LINK_SCHEMA, merge_roots, with_component_id
 from tallyhouse.llm.tables import Scratch, attach, store, with_tiles
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, stack
 
-BLOCK_VECTORS = 4096
+BLOCK_VECTORS = 8192
 BLOCK_NUMBERS = 1 << 21
+COPIES_AT_ONCE = 8
 
 _LARGEST_CODE = 127
 _STRIP_ROWS = 128
@@ -53,7 +55,7 @@ def near_duplicate_vectors(
             .agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        links = scratch.store(_compare_all(distinct, threshold))
+        links = _compare_all(distinct, threshold, scratch)
         groups = store(
             with_component_id(distinct.select("node", "first_id"), links)
             .join(links.groupBy("node").agg(F.sum("linked").alias("linked")), "node", "left")
@@ -76,12 +78,12 @@ def _has_direction(vector: Column) -> Column:
     return finite & F.exists(vector, lambda x: x != 0)
 
 
-def _compare_all(distinct: DataFrame, threshold: float) -> DataFrame:
+def _compare_all(distinct: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
     """Per tile and linked ``node``: a ``root`` that it reaches, and how many rows it ``linked``."""
     sized = distinct.withColumn("dimension", F.size("vector"))
     per_block = F.least(F.lit(BLOCK_VECTORS), F.ceil(BLOCK_NUMBERS / F.col("dimension")))
     counts = sized.groupBy("dimension").agg(F.ceil(F.count("*") / per_block).alias("blocks"))
-    blocks = (
+    blocks = scratch.store(
         lookup(sized, counts, "dimension")
         .groupBy("dimension", "blocks", F.pmod(F.xxhash64("node"), "blocks").alias("block"))
         .agg(F.collect_list(F.struct("node", "copies", "vector")).alias("members"))
@@ -90,8 +92,11 @@ def _compare_all(distinct: DataFrame, threshold: float) -> DataFrame:
     def compare_tile(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, threshold)
 
-    tiles = with_tiles(blocks).groupBy("dimension", "tile")
-    return tiles.applyInArrow(compare_tile, "node long, root long, linked long")
+    links = []
+    for turn in range(0, counts.agg(F.max("blocks")).first()[0] or 1, COPIES_AT_ONCE):
+        tiles = with_tiles(blocks, range(turn, turn + COPIES_AT_ONCE)).groupBy("dimension", "tile")
+        links.append(scratch.store(tiles.applyInArrow(compare_tile, f"{LINK_SCHEMA}, linked long")))
+    return stack(links)
 
 
 class Quantised:

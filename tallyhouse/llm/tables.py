@@ -123,12 +123,16 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def with_tiles(table: DataFrame) -> DataFrame:
+def with_tiles(table: DataFrame, turns: range = range(LAST_ID)) -> DataFrame:
     """Copy each row of a ``block``, one of ``blocks``, to each ``tile`` that pairs it with one.
 
     Any two rows of a group meet in a tile, yet no tile holds more than two blocks of the group.
+    In each of as many turns as there are blocks, every block has one partner; ``turns`` picks some.
     """
-    paired = table.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    last = F.least(F.col("blocks"), F.lit(turns.stop)) - 1
+    chosen = F.explode(F.when(last >= turns.start, F.sequence(F.lit(turns.start), last)))
+    partner = F.pmod(F.col("turn") - F.col("block"), "blocks")
+    paired = table.withColumn("turn", chosen).withColumn("partner", partner)
     tile = F.least("block", "partner") * F.col("blocks") + F.greatest("block", "partner")
     own = F.col("block") == F.col("partner")
-    return paired.withColumns({"tile": tile, "diagonal": own}).drop("partner", "blocks")
+    return paired.withColumns({"tile": tile, "diagonal": own}).drop("turn", "partner", "blocks")

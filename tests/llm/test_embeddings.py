@@ -39,6 +39,7 @@ def test_the_given_vectors(spark, data_root):
 
 def test_pairs_near_the_threshold_and_a_mass_of_copies_over_many_tiles(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "BLOCK_VECTORS", 50)
+    monkeypatch.setattr(embeddings, "COPIES_AT_ONCE", 4)
     draw = np.random.default_rng(1)
     vectors = np.repeat(draw.normal(size=(20, 16)), 15, axis=0) + draw.normal(0, 0.36, (300, 16))
     vectors = [*vectors.tolist(), *[vectors[7].tolist()] * 150]
