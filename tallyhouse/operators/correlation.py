@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,17 +17,19 @@ from tallyhouse.operators.sums import add_up
 _ROUNDING_NOISE = 1e-11
 
 
-def correlation_matrix(table: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def correlation_matrix(
+    table: DataFrame, columns: Sequence[str] | None = None, means: Mapping[str, float] | None = None
+) -> DataFrame:
     """``r`` for every ordered pair of columns, over the rows in which both have a value.
 
-    It is null where either column is constant or fewer than two such rows exist. A first scan
-    centres the columns, so that large values keep their digits. In the second, every task reduces
-    its rows to a few sums per pair, so the shuffle does not grow with the table.
+    It is null where either column is constant or fewer than two such rows exist. The columns are
+    centred, so that large values keep their digits; that takes a scan unless their ``means`` are
+    given. Every task then reduces its rows to a few sums per pair, so the shuffle stays small.
     """
     names = list(numeric_columns(table) if columns is None else columns)
     numbers = [F.nanvl(F.col(name).cast("double"), F.lit(None)) for name in names]
-    means = table.select(*map(F.avg, numbers)).first()
-    centred = table.select([number - (mean or 0.0) for number, mean in zip(numbers, means)])
+    centres = map(means.get, names) if means else table.select(*map(F.avg, numbers)).first()
+    centred = table.select([number - (mean or 0.0) for number, mean in zip(numbers, centres)])
 
     every_pair = table.sparkSession.range(len(names) ** 2, numPartitions=1).toDF("pair")
     sums = add_up(stack([_pair_sums(centred), every_pair]), ["pair"])

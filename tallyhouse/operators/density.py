@@ -12,8 +12,9 @@ so the moments give the sum over all of the cell's values, to the precision of a
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
 
@@ -26,23 +27,26 @@ _CELLS_PER_BANDWIDTH = 16
 _TERMS = 14
 
 
-def density_curves(series: Series, points: int = 200) -> DataFrame:
+def density_curves(
+    series: Series, points: int = 200, spreads: Mapping[int, Row] | None = None
+) -> DataFrame:
     """Each series' ``density`` at evenly spaced points ``x`` from its minimum to its maximum.
 
     The bandwidth is Scott's: the sample standard deviation times ``size ** -0.2``. A series with
     fewer than two different values has no curve. ``size`` and ``span`` come along for scaling the
-    curve to a histogram.
+    curve to a histogram. The series' ``spreads`` are measured unless they are given.
     """
     if points < 2:
         raise ValueError(f"A curve needs at least two points, not {points}")
-    curves = {n: row for n, row in series.spreads.items() if row.low < row.high and row.std > 0}
+    spreads = spreads or series.spreads
+    curves = {n: row for n, row in spreads.items() if row.minimum < row.maximum and row.std > 0}
 
     def figure(of_row, data_type=DoubleType()) -> Column:
         return series.constant({n: of_row(row) for n, row in curves.items()}, data_type)
 
     size = figure(lambda row: row.size, LongType())
-    low = figure(lambda row: float(row.low))
-    span = figure(lambda row: float(row.high - row.low))
+    low = figure(lambda row: float(row.minimum))
+    span = figure(lambda row: float(row.maximum - row.minimum))
     bandwidth = figure(lambda row: row.std * row.size**-0.2)
 
     distance = (F.col(VALUE).cast("double") - low) / bandwidth

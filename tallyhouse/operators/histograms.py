@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType
 
-from tallyhouse.operators.quantiles import quantiles
+from tallyhouse.operators.quantiles import Quartiles, quartiles_of
 from tallyhouse.operators.series import SERIES, VALUE, Series, by_series
 
 
@@ -34,16 +34,15 @@ def histogram(series: Series, bins: int) -> DataFrame:
     """
     if bins < 1:
         raise ValueError(f"A histogram needs at least one bin, not {bins}")
-    layouts = {n: _Layout(row.size, row.low, row.high, bins) for n, row in series.spreads.items()}
+    layouts = {n: _Layout(r.size, r.minimum, r.maximum, bins) for n, r in series.spreads.items()}
     return _count(series, layouts)
 
 
-def auto_histogram(series: Series) -> DataFrame:
+def auto_histogram(series: Series, quartiles: Quartiles | None = None) -> DataFrame:
     """A ``histogram`` in which each series gets the number of bins that ``bin_count`` chooses."""
-    levels = {"low": 0, "q1": 0.25, "q3": 0.75, "high": 1}
     layouts = {}
-    for number, row in by_series(quantiles(series, levels)).items():
-        low, high = row.low.lower, row.high.upper
+    for number, row in (quartiles or quartiles_of(series)).items():
+        low, high = row.minimum, row.maximum
         bins = bin_count(row.size, Fraction(high - low), Fraction(row.q3.value - row.q1.value))
         layouts[number] = _Layout(row.size, low, high, bins)
     return _count(series, layouts)

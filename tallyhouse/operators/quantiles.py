@@ -31,7 +31,7 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # as far to either side. A rank outside its bracket would fail the job, not give a wrong value.
 SKETCH_SIZE = 8_192
 BRACKET_REACH = 0.001
-# A series whose brackets can hold more values than this has them ranked by many tasks.
+# Where all brackets together can hold more values than this, they are ranked by many tasks.
 MAX_RUNS_PER_TASK = 1_000_000
 
 
@@ -61,29 +61,49 @@ def quantiles(series: Series, levels: Levels) -> DataFrame:
 
 
 def quartiles_of(series: Series) -> Quartiles:
-    """Fetch each series' quartiles and moments, so that several operators can share them."""
+    """Fetch each series' quartiles and ``spreads``, so that several operators can share them."""
     found, sketches = _with_sketches(series, QUARTILES)
     return {n: Row(**sketches[n].asDict() | row.asDict()) for n, row in by_series(found).items()}
 
 
 def column_quantiles(table: DataFrame, column: str, levels: Levels) -> dict[str, Quantile]:
     """The named quantiles of one column, as thresholds that a later scan can push down."""
-    series = Series.of_columns(table, [column])
-    found = by_series(quantiles(series, levels)).get(0)
-    if found is None:
-        return dict.fromkeys(levels, Quantile())
-    step = Decimal(10) ** -series.places[0] if series.is_exact else 1
-    return {name: Quantile(*(steps * step for steps in found[name])) for name in levels}
+    return table_quantiles(table, [column], levels)[column]
 
 
-def quantile_classes(table: DataFrame, column: str, labels: Sequence[str]) -> Column:
+def table_quantiles(
+    table: DataFrame, columns: Sequence[str], levels: Levels
+) -> dict[str, dict[str, Quantile]]:
+    """The ``column_quantiles`` of several columns, from the same two scans."""
+    series = Series.of_columns(table, columns)
+    thresholds = {column: dict.fromkeys(levels, Quantile()) for column in columns}
+    for number, found in by_series(quantiles(series, levels)).items():
+        step = Decimal(10) ** -series.places[number] if series.is_exact else 1
+        for name in levels:
+            thresholds[columns[number]][name] = Quantile(*(steps * step for steps in found[name]))
+    return thresholds
+
+
+def class_levels(classes: int) -> Levels:
+    """The levels of the edges of so many equal-probability ranges, both ends included."""
+    return {f"edge_{step}": Fraction(step, classes) for step in range(classes + 1)}
+
+
+def quantile_classes(
+    table: DataFrame,
+    column: str,
+    labels: Sequence[str],
+    known: Mapping[str, Quantile] | None = None,
+) -> Column:
     """Label a column's values by the equal-probability range that they fall in.
 
     A range includes its upper edge. Equal values always share a class, so classes can differ in
     size or be empty. Edges that coincide would make the labels meaningless, and are an error.
+    The table is not scanned if the quantiles at its ``class_levels`` are already ``known``.
     """
-    levels = {f"edge_{step}": Fraction(step, len(labels)) for step in range(len(labels) + 1)}
-    edges = list(column_quantiles(table, column, levels).values())
+    levels = class_levels(len(labels))
+    known = known or column_quantiles(table, column, levels)
+    edges = [known[name] for name in levels]
     if edges[0].value is not None and len({edge.value for edge in edges}) < len(edges):
         shown = ", ".join(f"{float(edge.value):g}" for edge in edges)
         raise ValueError(f"{column} has no {len(labels)} distinct classes; the edges are {shown}")
@@ -112,7 +132,7 @@ def _with_sketches(series: Series, levels: Levels) -> tuple[DataFrame, dict[int,
         raise ValueError(f"Quantile levels must lie between 0 and 1: {dict(levels)}")
     sketches = _sketch(series, list(fractions.values()))
     sizes = {number: sketch.size for number, sketch in sketches.items()}
-    most_runs = max(sizes.values(), default=0) * len(levels) * 3 * BRACKET_REACH
+    most_runs = sum(sizes.values()) * len(levels) * 3 * BRACKET_REACH
     runs = _rank(_count_runs(series, sketches, len(levels)), most_runs)
     found = runs.groupBy(SERIES).agg(
         F.sum("size").alias("size"),
@@ -130,8 +150,8 @@ def _sketch(series: Series, levels: list[Fraction]) -> dict[int, Row]:
         F.count("*").alias("size"),
         F.avg(rough).alias("mean"),
         F.var_pop(rough).alias("variance"),
-        F.min(rough).alias("minimum"),
-        F.max(rough).alias("maximum"),
+        F.min(VALUE).alias("minimum"),
+        F.max(VALUE).alias("maximum"),
     )
     merged = F.kll_merge_agg_double("sketch", SKETCH_SIZE)
     ends = [
@@ -179,7 +199,8 @@ def _rank(runs: DataFrame, most_runs: float) -> DataFrame:
     """Add ``end``, the number of values up to and including the run."""
     if most_runs > MAX_RUNS_PER_TASK:
         return running_totals(runs, ["first"], {"end": F.col("size")}, by=[SERIES])
-    return runs.withColumn("end", F.sum("size").over(Window.partitionBy(SERIES).orderBy("first")))
+    in_order = Window.partitionBy(SERIES).orderBy("first")
+    return runs.coalesce(1).withColumn("end", F.sum("size").over(in_order))
 
 
 def _quantile(series: Series, sizes: Mapping[int, int], level: Fraction) -> Column:

@@ -93,9 +93,10 @@ class Series:
 
     @cached_property
     def spreads(self) -> dict[int, Row]:
-        """Each series' ``size``, ``low``, ``high`` and ``std``, measured once for all operators."""
-        ends = {"low": F.min(VALUE), "high": F.max(VALUE)}
-        return by_series(self.aggregate(size=F.count("*"), **ends, std=F.stddev_samp(VALUE)))
+        """Each series' size, extremes, mean and ``std``, measured once for all operators."""
+        figures = {"minimum": F.min, "maximum": F.max, "mean": F.avg, "std": F.stddev_samp}
+        of_values = {name: figure(VALUE) for name, figure in figures.items()}
+        return by_series(self.aggregate(size=F.count("*"), **of_values))
 
     def aggregate(self, **figures: Column) -> DataFrame:
         """One row of named aggregates for each series that has values."""

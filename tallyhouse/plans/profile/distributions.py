@@ -25,6 +25,15 @@ def both_scopes(summary: DataFrame) -> Series:
     return Series.of_scopes(summary, {"all": F.lit(True), "profitable": is_profitable()})
 
 
+def scope_means(scopes: Series, scope: str) -> dict[str, float]:
+    """The mean of each column that has values in one of ``both_scopes``."""
+    return {
+        scopes.labels["column_name"][number]: spread.mean / 10 ** scopes.places[number]
+        for number, spread in scopes.spreads.items()
+        if scopes.labels["scope"][number] == scope
+    }
+
+
 def histograms(scopes: Series, bins: int = BINS) -> DataFrame:
     """Equal-width bins of each column in ``both_scopes``."""
     return histogram(scopes, bins).drop("density")

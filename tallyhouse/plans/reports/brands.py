@@ -25,7 +25,12 @@ SALES = "totalsalesdollars"
 def top_sellers(rows: DataFrame, name: str, count: int = 10) -> DataFrame:
     """The values of a name column with the highest revenue, with a short ``sales_label``."""
     sums = rows.dropna(subset=[name]).groupBy(name).agg(money_sum(SALES).alias(SALES))
-    best = top(sums, count, [F.desc(SALES), name])
+    return top_sellers_of(sums, name, count)
+
+
+def top_sellers_of(totals: DataFrame, name: str, count: int = 10) -> DataFrame:
+    """The ``top_sellers`` of a table that already has one row per name."""
+    best = top(totals.select(name, SALES), count, [F.desc(SALES), name])
     return best.withColumn("sales_label", dollar_label(F.col(SALES)))
 
 

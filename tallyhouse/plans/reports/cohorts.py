@@ -11,7 +11,13 @@ from tallyhouse.operators.boxplot import trim_outliers
 from tallyhouse.operators.density import density_curves
 from tallyhouse.operators.histograms import auto_histogram
 from tallyhouse.operators.inference import mean_intervals, welch_test
-from tallyhouse.operators.quantiles import Quantile, column_quantiles, quantiles
+from tallyhouse.operators.quantiles import (
+    Quantile,
+    Quartiles,
+    column_quantiles,
+    quantiles,
+    quartiles_of,
+)
 from tallyhouse.operators.series import VALUE, Series, by_series
 
 # The quantiles of revenue up to which a row is a low seller, and from which it is a top seller.
@@ -40,15 +46,20 @@ def sales_cohorts(rows: DataFrame, cutoffs: dict[str, Quantile] | None = None) -
     ).dropna(subset=["cohort"])
 
 
-def margin_histogram(cohorts: DataFrame) -> DataFrame:
+def margin_quartiles(cohorts: DataFrame) -> Quartiles:
+    """The quartiles and spread of each cohort's margins, for sharing between its charts."""
+    return quartiles_of(_margins(cohorts))
+
+
+def margin_histogram(cohorts: DataFrame, quartiles: Quartiles | None = None) -> DataFrame:
     """Each cohort's margins as a histogram with automatic bins and an area of 1."""
-    return auto_histogram(_margins(cohorts))
+    return auto_histogram(_margins(cohorts), quartiles)
 
 
-def margin_density(cohorts: DataFrame) -> DataFrame:
+def margin_density(cohorts: DataFrame, quartiles: Quartiles | None = None) -> DataFrame:
     """Each cohort's smooth density curve of margins."""
     density = F.when(F.col("density") < SMALLEST_DENSITY, 0.0).otherwise(F.col("density"))
-    curves = density_curves(_margins(cohorts))
+    curves = density_curves(_margins(cohorts), spreads=quartiles)
     return curves.select("cohort", "grid_point", "x", density.alias("density"))
 
 

@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import partial
 from operator import call
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import as_money
 from tallyhouse.operators.correlation import correlation_matrix
 from tallyhouse.operators.frequencies import most_frequent
+from tallyhouse.operators.joins import stack
 from tallyhouse.operators.ordering import top
-from tallyhouse.operators.quantiles import describe, quartiles_of
+from tallyhouse.operators.quantiles import (
+    Quantile,
+    class_levels,
+    describe,
+    quartiles_of,
+    table_quantiles,
+)
 from tallyhouse.operators.series import Series
 from tallyhouse.plans.profile import distributions
 from tallyhouse.plans.reports import brands, cohorts, cutoffs, order_sizes, stock, vendors
@@ -35,25 +43,29 @@ def write_report(warehouse: Warehouse, output: str, table: str = build.SUMMARY_T
     describe the same summary. The unfiltered summary is exported to its folder ``summary_csv``.
     """
     spark, summary = warehouse.spark, build.read_summary(warehouse, table)
-    reports, builders = Warehouse(spark, output), {}
-    chapters = [_product_tables, _chart_tables, _profile_tables, _size_tables, _vendor_tables]
-    for chapter in run_concurrently(spark, lambda plan: plan(summary), chapters):
-        builders |= chapter
+    reports = Warehouse(spark, output)
+    chapters = [_chart_tables, _cutoff_tables, _profile_tables, _vendor_tables]
+    builders = _prepare(spark, [partial(chapter, summary) for chapter in chapters])
     with reports.transaction() as transaction:
         counts = run_concurrently(
             spark, lambda name: transaction.replace(name, builders[name]()), builders
         )
-        headline = _headline(summary, transaction, dict(zip(builders, counts)))
+        headline = _headline(transaction, dict(zip(builders, counts)))
         transaction.replace(HEADLINE_TABLE, headline)
         export_csv(summary, f"{reports.root}/{EXPORT_FOLDER}")
     return reports.read(HEADLINE_TABLE)
 
 
+def _prepare(spark: SparkSession, plans: Iterable[Callable[[], Chapter]]) -> Chapter:
+    """Prepare several chapters side by side, and return them as one."""
+    chapters = run_concurrently(spark, call, plans)
+    return {name: builder for chapter in chapters for name, builder in chapter.items()}
+
+
 def _profile_tables(summary: DataFrame) -> Chapter:
     rows, columns = build.profitable_rows(summary), Series.of_columns(summary)
     quartiles = quartiles_of(columns)
     return {
-        "correlation_matrix": lambda: correlation_matrix(rows),
         "describe_summary": lambda: describe(columns, quartiles),
         "summary_box_stats": lambda: distributions.box_stats(summary, quartiles),
         "summary_outliers": lambda: distributions.outliers(summary, quartiles),
@@ -63,36 +75,58 @@ def _profile_tables(summary: DataFrame) -> Chapter:
 
 
 def _chart_tables(summary: DataFrame) -> Chapter:
-    scopes = distributions.both_scopes(summary)
-    bars = distributions.histograms(scopes)
+    rows, scopes = build.profitable_rows(summary), distributions.both_scopes(summary)
+    means = distributions.scope_means(scopes, "profitable")
     return {
-        "summary_histograms": lambda: bars,
         "summary_density_curves": lambda: distributions.curves(scopes),
+        "summary_histograms": lambda: distributions.histograms(scopes),
+        "correlation_matrix": lambda: correlation_matrix(rows, means=means),
     }
 
 
-def _product_tables(summary: DataFrame) -> Chapter:
+def _cutoff_tables(summary: DataFrame) -> Chapter:
+    """The chapters that need quantiles of the profitable rows, which are found together."""
     rows = build.profitable_rows(summary)
-    products = brands.brand_performance(rows)
-    both = [lambda: brands.opportunity_cutoffs(products), lambda: cohorts.cohort_cutoffs(rows)]
-    of_brands, of_cohorts = run_concurrently(rows.sparkSession, call, both)
+    ends = {cohorts.LOW: cohorts.LOW_LEVEL, cohorts.TOP: cohorts.TOP_LEVEL}
+    levels = {**ends, **class_levels(len(order_sizes.SIZES))}
+    both = [
+        lambda: table_quantiles(rows, [brands.SALES, order_sizes.BOUGHT], levels),
+        lambda: brands.brand_performance(rows),
+    ]
+    found, products = run_concurrently(rows.sparkSession, call, both)
+    plans = [
+        partial(_product_tables, products, found[brands.SALES]),
+        partial(_cohort_tables, rows, found[brands.SALES]),
+        partial(_size_tables, rows, found[order_sizes.BOUGHT]),
+    ]
+    return _prepare(rows.sparkSession, plans)
+
+
+def _product_tables(products: DataFrame, of_cohorts: dict[str, Quantile]) -> Chapter:
+    spark, of_brands = products.sparkSession, brands.opportunity_cutoffs(products)
     flagged = brands.flag_opportunities(products, of_brands)
+    return {
+        "opportunity_brands": lambda: brands.opportunities(flagged),
+        "opportunity_map": lambda: brands.opportunity_map(flagged),
+        "report_cutoffs": lambda: cutoffs.cutoff_table(spark, of_brands, of_cohorts),
+        "brand_performance": lambda: products,
+        "top_brands_by_sales": lambda: brands.top_sellers_of(products, "description"),
+    }
+
+
+def _cohort_tables(rows: DataFrame, of_cohorts: dict[str, Quantile]) -> Chapter:
     members = materialize(cohorts.sales_cohorts(rows, of_cohorts).select("cohort", "profitmargin"))
+    quartiles = cohorts.margin_quartiles(members)
     return {
-        "cohort_margin_histogram": lambda: cohorts.margin_histogram(members),
-        "cohort_margin_density": lambda: cohorts.margin_density(members),
+        "cohort_margin_histogram": lambda: cohorts.margin_histogram(members, quartiles),
+        "cohort_margin_density": lambda: cohorts.margin_density(members, quartiles),
         "cohort_margin_intervals": lambda: cohorts.margin_intervals(members),
         "cohort_margin_test": lambda: cohorts.margin_test(members),
-        "report_cutoffs": lambda: cutoffs.cutoff_table(rows.sparkSession, of_brands, of_cohorts),
-        "brand_performance": lambda: products,
-        "opportunity_brands": lambda: brands.opportunities(flagged),
-        "opportunity_map": lambda: brands.opportunity_map(flagged),
-        "top_brands_by_sales": lambda: brands.top_sellers(products, "description"),
     }
 
 
-def _size_tables(summary: DataFrame) -> Chapter:
-    sized = materialize(order_sizes.classify(build.profitable_rows(summary)))
+def _size_tables(rows: DataFrame, terciles: dict[str, Quantile]) -> Chapter:
+    sized = materialize(order_sizes.classify(rows, terciles))
     quartiles = order_sizes.price_quartiles(sized)
     return {
         "bulk_pricing": lambda: order_sizes.bulk_pricing(sized),
@@ -102,46 +136,50 @@ def _size_tables(summary: DataFrame) -> Chapter:
 
 
 def _vendor_tables(summary: DataFrame) -> Chapter:
-    rows = build.profitable_rows(summary)
-    contribution = vendors.purchase_contribution(rows)
-    leaders = materialize(vendors.scorecard_of(contribution)).coalesce(1)
+    rows, of_stock = build.profitable_rows(summary), stock.stock_figures()
+    figures = vendors.purchase_contribution(rows, **of_stock)
+    leaders = materialize(vendors.scorecard_of(figures)).coalesce(1)
     return {
-        "purchase_contribution": lambda: contribution,
-        "top_vendors_by_sales": lambda: brands.top_sellers(leaders, "vendorname"),
+        "purchase_contribution": lambda: figures.drop(*of_stock),
+        "top_vendors_by_sales": lambda: brands.top_sellers_of(leaders, "vendorname"),
         "top_vendor_scorecard": lambda: leaders,
         "vendor_pareto": lambda: vendors.pareto(leaders),
         "vendor_concentration": lambda: vendors.concentration(leaders),
-        "slow_moving_vendors": lambda: stock.slow_moving_vendors(rows),
+        "slow_moving_vendors": lambda: stock.slowest_of(figures),
         "unsold_capital_total": lambda: stock.unsold_capital(rows),
-        "unsold_capital_by_vendor": lambda: stock.unsold_capital_by_vendor(rows),
+        "unsold_capital_by_vendor": lambda: stock.most_unsold_of(figures),
     }
 
 
-def _headline(summary: DataFrame, written: Snapshot, row_counts: dict[str, int]) -> DataFrame:
+def _headline(written: Snapshot, row_counts: dict[str, int]) -> DataFrame:
     """The headline figures, taken from the written tables so that they cannot disagree."""
 
-    def figure(table: str, aggregate: Column) -> Column:
-        """An aggregate over one of the tables that have at most ten rows."""
-        return written.read(table).coalesce(1).agg(aggregate).scalar()
-
-    def first_place(name: str) -> Column:
-        return F.min_by(name, "place")
-
-    sizes = summary.agg(
-        F.count("*").alias("summary_rows"),
-        F.count_if(build.is_profitable()).alias("profitable_rows"),
-    )
-    return sizes.withColumns(
-        {
-            "brand_count": F.lit(row_counts["brand_performance"]).cast("long"),
-            "vendor_count": F.lit(row_counts["purchase_contribution"]).cast("long"),
-            "opportunity_count": F.lit(row_counts["opportunity_brands"]).cast("long"),
-            "top_vendor": figure("top_vendors_by_sales", first_place("vendorname")),
-            "top_brand": figure("top_brands_by_sales", first_place("description")),
-            "top_ten_pct": figure("top_vendor_scorecard", as_money(F.sum("contribution_pct"))),
-            "unsold_capital": figure("unsold_capital_total", F.max("unsold_capital")),
-            "top_mean": figure("cohort_margin_test", F.max("top_mean")),
-            "low_mean": figure("cohort_margin_test", F.max("low_mean")),
-            "significant": figure("cohort_margin_test", F.max("significant")),
-        }
+    def read(table: str, **columns: str) -> DataFrame:
+        """Some columns, under new names, of a table that has only a handful of rows."""
+        return written.read(table).select(*columns.values()).toDF(*columns)
+
+    def rows_in(table: str) -> Column:
+        return F.lit(row_counts[table]).cast("long")
+
+    test = ["top_mean", "low_mean", "significant"]
+    sources = [
+        read("describe_summary", described="row_count"),
+        read("bulk_pricing", sized="row_count"),
+        read("top_vendors_by_sales", vendor="vendorname", vendor_place="place"),
+        read("top_brands_by_sales", brand="description", brand_place="place"),
+        read("top_vendor_scorecard", share=vendors.SHARE),
+        written.read("unsold_capital_total").select(stock.CAPITAL),
+        written.read("cohort_margin_test").select(*test),
+    ]
+    figures = stack(sources).coalesce(1)
+    return figures.agg(
+        F.max("described").alias("summary_rows"),
+        F.sum("sized").alias("profitable_rows"),
+        rows_in("brand_performance").alias("brand_count"),
+        rows_in("purchase_contribution").alias("vendor_count"),
+        rows_in("opportunity_brands").alias("opportunity_count"),
+        F.min_by("vendor", "vendor_place").alias("top_vendor"),
+        F.min_by("brand", "brand_place").alias("top_brand"),
+        as_money(F.sum("share")).alias("top_ten_pct"),
+        *[F.max(name).alias(name) for name in (stock.CAPITAL, *test)],
     )

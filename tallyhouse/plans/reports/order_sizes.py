@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import boxplot
-from tallyhouse.operators.quantiles import Quartiles, quantile_classes, quartiles_of
+from tallyhouse.operators.joins import stack
+from tallyhouse.operators.quantiles import Quantile, Quartiles, quantile_classes, quartiles_of
 from tallyhouse.operators.series import VALUE, Series
 
 SIZES = ["Small", "Medium", "Large"]
@@ -14,21 +15,21 @@ SIZES = ["Small", "Medium", "Large"]
 FENCE_TOLERANCE = 1e-9
 
 UNIT_PRICE = "unit_purchase_price"
-_ROW = ["vendornumber", "brand", "purchaseprice", "totalpurchasequantity"]
+BOUGHT = "totalpurchasequantity"
+_ROW = ["vendornumber", "brand", "purchaseprice", BOUGHT]
 
 
-def classify(rows: DataFrame) -> DataFrame:
+def classify(rows: DataFrame, terciles: dict[str, Quantile] | None = None) -> DataFrame:
     """Give each summary row its unit cost, and its ``order_size`` by tercile of units bought.
 
     The unit cost is null where nothing was bought. Quantities so uniform that they have no three
     distinct terciles are an error.
     """
-    bought = F.col("totalpurchasequantity")
     return rows.select(
         *_ROW,
         "totalpurchasedollars",
-        F.try_divide(F.col("totalpurchasedollars").cast("double"), bought).alias(UNIT_PRICE),
-        quantile_classes(rows, "totalpurchasequantity", SIZES).alias("order_size"),
+        F.try_divide(F.col("totalpurchasedollars").cast("double"), BOUGHT).alias(UNIT_PRICE),
+        quantile_classes(rows, BOUGHT, SIZES, terciles).alias("order_size"),
     )
 
 
@@ -38,10 +39,16 @@ def bulk_pricing(classes: DataFrame) -> DataFrame:
         F.lit(SIZES)[F.col("id") - 1].alias("order_size"),
         F.col("id").cast("int").alias("size_rank"),
     )
-    means = classes.groupBy("order_size").agg(
-        F.count("*").alias("row_count"), F.avg(UNIT_PRICE).alias("mean_unit_price")
+    rows = classes.select("order_size", UNIT_PRICE, F.lit(True).alias("counts"))
+    return (
+        stack([sizes, rows.dropna(subset=["order_size"])])
+        .groupBy("order_size")
+        .agg(
+            F.max("size_rank").alias("size_rank"),
+            F.count("counts").alias("row_count"),
+            F.avg(UNIT_PRICE).alias("mean_unit_price"),
+        )
     )
-    return sizes.join(means, "order_size", "left").fillna(0, ["row_count"])
 
 
 def price_quartiles(classes: DataFrame) -> Quartiles:

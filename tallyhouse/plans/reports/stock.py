@@ -8,20 +8,32 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.labels import dollar_label
 from tallyhouse.functions.money import exact_mean, money_sum
 from tallyhouse.operators.ordering import top
+from tallyhouse.plans.reports.vendors import vendor_totals
 from tallyhouse.plans.summary.build import is_profitable
 
+CAPITAL = "unsold_capital"
+
 
 def unsold_value() -> Column:
     """A summary row's units bought less units sold, at cost. It is negative if oversold."""
     return (F.col("totalpurchasequantity") - F.col("totalsalesquantity")) * F.col("purchaseprice")
 
 
+def stock_figures(below: int = 1) -> dict[str, Column]:
+    """Aggregates by name: the unsold capital, and the mean and number of slow turnovers."""
+    slow = F.when(F.col("stockturnover") < below, F.col("stockturnover"))
+    return {"mean_turnover": exact_mean(slow), "row_count": F.count(slow), CAPITAL: _capital()}
+
+
 def slow_moving_vendors(rows: DataFrame, below: int = 1, count: int = 10) -> DataFrame:
     """The vendors with the lowest mean turnover, counting only their rows with a slow one."""
-    slow = rows.where(F.col("stockturnover") < below).dropna(subset=["vendorname"])
-    means = slow.groupBy("vendorname").agg(
-        exact_mean("stockturnover").alias("mean_turnover"), F.count("*").alias("row_count")
-    )
+    slow = rows.where(F.col("stockturnover") < below)
+    return slowest_of(vendor_totals(slow, **stock_figures(below)), count)
+
+
+def slowest_of(vendors: DataFrame, count: int = 10) -> DataFrame:
+    """The ``slow_moving_vendors`` of a table that already has each one's ``stock_figures``."""
+    means = vendors.where("row_count > 0").select("vendorname", "mean_turnover", "row_count")
     return top(means, count, ["mean_turnover", "vendorname"])
 
 
@@ -32,8 +44,13 @@ def unsold_capital(rows: DataFrame) -> DataFrame:
 
 def unsold_capital_by_vendor(rows: DataFrame, count: int = 10) -> DataFrame:
     """The vendors with the most capital in unsold stock."""
-    sums = rows.dropna(subset=["vendorname"]).groupBy("vendorname").agg(_capital())
-    return _labelled(top(sums, count, [F.desc("unsold_capital"), "vendorname"]))
+    return most_unsold_of(vendor_totals(rows, **stock_figures()), count)
+
+
+def most_unsold_of(vendors: DataFrame, count: int = 10) -> DataFrame:
+    """The ``unsold_capital_by_vendor`` of a table that already has each one's ``stock_figures``."""
+    sums = vendors.select("vendorname", CAPITAL)
+    return _labelled(top(sums, count, [F.desc(CAPITAL), "vendorname"]))
 
 
 def unprofitable_stock(summary: DataFrame) -> DataFrame:
@@ -52,8 +69,8 @@ def unprofitable_stock(summary: DataFrame) -> DataFrame:
 
 
 def _capital() -> Column:
-    return money_sum(unsold_value()).alias("unsold_capital")
+    return money_sum(unsold_value()).alias(CAPITAL)
 
 
 def _labelled(sums: DataFrame) -> DataFrame:
-    return sums.withColumn("capital_label", dollar_label(F.col("unsold_capital")))
+    return sums.withColumn("capital_label", dollar_label(F.col(CAPITAL)))

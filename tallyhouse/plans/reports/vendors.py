@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.labels import dollar_label, percent_label
@@ -16,21 +16,23 @@ SPEND, PROFIT, SALES = "totalpurchasedollars", "grossprofit", "totalsalesdollars
 SHARE = "contribution_pct"
 
 
-def vendor_totals(rows: DataFrame) -> DataFrame:
-    """Each vendor's spend, profit and revenue."""
-    sums = [money_sum(name).alias(name) for name in (SPEND, PROFIT, SALES)]
-    return rows.dropna(subset=["vendorname"]).groupBy("vendorname").agg(*sums)
+def vendor_totals(rows: DataFrame, **further: Column) -> DataFrame:
+    """Each vendor's spend, profit and revenue, and any ``further`` aggregates by name."""
+    figures = {name: money_sum(name) for name in (SPEND, PROFIT, SALES)} | further
+    named = rows.dropna(subset=["vendorname"]).groupBy("vendorname")
+    return named.agg(*[figure.alias(name) for name, figure in figures.items()])
 
 
-def purchase_contribution(rows: DataFrame) -> DataFrame:
-    """Every vendor's totals and share of all spend, numbered from the largest spend down."""
-    ranked = with_place(vendor_totals(rows), [F.desc(SPEND), "vendorname"])
-    return _with_share(ranked, ranked)
+def purchase_contribution(rows: DataFrame, **further: Column) -> DataFrame:
+    """The ``vendor_totals`` with their share of all spend, numbered from the largest spend down."""
+    ranked = with_place(vendor_totals(rows, **further), [F.desc(SPEND), "vendorname"])
+    total = _all_spend(ranked)
+    return _with_share(ranked, F.lit(total.first()[0]).cast(total.schema[0].dataType))
 
 
 def scorecard(rows: DataFrame, count: int = 10) -> DataFrame:
     """The vendors with the highest revenue: totals, share of all vendors' spend, and labels."""
-    return scorecard_of(_with_share(vendor_totals(rows), rows), count)
+    return scorecard_of(_with_share(vendor_totals(rows), _all_spend(rows).scalar()), count)
 
 
 def scorecard_of(contribution: DataFrame, count: int = 10) -> DataFrame:
@@ -85,6 +87,9 @@ def spend_pareto(rows: DataFrame, percent: int = PARETO_PERCENT) -> DataFrame:
     )
 
 
-def _with_share(vendors: DataFrame, rows: DataFrame) -> DataFrame:
-    all_spend = rows.dropna(subset=["vendorname"]).agg(F.sum(SPEND)).scalar()
+def _all_spend(rows: DataFrame) -> DataFrame:
+    return rows.dropna(subset=["vendorname"]).agg(F.sum(SPEND))
+
+
+def _with_share(vendors: DataFrame, all_spend: Column) -> DataFrame:
     return vendors.withColumn(SHARE, share(F.col(SPEND), all_spend))

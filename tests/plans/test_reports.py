@@ -120,6 +120,27 @@ def test_the_full_report_replaces_its_tables_and_agrees_with_them(
     assert_rows([headline], [(*expected, test.top_mean, test.low_mean, test.significant)])
 
 
+def test_the_full_report_shares_its_work_between_tables(spark, data_dir, warehouse, tmp_path):
+    with warehouse.transaction() as transaction:
+        transaction.replace("final_summary", named_queries()["vendor_summary"](spark, data_dir))
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "report")
+    try:
+        write_report(warehouse, str(tmp_path / "report"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tables = Warehouse(spark, str(tmp_path / "report")).table_names()
+    assert len(tables) < len(context.statusTracker().getJobIdsForGroup("report")) < 100
+
+
+@pytest.mark.parametrize("rows", [[], [{"grossprofit": -1}] * 2])
+def test_the_headline_without_profitable_rows(spark, warehouse, tmp_path, rows):
+    with warehouse.transaction() as transaction:
+        transaction.replace("final_summary", summary_rows(spark, *rows))
+    headline = write_report(warehouse, str(tmp_path / "report"))
+    assert_rows(headline, [(len(rows), 0, 0, 0, 0, None, None, None, 0, None, None, None)])
+
+
 def test_the_full_report_needs_a_stored_summary(warehouse, tmp_path):
     with pytest.raises(MissingTableError, match="final_summary"):
         write_report(warehouse, str(tmp_path / "report"))
