@@ -40,6 +40,7 @@ from tallyhouse.llm.tables import (
 _PLACE_SCHEMA = "doc long, version long, number long"
 _HAS_CONTENT = r"\S"
 _BIGRAM_BINS = 127
+_UTF32_BYTES = 4
 
 
 def deduplicate_lines(
@@ -102,7 +103,9 @@ def _without(numbers: Column, lines: Column) -> Column:
 def _first_occurrences(lines: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     """Each distinct line's first place, ``length``, ``copies``, and hashed segments and probes."""
     length, width, narrower = F.col("length"), F.col("width"), F.col("narrower")
-    sized = lines.withColumn("length", F.length("line")).withColumns(
+    # In UTF-8 every substring would be found by walking the line from its start.
+    wide = lines.withColumn("utf32", F.encode("line", "UTF-32"))
+    sized = wide.withColumn("length", (F.length("utf32") / _UTF32_BYTES).cast("int")).withColumns(
         {
             "width": _segment_width(length, max_edits),
             "narrower": _segment_width(F.greatest(length - max_edits, F.lit(min_chars)), max_edits),
@@ -142,7 +145,8 @@ def _substring_keys(max_edits: int, width: Column, places: list[tuple[int, int]]
     def key(segment: int, shift: int) -> Column:
         from_end = F.col("length") - width * (max_edits + 1 - segment)
         start = width * segment if 2 * segment <= max_edits else from_end
-        return F.xxhash64(width, F.lit(segment), F.substring("line", start + shift + 1, width))
+        part = F.substring("utf32", (start + shift) * _UTF32_BYTES + 1, width * _UTF32_BYTES)
+        return F.xxhash64(width, F.lit(segment), part)
 
     return F.array(*[key(*place) for place in places]).cast("array<long>")
 

@@ -68,6 +68,15 @@ def test_edits_around_the_borders_of_length_classes(spark, monkeypatch, max_edit
     assert results(cleaned, *COLUMNS) == wanted
 
 
+def test_an_edit_is_one_character_however_many_bytes_it_has(spark):
+    draw, letters = random.Random(7), "aé語\N{GRINNING FACE}\N{ZERO WIDTH NO-BREAK SPACE}"
+    originals = ["".join(draw.choices(letters, k=length)) for length in (9, 31, 33, 64)]
+    rows = list(enumerate(edited(line, draw.randint(0, 5), draw) for line in originals * 20))
+    wanted = expected(rows, 3, 32)
+    assert sum(row[-1] for row in wanted) > 10
+    assert results(deduplicate_lines(documents_of(spark, rows)), *COLUMNS) == wanted
+
+
 def test_odd_rows(spark):
     long = prose("long", 200_000)
     many = "\n".join(f"{number % 1000}" for number in range(100_000))
