@@ -1,7 +1,8 @@
 """Shuffling billions of small integer records as compressed arrays instead of as rows.
 
 A parcel is one row: the group that it goes ``to``, and its ``records``. Columns are compressed a
-byte plane at a time, so that a record takes a few bytes where a row would take dozens.
+byte plane at a time, so that a record takes a few bytes where a row would take dozens. Large
+shuffles are made in turns, each of which frees its disk space before the next.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from tallyhouse.llm.arrays import runs, scramble, starts_of
 
 PARCEL_SCHEMA = "to long, records binary"
 FAN_OUT = 512
+MIN_TURN_BYTES = 64 << 20
 
 _PARCEL = pa.schema({"to": pa.int64(), "records": pa.binary()})
 
@@ -36,8 +38,14 @@ class Route:
 
     @classmethod
     def of(cls, table: DataFrame, groups: int) -> Route:
-        """A route to at least so many groups, and to enough for all of a table's shuffle tasks."""
-        return cls(max(groups, int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+        """A route to at least so many groups, and to one per shuffle task if that adds no hop."""
+        tasks = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return cls(max(groups, min(tasks, FAN_OUT)))
+
+    @property
+    def hops(self) -> int:
+        """How many times a record is shuffled on the way to its group."""
+        return 1 if self.groups <= FAN_OUT else 1 + Route(-(-self.groups // FAN_OUT)).hops
 
     def group_of(self, keys: np.ndarray) -> np.ndarray:
         """Deal 64-bit keys evenly to the groups."""
@@ -46,8 +54,8 @@ class Route:
     def post(self, to: np.ndarray, *columns: np.ndarray, regions: int = 1) -> pa.RecordBatch:
         """Parcels of some records. The first column travels as differences, so it should ascend."""
         if (finer := regions * FAN_OUT) >= self.groups:
-            return _parcels(to, *columns)
-        return _parcels(Route(finer).group_of(to), *columns, to)
+            return make_parcels(to, *columns)
+        return make_parcels(Route(finer).group_of(to), *columns, to)
 
     def deliver(self, parcels: DataFrame, regions: int = 1) -> DataFrame:
         """Pass posted parcels on until each holds the records of a single group."""
@@ -62,6 +70,22 @@ class Route:
         return self.deliver(parcels.groupBy("to", share).applyInArrow(relay, PARCEL_SCHEMA), finer)
 
 
+def count_turns(size: int, corpus_bytes: int, groups: int = 1) -> int:
+    """The fewest turns that shuffle ``size`` bytes with at most half the corpus's size in each.
+
+    The turns share out the ``groups``, and every hop on the way to them holds a copy of the bytes.
+    """
+    allowance, turns = max(corpus_bytes / 2, MIN_TURN_BYTES), 1
+    while size * Route(groups // turns).hops > turns * allowance:
+        turns += 1
+    return turns
+
+
+def in_turns(table: DataFrame, key: str, turns: int) -> list[DataFrame]:
+    """Split a table into so many parts, with all rows of a key in the same one."""
+    return [table.where(F.pmod(F.xxhash64(key), turns) == turn) for turn in range(turns)]
+
+
 def receive(parcels: pa.Table) -> list[np.ndarray]:
     """The columns of the records in some parcels, in an order that a retried task repeats."""
     columns, sizes = _decompress(sorted(parcels["records"].to_pylist()))
@@ -80,7 +104,8 @@ def unpack(records: bytes) -> list[np.ndarray]:
     return _decompress([records])[0]
 
 
-def _parcels(to: np.ndarray, ascending: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+def make_parcels(to: np.ndarray, ascending: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    """One parcel for each value of ``to``, with its records in the given order."""
     narrow = to.astype(np.min_scalar_type(to.max(initial=0)))
     order = np.argsort(narrow, kind="stable")
     to, ascending = narrow[order].astype(np.int64), ascending[order]

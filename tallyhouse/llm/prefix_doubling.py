@@ -7,12 +7,13 @@ window's length. The new rank is the first position that has the pair, as only e
 earliest occurrence matter here; no step needs a global count.
 
 Positions lie in slabs of bounded size, in the order of their documents. A slab sends a pair that
-it repeats once, so a passage that a third of the corpus shares overloads nothing.
+it repeats once, so a passage that a third of the corpus shares overloads nothing. Pairs take many
+times the space of their text, so each step shuffles them in as many turns as their number needs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -23,21 +24,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import in_lots, ranges, rows_of, runs, scramble, starts_of
-from tallyhouse.llm.parcels import PARCEL_SCHEMA, Route, pack, receive, unpack
-from tallyhouse.llm.tables import Scratch
+from tallyhouse.llm.parcels import (
+    PARCEL_SCHEMA,
+    Route,
+    count_turns,
+    in_turns,
+    make_parcels,
+    pack,
+    receive,
+    unpack,
+)
+from tallyhouse.llm.tables import Scratch, total
 from tallyhouse.operators.joins import stack
 
 SLAB_POSITIONS = MAX_WINDOW = 1 << 19
 
-# The first pairs are plain text, which hardly compresses. They are shuffled in so many turns, each
-# of which frees its disk space before the next.
-_FIRST_STEP_TURNS = 3
+# About what a pair and its reply take in a shuffle when the pair is plain text.
+_PAIR_BYTES = 12
+# Replies are gathered by blocks of neighbouring positions; so many blocks even out a group's size.
+_BLOCKS_PER_GROUP = 16
 # A position is its task's number, then its slab's number in the task, then its place in the slab.
 _TASK_SHIFT, _SLAB_SHIFT = 40, 20
 _NEIGHBOURS = 256
 _UNIQUE = -1
 _FIRST_RANK_BYTES = 7
-_SLAB_SCHEMA = "base long, layout binary, content binary"
+_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# ``pairs`` is the most that the slab will send in the next step.
+_SLAB_SCHEMA = "base long, layout binary, content binary, pairs long"
 _SPAN_SCHEMA = "text_no long, start long, end long"
 
 
@@ -46,81 +59,111 @@ def prefix_lengths(window: int) -> list[int]:
     return [window] if window <= _FIRST_RANK_BYTES else [*prefix_lengths(-(-window // 2)), window]
 
 
-def repeated_spans(stretches: DataFrame, window: int, scratch: Scratch) -> DataFrame:
+def repeated_spans(
+    stretches: DataFrame, corpus_bytes: int, window: int, scratch: Scratch
+) -> DataFrame:
     """Spans of windows that also start in a stretch of a smaller ``doc``; they may overlap.
 
-    ``stretches`` is a stored table of ``doc``, ``text_no``, ``start`` and ``bytes``. No window
-    reaches across two stretches. The result has ``text_no``, ``start`` and ``end``.
+    ``stretches`` has ``doc``, ``text_no``, ``start`` and ``bytes``, and the size of the corpus that
+    they come from sets how much is shuffled at once. No window reaches across two stretches. The
+    result has ``text_no``, ``start`` and ``end``.
     """
-    total = stretches.agg(F.sum(F.length("bytes"))).first()[0] or 0
-    slabs = scratch.store(
-        stretches.select("doc", "text_no", "start", "bytes")
-        .repartitionByRange("doc")
-        .sortWithinPartitions("doc", "text_no", "start")
-        .mapInArrow(partial(_lay_out, window), _SLAB_SCHEMA)
-    )
-    for length, longer in pairwise(prefix_lengths(window)):
-        slabs = _double(slabs, total // SLAB_POSITIONS, length, longer - length, scratch)
-    return slabs.mapInArrow(partial(_later_windows, window), _SPAN_SCHEMA)
-
-
-def _double(slabs: DataFrame, count: int, length: int, offset: int, scratch: Scratch) -> DataFrame:
+    stored = scratch.store(stretches.select("doc", "text_no", "start", "bytes"))
+    ordered = stored.repartitionByRange("doc").sortWithinPartitions("doc", "text_no", "start")
+    parts = [scratch.store(ordered.mapInArrow(partial(_lay_out, window), _SLAB_SCHEMA))]
+    scratch.drop(stored)
+    lengths = prefix_lengths(window)
+    for (length, longer), following in zip(pairwise(lengths), [*lengths[2:], window]):
+        parts = _double(parts, length, longer - length, following - longer, corpus_bytes, scratch)
+    return stack(parts).mapInArrow(partial(_later_windows, window), _SPAN_SCHEMA)
+
+
+def _double(
+    parts: list[DataFrame],
+    length: int,
+    offset: int,
+    next_offset: int,
+    corpus_bytes: int,
+    scratch: Scratch,
+) -> list[DataFrame]:
     """From ranks of ``length`` bytes to ranks of ``offset`` more: shuffle, sort, and shuffle back.
 
-    Ranks travel as distances from their position, which stay the same all along a copied passage.
-    Its pairs go to the same group many at a time, and so compress to almost nothing.
+    The slabs come as stored ``parts``, which the returned ones replace. Ranks are kept and sent as
+    distances from their position, which stay the same along a copied passage and so compress well.
     """
-    is_position = length > _FIRST_RANK_BYTES
-    turns = 1 if is_position else _FIRST_STEP_TURNS
+    slabs, is_position = stack(parts), length > _FIRST_RANK_BYTES
+    pairs = total(slabs, "pairs")
+    groups = pairs // SLAB_POSITIONS
+    turns = count_turns(pairs * _PAIR_BYTES, corpus_bytes, groups)
+    route = Route.of(slabs, groups // turns)
     # Even a passage that is in all slabs should not add more than a slab's worth to one group.
-    neighbours = min(_NEIGHBOURS, SLAB_POSITIONS // (count + 1) + 1)
-    outward, homeward = (Route.of(slabs, count // share) for share in (turns, 1))
-
-    def pairs_of_turn(ranks: np.ndarray, turn: int) -> tuple[np.ndarray, np.ndarray]:
-        recurs = _may_recur(ranks, offset)
-        at = np.flatnonzero(recurs & (ranks[: len(recurs)].astype(np.uint16) % turns == turn))
-        return at, at[_stand_ins(ranks[at], ranks[at + offset])]
-
-    def post_pairs(turn: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for base, layout, content in rows_of(batches):
+    neighbours = min(_NEIGHBOURS, SLAB_POSITIONS // (slabs.count() + 1) + 1)
+    block = SLAB_POSITIONS * turns // _BLOCKS_PER_GROUP
+
+    def region_of(left: np.ndarray) -> np.ndarray:
+        return left // neighbours if is_position else left
+
+    def pairs_in(ranks: np.ndarray, chosen: Iterable[int]) -> Iterator[tuple[np.ndarray, ...]]:
+        asks = _may_recur(ranks, offset)
+        if is_position:
+            asks &= ~_keeps_rank(ranks, offset)
+        turn_of = _turn_of(region_of(ranks[: len(asks)]), turns)
+        for turn in chosen:
+            at = np.flatnonzero(asks & (turn_of == turn))
+            yield at, at[_stand_ins(ranks[at], ranks[at + offset])]
+
+    def records(turn: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+        for base, layout, content, _ in rows_of(batches):
             ranks = _ranks(base, layout, content, length)
-            at, stand_in = pairs_of_turn(ranks, turn)
+            ((at, stand_in),) = pairs_in(ranks, [turn])
             at = at[stand_in == at]
             left, right, origin = ranks[at], ranks[at + offset], (base + at) * is_position
             # Only what the right rank adds to the left one is sent.
             news = right - left - offset if is_position else right >> 8 * (length - offset)
-            region = left // neighbours if is_position else left
-            to = outward.group_of(scramble(region) + news.view(np.uint64))
-            yield outward.post(to, base + at, left - origin, news)
+            to = route.group_of(scramble(region_of(left)) + news.view(np.uint64))
+            yield to, base + at, left - origin, news
+
+    def post_pairs(turn: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lot in in_lots(records(turn, batches), lambda columns: len(columns[0]), SLAB_POSITIONS):
+            yield route.post(*map(np.concatenate, zip(*lot)))
 
     def rerank(parcels: pa.Table) -> pa.Table:
         positions, left, news = receive(parcels)
         first, recurs = _first_of_equals(left + positions * is_position, news, positions)
-        positions, first = positions[recurs], first[recurs]
-        bases = positions >> _SLAB_SHIFT << _SLAB_SHIFT
-        return pa.table(homeward.post(bases, positions, positions - first))
+        positions, distances = positions[recurs], (positions - first)[recurs]
+        return pa.table(route.post(route.group_of(positions // block), positions, distances))
 
     def take_ranks(slab: pa.Table, replies: pa.Table) -> pa.Table:
-        ((base, layout, content),) = rows_of(slab.to_batches())
+        ((base, layout, content, _),) = rows_of(slab.to_batches())
         ranks = _ranks(base, layout, content, length)
         distances = np.full(len(ranks), _UNIQUE)
+        if is_position:
+            kept = np.flatnonzero(_may_recur(ranks, offset) & _keeps_rank(ranks, offset))
+            distances[kept] = base + kept - ranks[kept]
         if len(replies):
             replied, distance = receive(replies)
             distances[replied - base] = distance
-        for at, stand_in in map(partial(pairs_of_turn, ranks), range(turns)):
+        for at, stand_in in pairs_in(ranks, range(turns)):
             unsent, sent = at[stand_in != at], stand_in[stand_in != at]
             distances[sent] = distances[sent].clip(min=0)
             distances[unsent] = distances[sent] + (unsent - sent)
-        return pa.table({"base": [base], "layout": [layout], "content": [pack(distances)]})
+        ranks = _positions_at(base, distances)
+        asks = _may_recur(ranks, next_offset) & ~_keeps_rank(ranks, next_offset)
+        return pa.table(_slab(base, layout, pack(distances), np.count_nonzero(asks)))
 
     replies = []
     for turn in range(turns):
-        posted = outward.deliver(slabs.mapInArrow(partial(post_pairs, turn), PARCEL_SCHEMA))
-        answered = posted.groupBy("to").applyInArrow(rerank, PARCEL_SCHEMA)
-        replies.append(scratch.store(homeward.deliver(answered)))
-    together = slabs.groupBy("base").cogroup(stack(replies).groupBy("to"))
-    reranked = scratch.store(together.applyInArrow(take_ranks, _SLAB_SCHEMA))
-    scratch.drop(slabs, *replies)
+        posted = route.deliver(slabs.mapInArrow(partial(post_pairs, turn), PARCEL_SCHEMA))
+        answered = route.deliver(posted.groupBy("to").applyInArrow(rerank, PARCEL_SCHEMA))
+        replies.append(scratch.store(answered.groupBy("to").applyInArrow(_by_slab, PARCEL_SCHEMA)))
+
+    answers = stack(replies)
+    size = total(slabs, F.length("content")) + total(answers, F.length("records"))
+    shares, reranked = count_turns(size, corpus_bytes), []
+    for some, theirs in zip(in_turns(slabs, "base", shares), in_turns(answers, "to", shares)):
+        together = some.groupBy("base").cogroup(theirs.groupBy("to"))
+        reranked.append(scratch.store(together.applyInArrow(take_ranks, _SLAB_SCHEMA)))
+    scratch.drop(*parts, *replies)
     return reranked
 
 
@@ -139,22 +182,33 @@ def _lay_out(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
                 current_doc, doc_start = doc, position
             layout.append((text_no, start, len(data), doc_start))
             position += len(data)
-        columns = [base], [pack(*np.array(layout).T)], [b"".join(piece[3] for piece in lot)]
-        yield pa.record_batch(list(columns), ["base", "layout", "content"])
+        content = b"".join(piece[3] for piece in lot)
+        yield _slab(base, pack(*np.array(layout).T), content, len(content))
         base += 1 << _SLAB_SHIFT
 
 
+def _slab(base: int, layout: bytes, content: bytes, pairs: int) -> pa.RecordBatch:
+    columns = {"base": [base], "layout": [layout], "content": [content], "pairs": [pairs]}
+    return pa.record_batch(columns)
+
+
 def _ranks(base: int, layout: bytes, content: bytes, length: int) -> np.ndarray:
     """A slab's ranks: its bytes read as numbers at first, later the positions at its distances."""
     if length > _FIRST_RANK_BYTES:
-        (distances,) = unpack(content)
-        return np.where(distances == _UNIQUE, _UNIQUE, base + np.arange(len(distances)) - distances)
+        return _positions_at(base, *unpack(content))
     ranks = np.ndarray(len(content), "<i8", content + bytes(7), strides=1) & (1 << 8 * length) - 1
     ends = np.cumsum(unpack(layout)[2])
     ranks[ranges(ends - length + 1, np.full(len(ends), length - 1))] = _UNIQUE
     return ranks
 
 
+def _positions_at(base: int, distances: np.ndarray) -> np.ndarray:
+    positions = np.arange(base, base + len(distances))
+    positions -= distances
+    positions[distances == _UNIQUE] = _UNIQUE
+    return positions
+
+
 def _may_recur(ranks: np.ndarray, offset: int) -> np.ndarray:
     """Whether a position's longer prefix can recur: no rank from there to the offset is unique."""
     recurs, reach = ranks != _UNIQUE, 0
@@ -163,6 +217,24 @@ def _may_recur(ranks: np.ndarray, offset: int) -> np.ndarray:
     return recurs
 
 
+def _keeps_rank(ranks: np.ndarray, offset: int) -> np.ndarray:
+    """Whether the first position with a prefix goes on alike, and so is first with the longer one.
+
+    That holds for all positions with the longer prefix or for none, so such pairs need no shuffle.
+    The rank in the middle rules out that one half ends a stretch and the other begins the next.
+    """
+    left, middle = ranks[: len(ranks) - offset], offset // 2
+    return (ranks[offset:] - left == offset) & (ranks[middle:][: len(left)] - left == middle)
+
+
+def _turn_of(regions: np.ndarray, turns: int) -> np.ndarray:
+    hashes = regions.view(np.uint64) * _ODD_MULTIPLIER
+    hashes >>= 32
+    hashes *= turns
+    hashes >>= 32
+    return hashes
+
+
 def _stand_ins(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each pair the first equal one, or itself if an earlier pair has taken its hash slot."""
     own, bits = np.arange(len(left), dtype=np.int32), len(left).bit_length() + 1
@@ -195,9 +267,17 @@ def _first_of_equals(
     return first, several
 
 
+def _by_slab(replies: pa.Table) -> pa.Table:
+    """Replies as a parcel per slab. In the order of their positions, they compress far better."""
+    positions, distances = receive(replies)
+    order = np.argsort(positions)
+    positions, distances = positions[order], distances[order]
+    return pa.table(make_parcels(positions >> _SLAB_SHIFT << _SLAB_SHIFT, positions, distances))
+
+
 def _later_windows(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The runs of windows whose rank lies before their own document."""
-    for base, layout, content in rows_of(batches):
+    for base, layout, content, _ in rows_of(batches):
         text_no, starts, sizes, doc_starts = unpack(layout)
         ranks = _ranks(base, layout, content, window)
         is_later = (ranks != _UNIQUE) & (ranks < np.repeat(doc_starts, sizes))

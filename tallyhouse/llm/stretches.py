@@ -16,7 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyhouse.llm.arrays import in_lots, ranges, rows_of, runs, scramble, starts_of
-from tallyhouse.llm.parcels import PARCEL_SCHEMA, Route, receive
+from tallyhouse.llm.parcels import PARCEL_SCHEMA, Route, count_turns, in_turns, receive
+from tallyhouse.llm.tables import Scratch
+from tallyhouse.operators.joins import stack
 
 TEXT_BYTES_PER_GROUP = 4 << 20
 
@@ -28,10 +30,13 @@ _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SPANS_SCHEMA = "text_no long, spans array<struct<start: long, end: long>>"
 
 
-def suspect_stretches(texts: DataFrame, total_bytes: int, window: int) -> DataFrame:
+def suspect_stretches(
+    texts: DataFrame, total_bytes: int, window: int, scratch: Scratch
+) -> DataFrame:
     """Per ``text_no``, byte ``spans`` that hold every window which also occurs in another text.
 
     ``texts`` has the columns ``text_no`` and ``bytes``. A window must have at least 8 bytes.
+    The result is stored in ``scratch``.
     """
     route = Route.of(texts, total_bytes // TEXT_BYTES_PER_GROUP)
 
@@ -46,9 +51,18 @@ def suspect_stretches(texts: DataFrame, total_bytes: int, window: int) -> DataFr
         return _merged_spans(text_no, starts, starts + counts + window - 1)
 
     post = partial(_post_signatures, window, route)
-    posted = route.deliver(texts.select("text_no", "bytes").mapInArrow(post, PARCEL_SCHEMA))
-    matched = route.deliver(posted.groupBy("to").applyInArrow(match_signatures, PARCEL_SCHEMA))
-    return matched.groupBy("to").applyInArrow(merge_windows, _SPANS_SCHEMA)
+    posted = scratch.store(texts.select("text_no", "bytes").mapInArrow(post, PARCEL_SCHEMA))
+    # Signatures take nearly as much space as their texts, and that again on every hop.
+    parts = in_turns(posted, "to", count_turns(total_bytes * route.hops, total_bytes))
+    matches = [
+        scratch.store(part.groupBy("to").applyInArrow(match_signatures, PARCEL_SCHEMA))
+        for part in map(route.deliver, parts)
+    ]
+    scratch.drop(posted)
+    matched = route.deliver(stack(matches))
+    suspects = scratch.store(matched.groupBy("to").applyInArrow(merge_windows, _SPANS_SCHEMA))
+    scratch.drop(*matches)
+    return suspects
 
 
 def window_signatures(data: bytes, window: int) -> np.ndarray:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.prefix_doubling import MAX_WINDOW, repeated_spans
 from tallyhouse.llm.stretches import suspect_stretches
-from tallyhouse.llm.tables import Scratch, attach, digest, document_key, let, store
+from tallyhouse.llm.tables import Scratch, attach, digest, document_key, let, store, total
 
 _SPANS = "array<struct<start: long, end: long>>"
 
@@ -42,12 +42,12 @@ def remove_repeated_substrings(
             .withColumn("text_no", F.monotonically_increasing_id())
         )
         originals = _once_each(rows.join(texts, ["high", "low", "doc"]), "high", "low", "doc")
-        total_bytes = texts.agg(F.sum("size")).first()[0] or 0
-        suspects = suspect_stretches(originals, total_bytes, min_bytes)
-        suspects = scratch.store(suspects.join(texts, "text_no"))
+        total_bytes = total(texts, "size")
+        suspects = suspect_stretches(originals, total_bytes, min_bytes, scratch)
+        suspects = suspects.join(texts, "text_no")
         stretches = _once_each(rows.join(suspects, ["high", "low", "doc"]), "high", "low", "doc")
         stretches = stretches.select("doc", "text_no", F.inline(F.transform("spans", _stretch)))
-        spans = repeated_spans(scratch.store(stretches), min_bytes, scratch)
+        spans = repeated_spans(stretches, total_bytes, min_bytes, scratch)
         ordered = F.sort_array(F.collect_list(F.struct("start", "end")))
         merged = spans.groupBy("text_no").agg(let(ordered, _merged).alias("spans"))
         findings = store(texts.join(merged, "text_no", "left"))

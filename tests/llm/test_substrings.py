@@ -67,6 +67,12 @@ def test_odd_rows(spark):
     assert_removals(spark, rows)
 
 
+def test_halves_from_neighbouring_documents_are_no_repeat(spark):
+    one, two = prose(1, 30), prose(2, 30)
+    seam = one[-25:] + two[:25]
+    assert_removals(spark, list(enumerate([one, two, f"{one}!", f"{two}!", seam, f"{seam}!"])))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, prose(1, 50)), (2, prose(2, 50))]])
 def test_tables_without_repeats(spark, rows):
     assert_removals(spark, rows)
@@ -83,3 +89,9 @@ def test_parcels_deliver_any_integers():
     assert sent["to"].to_pylist() == [2, 300]
     assert np.array_equal(parcels.receive(sent[1:]), [column[to == 300] for column in columns])
     assert len(route.post(to[:0], to[:0])) == 0
+
+
+def test_more_hops_take_more_turns():
+    assert [parcels.Route(groups).hops for groups in (512, 513, 512**2, 512**2 + 1)] == [1, 2, 2, 3]
+    assert [parcels.count_turns(10**12, 10**12, groups) for groups in (1, 10**4)] == [2, 4]
+    assert parcels.count_turns(10**6, 10**3) == parcels.count_turns(0, 0) == 1
